@@ -11,10 +11,10 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.sources.scratch import shared_folder
+from prefspark.sources.scratch import checkpoint
 
 # Every tree level is one Spark job, so tasks must be large enough to be worth starting.
-MIN_ROWS_PER_TASK = 25_000
+MIN_ROWS_PER_TASK = 12_500
 MAX_ROWS_PER_TASK = 2_000_000
 
 
@@ -42,8 +42,6 @@ class BoostedTrees:
     ) -> BoostedTrees:
         """Fit on ``rows``, laid out by ``row_key`` so that the row sampling repeats between runs."""
         spark = rows.sparkSession
-        # MLlib checkpoints the residuals every few trees, provided that the context has a folder.
-        shared_folder(spark)
         n_rows = rows.count()
         busy_cores = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
         n_tasks = max(busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
@@ -57,7 +55,8 @@ class BoostedTrees:
             seed=settings.seed,
         )
         laid_out = rows.repartition(n_tasks, row_key).sortWithinPartitions(row_key)
-        return cls(estimator.fit(_labelled_vectors(laid_out, features, label)))
+        # Without the checkpoint, each of MLlib's hundreds of jobs would ship the whole input plan.
+        return cls(estimator.fit(checkpoint(_labelled_vectors(laid_out, features, label))))
 
     def with_probability(self, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
         """Add the probability of class 1."""

@@ -79,11 +79,12 @@ def histogram(bins: np.ndarray, rows: np.ndarray, marks: np.ndarray, at: np.ndar
     """
     n_tried = tried.shape[1]
     packed = np.uint32 if tried.size < 2**19 else np.uint64
-    found = bins.ravel().take(tried.take(at, axis=0) + (rows * bins.shape[1])[:, None])
-    keys = found.astype(packed) << 5
-    keys += ((at * n_tried << 13) + marks).astype(packed)[:, None]
-    keys += (np.arange(n_tried) << 13).astype(packed)
-    keys = np.sort(keys, axis=None)
+    row_start, common = rows * bins.shape[1], (at * n_tried << 13 | marks).astype(packed)
+    keys = np.concatenate([
+        (bins.ravel().take(row_start + features.take(at)).astype(packed) << 5) + common + packed(slot << 13)
+        for slot, features in enumerate(tried.T)
+    ])
+    keys.sort()
     cells, draws = keys >> 5, (keys >> 1) & 15
     ends = np.append(np.flatnonzero(cells[1:] != cells[:-1]), len(cells) - 1)
     running = [ends + 1, draws.cumsum(dtype=packed).take(ends), (draws * (keys & 1)).cumsum(dtype=packed).take(ends)]
@@ -140,6 +141,8 @@ def split_nodes(
 
 def grow(bins: np.ndarray, marks: np.ndarray, tree: int, root: int, settings: ForestSettings) -> dict[str, np.ndarray]:
     """Grow the branch below node ``root`` from all of its rows, level by level."""
+    # Once glibc has seen a large block freed, it stops returning each level's arrays to the kernel.
+    np.empty(30 << 20, dtype=np.uint8)
     nodes, rows, at = np.array([root]), np.arange(len(bins)), np.zeros(len(bins), dtype=np.int64)
     levels = []
     while len(nodes):

@@ -95,9 +95,10 @@ def approx_heavy_keys(df: DataFrame, keys: Mapping[str, str], min_share: float =
 
     def frequent(subject: str) -> Column:
         sketch = F.call_function("approx_top_k_combine", F.col(subject), tracked)
-        return F.when(F.count("*") > 0, F.call_function("approx_top_k_estimate", sketch, listed)).alias(subject)
+        return F.call_function("approx_top_k_estimate", sketch, listed).alias(subject)
 
-    merged = partial.agg(F.sum("n_rows").alias("n_rows"), *map(frequent, keys))
+    # Spark cannot combine zero sketches; with a constant key, a task without rows has nothing to do.
+    merged = partial.groupBy(F.lit(True)).agg(F.sum("n_rows").alias("n_rows"), *map(frequent, keys))
     estimates = merged.unpivot("n_rows", list(keys), "subject", "ids").select("subject", "n_rows", F.inline("ids"))
     return estimates.where(F.isnotnull("item") & (F.col("count") >= reported_share * F.col("n_rows"))).select(
         "subject", F.col("item").alias("subject_id"), F.col("count").alias("estimated_rows")

@@ -39,3 +39,9 @@ def materialize(df: DataFrame) -> DataFrame:
     df.write.parquet(path)
     filesystem.remove_at_exit(spark, path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Cut the lineage in the shared folder, keeping the partitions and the order within them."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint()
