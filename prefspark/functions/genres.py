@@ -21,6 +21,19 @@ def genre_bits(mask: Column, genres: Sequence[str] = GENRES) -> dict[str, Column
     return {genre: F.getbit(mask, F.lit(bit)) for bit, genre in enumerate(genres)}
 
 
+def packed_flags(genres: Sequence[str] = GENRES) -> list[Column]:
+    """The flags in two columns: ``genre_mask``, and ``odd_flags``, null unless one is not 0 or 1."""
+    flags = [f"is_{genre}" for genre in genres]
+    is_odd = F.size(F.array_remove(F.array_remove(F.array(*flags), 0), 1)) > 0
+    return [genre_mask(genres).alias("genre_mask"), F.when(is_odd, F.struct(*flags)).alias("odd_flags")]
+
+
+def unpacked_flags(genres: Sequence[str] = GENRES) -> Column:
+    """When selected, restores the flag columns from the two columns of :func:`packed_flags`."""
+    bits = (bit.cast("int").alias(f"is_{genre}") for genre, bit in genre_bits(F.col("genre_mask"), genres).items())
+    return F.inline(F.array(F.coalesce("odd_flags", F.struct(*bits))))
+
+
 def genre_names(mask: Column, genres: Sequence[str] = GENRES) -> Column:
     """The names of the genres in a mask, as an array."""
     names = F.concat_ws(",", *(F.when(bit == 1, genre) for genre, bit in genre_bits(mask, genres).items()))
@@ -32,12 +45,12 @@ def taste_percentages(n_known: Column, genres: Sequence[str] = GENRES) -> dict[s
     return {f"pct_{genre}": F.coalesce(percent(F.col(f"n_{genre}"), n_known), F.lit(0.0)) for genre in genres}
 
 
-def genre_matches(genres: Sequence[str] = GENRES) -> dict[str, Column]:
-    """``match_<genre>``: the user's percentage times the movie's flag."""
-    return {f"match_{genre}": F.col(f"pct_{genre}") * F.col(f"is_{genre}") for genre in genres}
+def genre_matches(genres: Sequence[str] = GENRES, weight_prefix: str = "pct_") -> dict[str, Column]:
+    """``match_<genre>``: the user's weight for the genre, normally a percentage, times the movie's flag."""
+    return {f"match_{genre}": F.col(weight_prefix + genre).cast("double") * F.col(f"is_{genre}") for genre in genres}
 
 
-def genre_match_score(genres: Sequence[str] = GENRES) -> Column:
+def genre_match_score(genres: Sequence[str] = GENRES, weight_prefix: str = "pct_") -> Column:
     """The sum of the matches, skipping missing ones. It is not normalized and can exceed 100."""
     zero = F.lit(0.0)
-    return add_up(F.coalesce(match, zero) for match in genre_matches(genres).values())
+    return add_up(F.coalesce(match, zero) for match in genre_matches(genres, weight_prefix).values())

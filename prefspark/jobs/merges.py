@@ -12,6 +12,7 @@ from prefspark.jobs.load_files import latest_rows
 from prefspark.operators.features import PAIR
 from prefspark.operators.joins import lookup
 from prefspark.operators.profiles import rating_moments
+from prefspark.operators.sizing import across_cores
 from prefspark.sources.delimited import FORMATS, accepted, parse_lines
 from prefspark.sources.scratch import materialize
 from prefspark.sources.stored import EventLog, KeyedTable
@@ -31,7 +32,7 @@ def merge_dimension_file(table: KeyedTable, name: str, lines: DataFrame) -> Data
     Only those are written, so merging the same file again leaves the table untouched.
     """
     key, row = DIMENSION_KEYS[name], F.struct(*table.schema.names)
-    delivered = latest_rows(accepted(parse_lines(lines, FORMATS[name])), key)
+    delivered = latest_rows(accepted(parse_lines(across_cores(lines), FORMATS[name])), key)
     compared = delivered.join(table.read().select(key, row.alias("previous")), key, "left")
     changes = materialize(compared.where(~row.eqNullSafe(F.col("previous"))))
     if not changes.isEmpty():

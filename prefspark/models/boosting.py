@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from prefspark.functions.vectors import feature_vector
 from prefspark.sources.scratch import checkpoint
 
 # Every tree level is one Spark job, so tasks must be large enough to be worth starting.
@@ -82,10 +83,5 @@ class BoostedTrees:
         return cls(GBTClassificationModel.read().session(spark).load(f"{path}/trees"))
 
 
-def feature_vector(features: Sequence[Column]) -> Column:
-    """The features as one dense MLlib vector."""
-    return array_to_vector(F.array(*features).cast("array<double>"))
-
-
 def _labelled_vectors(rows: DataFrame, features: Sequence[Column], label: str) -> DataFrame:
     return rows.select(feature_vector(features).alias("features"), F.col(label).cast("double").alias("label"))

@@ -12,14 +12,23 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.functions.genres import genre_match_score, genre_matches, taste_percentages
+from prefspark.functions.arithmetic import percent
+from prefspark.functions.genres import (
+    genre_bits,
+    genre_match_score,
+    genre_matches,
+    packed_flags,
+    taste_percentages,
+    unpacked_flags,
+)
 from prefspark.functions.labels import liked
 from prefspark.functions.missing import finite_or_zero
 from prefspark.functions.moments import profile_columns, rating_diff, row_moments
 from prefspark.operators import profiles
 from prefspark.operators.joins import HotKeys, lookup, star_join
 from prefspark.operators.ordering import totals_before
-from prefspark.schema import FEATURES, GENRE_FLAGS, GENRES, MOVIE_PROFILE, SUBJECT_KEYS, USER_PROFILE
+from prefspark.operators.sizing import across_cores
+from prefspark.schema import FEATURES, MOVIE_PROFILE, SUBJECT_KEYS, USER_PROFILE
 from prefspark.session import in_parallel, side_by_side
 from prefspark.sources.scratch import materialize
 from prefspark.sources.tables import write_tables
@@ -44,7 +53,7 @@ class FeatureSides:
             .join(profiles.demographics(users).withColumn("is_listed", F.lit(True)), "user_id", "full")
         )
         by_movie = profiles.rating_profiles(history, "movie").join(
-            movies.select("item_id", *GENRE_FLAGS, F.lit(True).alias("is_listed")), "item_id", "full"
+            movies.select("item_id", *packed_flags(), F.lit(True).alias("is_listed")), "item_id", "full"
         )
         if folder:
             return cls(**write_tables({"users": by_user, "movies": by_movie}, folder))
@@ -65,9 +74,9 @@ class FeatureSides:
 
     @staticmethod
     def _attach(pairs: DataFrame, by_movie: DataFrame, by_user: DataFrame, how: str) -> DataFrame:
-        joined = star_join(pairs, by_movie.drop("is_listed"), by_user.drop("is_listed"), how)
+        joined = star_join(across_cores(pairs), by_movie.drop("is_listed"), by_user.drop("is_listed"), how)
         derived = {"genre_match_score": genre_match_score(), "rating_diff": rating_diff()}
-        return joined.withColumns(derived).select(*pairs.columns, *FEATURES)
+        return joined.select("*", unpacked_flags()).withColumns(derived).select(*pairs.columns, *FEATURES)
 
 
 def zero_fill(df: DataFrame, columns: Sequence[str] = FEATURES) -> DataFrame:
@@ -134,9 +143,9 @@ def genre_match_scores(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     pairs = ratings.select("line_no", *PAIR)
     tastes = materialize(profiles.genre_preferences(ratings, movies))
     matches = [match.alias(name) for name, match in genre_matches().items()]
-    return star_join(pairs, movies.select("item_id", *GENRE_FLAGS), tastes).select(
-        *pairs.columns, *matches, genre_match_score().alias("genre_match_score")
-    )
+    joined = star_join(across_cores(pairs), movies.select("item_id", *packed_flags()), tastes)
+    score = genre_match_score().alias("genre_match_score")
+    return joined.select("*", unpacked_flags()).select(*pairs.columns, *matches, score)
 
 
 def out_of_fold_features(folded: DataFrame) -> DataFrame:
@@ -155,29 +164,17 @@ def out_of_fold_features(folded: DataFrame) -> DataFrame:
 
 def point_in_time_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """For ratings with both ids and a time, the profiles and genre match from strictly earlier rows."""
-    timed = ratings.where(F.isnotnull("rated_ts"))
-    user_side, movie_side = side_by_side(
-        ratings.sparkSession, lambda: _user_past(timed, movies), lambda: _movie_past(timed)
-    )
-    columns = [*USER_PROFILE, *MOVIE_PROFILE, "genre_match_score"]
-    return zero_fill(user_side.join(movie_side, "line_no").select("line_no", *columns), columns)
-
-
-def _movie_past(timed: DataFrame) -> DataFrame:
-    rows = timed.where(F.isnotnull("item_id"))
-    past = totals_before(rows, "item_id", "rated_ts", row_moments(), "line_no")
-    return past.select("line_no", *profile_columns("movie"))
-
-
-def _user_past(timed: DataFrame, movies: DataFrame) -> DataFrame:
-    rows = timed.where(F.isnotnull("user_id"))
-    flagged = lookup(rows, movies.select("item_id", *GENRE_FLAGS, F.lit(1).alias("is_listed")), "item_id", "left")
-    measures = {
-        **row_moments(),
-        "n_known_rows": F.col("is_listed"),
-        **{f"n_{genre}": (F.col(f"is_{genre}") == 1).cast("int") for genre in GENRES},
-    }
-    past = totals_before(flagged, "user_id", "rated_ts", measures, "line_no", like=rows)
-    return past.withColumns(taste_percentages(F.col("n_known_rows"))).select(
-        "line_no", *profile_columns("user"), genre_match_score().alias("genre_match_score")
+    timed = across_cores(ratings.where(F.isnotnull("rated_ts")))
+    rows = materialize(lookup(timed, movies.select("item_id", *packed_flags()), "item_id", "left"))
+    tastes = {f"n_{genre}": bit for genre, bit in genre_bits(F.col("genre_mask")).items()}
+    user_measures = {**row_moments(), **tastes, "n_known_rows": F.isnotnull("genre_mask").cast("int")}
+
+    movie_past = totals_before(rows, "item_id", "rated_ts", row_moments(), "line_no")
+    with_movie = movie_past.select(*rows.columns, *profile_columns("movie"))
+    user_past = totals_before(with_movie, "user_id", "rated_ts", user_measures, "line_no", same_rows=rows)
+
+    score = percent(genre_match_score(weight_prefix="n_"), F.col("n_known_rows"))
+    table = user_past.dropna(subset=PAIR).select("*", unpacked_flags()).select(
+        "line_no", *profile_columns("user"), *MOVIE_PROFILE, score.alias("genre_match_score")
     )
+    return zero_fill(table, table.columns[1:])

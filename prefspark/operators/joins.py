@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 
 from prefspark.functions.genres import genre_mask
 from prefspark.functions.labels import liked
+from prefspark.operators.sizing import fits_in_memory
 from prefspark.schema import GENRES
 from prefspark.session import shuffle_partitions
 from prefspark.sources.tables import small_table
@@ -23,12 +24,6 @@ MAX_PIECES = 50_000
 SAMPLED_ROWS_PER_PIECE = 50
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 class HotKeys:
     """The keys of ``rows`` that are too frequent for one task, null included.
 
@@ -79,13 +74,17 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str] | HotKeys
     """Join ``facts`` to a ``table`` that holds each key once: inner, left, left_semi or left_anti.
 
     A table of a checked small size is broadcast. Otherwise both sides are shuffled with the hot
-    keys salted, which spreads rows that differ in any column. When ``facts`` is costly to compute,
-    pass as ``on`` the :class:`HotKeys` of the table that it derives from.
+    keys salted, which spreads rows that differ in any column, and the facts are only sorted if a
+    task's part of the table is too large to hash. When ``facts`` is costly to compute, pass as
+    ``on`` the :class:`HotKeys` of the table that it derives from.
     """
     hot = on if isinstance(on, HotKeys) else HotKeys(facts, on)
-    if fits_broadcast(table):
+    if fits_in_memory(table):
         return facts.join(F.broadcast(table), hot.keys, how)
-    return hot.spread(facts).join(hot.replicate(table), [*hot.keys, "_piece"], how).drop("_piece")
+    copies = hot.replicate(table)
+    if fits_in_memory(table, shuffle_partitions(table.sparkSession)):
+        copies = copies.hint("shuffle_hash")
+    return hot.spread(facts).join(copies, [*hot.keys, "_piece"], how).drop("_piece")
 
 
 def star_join(pairs: DataFrame, by_movie: DataFrame, by_user: DataFrame, how: str = "inner") -> DataFrame:

@@ -34,7 +34,7 @@ def best_unrated_matches(ratings: DataFrame, movies: DataFrame, k: int = 10) ->
     pairs = ratings.where(F.isnotnull("user_id")).groupBy("user_id", "item_id").agg(F.count("*").alias("n_rows"))
     rated = materialize(lookup(pairs, places, HotKeys(ratings, "item_id")).drop("item_id"))
 
-    choices = _choose_shelves(_tastes(rated, shelves), shelves, k)
+    choices = _choose_shelves(across_cores(materialize(_tastes(rated, shelves))), shelves, k)
     # The j-th free place on a shelf is j plus the number of rated places that come before it.
     free_places = F.array(*(F.coalesce(F.col("skipped")[j], F.lit(0)) + (j + 1) for j in range(k)))
     candidates = materialize(

@@ -23,14 +23,11 @@ _LOWEST_LONG = -(2**63)
 
 
 class Slices:
-    """Ranges of ``(*keys, *order)`` that each hold a small share of the rows of ``df``.
+    """Ranges of ``(*keys, *order)`` that each hold a small share of the rows of ``df``."""
 
-    When ``df`` is costly to compute, ``like`` names a cheaper table to draw the boundaries from.
-    """
-
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], like: DataFrame | None = None):
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.df, self.keys = df, list(keys)
-        points = (df if like is None else like).select(*keys, *order)
+        points = df.select(*keys, *order)
         self._point = F.struct(*points.columns)
         wanted = min(BOUNDARIES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_BOUNDARIES)
         fraction = min(wanted / max(points.count(), 1), 1 / MIN_SLICE_ROWS)
@@ -40,14 +37,14 @@ class Slices:
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice`` by binary search. Rows equal to a boundary get an odd slice to themselves."""
-        below = F.col("_slice")
-        rows = rows.withColumn("_slice", F.lit(0))
+        below, point = F.col("_slice"), F.col("_point")
+        rows = rows.withColumns({"_slice": F.lit(0), "_point": self._point})
         for power in reversed(range(self._n_boundaries.bit_length())):
             step = 1 << power
-            passed = F.get(self._boundaries, below + (step - 1)) < self._point
+            passed = F.get(self._boundaries, below + (step - 1)) < point
             rows = rows.withColumn("_slice", F.when(passed, below + step).otherwise(below))
-        on_boundary = F.get(self._boundaries, below).eqNullSafe(self._point)
-        return rows.withColumn("_slice", 2 * below + on_boundary.cast("int"))
+        on_boundary = F.get(self._boundaries, below).eqNullSafe(point)
+        return rows.withColumn("_slice", 2 * below + on_boundary.cast("int")).drop("_point")
 
     def add_earlier_slices(self, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
         """Add to each column named in ``measures`` that measure's sum over the key's earlier slices."""
@@ -87,14 +84,15 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence
 
 
 def totals_before(
-    df: DataFrame, key: str, time: str, measures: Mapping[str, Column], row_key: str, like: DataFrame | None = None
+    df: DataFrame, key: str, time: str, measures: Mapping[str, Column], row_key: str, same_rows: DataFrame | None = None
 ) -> DataFrame:
     """Add each measure's sum over the rows of the same ``key`` with a strictly smaller ``time``.
 
     ``time`` is a non-null integer. Very many rows may share one key and time; they then form a slice
     of their own, in which nothing precedes anything, and are spread over tasks by ``row_key``.
+    If ``df`` is costly, ``same_rows`` names a stored table with its rows, for the extra scans.
     """
-    slices = Slices(df, [key], [time], like)
+    slices = Slices(df if same_rows is None else same_rows, [key], [time])
     piece = F.when(F.col("_slice") % 2 == 1, F.pmod(F.hash(row_key), F.lit(MAX_BOUNDARIES))).otherwise(0)
     # The frame ends at time - 1, which would overflow for the lowest time; as null it still sorts first.
     moment = F.nullif(F.col(time).cast("long"), F.lit(_LOWEST_LONG))

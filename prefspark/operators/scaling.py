@@ -5,9 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from prefspark.functions.vectors import feature_vector
 from prefspark.schema import FEATURES
 from prefspark.sources.tables import small_table
 
@@ -24,10 +27,9 @@ class Scaler:
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
         """Measure the features in one scan. Without rows the scaler changes nothing."""
         moments = F.col("moments")
-        statistics = _feature_moments(train, features).select(
-            F.coalesce(moments["mean"], F.lit(0.0)), F.coalesce(_scale(moments), F.lit(1.0))
-        )
-        return cls(tuple(features), *zip(*statistics.collect()))
+        measured = _feature_moments(train, features, F.lit(True)).select("feature_position", moments["mean"], _scale(moments))
+        statistics = [row[1:] for row in sorted(measured.collect())] or [(0.0, 1.0)] * len(features)
+        return cls(tuple(features), *zip(*statistics))
 
     def z_scores(self) -> list[Column]:
         """The standardized features, in order."""
@@ -69,28 +71,28 @@ def _scale(moments: Column) -> Column:
     return F.when(moments["variance"] == 0, 1.0).otherwise(F.sqrt(moments["variance"]))
 
 
-def _feature_moments(df: DataFrame, features: Sequence[str], *by: Column) -> DataFrame:
-    """One row per group and feature. A constant feature gets its exact value and no variance."""
+def _feature_moments(df: DataFrame, features: Sequence[str], is_inside: Column) -> DataFrame:
+    """One row per feature and value of a condition. A constant gets its exact value and no variance."""
+    metrics = ("mean", "variance", "min", "max")
+    summary = Summarizer.metrics(*metrics).summary(feature_vector(features))
+    wide = df.groupBy(is_inside.alias("is_inside")).agg(F.count("*").alias("n"), summary.alias("summary"))
+    arrays = (vector_to_array(F.col("summary")[name]).alias(name) for name in metrics)
+    long = wide.select("is_inside", "n", F.posexplode(F.arrays_zip(*arrays)).alias("place", "measured"))
 
-    def measure(name: str) -> Column:
-        value = F.col(name).cast("double")
-        return F.array(F.avg(value), F.var_pop(value), F.min(value), F.max(value))
-
-    wide = df.groupBy(*by).agg(F.count("*").alias("n"), F.array(*map(measure, features)).alias("measured"))
-    mean, variance, low, high = (F.col("col")[index] for index in range(4))
+    n, measured = F.col("n"), F.col("measured")
+    is_constant = measured["min"] == measured["max"]
     moments = F.struct(
-        "n",
-        F.when(low == high, low).otherwise(mean).alias("mean"),
-        F.when(low == high, 0.0).otherwise(variance).alias("variance"),
+        n,
+        F.when(is_constant, measured["min"]).otherwise(measured["mean"]).alias("mean"),
+        F.when(is_constant, 0.0).otherwise(measured["variance"] * (n - 1) / n).alias("variance"),
     )
-    long = wide.select("*", F.posexplode("measured"))
-    return long.withColumns({"feature_position": F.col("pos") + 1, "moments": moments})
+    return long.select("is_inside", (F.col("place") + 1).alias("feature_position"), moments.alias("moments"))
 
 
 def _compare_groups(df: DataFrame, features: Sequence[str], is_inside: Column) -> DataFrame:
     """One row per feature with its moments ``inside`` and ``outside`` a condition, null without rows."""
     inside, moments = F.col("is_inside"), F.col("moments")
-    both = _feature_moments(df, features, is_inside.alias("is_inside")).groupBy("feature_position").agg(
+    both = _feature_moments(df, features, is_inside).groupBy("feature_position").agg(
         F.first(F.when(inside, moments), ignorenulls=True).alias("inside"),
         F.first(F.when(~inside, moments), ignorenulls=True).alias("outside"),
     )

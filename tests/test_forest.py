@@ -7,8 +7,8 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
+from prefspark.functions.vectors import feature_vector
 from prefspark.models import forest, trees
-from prefspark.models.boosting import feature_vector
 from prefspark.models.forest import Forest, ForestSettings
 from prefspark.sources.scratch import materialize
 from tests.support import assert_same_rows, to_pandas
@@ -82,12 +82,12 @@ def test_the_division_of_work_does_not_change_the_forest(rows, monkeypatch, bran
     assert_same_rows(score(across_tasks, rows), expected)
 
 
-def test_held_out_accuracy_and_size_match_mllib(rows):
+def test_held_out_accuracy_matches_mllib(rows):
     train, test = rows.where(F.col("id") < 4000), rows.where(F.col("id") >= 4000)
     ours = fit(train, ForestSettings(n_trees=30, max_depth=8, features_per_split=2, min_rows_to_split=4))
     scored = to_pandas(score(ours, test))
 
-    vector = feature_vector([F.col(name) for name in NAMES])
+    vector = feature_vector(NAMES)
     theirs = RandomForestClassifier(
         labelCol="liked", numTrees=30, maxDepth=8, minInstancesPerNode=2, featureSubsetStrategy="2", seed=1
     ).fit(train.withColumn("features", vector))

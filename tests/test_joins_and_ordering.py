@@ -8,9 +8,10 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from prefspark.operators.joins import HotKeys, fits_broadcast, lookup
+from prefspark.operators.joins import HotKeys, lookup
 from prefspark.operators.ordering import Slices, number_rows, top_per_group, totals_before
 from prefspark.operators.selection import OrderStatistics
+from prefspark.operators.sizing import across_cores, fits_in_memory
 from prefspark.sources.tables import small_table
 from tests.awkward_tables import LONG_MAX, LONG_MIN
 from tests.support import assert_same_rows
@@ -41,8 +42,13 @@ def test_salting_cuts_hot_and_null_keys_into_small_pieces(skewed):
 
 
 def test_only_small_tables_are_broadcast(spark):
-    assert fits_broadcast(spark.range(1000))
-    assert not fits_broadcast(spark.range(10**9))
+    assert fits_in_memory(spark.range(1000))
+    assert not fits_in_memory(spark.range(10**9))
+
+
+def test_only_middling_tables_are_spread_over_the_cores(spark):
+    partitions = [across_cores(spark.range(n, numPartitions=1)).rdd.getNumPartitions() for n in (10, 10**5, 10**9)]
+    assert partitions == [1, spark.sparkContext.defaultParallelism, 1]
 
 
 @pytest.mark.parametrize(("within", "order"), [([], ["line_no"]), (["key"], ["line_no"]), ([], ["key", "time", "line_no"])])
