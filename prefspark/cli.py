@@ -11,7 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from prefspark.jobs.like_prediction import run_study
 from prefspark.jobs.load_files import FILE_NAMES, Delivery, load_file
 from prefspark.jobs.split_files import split_rating_files, write_standard_splits
-from prefspark.plans import baselines, estimates, exploration, features, feed, models, quality, rating_graph, splits, upkeep
+from prefspark.plans import (
+    baselines,
+    estimates,
+    exploration,
+    features,
+    feed,
+    models,
+    quality,
+    rating_graph,
+    splits,
+    upkeep,
+)
 from prefspark.session import build_session
 from prefspark.sources.delimited import FORMATS, accepted, read_delimited
 from prefspark.sources.scratch import materialize
@@ -71,7 +82,8 @@ def _parser() -> argparse.ArgumentParser:
     query = command("query", _query)
     query.add_argument("name", choices=list(named_queries()), metavar="name")
     query.add_argument("data_dir", help="folder with the Parquet tables")
-    query.add_argument("--output", help="folder for the result and whatever else the query stores")
+    query.add_argument("--output", help="folder for the tables, models or checkpoints that the query stores")
+    query.add_argument("--result", help="path of a new Parquet table for the rows that the query returns")
     return parser
 
 
@@ -110,4 +122,4 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     query = named_queries()[args.name]
     options = {"output": args.output} if "output" in inspect.signature(query).parameters else {}
     result = query(spark, args.data_dir, **options)
-    return write_table(result, f"{args.output}/result") if args.output else result
+    return write_table(result, args.result) if args.result else result

@@ -79,8 +79,9 @@ class CurrentRatings:
         return self.table.read().select(*schema.RATINGS.names, origin.alias("origin"))
 
     def _winners(self, rows: DataFrame, from_feed: Column, sequence_no: str) -> DataFrame:
-        entries = rows.dropna(subset=[*PAIR, "rating"]).withColumns({"from_feed": from_feed, "sequence_no": F.col(sequence_no)})
-        return entries.groupBy(*PAIR).agg(F.max(F.struct(*self._PRECEDENCE, "rating")).alias("best")).select(*PAIR, "best.*")
+        entries = rows.dropna(subset=[*PAIR, "rating"]).withColumn("from_feed", from_feed)
+        best = F.max(F.struct(*self._PRECEDENCE, "rating")).alias("best")
+        return entries.withColumnRenamed(sequence_no, "sequence_no").groupBy(*PAIR).agg(best).select(*PAIR, "best.*")
 
 
 class MovieProfiles:

@@ -19,6 +19,7 @@ from prefspark.sources.tables import small_table, write_table
 
 SIDES = ("train", "test")
 
+_DATA_SET = ("split_name", "side")
 _FIRST_TOKEN = r"[^ \t\n\x0B\f\r]+"
 
 
@@ -28,12 +29,17 @@ def split_rating_files(
     """Divide raw lines, unchanged and in order, between ``output/test`` and ``output/train``.
 
     A line's user is its first word. Each user's lines ``start`` to ``stop`` are held out until the
-    test set has ``max_test`` lines (0 for no cap). Returns every line's position, user and side.
+    test set has ``max_test`` lines (0 for no cap). A rerun replaces both data sets. Returns every
+    line's position, user and side.
     """
     user = F.regexp_extract(F.decode("raw_line", ENCODING), _FIRST_TOKEN, 0)
     lines = read_lines(spark, paths).withColumn("user_token", user)
     divided = splits.capped_holdout(lines, start, stop, max_test, key="user_token")
-    in_parallel(spark, lambda name: write_lines(divided.where(F.col("side") == name), f"{output}/{name}"), SIDES)
+
+    def write_side(name: str) -> None:
+        write_lines(divided.where(F.col("side") == name), f"{output}/{name}", mode="overwrite")
+
+    in_parallel(spark, write_side, SIDES)
     return divided.select(F.col("line_no").alias("line_position"), "user_token", "side")
 
 
@@ -63,11 +69,10 @@ def write_splits(sorted_rows: DataFrame, test_sides: Mapping[str, Column], path:
     Each task holds one range of the order and writes one part of each data set, so the parts in
     name order are sorted. A side without rows is an empty folder.
     """
-    homes = (F.struct(F.lit(name).alias("split_name"), side(is_test).alias("side")) for name, is_test in test_sides.items())
-    copies = sorted_rows.select(F.inline(F.array(*homes)), *RATINGS.names)
-    write_delimited(
-        copies.sortWithinPartitions("split_name", "side", "user_id", "item_id"), path, partition_by=["split_name", "side"]
-    )
+    sides = F.create_map(*(part for name, is_test in test_sides.items() for part in (F.lit(name), side(is_test))))
+    copies = sorted_rows.select(F.explode(sides).alias(*_DATA_SET), *RATINGS.names)
+    by_data_set = copies.sortWithinPartitions(*_DATA_SET, "user_id", "item_id")
+    write_delimited(by_data_set, path, partition_by=_DATA_SET, mode="overwrite")
     for name in test_sides:
         for side_name in SIDES:
             filesystem.make_folder(sorted_rows.sparkSession, f"{path}/split_name={name}/side={side_name}")
@@ -76,7 +81,7 @@ def write_splits(sorted_rows: DataFrame, test_sides: Mapping[str, Column], path:
 def _describe(rows: DataFrame, test_sides: Mapping[str, Column]) -> DataFrame:
     """Rows, distinct ids and rating sum per data set, with a row's data sets as the bits of a number."""
     data_sets = [(name, side_name) for name in test_sides for side_name in SIDES]
-    bits = (F.when(is_test, 2 << 2 * index).otherwise(1 << 2 * index) for index, is_test in enumerate(test_sides.values()))
+    bits = (F.when(is_test, 2).otherwise(1) * 4**index for index, is_test in enumerate(test_sides.values()))
     marked = rows.withColumn("sets", add_up(bits))
 
     def ids_by_sets(key: str, name: str) -> DataFrame:
@@ -90,7 +95,8 @@ def _describe(rows: DataFrame, test_sides: Mapping[str, Column]) -> DataFrame:
     )
     figures = ["n_rows", "n_users", "n_movies", "rating_sum"]
     set_bits = F.filter(F.sequence(F.lit(0), F.lit(len(data_sets) - 1)), lambda bit: F.getbit("sets", bit) == 1)
-    per_set = totals.withColumn("bit", F.explode(set_bits)).groupBy("bit").agg(*(F.sum(name).alias(name) for name in figures))
+    sums = [F.sum(name).alias(name) for name in figures]
+    per_set = totals.withColumn("bit", F.explode(set_bits)).groupBy("bit").agg(*sums)
     names = [(bit, *data_set) for bit, data_set in enumerate(data_sets)]
     listing = small_table(rows.sparkSession, names, "bit int, split_name string, side string")
     return listing.join(F.broadcast(per_set), "bit", "left").drop("bit").fillna(0)

@@ -75,7 +75,7 @@ class BoostedTrees:
 
     def save(self, path: str) -> None:
         """Write the model in MLlib's format."""
-        self.model.write().overwrite().save(f"{path}/trees")
+        self.model.save(f"{path}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:

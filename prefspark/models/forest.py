@@ -219,7 +219,8 @@ def _split_large_nodes(blocks: DataFrame, route, n_features: int, settings: Fore
             cells, running = trees.histogram(bins, rows, marks, at, tried)
             owner, cell = np.divmod(cells, tried.shape[1] * trees.N_BINS)
             counts = dict(zip(totals, np.diff(running, axis=1, prepend=0)))
-            yield pa.record_batch({"tree": np.full(len(cell), tree, np.int32), "node": nodes[owner], "cell": cell, **counts})
+            address = {"tree": np.full(len(cell), tree, np.int32), "node": nodes[owner], "cell": cell}
+            yield pa.record_batch(address | counts)
 
     def decide(key: tuple, sums: pa.Table) -> pa.Table:
         tree, nodes, sums = key[0].as_py(), np.array([key[1].as_py()]), sums.sort_by("cell")

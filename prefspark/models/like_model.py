@@ -64,9 +64,10 @@ class LikeModel:
         write_table(small_table(spark, description, _DESCRIPTION), f"{path}/description")
 
     @staticmethod
-    def is_saved(spark: SparkSession, path: str) -> bool:
-        """Whether a whole model lies at ``path``."""
-        return "description" in filesystem.completed_folders(spark, path)
+    def saved_at(spark: SparkSession, pattern: str) -> list[str]:
+        """The paths that match a glob pattern and hold a whole model."""
+        descriptions = filesystem.completed_folders(spark, f"{pattern}/description")
+        return [path.removesuffix("/description") for path in descriptions]
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> LikeModel:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -105,9 +104,11 @@ def loss_curve(split: DataFrame, settings: BoostingSettings = BoostingSettings()
             return n_rows, [None] * settings.n_trees
         return n_rows, model.ensemble.log_loss_curve(rows, model.scaler.z_scores(), "liked")
 
-    (n_train, train_losses), (n_test, test_losses) = in_parallel(spark, measure, [train_side(split), held_out_side(split)])
+    sides = [train_side(split), held_out_side(split)]
+    (n_train, train_losses), (n_test, test_losses) = in_parallel(spark, measure, sides)
     curve = [(number, n_train, n_test, *losses) for number, losses in enumerate(zip(train_losses, test_losses), 1)]
-    return small_table(spark, curve, "round_no int, n_train long, n_test long, train_log_loss double, test_log_loss double")
+    columns = "round_no int, n_train long, n_test long, train_log_loss double, test_log_loss double"
+    return small_table(spark, curve, columns)
 
 
 def _outcomes(model: LikeModel, rows: DataFrame) -> tuple[int, int, int, int]:

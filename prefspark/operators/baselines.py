@@ -94,11 +94,9 @@ def _has_mean(key: str) -> Column:
 
 
 def _count_rules(totals_by: Callable[[str], DataFrame], *by: str) -> DataFrame:
-    classes = F.array(F.col("n_rows") - F.col("n_liked"), "n_liked")
+    classes = F.posexplode(F.array(F.col("n_rows") - F.col("n_liked"), "n_liked")).alias("liked", "n")
     predictions = (
-        totals_by(key).select(
-            F.lit(model).alias("model"), *by, mean_rule(key).alias("prediction"), F.posexplode(classes).alias("liked", "n")
-        )
+        totals_by(key).select(F.lit(model).alias("model"), *by, mean_rule(key).alias("prediction"), classes)
         for model, key in RULES.items()
     )
     return outcome_counts(reduce(DataFrame.union, predictions), ["model", *by], weight="n")

@@ -76,7 +76,8 @@ def summarize(frequencies: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame
         below, above = value_at(F.floor(position)), value_at(F.ceil(position))
         return below + (above - below) * (position - F.floor(position))
 
-    fenced = placed.withColumns({name: quantile(share) for name, share in QUARTILES.items()}).withColumns(fences(factor))
+    quartiles = {name: quantile(share) for name, share in QUARTILES.items()}
+    fenced = placed.withColumns(quartiles).withColumns(fences(factor))
     n_outliers = sum_or_zero(F.when(is_outlier("value"), n))
     return fenced.groupBy("subject", "n_values", "mean_value", *QUARTILES, "lower_fence", "upper_fence").agg(
         F.sqrt(F.try_divide(F.sum(n * (value - F.col("mean_value")) ** 2), n_values - 1)).alias("std_value"),

@@ -66,7 +66,7 @@ def with_fold_spread(scores: DataFrame, within: Sequence[str] = ()) -> DataFrame
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ("model",)) -> DataFrame:
     """Four rows per group: the number of rows of each actual and predicted class."""
     cells = (
-        F.struct(F.lit(actual).alias("actual_class"), F.lit(predicted).alias("predicted_class"), F.col(name).alias("n_rows"))
+        _record(actual_class=F.lit(actual), predicted_class=F.lit(predicted), n_rows=F.col(name))
         for name, (actual, predicted) in sorted(OUTCOMES.items(), key=lambda outcome: outcome[1])
     )
     return counts.select(*by, F.inline(F.array(*cells)))

@@ -153,7 +153,8 @@ def out_of_fold_features(folded: DataFrame) -> DataFrame:
 
     def other_folds_profile(subject: str) -> DataFrame:
         key = SUBJECT_KEYS[subject]
-        return profiles.other_folds_totals(folded.where(F.isnotnull(key)), key).select(key, "fold", *profile_columns(subject))
+        totals = profiles.other_folds_totals(folded.where(F.isnotnull(key)), key)
+        return totals.select(key, "fold", *profile_columns(subject))
 
     pairs = rows = folded.select("line_no", "fold", *PAIR)
     for subject, key in SUBJECT_KEYS.items():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -51,9 +52,14 @@ class HotKeys:
         rows = [(*key, math.ceil(count / SAMPLED_ROWS_PER_PIECE)) for *key, count in hot]
         return small_table(spark, rows, schema.add("_pieces", "integer"))
 
+    @property
+    def join_columns(self) -> list[str]:
+        """The columns on which spread facts meet a replicated table."""
+        return self.keys if self._pieces is None else [*self.keys, "_piece"]
+
     def spread(self, facts: DataFrame) -> DataFrame:
-        """Add ``_piece``. It depends only on a row's values, so a retried task assigns the same."""
-        return self._with_piece(facts, F.pmod(F.hash(*facts.columns), self._n_pieces()))
+        """Give each row a ``_piece`` that depends only on its values, so a retried task assigns the same."""
+        return self._with_piece(facts, F.pmod(F.xxhash64(*facts.columns), self._n_pieces()).cast("int"))
 
     def replicate(self, table: DataFrame) -> DataFrame:
         """Repeat the row of each hot key once per ``_piece``."""
@@ -65,7 +71,7 @@ class HotKeys:
 
     def _with_piece(self, df: DataFrame, piece: Column) -> DataFrame:
         if self._pieces is None:
-            return df.withColumn("_piece", F.lit(0))
+            return df
         same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
         return df.join(F.broadcast(self._pieces), same_key, "left").select(*df.columns, piece.alias("_piece"))
 
@@ -84,7 +90,33 @@ def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str] | HotKeys
     copies = hot.replicate(table)
     if fits_in_memory(table, shuffle_partitions(table.sparkSession)):
         copies = copies.hint("shuffle_hash")
-    return hot.spread(facts).join(copies, [*hot.keys, "_piece"], how).drop("_piece")
+    return hot.spread(facts).join(copies, hot.join_columns, how).drop("_piece")
+
+
+class RepeatedLookup(AbstractContextManager):
+    """Inner lookups of the same facts in one table after another, as an iteration makes them.
+
+    When the tables are too large to broadcast, the facts are salted, shuffled and sorted once and
+    stay cached until the block ends, so that each further join moves only its table.
+    """
+
+    def __init__(self, facts: DataFrame, on: str | Sequence[str]):
+        self._facts, self._hot = facts, HotKeys(facts, on)
+        self._partitioned: DataFrame | None = None
+
+    def join(self, table: DataFrame) -> DataFrame:
+        """The facts with the columns of their row in ``table``."""
+        if fits_in_memory(table):
+            return self._facts.join(F.broadcast(table), self._hot.keys)
+        columns = self._hot.join_columns
+        if self._partitioned is None:
+            shuffled = self._hot.spread(self._facts).repartition(shuffle_partitions(table.sparkSession), *columns)
+            self._partitioned = shuffled.sortWithinPartitions(*columns).persist()
+        return self._partitioned.join(self._hot.replicate(table), columns).drop("_piece")
+
+    def __exit__(self, *_) -> None:
+        if self._partitioned is not None:
+            self._partitioned.unpersist()
 
 
 def star_join(pairs: DataFrame, by_movie: DataFrame, by_user: DataFrame, how: str = "inner") -> DataFrame:

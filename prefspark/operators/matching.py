@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from prefspark.operators.joins import HotKeys, lookup
 from prefspark.operators.ordering import number_rows, top_per_group
+from prefspark.operators.sizing import across_cores
 from prefspark.schema import GENRE_FLAGS
 from prefspark.sources.scratch import materialize
 
@@ -52,7 +53,9 @@ def best_unrated_matches(ratings: DataFrame, movies: DataFrame, k: int = 10) ->
 def _shelve(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The shelves, each named by its lowest movie id, and every movie's shelf and place on it."""
     flagged = movies.select("item_id", *GENRE_FLAGS).fillna(0)
-    shelves = materialize(flagged.groupBy(*GENRE_FLAGS).agg(F.min("item_id").alias("shelf"), F.count("*").alias("n_movies")))
+    shelves = materialize(
+        flagged.groupBy(*GENRE_FLAGS).agg(F.min("item_id").alias("shelf"), F.count("*").alias("n_movies"))
+    )
     shelved = materialize(lookup(flagged, shelves, GENRE_FLAGS).select("item_id", "shelf"))
     return shelves, materialize(number_rows(shelved, ["item_id"], "place", within=["shelf"]))
 
@@ -99,17 +102,19 @@ def _search_page(tastes: DataFrame, page: DataFrame, k: int) -> DataFrame:
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names, sizes, flags = shared.value
-        for batch in batches:
+        for batch in batches if len(names) else ():
             for start in range(0, len(batch), users_per_block):
                 users = batch.iloc[start : start + users_per_block]
                 points = users[taste_columns].to_numpy() @ flags
-                order = np.argsort(-points, axis=1, kind="stable")
+                behind, reach = points.max(axis=1, keepdims=True) - points, k + users[["n_rated"]].to_numpy()
+                narrow = behind.astype(np.min_scalar_type(behind.max()))
+                order = np.argsort(narrow, axis=1, kind="stable")[:, : reach.max()]
                 points = np.take_along_axis(points, order, axis=1)
                 extra = sizes[order] - 1
                 opens_level = np.diff(points, axis=1, prepend=points[:, :1]) != 0
                 extra_above = np.maximum.accumulate((extra.cumsum(axis=1) - extra) * opens_level, axis=1)
-                preceding = np.arange(len(names)) + extra_above
-                user, rank = np.nonzero(preceding < k + users[["n_rated"]].to_numpy())
+                preceding = np.arange(order.shape[1]) + extra_above
+                user, rank = np.nonzero(preceding < reach)
                 yield users[["user_id", "n_rows"]].iloc[user].assign(
                     shelf=names[order[user, rank]], n_movies=sizes[order[user, rank]], points=points[user, rank]
                 )

@@ -7,7 +7,7 @@ rows per boundary. Any boundaries give the exact result; drawing them from the d
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,11 +25,11 @@ _LOWEST_LONG = -(2**63)
 class Slices:
     """Ranges of ``(*keys, *order)`` that each hold a small share of the rows of ``df``."""
 
-    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], max_boundaries: int = MAX_BOUNDARIES):
         self.df, self.keys = df, list(keys)
         points = df.select(*keys, *order)
         self._point = F.struct(*points.columns)
-        wanted = min(BOUNDARIES_PER_TASK * shuffle_partitions(df.sparkSession), MAX_BOUNDARIES)
+        wanted = min(BOUNDARIES_PER_TASK * shuffle_partitions(df.sparkSession), max_boundaries)
         fraction = min(wanted / max(points.count(), 1), 1 / MIN_SLICE_ROWS)
         drawn = {row[0] for row in points.sample(fraction, seed=0).select(F.to_json(self._point)).collect()}
         self._n_boundaries = len(drawn)
@@ -46,21 +46,25 @@ class Slices:
         on_boundary = F.get(self._boundaries, below).eqNullSafe(point)
         return rows.withColumn("_slice", 2 * below + on_boundary.cast("int")).drop("_point")
 
-    def add_earlier_slices(self, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
-        """Add to each column named in ``measures`` that measure's sum over the key's earlier slices."""
-        totals = self.assign(self._rows_of_divided_keys()).groupBy(*self.keys, "_slice").agg(
-            *(F.sum(measure).alias(name) for name, measure in measures.items())
+    def with_earlier(self, rows: DataFrame, measures: Mapping[str, Column], total: Callable = F.sum) -> DataFrame:
+        """Add ``_earlier_<name>``: each measure's ``total`` over the key's earlier slices, if it has any."""
+        address = [*self.keys, "_slice"]
+        totals = self.assign(self._rows_of_divided_keys()).groupBy(*address).agg(
+            *(total(measure).alias(name) for name, measure in measures.items())
         )
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-        address = [*self.keys, "_slice"]
         carried = totals.select(
             *(F.col(name).alias(f"_at_{name}") for name in address),
-            *(F.sum(name).over(earlier).alias(f"_earlier_{name}") for name in measures),
+            *(total(name).over(earlier).alias(f"_earlier_{name}") for name in measures),
         )
         same_slice = [F.col(name).eqNullSafe(F.col(f"_at_{name}")) for name in address]
+        return rows.join(F.broadcast(carried), same_slice, "left").drop("_slice", *(f"_at_{name}" for name in address))
+
+    def add_earlier(self, rows: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
+        """Complete the running sums that ``rows`` holds per slice, under the names in ``measures``."""
         zero = F.lit(0)
         sums = {name: F.coalesce(name, zero) + F.coalesce(f"_earlier_{name}", zero) for name in measures}
-        return rows.join(F.broadcast(carried), same_slice, "left").withColumns(sums).drop(*carried.columns, "_slice")
+        return self.with_earlier(rows, measures).withColumns(sums).drop(*(f"_earlier_{name}" for name in measures))
 
     def _rows_of_divided_keys(self) -> DataFrame:
         """Only a key that occurs in a boundary can lie in more than one slice."""
@@ -80,7 +84,7 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence
     slices = Slices(df, within, order)
     in_slice = Window.partitionBy(*within, "_slice").orderBy(*order)
     numbered = slices.assign(df).withColumn(name, F.row_number().over(in_slice).cast("long"))
-    return slices.add_earlier_slices(numbered, {name: F.lit(1)})
+    return slices.add_earlier(numbered, {name: F.lit(1)})
 
 
 def totals_before(
@@ -103,7 +107,7 @@ def totals_before(
         .withColumns({"_piece": piece, "_moment": moment})
         .withColumns({name: F.when(has_past, F.sum(measure).over(past)) for name, measure in measures.items()})
     )
-    return slices.add_earlier_slices(summed, measures).drop("_piece", "_moment")
+    return slices.add_earlier(summed, measures).drop("_piece", "_moment")
 
 
 def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, name: str) -> DataFrame:

@@ -76,7 +76,8 @@ def genre_rating_profile(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
     Rows are reduced to one per movie and one per user before they are repeated per genre.
     """
-    per_movie = rating_totals(ratings, "item_id").join(movies.select("item_id", genre_mask().alias("genre_mask")), "item_id")
+    catalogue = movies.select("item_id", genre_mask().alias("genre_mask"))
+    per_movie = rating_totals(ratings, "item_id").join(catalogue, "item_id")
     volumes = by_genre(per_movie).groupBy("genre").agg(
         F.count("*").alias("n_movies"), *(F.sum(name).alias(name) for name in (*MOMENTS, "n_rows", "n_liked"))
     )
@@ -120,5 +121,6 @@ def top_movies_per_genre(ratings: DataFrame, movies: DataFrame, k: int = 10, min
     acclaim = rating_moments(valid, "item_id").where(F.col("n_ratings") >= min_ratings)
     catalogue = movies.select("item_id", "title", genre_mask().alias("genre_mask"))
     entries = by_genre(acclaim.join(catalogue, "item_id")).withColumn("mean_rating", mean_rating())
-    best = top_per_group(entries, ["genre"], [F.desc("mean_rating"), F.desc("n_ratings"), "item_id"], k, "genre_position")
+    order = [F.desc("mean_rating"), F.desc("n_ratings"), "item_id"]
+    best = top_per_group(entries, ["genre"], order, k, "genre_position")
     return best.select("genre", "genre_position", "item_id", "title", "mean_rating", "n_ratings")

@@ -2,49 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prefspark.operators.distributions import stack_subjects
 from prefspark.operators.features import PAIR, distinct_pairs
-from prefspark.operators.joins import HotKeys, lookup
+from prefspark.operators.joins import HotKeys, RepeatedLookup, lookup, star_join
 from prefspark.schema import MAX_RATING, MIN_RATING, SUBJECT_KEYS
 from prefspark.sources.scratch import materialize
 
-
-def partner_counts(pairs: DataFrame) -> DataFrame:
-    """The number of pairs that each user and each movie is in."""
-    ends = pairs.select(F.posexplode(F.array(*SUBJECT_KEYS.values())).alias("end", "subject_id"))
-    counts = ends.groupBy("end", "subject_id").agg(F.count("*").alias("n_partners"))
-    return counts.select(F.lit(list(SUBJECT_KEYS))[F.col("end")].alias("subject"), "subject_id", "n_partners")
-
-
-def between_members(rows: DataFrame, members: DataFrame, hot: dict[str, HotKeys] | None = None) -> DataFrame:
-    """The rows whose user and movie are both among ``members`` (``subject``, ``subject_id``)."""
-    hot, kept = hot or _hot_ends(rows), rows
-    for subject, key in SUBJECT_KEYS.items():
-        ids = members.where(F.col("subject") == subject).select(F.col("subject_id").alias(key))
-        kept = lookup(kept, ids, hot[subject], "left_semi")
-    return kept.select(*rows.columns)
+_NODE = ["is_user", "subject_id"]
 
 
 def dense_core(ratings: DataFrame, min_partners: int = 20) -> DataFrame:
     """The largest set of users and movies that all have ``min_partners`` among each other.
 
-    Every pass counts partners among the remaining members and drops those with too few, until a
-    pass drops nobody. Only the member list is rewritten; the pairs are stored once.
+    Every pass drops the members with too few partners and lowers the counts of their neighbours,
+    until nobody is dropped. The pairs are stored once, and a pass aggregates only those it loses.
     """
     pairs = materialize(distinct_pairs(ratings.where(F.isnotnull("rating"))))
-    hot = _hot_ends(pairs)
-    is_strong = F.col("n_partners") >= min_partners
-    remaining = pairs
-    while True:
-        dropped = Observation()
-        counted = partner_counts(remaining).observe(dropped, F.count_if(~is_strong).alias("n"))
-        members = materialize(counted).where(is_strong)
-        if not dropped.get.get("n"):
-            return members
-        remaining = between_members(pairs, members, hot)
+    both_ways = F.stack(F.lit(2), F.lit(True), "user_id", "item_id", F.lit(False), "item_id", "user_id")
+    links = pairs.select(both_ways.alias(*_NODE, "partner_id"))
+    hot, is_weak = HotKeys(links, _NODE), F.col("n_partners") < min_partners
+
+    members = materialize(links.groupBy(*_NODE).agg(F.count("*").alias("n_partners")))
+    while not (dropped := materialize(members.where(is_weak).select(*_NODE))).isEmpty():
+        neighbour = [(~F.col("is_user")).alias("is_user"), F.col("partner_id").alias("subject_id")]
+        losses = lookup(links, dropped, hot, "left_semi").groupBy(*neighbour).agg(F.count("*").alias("n_lost"))
+        remaining = members.where(~is_weak).join(losses, _NODE, "left").fillna(0, ["n_lost"])
+        members = materialize(remaining.select(*_NODE, (F.col("n_partners") - F.col("n_lost")).alias("n_partners")))
+    subject = F.when(F.col("is_user"), "user").otherwise("movie")
+    return members.select(subject.alias("subject"), "subject_id", "n_partners")
+
+
+def between_members(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """The rows whose user and movie are both among ``members`` (``subject``, ``subject_id``)."""
+    ids = {
+        subject: members.where(F.col("subject") == subject).select(F.col("subject_id").alias(key))
+        for subject, key in SUBJECT_KEYS.items()
+    }
+    return star_join(rows, ids["movie"], ids["user"], "left_semi").select(*rows.columns)
 
 
 def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0) -> DataFrame:
@@ -53,31 +50,23 @@ def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
     An iteration sets every movie's bias to its damped mean residual given the users' biases, then
     every user's given the movies'. ``adjusted_mean`` is the overall mean plus the final bias.
     """
-    valid = ratings.where(F.isnotnull("user_id") & F.isnotnull("item_id") & F.col("rating").between(MIN_RATING, MAX_RATING))
+    if iterations < 1:
+        raise ValueError("The biases need at least one iteration")
+    valid = ratings.dropna(subset=PAIR).where(F.col("rating").between(MIN_RATING, MAX_RATING))
     edges = materialize(valid.groupBy(*PAIR).agg(F.count("*").alias("n"), F.sum("rating").alias("total")))
     mean = edges.agg(F.try_divide(F.sum("total"), F.sum("n"))).first()[0] or 0.0
-    hot = _hot_ends(edges)
 
-    def fit(subject: str, edges_with_bias: DataFrame) -> DataFrame:
+    def fit(key: str, edges_with_other_bias: DataFrame) -> DataFrame:
         residual = F.sum(F.col("total") - F.col("n") * (mean + F.col("bias")))
-        return materialize(edges_with_bias.groupBy(SUBJECT_KEYS[subject]).agg(
-            F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("bias")
-        ))
-
-    def given(subject: str) -> DataFrame:
-        if subject not in biases:
-            return edges.withColumn("bias", F.lit(0.0))
-        return lookup(edges, biases[subject].drop("n_ratings"), hot[subject])
-
-    biases: dict[str, DataFrame] = {}
-    for _ in range(iterations):
-        biases["movie"] = fit("movie", given("user"))
-        biases["user"] = fit("user", given("movie"))
-    return stack_subjects({
-        subject: biases[subject].select(F.col(key).alias("subject_id"), "n_ratings", (mean + F.col("bias")).alias("adjusted_mean"))
-        for subject, key in SUBJECT_KEYS.items()
-    })
-
-
-def _hot_ends(rows: DataFrame) -> dict[str, HotKeys]:
-    return {subject: HotKeys(rows, key) for subject, key in SUBJECT_KEYS.items()}
+        fitted = [F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("bias")]
+        return materialize(edges_with_other_bias.groupBy(key).agg(*fitted))
+
+    def report(key: str, biases: DataFrame) -> DataFrame:
+        return biases.select(F.col(key).alias("subject_id"), "n_ratings", (mean + F.col("bias")).alias("adjusted_mean"))
+
+    with RepeatedLookup(edges, "user_id") as by_user, RepeatedLookup(edges, "item_id") as by_movie:
+        users = None
+        for _ in range(iterations):
+            movies = fit("item_id", edges.withColumn("bias", F.lit(0.0)) if users is None else by_user.join(users))
+            users = fit("user_id", by_movie.join(movies))
+    return stack_subjects({"user": report("user_id", users), "movie": report("item_id", movies)})

@@ -27,8 +27,9 @@ class Scaler:
     def fit(cls, train: DataFrame, features: Sequence[str] = FEATURES) -> Scaler:
         """Measure the features in one scan. Without rows the scaler changes nothing."""
         moments = F.col("moments")
-        measured = _feature_moments(train, features, F.lit(True)).select("feature_position", moments["mean"], _scale(moments))
-        statistics = [row[1:] for row in sorted(measured.collect())] or [(0.0, 1.0)] * len(features)
+        measured = _feature_moments(train, features, F.lit(True))
+        rows = sorted(measured.select("feature_position", moments["mean"], _scale(moments)).collect())
+        statistics = [row[1:] for row in rows] or [(0.0, 1.0)] * len(features)
         return cls(tuple(features), *zip(*statistics))
 
     def z_scores(self) -> list[Column]:

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from prefspark.functions.arithmetic import floor_div, sparsity
 from prefspark.operators.distributions import QUARTILES, fences, is_outlier
 from prefspark.operators.joins import with_genre_mask
+from prefspark.operators.ordering import Slices
 from prefspark.operators.profiles import by_genre
 from prefspark.schema import SECONDS_PER_DAY
+from prefspark.sources.scratch import materialize
 
 # Distinct counts use 2^14 registers, for a standard error of 0.8%.
 REGISTER_BITS = 14
@@ -19,6 +21,9 @@ REGISTER_BITS = 14
 # Whole-table sketches are merged in this many groups first, so that no task merges all of them.
 MERGE_GROUPS = 256
 
+# Two sketches of 8 KB are broadcast for every boundary between slices of weeks.
+MAX_WEEK_BOUNDARIES = 1000
+
 SECONDS_PER_WEEK = 7 * SECONDS_PER_DAY
 
 
@@ -68,11 +73,18 @@ def approx_genre_audience(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     visits = ratings.where(F.isnotnull("user_id") & F.isnotnull("rated_ts")).select(
         "line_no", "user_id", "item_id", floor_div(F.col("rated_ts"), SECONDS_PER_WEEK).alias("week_no")
     )
-    weekly = by_genre(with_genre_mask(visits, movies)).groupBy("genre", "week_no").agg(
-        F.hll_sketch_agg("user_id", REGISTER_BITS).alias("users")
-    )
-    so_far = F.hll_union_agg("users").over(Window.partitionBy("genre").orderBy("week_no"))
-    return weekly.select(
+    sketch = F.hll_sketch_agg("user_id", REGISTER_BITS).alias("users")
+    weekly = materialize(by_genre(with_genre_mask(visits, movies)).groupBy("genre", "week_no").agg(sketch))
+
+    # Bad times can give a genre any number of weeks, so the running union is built slice by slice.
+    slices = Slices(weekly, ["genre"], ["week_no"], MAX_WEEK_BOUNDARIES)
+    in_slice = F.hll_union_agg("users").over(Window.partitionBy("genre", "_slice").orderBy("week_no"))
+    recent = slices.assign(weekly).withColumn("recent", in_slice)
+    running = slices.with_earlier(recent, {"users": F.col("users")}, F.hll_union_agg)
+    # The union of no sketches has fewer registers than ours, so it must stay out.
+    has_earlier = F.hll_sketch_estimate("_earlier_users") > 0
+    so_far = F.when(has_earlier, F.hll_union("recent", "_earlier_users")).otherwise(F.col("recent"))
+    return running.select(
         "genre",
         "week_no",
         F.hll_sketch_estimate("users").alias("weekly_users"),
@@ -88,10 +100,10 @@ def approx_heavy_keys(df: DataFrame, keys: Mapping[str, str], min_share: float =
     """
     reported_share = 0.8 * min_share
     listed, tracked = F.lit(int(2 / reported_share)), F.lit(int(40 / min_share))
-    partial = _in_merge_groups(df).agg(
-        F.count("*").alias("n_rows"),
-        *(F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias(subject) for subject, key in keys.items()),
+    sketches = (
+        F.call_function("approx_top_k_accumulate", F.col(key), tracked).alias(subject) for subject, key in keys.items()
     )
+    partial = _in_merge_groups(df).agg(F.count("*").alias("n_rows"), *sketches)
 
     def frequent(subject: str) -> Column:
         sketch = F.call_function("approx_top_k_combine", F.col(subject), tracked)
@@ -105,5 +117,5 @@ def approx_heavy_keys(df: DataFrame, keys: Mapping[str, str], min_share: float =
     )
 
 
-def _in_merge_groups(df: DataFrame):
+def _in_merge_groups(df: DataFrame) -> GroupedData:
     return df.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")

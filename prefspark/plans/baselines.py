@@ -13,6 +13,11 @@ def rule_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_models(_outcomes(spark, data_dir), list(baselines.RULES))
 
 
+def rule_scores_by_metric(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per rule and metric, the shape that a grouped bar chart needs."""
+    return evaluation.scores_by_metric(evaluation.with_scores(_outcomes(spark, data_dir)))
+
+
 def confusion_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's predictions against the actual classes."""
     return evaluation.confusion_matrix(_outcomes(spark, data_dir))
@@ -32,7 +37,8 @@ def rule_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rule's F1 on each standard fold when it learns from the other four."""
     folded = splits.contiguous_folds(read_table(spark, data_dir, "ratings"))
     scores = evaluation.with_scores(baselines.rule_fold_outcomes(folded, splits.N_FOLDS))
-    return evaluation.with_fold_spread(scores.select("model", "fold", evaluation.n_rows().alias("n_rows"), "f1"), ["model"])
+    per_fold = scores.select("model", "fold", evaluation.n_rows().alias("n_rows"), "f1")
+    return evaluation.with_fold_spread(per_fold, ["model"])
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,10 @@ RULE_MODEL_COMPARISON = f"""
 SELECT *, row_number() OVER (ORDER BY f1 DESC, model DESC) = 1 AS is_best
 FROM (SELECT model, {SCORED_OUTCOMES} FROM {_MODELS} LEFT JOIN {_predictions()} USING (model) GROUP BY model)"""
 
+RULE_SCORES_BY_METRIC = f"""
+SELECT model, metric, score
+FROM ({RULE_MODEL_COMPARISON}) UNPIVOT (score FOR metric IN (accuracy, precision_score, recall_score, f1))"""
+
 CONFUSION_MATRICES = f"""
 SELECT model, actual_class, predicted_class,
        count(*) FILTER (liked = actual_class AND prediction = predicted_class) AS n_rows

@@ -19,6 +19,11 @@ def exploratory_report(spark: SparkSession, data_dir: str, output: str | None =
     return exploration.write_exploration(*read_base_tables(spark, data_dir), output or new_folder(spark, "exploration"))
 
 
+def matrix_sparsity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact numbers of ratings, rating users and rated movies, and how empty their matrix is."""
+    return distributions.matrix_sparsity(read_table(spark, data_dir, "ratings"))
+
+
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each rating value is given, in order of value."""
     return exploration.rating_distribution(read_table(spark, data_dir, "ratings"))

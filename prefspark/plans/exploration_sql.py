@@ -23,6 +23,11 @@ FROM (SELECT unnest(['rating', 'user_activity', 'movie_popularity', 'age']) AS s
 LEFT JOIN observed USING (subject) LEFT JOIN quartiles USING (subject)
 GROUP BY subject, q1, q2, q3"""
 
+MATRIX_SPARSITY = """
+SELECT count(*) AS n_rows, count(DISTINCT user_id) AS n_users, count(DISTINCT item_id) AS n_movies,
+       1 - n_rows / nullif(n_users * n_movies, 0) AS sparsity
+FROM ratings"""
+
 RATING_DISTRIBUTION = """
 SELECT rating, count(*) AS n_ratings, 100 * count(*) / sum(count(*)) OVER () AS rating_pct,
        row_number() OVER (ORDER BY rating) AS sort_position
@@ -90,8 +95,8 @@ SELECT genre, CASE WHEN gender IN ('M', 'F') THEN gender ELSE 'other' END AS gen
 FROM {KNOWN_RATINGS} JOIN {MOVIE_GENRES} USING (item_id) GROUP BY 1, 2, 3"""
 
 TOP_MOVIES_PER_GENRE = f"""
-SELECT genre,
-       (row_number() OVER (PARTITION BY genre ORDER BY avg(rating) DESC, count(*) DESC, item_id))::INT AS genre_position,
+SELECT genre, (row_number() OVER (PARTITION BY genre ORDER BY avg(rating) DESC, count(*) DESC, item_id))::INT
+           AS genre_position,
        item_id, title, avg(rating) AS mean_rating, count(*) AS n_ratings
 FROM ratings JOIN movies USING (item_id) JOIN {MOVIE_GENRES} USING (item_id)
 WHERE rating BETWEEN 1 AND 5 GROUP BY genre, item_id, title HAVING count(*) >= 20 QUALIFY genre_position <= 10"""

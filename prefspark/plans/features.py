@@ -46,7 +46,8 @@ def feature_table(spark: SparkSession, data_dir: str, output: str | None = None)
 def training_matrix(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The feature table split 80/20 by class, standardized by the train side and written per side."""
     split = validation.split_feature_table(*read_base_tables(spark, data_dir))
-    scaled = scaling.Scaler.fit(validation.train_side(split)).transform(split).select("line_no", "side", "liked", *FEATURES)
+    scaler = scaling.Scaler.fit(validation.train_side(split))
+    scaled = scaler.transform(split).select("line_no", "side", "liked", *FEATURES)
     sides = {"train": validation.train_side(scaled), "test": validation.held_out_side(scaled)}
     train, test = write_tables(sides, output or new_folder(spark, "training-matrix")).values()
     return train.union(test)
@@ -70,7 +71,8 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def candidate_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 28 features of the pairs that await a prediction, new users and movies included."""
-    return features.candidate_features(read_table(spark, data_dir, "candidate_pairs"), *read_base_tables(spark, data_dir))
+    candidates = read_table(spark, data_dir, "candidate_pairs")
+    return features.candidate_features(candidates, *read_base_tables(spark, data_dir))
 
 
 def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:

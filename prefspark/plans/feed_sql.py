@@ -1,6 +1,14 @@
 """The final results of the streaming queries, stated in DuckDB SQL over the whole feed."""
 
-from prefspark.plans.shared_sql import EVENTS, LIKED, MOVIE_GENRES, MOVIE_MEANS, SCORED_OUTCOMES, floor_quotient, profile
+from prefspark.plans.shared_sql import (
+    EVENTS,
+    LIKED,
+    MOVIE_GENRES,
+    MOVIE_MEANS,
+    SCORED_OUTCOMES,
+    floor_quotient,
+    profile,
+)
 
 STREAM_RATINGS_INGEST = f"""
 SELECT *, CASE WHEN user_id IS NULL OR item_id IS NULL OR rating IS NULL OR rated_ts IS NULL THEN 'incomplete'

@@ -7,9 +7,19 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.operators import features, quality
+from prefspark.jobs.load_files import DUPLICATE_KEYS
+from prefspark.operators import features, joins, quality
 from prefspark.schema import BASE_TABLES, FEATURES
-from prefspark.sources.tables import read_base_tables, read_table
+from prefspark.sources.tables import read_base_tables, read_table, read_tables
+
+_IDENTITIES = {**DUPLICATE_KEYS, "rating_feed": ["event_id"], "candidate_pairs": features.PAIR}
+
+
+def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and columns of the three base tables and of the wide table that joins them."""
+    tables = read_base_tables(spark, data_dir)
+    named = {**dict(zip(BASE_TABLES, tables)), "wide_ratings": joins.denormalize(*tables)}
+    return quality.table_shapes({name: table.drop("line_no") for name, table in named.items()})
 
 
 def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,6 +31,15 @@ def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, counts)
 
 
+def duplicate_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The surplus rows of each table: repeats of its id, or of all its values where it has none."""
+    counts = (
+        quality.duplicate_count(table, keys).select(F.lit(name).alias("table_name"), "duplicates")
+        for (name, keys), table in zip(_IDENTITIES.items(), read_tables(spark, data_dir, *_IDENTITIES))
+    )
+    return reduce(DataFrame.union, counts)
+
+
 def duplicate_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ratings that were recorded more than once, with their number of surplus copies."""
     return quality.duplicate_rows(read_table(spark, data_dir, "ratings"))

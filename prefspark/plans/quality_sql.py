@@ -11,6 +11,20 @@ _NULLS_PER_COLUMN = " UNION ALL ".join(
     for name in file_format.schema.names
 )
 
+TABLE_SHAPES = f"""
+SELECT 'ratings' AS table_name, count(*) AS n_rows, 4 AS n_columns FROM ratings
+UNION ALL SELECT 'movies', count(*), 24 FROM movies
+UNION ALL SELECT 'users', count(*), 5 FROM users
+UNION ALL SELECT 'wide_ratings', count(*), 32 FROM {KNOWN_RATINGS}"""
+
+DUPLICATE_COUNTS = """
+SELECT 'ratings' AS table_name, count(*) - count(DISTINCT [user_id, item_id, rating, rated_ts]) AS duplicates
+FROM ratings
+UNION ALL SELECT 'movies', count(*) - count(DISTINCT item_id) FROM movies
+UNION ALL SELECT 'users', count(*) - count(DISTINCT user_id) FROM users
+UNION ALL SELECT 'rating_feed', count(*) - count(DISTINCT event_id) FROM rating_feed
+UNION ALL SELECT 'candidate_pairs', count(*) - count(DISTINCT [user_id, item_id]) FROM candidate_pairs"""
+
 MISSING_CELLS = f"""
 SELECT *, 100 * n_missing / nullif(n_rows, 0) AS missing_pct,
        (sum(n_missing) OVER (PARTITION BY table_name))::BIGINT AS table_missing

@@ -24,7 +24,7 @@ def quotient(numerator: str, denominator: str) -> str:
 
 
 def floor_quotient(value: str, divisor: int) -> str:
-    """An integer division that rounds down."""
+    """The floor of an integer division."""
     return f"({value} // {divisor} - ({value} % {divisor} < 0)::INT)"
 
 
@@ -48,7 +48,8 @@ def parsed_lines(lines_table: str, table: str) -> str:
         value = f"fields[{index}]"
         if not isinstance(column.dataType, StringType):
             number = f"TRY_CAST(trim({value}) AS {column.dataType.simpleString()})"
-            checks.append(f"({value} IS NULL OR regexp_full_match({value}, ' *[+-]?[0-9]+ *') AND {number} IS NOT NULL)")
+            is_digits = f"regexp_full_match({value}, ' *[+-]?[0-9]+ *')"
+            checks.append(f"({value} IS NULL OR {is_digits} AND {number} IS NOT NULL)")
             value = number
         typed.append(f"CASE WHEN fits THEN {value} END AS {column.name}")
     return f"""(

@@ -22,7 +22,8 @@ def standard_splits_job(spark: SparkSession, data_dir: str, output: str | None =
 def per_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two disjoint test sets: each user's first ten rows in file order, and their next ten."""
     rows = read_table(spark, data_dir, "ratings").select("line_no", "user_id")
-    sides = {f"side_{name}": side(F.col("user_position").between(*span)) for name, span in splits.HOLDOUT_RANGES.items()}
+    position = F.col("user_position")
+    sides = {f"side_{name}": side(position.between(*span)) for name, span in splits.HOLDOUT_RANGES.items()}
     return number_rows(rows, ["line_no"], "user_position", within=["user_id"]).withColumns(sides)
 
 

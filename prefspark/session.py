@@ -17,6 +17,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM never compiles a method longer than this, so such a stage is better run in parts.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column makes wide expressions slow to build.

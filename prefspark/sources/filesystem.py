@@ -10,10 +10,10 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def completed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """Names of the folders in ``parent`` whose write ran to its end."""
-    system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or [])
+def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern and whose write ran to its end."""
+    system, markers = _locate(spark, f"{pattern}/_SUCCESS")
+    return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in system.globStatus(markers) or [])
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -2,11 +2,14 @@
 
 Each change is one new numbered folder, which counts once Spark has marked its write as complete.
 A write that was stopped is therefore invisible, a change made again under its number does nothing,
-and a DataFrame read earlier keeps showing the table as it was. A table has one writer at a time.
+and a DataFrame read earlier keeps showing the table as it was. Nothing is ever deleted. A table has
+one writer at a time.
 """
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -14,13 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from prefspark.sources import filesystem
-from prefspark.sources.tables import as_struct, small_table
+from prefspark.sources.tables import MARK_SUCCESS, as_struct, small_table
 
-_WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
+_VERSION_FOLDER = re.compile(r"/version=(\d+)/attempt=\w+$")
 
 
 class AppendTable:
-    """Rows that are appended in numbered batches, one ``version=N`` folder each."""
+    """Rows that are appended in numbered batches. Every attempt at a batch gets a folder of its own."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType | str, partition_by: Sequence[str] = ()):
         self.spark, self.path, self.partition_by = spark, path, partition_by
@@ -28,26 +31,26 @@ class AppendTable:
 
     def versions(self) -> list[int]:
         """The numbers of the completely written batches, ascending."""
-        folders = filesystem.completed_folders(self.spark, self.path)
-        return sorted(int(name.removeprefix("version=")) for name in folders)
+        return sorted(self._folders())
 
     def read(self, versions: Sequence[int] | None = None, with_version: bool = False) -> DataFrame:
         """The rows of the given batches, by default of all."""
-        versions = self.versions() if versions is None else versions
-        schema = StructType([*self.schema]).add("version", "long")
-        if versions:
-            reader = self.spark.read.schema(schema).option("basePath", self.path)
-            rows = reader.parquet(*(f"{self.path}/version={version}" for version in versions))
-        else:
-            rows = small_table(self.spark, [], schema)
-        return rows.select(*(schema if with_version else self.schema).names)
+        folders = [folder for version, folder in self._folders().items() if versions is None or version in versions]
+        schema = StructType([*self.schema]).add("version", "long").add("attempt", "string")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*folders) if folders else small_table(self.spark, [], schema)
+        return rows.select(*self.schema.names, *(["version"] if with_version else []))
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as batch ``version``, unless that batch is there already."""
-        if version not in self.versions():
+        if not self._folders(version):
             typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-            writer = typed.write.mode("overwrite").options(**_WRITE_OPTIONS).partitionBy(*self.partition_by)
-            writer.parquet(f"{self.path}/version={version}")
+            writer = typed.write.options(**MARK_SUCCESS).partitionBy(*self.partition_by)
+            writer.parquet(f"{self.path}/version={version}/attempt={uuid.uuid4().hex}")
+
+    def _folders(self, version: int | str = "*") -> dict[int, str]:
+        found = filesystem.completed_folders(self.spark, f"{self.path}/version={version}/attempt=*")
+        return {int(_VERSION_FOLDER.search(folder).group(1)): folder for folder in found}
 
 
 class KeyedTable:

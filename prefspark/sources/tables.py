@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from prefspark.schema import BASE_TABLES
 from prefspark.session import in_parallel
 
+# Readers rely on the _SUCCESS file to tell a finished write from a stopped one.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a named table lies: one Parquet file or a folder of them."""
@@ -34,8 +37,8 @@ def read_base_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as the Parquet table at ``path`` and return the stored rows."""
-    df.write.mode("overwrite").parquet(path)
+    """Store ``df`` as a new Parquet table and return the stored rows. An existing ``path`` is an error."""
+    df.write.options(**MARK_SUCCESS).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -21,6 +21,13 @@ def _received_date() -> Column:
     return F.col("received_at").cast("date").alias("received_date")
 
 
+def _received_ts() -> Column:
+    """``received_at`` as UTC Unix seconds, whatever the session's time zone."""
+    at = F.col("received_at")
+    midnight = F.unix_date(at.cast("date")).cast("long") * SECONDS_PER_DAY
+    return midnight + 3600 * F.hour(at) + 60 * F.minute(at) + F.second(at)
+
+
 def _missing_cells() -> Column:
     return add_up(F.isnull(name).cast("int") for name in RATINGS.names)
 
@@ -57,17 +64,13 @@ class QualityMonitor(FeedJob):
         self.days = KeyedTable(spark, f"{folder}/days", ["received_date"], f"received_date date, {counters}")
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
-        at = F.col("received_at")
-        received_ts = (
-            F.unix_date(at.cast("date")).cast("long") * SECONDS_PER_DAY + 3600 * F.hour(at) + 60 * F.minute(at) + F.second(at)
-        )
         findings = star_join(events, self.movies, self.users, "left").groupBy(_received_date()).agg(
             F.count("*").alias("n_events"),
             F.sum(_missing_cells()).alias("missing_cells"),
             F.count_if(is_out_of_range()).alias("invalid_ratings"),
             F.count_if(F.isnotnull("user_id") & F.isnull("user_found")).alias("unknown_user_events"),
             F.count_if(F.isnotnull("item_id") & F.isnull("movie_found")).alias("unknown_movie_events"),
-            F.count_if(F.col("rated_ts") < received_ts - self.late_after).alias("late_events"),
+            F.count_if(F.col("rated_ts") < _received_ts() - self.late_after).alias("late_events"),
         )
         delivered = deliveries.groupBy(_received_date()).agg(F.count("*").alias("n_rows"))
         days = delivered.join(findings, "received_date", "left").fillna(0)

@@ -56,9 +56,7 @@ class LikeScoring(FeedJob):
         settings: Settings = BoostingSettings(),
     ):
         super().__init__(spark, folder)
-        if not Scorer.is_saved(spark, folder):
-            Scorer.train(history, movies, users, settings, folder)
-        self.scorer = Scorer.load(spark, folder)
+        self.scorer = Scorer.load_or_train(history, movies, users, settings, f"{folder}/scorers")
         columns = "event_id long, user_id long, item_id long, liked int, like_probability double, prediction int"
         self.scores = AppendTable(spark, f"{folder}/scores", columns)
 

@@ -70,7 +70,8 @@ class SlidingPopularity(FeedJob):
         self.days = KeyedTable(spark, f"{folder}/days", ["day", "item_id"], columns)
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
-        dated = events.dropna(subset=["item_id", "rated_ts"]).withColumn("day", floor_div(F.col("rated_ts"), SECONDS_PER_DAY))
+        day = floor_div(F.col("rated_ts"), SECONDS_PER_DAY)
+        dated = events.dropna(subset=["item_id", "rated_ts"]).withColumn("day", day)
         self.days.add(rating_totals(dated, "day", "item_id").select(*self.days.schema.names), version)
 
     def result(self) -> DataFrame:

@@ -23,8 +23,8 @@ ODD_LINES = {
         b"", b"\r", b"\r\r", b" ", b"\t\t\t", b"\t\t\t\t", b"7", b"007\t+5\t 3 \t-0", b"NA\tnull\t#N/A N/A\t<NA>",
         b"1\t2\t3.0\t4", b"1\t2\t2147483648\t4", b"9223372036854775808\t2\t3\t4", b"-9223372036854775808\t2\t3\t4\r",
         b'"1"\t"2"\t""\t"NA"', b'"1\t2\t3\t4', b"1 2 3 4", b"1\t2\t3\t4\r\r", b"1\t2\t3\t4\x85", b"1\r2\t3\t4\t5",
-        b"\xa07\t1\t1\t1", b"\x0b7\x0c1", b"\x1c7\t1", b"\x00\t1\t1\t1", b"1\t2\t NA\t4", b"1\t+\t-\t4", b"\xb2\t1\t1\t1",
-        b"0" * 3000 + b"1\t1\t1\t1", b"user_id\titem_id\trating\trated_ts",
+        b"\xa07\t1\t1\t1", b"\x0b7\x0c1", b"\x1c7\t1", b"\x00\t1\t1\t1", b"1\t2\t NA\t4", b"1\t+\t-\t4",
+        b"\xb2\t1\t1\t1", b"0" * 3000 + b"1\t1\t1\t1", b"user_id\titem_id\trating\trated_ts",
     ],
     "movie_lines": [
         b'3|"A | B ""C"""|NA||x|0|1', b'4|"Open|x|y', b'5|"Shut"early|x', b'6|In"side|"|', b'7|""""|""|"|"',
@@ -102,7 +102,8 @@ def _rating(rng: random.Random) -> tuple:
 
 def _arrival(rng: random.Random) -> datetime:
     usual = datetime(2024, 4, 1) + timedelta(seconds=rng.uniform(0, 2_000_000))
-    return _mostly(rng, usual, datetime(1969, 12, 31, 23, 59, 59, 500), datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 9))
+    unusual = [datetime(1969, 12, 31, 23, 59, 59, 500), datetime(2024, 3, 10, 2, 30), datetime(2024, 4, 9)]
+    return _mostly(rng, usual, *unusual)
 
 
 def _user(rng: random.Random, key: int) -> tuple:

@@ -12,7 +12,7 @@ def test_list_describes_every_query(capsys):
 
 
 def test_a_query_is_printed_and_written(spark, tmp_path, capsys):
-    main(["query", "genre_totals", sample_dir(), "--output", str(tmp_path)])
+    main(["query", "genre_totals", sample_dir(), "--result", str(tmp_path / "result")])
     assert "film_noir" in capsys.readouterr().out
     assert spark.read.parquet(str(tmp_path / "result")).count() == 18
 

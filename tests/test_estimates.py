@@ -73,7 +73,8 @@ def test_genre_audiences(spark, data_dir):
 def test_heavy_keys(spark, data_dir):
     reported = estimates.approx_heavy_keys(spark, data_dir).collect()
     for subject, key in SUBJECT_KEYS.items():
-        exact = {row[key]: row["n"] for row in run_sql(f"SELECT {key}, count(*) AS n FROM ratings GROUP BY 1", data_dir).to_pylist()}
+        counts = run_sql(f"SELECT {key}, count(*) AS n FROM ratings GROUP BY 1", data_dir)
+        exact = {row[key]: row["n"] for row in counts.to_pylist()}
         n_rows = sum(exact.values())
         exact.pop(None, None)
         found = {row.subject_id: row.estimated_rows for row in reported if row.subject == subject}

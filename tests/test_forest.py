@@ -92,7 +92,8 @@ def test_held_out_accuracy_matches_mllib(rows):
         labelCol="liked", numTrees=30, maxDepth=8, minInstancesPerNode=2, featureSubsetStrategy="2", seed=1
     ).fit(train.withColumn("features", vector))
     assert scored["p"].between(0, 1).all()
-    assert ((scored["p"] > 0.5) == scored["liked"]).mean() > theirs.evaluate(test.withColumn("features", vector)).accuracy - 0.015
+    their_accuracy = theirs.evaluate(test.withColumn("features", vector)).accuracy
+    assert ((scored["p"] > 0.5) == scored["liked"]).mean() > their_accuracy - 0.015
     gains = ours.feature_gains()
     assert gains[0] > gains[1] > gains[2] > gains.get(4, 0) == 0
 

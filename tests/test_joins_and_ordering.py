@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from prefspark.operators.joins import HotKeys, lookup
+from prefspark.operators.joins import HotKeys, RepeatedLookup, lookup
 from prefspark.operators.ordering import Slices, number_rows, top_per_group, totals_before
 from prefspark.operators.selection import OrderStatistics
 from prefspark.operators.sizing import across_cores, fits_in_memory
@@ -37,6 +37,14 @@ def test_a_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcasts,
     assert_same_rows(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
 
 
+def test_a_repeated_lookup_shuffles_only_the_table(spark, skewed, without_broadcasts):
+    table = spark.range(1, 300).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
+    with RepeatedLookup(skewed, "key") as facts:
+        assert_same_rows(facts.join(table), skewed.join(table, "key"))
+        plan = facts.join(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+
+
 def test_salting_cuts_hot_and_null_keys_into_small_pieces(skewed):
     assert largest_group(HotKeys(skewed, "key").spread(skewed), "key", "_piece") < N_ROWS / 16
 
@@ -51,7 +59,9 @@ def test_only_middling_tables_are_spread_over_the_cores(spark):
     assert partitions == [1, spark.sparkContext.defaultParallelism, 1]
 
 
-@pytest.mark.parametrize(("within", "order"), [([], ["line_no"]), (["key"], ["line_no"]), ([], ["key", "time", "line_no"])])
+@pytest.mark.parametrize(("within", "order"), [
+    ([], ["line_no"]), (["key"], ["line_no"]), ([], ["key", "time", "line_no"]),
+])
 def test_row_numbers_equal_a_plain_window(skewed, within, order):
     expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*within).orderBy(*order)).cast("long"))
     assert_same_rows(number_rows(skewed.repartition(5), order, "n", within), expected)

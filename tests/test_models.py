@@ -18,7 +18,7 @@ from prefspark.plans import models as plans
 from prefspark.plans.features_sql import CANDIDATE_FEATURES
 from prefspark.plans.shared_sql import PLACED_RATINGS
 from prefspark.sources.tables import read_base_tables, read_table
-from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, to_pandas
+from tests.support import rows_of, run_sql, sample_dir, to_pandas
 
 SMALL = {"random_forest": ForestSettings(n_trees=15), "boosted_trees": BoostingSettings(n_trees=4, max_depth=3)}
 BOOSTING = SMALL["boosted_trees"]
@@ -62,13 +62,13 @@ def test_the_full_size_forest_beats_the_larger_class(spark):
 
 @pytest.mark.parametrize("name", SMALL)
 def test_a_reloaded_model_scores_exactly_the_same(spark, split, fitted, tmp_path, name):
-    assert not LikeModel.is_saved(spark, str(tmp_path))
+    assert not LikeModel.saved_at(spark, str(tmp_path))
     fitted[name].save(spark, str(tmp_path))
     original, reloaded = (
         rows_of(model.predict(split), "line_no", "like_probability")
         for model in (fitted[name], LikeModel.load(spark, str(tmp_path)))
     )
-    assert LikeModel.is_saved(spark, str(tmp_path)) and original == reloaded
+    assert LikeModel.saved_at(spark, str(tmp_path)) and original == reloaded
 
 
 def test_importances_sum_to_one_and_favour_the_mean_ratings(spark, fitted):
@@ -101,7 +101,8 @@ def test_the_loss_curve_ends_at_the_log_loss_of_the_predictions(split, fitted):
 
 
 def test_leaked_labels_flatter_the_score(tables):
-    scores, sides = to_pandas(validation.compare_leakage(*tables, BOOSTING)).set_index("feature_source"), known_rows_by("side")
+    scores = to_pandas(validation.compare_leakage(*tables, BOOSTING)).set_index("feature_source")
+    sides = known_rows_by("side")
     expected = [sides["n"]["train"], sides["n"]["test"], sides["n_liked"]["test"]]
     assert scores[["n_train", "n_test", "n_test_liked"]].to_numpy().tolist() == [expected] * 2
     assert scores["accuracy"]["all_ratings"] > scores["accuracy"]["train_only"]
@@ -125,7 +126,8 @@ def test_candidates_are_scored_by_the_saved_forest(spark, tmp_path):
 
 def test_recommendations_are_each_users_best_unrated_candidates(spark, awkward_dir):
     ratings, movies, users = read_base_tables(spark, awkward_dir)
-    scorer, candidates = Scorer.train(ratings, movies, users, BOOSTING), read_table(spark, awkward_dir, "candidate_pairs")
+    scorer = Scorer.train(ratings, movies, users, BOOSTING)
+    candidates = read_table(spark, awkward_dir, "candidate_pairs")
     eligible = run_sql(
         """SELECT DISTINCT user_id, item_id FROM candidate_pairs JOIN users USING (user_id) JOIN movies USING (item_id)
         ANTI JOIN ratings USING (user_id, item_id)""",
@@ -150,9 +152,9 @@ def test_a_model_without_splits_still_scores(spark, split, tmp_path, name, n_row
 
 
 def test_the_study_writes_all_its_reports(spark, tmp_path):
-    for file_name, table in [("ratings.txt", "rating_lines"), ("movies.txt", "movie_lines"), ("users.txt", "user_lines")]:
-        lines = pq.read_table(f"{sample_dir('sf0.01')}/{table}.parquet").sort_by("line_no")["raw_line"]
-        (tmp_path / file_name).write_bytes(b"".join(line + b"\n" for line in lines.to_pylist()))
+    for kind in ("rating", "movie", "user"):
+        lines = pq.read_table(f"{sample_dir('sf0.01')}/{kind}_lines.parquet").sort_by("line_no")["raw_line"]
+        (tmp_path / f"{kind}s.txt").write_bytes(b"".join(line + b"\n" for line in lines.to_pylist()))
     comparison = to_pandas(run_study(spark, str(tmp_path), str(tmp_path / "out"), models=SMALL))
     written = {path.name: pq.read_table(path) for path in (tmp_path / "out").glob("*/*")}
 
@@ -162,7 +164,8 @@ def test_the_study_writes_all_its_reports(spark, tmp_path):
     assert gain_over_majority(comparison) > 0.05
     sizes = {
         "data_quality": 3, "non_finite_features": 28, "summary": 4, "histograms": 130, "genre_totals": 18,
-        "comparison": 2, "cross_validation": 10, "confusion_matrices": 8, "classification_reports": 10, "top_features": 30,
+        "comparison": 2, "cross_validation": 10, "confusion_matrices": 8, "classification_reports": 10,
+        "top_features": 30,
     }
     assert {name: len(written[name]) for name in sizes} == sizes
     assert {"rating_distribution", "gender_shares"} <= written.keys()

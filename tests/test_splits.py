@@ -44,7 +44,11 @@ def test_contiguous_folds_with_few_rows(spark, n_rows):
 
 
 @pytest.mark.parametrize(("sizes", "quotas"), [
-    ({0: 5, 1: 5}, {0: 1, 1: 1}), ({0: 2, 1: 2}, {0: 1, 1: 0}), ({0: 1, 1: 2}, {0: 0, 1: 1}), ({1: 15}, {1: 3}), ({}, {}),
+    ({0: 5, 1: 5}, {0: 1, 1: 1}),
+    ({0: 2, 1: 2}, {0: 1, 1: 0}),
+    ({0: 1, 1: 2}, {0: 0, 1: 1}),
+    ({1: 15}, {1: 3}),
+    ({}, {}),
 ])
 def test_quotas_go_by_largest_remainder(sizes, quotas):
     assert splits.class_quotas(sizes, 0.2) == quotas
@@ -73,7 +77,8 @@ def test_the_random_splits_cover_the_labelled_ratings(spark, awkward_dir):
     split = plans.stratified_split(spark, awkward_dir)
     assert_same_rows(split.drop("side"), expected)
     assert len(held_out_lines(split)) == math.ceil(len(expected) / 5)
-    assert_same_rows(plans.stratified_folds(spark, awkward_dir).where(F.col("fold").between(1, 5)).drop("fold"), expected)
+    folded = plans.stratified_folds(spark, awkward_dir)
+    assert_same_rows(folded.where(F.col("fold").between(1, 5)).drop("fold"), expected)
 
 
 def test_the_fourteen_data_sets_are_sorted_and_match_their_summary(spark, awkward_dir, tmp_path, many_parts):

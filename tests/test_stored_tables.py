@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,11 +31,12 @@ def test_sums_are_added_once_per_version_and_survive_snapshots(spark, tmp_path):
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=1", "version=4"]
 
 
-def test_an_unfinished_write_is_invisible_and_gets_replaced(spark, tmp_path):
+def test_an_unfinished_write_stays_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], COLUMNS)
     table.initialize(small_table(spark, [(1, 1)], COLUMNS))
-    unfinished = small_table(spark, [(1, 99), (7, 99)], COLUMNS).write
-    unfinished.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{tmp_path}/changes/version=1")
+    unfinished = tmp_path / "changes" / "version=1" / "attempt=0"
+    unfinished.mkdir(parents=True)
+    pq.write_table(pa.table({"key": [1, 7], "total": [99, 99]}), unfinished / "part-0.parquet")
     before = table.read()
     table.upsert(small_table(spark, [(1, 2)], COLUMNS))
     assert (rows_of(before), rows_of(table.read())) == ([(1, 1)], [(1, 2)])
@@ -86,7 +89,8 @@ def test_a_release_is_numbered_without_gaps_and_counted(spark, tmp_path):
 def test_the_dense_core_is_written_with_exactly_its_pairs(spark, tmp_path):
     members = rating_graph.dense_core(spark, sample_dir(), str(tmp_path)).where(F.col("subject") == "user")
     written = to_pandas(spark.read.parquet(str(tmp_path / "ratings")))
-    assert written.groupby("user_id")["item_id"].nunique().to_dict() == dict(rows_of(members, "subject_id", "n_partners"))
+    partners = written.groupby("user_id")["item_id"].nunique()
+    assert partners.to_dict() == dict(rows_of(members, "subject_id", "n_partners"))
 
 
 def test_intermediate_tables_lie_in_the_shared_folder(spark):

@@ -28,12 +28,13 @@ JOBS = [
 
 
 @pytest.fixture(scope="module")
-def feed_in_three_files(awkward_dir, tmp_path_factory):
+def feed(spark, awkward_dir, tmp_path_factory):
+    """The awkward feed as a stream of three batches."""
     folder = tmp_path_factory.mktemp("feed")
     rows = pq.read_table(Path(awkward_dir) / "rating_feed.parquet")
     for part in range(3):
         pq.write_table(rows.take(list(range(part, len(rows), 3))), folder / f"{part}.parquet")
-    return str(folder)
+    return read_feed(spark, str(folder), max_files_per_batch=1)
 
 
 def run_until_stopped(job, feed):
@@ -51,16 +52,14 @@ def run_until_stopped(job, feed):
 
 
 @pytest.mark.parametrize(("job", "static", "sql"), JOBS, ids=[job.__name__ for job, *_ in JOBS])
-def test_a_resumed_job_equals_a_computation_from_scratch(spark, awkward_dir, feed_in_three_files, tmp_path, job, static, sql):
-    tables, feed = read_tables(spark, awkward_dir, *static), read_feed(spark, feed_in_three_files, 1)
+def test_a_resumed_job_equals_a_computation_from_scratch(spark, awkward_dir, feed, tmp_path, job, static, sql):
+    tables = read_tables(spark, awkward_dir, *static)
     run_until_stopped(job(spark, str(tmp_path), *tables), feed)
     assert_same_rows(job(spark, str(tmp_path), *tables).drain(feed), run_sql(sql, awkward_dir))
 
 
-def test_resumed_scoring_trains_once_and_scores_each_event_once(
-    spark, awkward_dir, feed_in_three_files, tmp_path, monkeypatch
-):
-    tables, feed = read_tables(spark, awkward_dir, "ratings", "movies", "users"), read_feed(spark, feed_in_three_files, 1)
+def test_resumed_scoring_trains_once_and_scores_each_event_once(spark, awkward_dir, feed, tmp_path, monkeypatch):
+    tables = read_tables(spark, awkward_dir, "ratings", "movies", "users")
     run_until_stopped(prediction.LikeScoring(spark, str(tmp_path), *tables, BoostingSettings(n_trees=3)), feed)
     monkeypatch.delattr(Scorer, "train")
     job = prediction.LikeScoring(spark, str(tmp_path), *tables)
