@@ -7,19 +7,18 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.functions.arithmetic import add_up
+from prefspark.functions.arithmetic import add_up, sum_or_zero
 from prefspark.functions.labels import side
 from prefspark.operators import splits
+from prefspark.operators.sizing import tasks_for
 from prefspark.schema import RATINGS
 from prefspark.session import in_parallel
-from prefspark.sources import filesystem
 from prefspark.sources.delimited import ENCODING, write_delimited
 from prefspark.sources.lines import read_lines, write_lines
-from prefspark.sources.tables import small_table, write_table
+from prefspark.sources.tables import small_table
 
 SIDES = ("train", "test")
 
-_DATA_SET = ("split_name", "side")
 _FIRST_TOKEN = r"[^ \t\n\x0B\f\r]+"
 
 
@@ -46,57 +45,55 @@ def split_rating_files(
 def write_standard_splits(ratings: DataFrame, output: str) -> DataFrame:
     """Write both sides of the five folds and the two holdouts, and return a summary of all fourteen.
 
-    The data sets are the folders ``output/splits/split_name=*/side=*``. A rerun replaces them, with
-    whatever a stopped run left behind, and nothing else is stored on the way.
+    Each data set is a folder ``output/<split>/<side>`` of tab-separated text whose parts, in name
+    order, are sorted by user and movie. All are filters of one cached sort. A rerun replaces them,
+    with whatever a stopped run left in them, and nothing else is stored on the way.
     """
-    test_sides = splits.standard_test_sides()
-    rows = sort_interactions(splits.with_standard_splits(ratings)).persist()
+    data_sets = {
+        (name, side_name): side(is_test) == side_name
+        for name, is_test in splits.standard_test_sides().items()
+        for side_name in SIDES
+    }
+    rows = sort_interactions(splits.with_standard_splits(ratings), tasks_for(ratings)).persist()
+
+    def write(data_set: tuple[str, str]) -> None:
+        members = rows.where(data_sets[data_set]).select(*RATINGS.names)
+        write_delimited(members, "/".join([output, *data_set]), mode="overwrite")
+
     try:
-        write_splits(rows, test_sides, f"{output}/splits")
-        return write_table(_describe(rows, test_sides), f"{output}/summary")
+        summary = _describe(rows, data_sets)
+        in_parallel(ratings.sparkSession, write, data_sets)
+        return summary
     finally:
         rows.unpersist()
 
 
-def sort_interactions(ratings: DataFrame) -> DataFrame:
+def sort_interactions(ratings: DataFrame, n_parts: int) -> DataFrame:
     """Sort numerically by user and movie, nulls first. ``line_no`` lets Spark divide a hot pair."""
-    return ratings.orderBy("user_id", "item_id", "line_no")
+    order = ["user_id", "item_id", "line_no"]
+    return ratings.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
 
 
-def write_splits(sorted_rows: DataFrame, test_sides: Mapping[str, Column], path: str) -> None:
-    """Write every split's two sides as tab-separated text from one global sort.
+def _describe(rows: DataFrame, data_sets: Mapping[tuple[str, str], Column]) -> DataFrame:
+    """Rows, distinct ids and rating sum per data set, from one scan.
 
-    Each task holds one range of the order and writes one part of each data set, so the parts in
-    name order are sorted. A side without rows is an empty folder.
+    The data sets of a row are the bits of a number, and those of an id the union of its rows' bits.
     """
-    sides = F.create_map(*(part for name, is_test in test_sides.items() for part in (F.lit(name), side(is_test))))
-    copies = sorted_rows.select(F.explode(sides).alias(*_DATA_SET), *RATINGS.names)
-    by_data_set = copies.sortWithinPartitions(*_DATA_SET, "user_id", "item_id")
-    write_delimited(by_data_set, path, partition_by=_DATA_SET, mode="overwrite")
-    for name in test_sides:
-        for side_name in SIDES:
-            filesystem.make_folder(sorted_rows.sparkSession, f"{path}/split_name={name}/side={side_name}")
-
-
-def _describe(rows: DataFrame, test_sides: Mapping[str, Column]) -> DataFrame:
-    """Rows, distinct ids and rating sum per data set, with a row's data sets as the bits of a number."""
-    data_sets = [(name, side_name) for name in test_sides for side_name in SIDES]
-    bits = (F.when(is_test, 2).otherwise(1) * 4**index for index, is_test in enumerate(test_sides.values()))
-    marked = rows.withColumn("sets", add_up(bits))
-
-    def ids_by_sets(key: str, name: str) -> DataFrame:
-        per_id = marked.where(F.isnotnull(key)).groupBy(key).agg(F.bit_or("sets").alias("sets"))
-        return per_id.groupBy("sets").agg(F.count("*").alias(name))
-
-    totals = (
-        marked.groupBy("sets").agg(F.count("*").alias("n_rows"), F.sum("rating").alias("rating_sum"))
-        .unionByName(ids_by_sets("user_id", "n_users"), allowMissingColumns=True)
-        .unionByName(ids_by_sets("item_id", "n_movies"), allowMissingColumns=True)
+    marked = rows.withColumn("sets", add_up(holds.cast("int") * 2**bit for bit, holds in enumerate(data_sets.values())))
+    keys = [F.col("user_id"), F.col("item_id"), F.col("sets")]
+    groups = marked.groupingSets([[key] for key in keys], *keys).agg(
+        F.bit_or("sets").alias("all_sets"), F.count("*").alias("n_rows"), F.sum("rating").alias("rating_sum")
+    )
+    is_row_group = F.isnotnull("sets")
+    bits = F.filter(F.lit(list(range(len(data_sets)))), lambda bit: F.getbit("all_sets", bit) == 1)
+    totals = groups.groupBy("all_sets").agg(
+        sum_or_zero(F.when(is_row_group, F.col("n_rows"))).alias("n_rows"),
+        F.count("user_id").alias("n_users"),
+        F.count("item_id").alias("n_movies"),
+        sum_or_zero(F.when(is_row_group, F.col("rating_sum"))).alias("rating_sum"),
     )
-    figures = ["n_rows", "n_users", "n_movies", "rating_sum"]
-    set_bits = F.filter(F.sequence(F.lit(0), F.lit(len(data_sets) - 1)), lambda bit: F.getbit("sets", bit) == 1)
-    sums = [F.sum(name).alias(name) for name in figures]
-    per_set = totals.withColumn("bit", F.explode(set_bits)).groupBy("bit").agg(*sums)
-    names = [(bit, *data_set) for bit, data_set in enumerate(data_sets)]
-    listing = small_table(rows.sparkSession, names, "bit int, split_name string, side string")
-    return listing.join(F.broadcast(per_set), "bit", "left").drop("bit").fillna(0)
+    per_set = totals.withColumn("bit", F.explode(bits)).groupBy("bit").sum(*totals.columns[1:])
+    figures = {bit: rest for bit, *rest in per_set.collect()}
+    summary = [(*data_set, *figures.get(bit, [0] * 4)) for bit, data_set in enumerate(data_sets)]
+    columns = "split_name string, side string, n_rows long, n_users long, n_movies long, rating_sum long"
+    return small_table(rows.sparkSession, summary, columns)

@@ -13,11 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from prefspark.session import shuffle_partitions
-
-BOUNDARIES_PER_TASK = 16
+ROWS_PER_SLICE = 100_000
+MIN_BOUNDARIES = 60
 MAX_BOUNDARIES = 50_000
-MIN_SLICE_ROWS = 50
 
 _LOWEST_LONG = -(2**63)
 
@@ -28,23 +26,23 @@ class Slices:
     def __init__(self, df: DataFrame, keys: Sequence[str], order: Sequence[str], max_boundaries: int = MAX_BOUNDARIES):
         self.df, self.keys = df, list(keys)
         points = df.select(*keys, *order)
-        self._point = F.struct(*points.columns)
-        wanted = min(BOUNDARIES_PER_TASK * shuffle_partitions(df.sparkSession), max_boundaries)
-        fraction = min(wanted / max(points.count(), 1), 1 / MIN_SLICE_ROWS)
-        drawn = {row[0] for row in points.sample(fraction, seed=0).select(F.to_json(self._point)).collect()}
-        self._n_boundaries = len(drawn)
-        self._boundaries = F.sort_array(F.from_json(F.lit(f"[{','.join(drawn)}]"), ArrayType(points.schema)))
+        self._point, self._point_type = F.struct(*points.columns), points.schema
+        n_rows = max(points.count(), 1)
+        wanted = min(max(n_rows // ROWS_PER_SLICE, MIN_BOUNDARIES), max_boundaries)
+        drawn = F.sort_array(F.collect_set(self._point))
+        sample = points.sample(min(wanted / n_rows, 0.1), seed=0)
+        self._boundaries = sample.agg(F.transform(drawn, lambda point: F.to_json(point))).first()[0]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice`` by binary search. Rows equal to a boundary get an odd slice to themselves."""
         below, point = F.col("_slice"), F.col("_point")
         rows = rows.withColumns({"_slice": F.lit(0), "_point": self._point})
-        for power in reversed(range(self._n_boundaries.bit_length())):
-            step = 1 << power
-            passed = F.get(self._boundaries, below + (step - 1)) < point
-            rows = rows.withColumn("_slice", F.when(passed, below + step).otherwise(below))
-        on_boundary = F.get(self._boundaries, below).eqNullSafe(point)
-        return rows.withColumn("_slice", 2 * below + on_boundary.cast("int")).drop("_point")
+        for power in reversed(range(len(self._boundaries).bit_length())):
+            middles = self._as_array(self._boundaries[2**power - 1 :: 2 ** (power + 1)])
+            rows = rows.withColumn("_slice", 2 * below + F.when(F.get(middles, below) < point, 1).otherwise(0))
+        on_boundary = F.get(self._as_array(self._boundaries), below).eqNullSafe(point)
+        # The generator stops the optimizer from unfolding all steps into one expression of exponential size.
+        return rows.withColumn("_slice", F.explode(F.array(2 * below + on_boundary.cast("int")))).drop("_point")
 
     def with_earlier(self, rows: DataFrame, measures: Mapping[str, Column], total: Callable = F.sum) -> DataFrame:
         """Add ``_earlier_<name>``: each measure's ``total`` over the key's earlier slices, if it has any."""
@@ -66,11 +64,15 @@ class Slices:
         sums = {name: F.coalesce(name, zero) + F.coalesce(f"_earlier_{name}", zero) for name in measures}
         return self.with_earlier(rows, measures).withColumns(sums).drop(*(f"_earlier_{name}" for name in measures))
 
+    def _as_array(self, points: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(self._point_type))
+
     def _rows_of_divided_keys(self) -> DataFrame:
         """Only a key that occurs in a boundary can lie in more than one slice."""
         if not self.keys:
             return self.df
-        boundaries = self.df.sparkSession.range(1, numPartitions=1).select(F.explode(self._boundaries).alias("_at"))
+        one_row = self.df.sparkSession.range(1, numPartitions=1)
+        boundaries = one_row.select(F.explode(self._as_array(self._boundaries)).alias("_at"))
         same_key = [F.col(key).eqNullSafe(F.col("_at")[key]) for key in self.keys]
         return self.df.join(F.broadcast(boundaries), same_key, "left_semi")
 

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from prefspark.session import shuffle_partitions
+
 MIN_BYTES_PER_TASK = 64 << 10
+MAX_BYTES_PER_TASK = 16 << 20
 SELF_SPLITTING_BYTES_PER_CORE = 4 << 20
 
 
@@ -19,6 +22,13 @@ def fits_in_memory(table: DataFrame, n_parts: int = 1) -> bool:
     return estimated_bytes(table) <= limit * n_parts
 
 
+def tasks_for(df: DataFrame) -> int:
+    """A number of partitions that suits ``df``, for a shuffle that Spark cannot resize as it runs."""
+    size, spark = estimated_bytes(df), df.sparkSession
+    busy_cores = min(size // (8 * MIN_BYTES_PER_TASK), spark.sparkContext.defaultParallelism)
+    return min(max(busy_cores, size // MAX_BYTES_PER_TASK, 1), shuffle_partitions(spark))
+
+
 def across_cores(df: DataFrame) -> DataFrame:
     """Spread a table that is too small for Spark to split, ahead of costly work on each row."""
     size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism

@@ -16,12 +16,6 @@ def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in system.globStatus(markers) or [])
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder unless it exists."""
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run created removed when the application ends."""
     system, location = _locate(spark, path)

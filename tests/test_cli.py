@@ -20,5 +20,5 @@ def test_a_query_is_printed_and_written(spark, tmp_path, capsys):
 def test_splits_are_cut_from_a_text_file(spark, tmp_path):
     (tmp_path / "in.txt").write_bytes(b"10\t1\t5\t1\n9\t2\t4\t2\n9\t1\t\t3\n")
     main(["splits", str(tmp_path), str(tmp_path / "in.txt")])
-    assert file_bytes(tmp_path / "splits/split_name=holdout_a/side=test") == b"9\t1\t\t3\n9\t2\t4\t2\n10\t1\t5\t1\n"
-    assert len(list(tmp_path.glob("splits/split_name=*/side=*"))) == 14
+    assert file_bytes(tmp_path / "holdout_a" / "test") == b"9\t1\t\t3\n9\t2\t4\t2\n10\t1\t5\t1\n"
+    assert len(list(tmp_path.glob("*/*/_SUCCESS"))) == 14

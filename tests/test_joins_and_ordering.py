@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from prefspark.operators import ordering
 from prefspark.operators.joins import HotKeys, RepeatedLookup, lookup
 from prefspark.operators.ordering import Slices, number_rows, top_per_group, totals_before
 from prefspark.operators.selection import OrderStatistics
@@ -67,6 +68,12 @@ def test_row_numbers_equal_a_plain_window(skewed, within, order):
     assert_same_rows(number_rows(skewed.repartition(5), order, "n", within), expected)
 
 
+def test_thousands_of_boundaries_keep_the_plan_small(skewed, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 10)
+    numbered = number_rows(skewed, ["line_no"], "n")
+    assert tuple(numbered.agg(F.count_distinct("n"), F.max("n")).first()) == (N_ROWS, N_ROWS)
+
+
 def test_slices_divide_hot_keys(skewed):
     assert largest_group(Slices(skewed, ["key"], ["line_no"]).assign(skewed), "key", "_slice") < N_ROWS / 16
 

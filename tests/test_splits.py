@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from prefspark.jobs.split_files import split_rating_files
-from prefspark.operators import splits
+from prefspark.operators import sizing, splits
 from prefspark.plans import splits as plans
 from prefspark.plans.shared_sql import KNOWN_RATINGS, LIKED
 from tests.support import assert_same_rows, file_bytes, rows_of, run_sql, to_pandas
@@ -81,13 +81,14 @@ def test_the_random_splits_cover_the_labelled_ratings(spark, awkward_dir):
     assert_same_rows(folded.where(F.col("fold").between(1, 5)).drop("fold"), expected)
 
 
-def test_the_fourteen_data_sets_are_sorted_and_match_their_summary(spark, awkward_dir, tmp_path, many_parts):
-    leftover = tmp_path / "splits" / "_temporary"
+def test_the_fourteen_data_sets_are_sorted_and_match_their_summary(spark, awkward_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "MAX_BYTES_PER_TASK", 1000)
+    leftover = tmp_path / "fold2" / "test" / "_temporary"
     leftover.mkdir(parents=True)
     summary = plans.standard_splits_job(spark, awkward_dir, str(tmp_path)).collect()
     assert len(summary) == 14 and not leftover.exists()
     for row in summary:
-        lines = file_bytes(tmp_path / "splits" / f"split_name={row.split_name}" / f"side={row.side}").splitlines()
+        lines = file_bytes(tmp_path / row.split_name / row.side).splitlines()
         written = [[int(field) if field else -math.inf for field in line.split(b"\t")] for line in lines]
         pairs = [fields[:2] for fields in written]
         assert pairs == sorted(pairs)
