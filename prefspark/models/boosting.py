@@ -15,8 +15,9 @@ from prefspark.functions.vectors import feature_vector
 from prefspark.sources.scratch import checkpoint
 
 # Every tree level is one Spark job, so tasks must be large enough to be worth starting.
-MIN_ROWS_PER_TASK = 12_500
+MIN_ROWS_PER_TASK = 25_000
 MAX_ROWS_PER_TASK = 2_000_000
+TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,7 @@ class BoostedTrees:
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),
             seed=settings.seed,
+            checkpointInterval=TREES_PER_CHECKPOINT,
         )
         laid_out = rows.repartition(n_tasks, row_key).sortWithinPartitions(row_key)
         # Without the checkpoint, each of MLlib's hundreds of jobs would ship the whole input plan.

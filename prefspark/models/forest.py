@@ -1,7 +1,7 @@
 """A deep random forest, grown by Spark jobs and kept as a table of nodes.
 
 A hundred trees of depth 20 have millions of nodes. MLlib's forest holds them all as objects in one
-JVM and ships them with every task, which stops working at a few million rows. This one follows
+JVM and ships them with every task, so its memory and time grow with the model. This one follows
 PLANET (Panda et al., VLDB 2009) instead:
 
 1. While a node has too many rows for one task, every partition tallies its rows per node, feature
@@ -34,7 +34,7 @@ from prefspark.sources.tables import small_table, write_tables
 cloudpickle.register_pickle_by_value(trees)
 
 MAX_BRANCH_ROWS = 150_000
-MAX_BROADCAST_NODES = 16_000_000
+MAX_BROADCAST_NODES = 8_000_000
 BLOCK_ROWS = 50_000
 BRANCH_ROWS_PER_TASK = 4_000_000
 EDGE_SAMPLE_ROWS = 20_000

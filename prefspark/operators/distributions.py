@@ -89,7 +89,7 @@ def summarize(frequencies: DataFrame, factor: float = FENCE_FACTOR) -> DataFrame
 
 
 def iqr_outliers(values: DataFrame, column: str, factor: float = FENCE_FACTOR) -> DataFrame:
-    """The rows whose ``column`` lies outside the fences of their ``subject``, of which there are few."""
+    """The rows whose ``column`` lies outside the fences of their ``subject``, one of a few names."""
     limits = summarize(frequency_table(values, column), factor).select("subject", "lower_fence", "upper_fence")
     outliers = values.join(F.broadcast(limits), "subject").where(is_outlier(column))
     return outliers.withColumn("direction", F.when(F.col(column) < F.col("lower_fence"), "low").otherwise("high"))

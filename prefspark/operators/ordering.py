@@ -2,7 +2,8 @@
 
 The rows are cut into slices: ranges of (key, order) between boundaries that are drawn once. A window
 runs within each key and slice, and what earlier slices hold is added from a table of at most a few
-rows per boundary. Any boundaries give the exact result; drawing them from the data balances it.
+rows per boundary. Any boundaries give the exact result over all rows; taking them from a sample
+of bounded size only balances the work.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 ROWS_PER_SLICE = 100_000
+SAMPLED_ROWS_PER_SLICE = 16
 MIN_BOUNDARIES = 60
 MAX_BOUNDARIES = 50_000
 
@@ -29,9 +31,11 @@ class Slices:
         self._point, self._point_type = F.struct(*points.columns), points.schema
         n_rows = max(points.count(), 1)
         wanted = min(max(n_rows // ROWS_PER_SLICE, MIN_BOUNDARIES), max_boundaries)
-        drawn = F.sort_array(F.collect_set(self._point))
-        sample = points.sample(min(wanted / n_rows, 0.1), seed=0)
-        self._boundaries = sample.agg(F.transform(drawn, lambda point: F.to_json(point))).first()[0]
+        sample = points.sample(min(SAMPLED_ROWS_PER_SLICE * wanted / n_rows, 1.0), seed=0)
+        drawn = F.sort_array(F.collect_list(self._point))
+        evenly_spaced = F.filter(drawn, lambda _, place: place % SAMPLED_ROWS_PER_SLICE == 0)
+        as_text = F.array_distinct(F.transform(evenly_spaced, lambda point: F.to_json(point)))
+        self._boundaries = sample.agg(as_text).first()[0]
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice`` by binary search. Rows equal to a boundary get an odd slice to themselves."""

@@ -14,12 +14,16 @@ from prefspark.sources.stored import EventLog
 
 MAX_FILES_PER_BATCH = 1000
 
+# By default Spark ignores a new file that is dated a week before the newest one it has seen.
+MAX_FILE_AGE = "36500d"
+
 
 def read_feed(spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that appear at ``path`` as a stream. ``path`` may also be a single file."""
     # The file source takes a folder or a pattern. In braces, a name is a pattern that matches itself.
     pattern = re.sub(r"([^/]+)/?$", r"{\1}", path)
-    return spark.readStream.schema(RATING_FEED).option("maxFilesPerTrigger", max_files_per_batch).parquet(pattern)
+    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": MAX_FILE_AGE}
+    return spark.readStream.schema(RATING_FEED).options(**options).parquet(pattern)
 
 
 class FeedJob(ABC):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -24,14 +25,17 @@ SMALL = {"random_forest": ForestSettings(n_trees=15), "boosted_trees": BoostingS
 BOOSTING = SMALL["boosted_trees"]
 
 
-@pytest.fixture(scope="module")
-def tables(spark):
-    return read_base_tables(spark, sample_dir())
+@pytest.fixture
+def small_query(spark, monkeypatch):
+    """Runs a ready-made query on the sample tables with the small ensembles."""
+    for name, settings in SMALL.items():
+        monkeypatch.setitem(like_model.MODELS, name, settings)
+    return lambda query: to_pandas(query(spark, sample_dir()))
 
 
 @pytest.fixture(scope="module")
-def split(tables):
-    return validation.split_feature_table(*tables)
+def split(spark):
+    return validation.split_feature_table(*read_base_tables(spark, sample_dir()))
 
 
 @pytest.fixture(scope="module")
@@ -71,8 +75,8 @@ def test_a_reloaded_model_scores_exactly_the_same(spark, split, fitted, tmp_path
     assert LikeModel.saved_at(spark, str(tmp_path)) and original == reloaded
 
 
-def test_importances_sum_to_one_and_favour_the_mean_ratings(spark, fitted):
-    for _, ranking in to_pandas(like_model.feature_importances(spark, fitted)).groupby("model"):
+def test_importances_sum_to_one_and_favour_the_mean_ratings(small_query):
+    for _, ranking in small_query(plans.feature_importances).groupby("model"):
         assert list(ranking["importance_rank"]) == list(range(1, 29))
         assert ranking["importance"].is_monotonic_decreasing and ranking["importance"].min() >= 0
         assert ranking["importance"].sum() == pytest.approx(1)
@@ -80,9 +84,17 @@ def test_importances_sum_to_one_and_favour_the_mean_ratings(spark, fitted):
         assert {"movie_avg_rating", "user_avg_rating"} <= set(ranking["feature"][:5])
 
 
-def test_cross_validation_scores_every_training_row_once(split):
+def test_the_class_report_counts_the_predictions_of_the_test_side(split, fitted, small_query):
+    report = small_query(plans.model_class_report).sort_values("class_name", ascending=False)
+    for name, model in fitted.items():
+        predicted = to_pandas(model.predict(validation.held_out_side(split)))
+        cells = report[report["model"] == name][["predicted_not_liked", "predicted_liked"]]
+        assert cells.to_numpy().tolist() == pd.crosstab(predicted["liked"], predicted["prediction"]).to_numpy().tolist()
+
+
+def test_cross_validation_scores_every_training_row_once(split, small_query):
     train = validation.train_side(split)
-    scores = to_pandas(validation.cross_validate(train, SMALL))
+    scores = small_query(plans.cross_validation_scores)
     assert (scores.assign(liked=scores["tp"] + scores["fn"]).groupby("fold")["liked"].nunique() == 1).all()
     for _, folds in scores.groupby("model"):
         assert sorted(folds["fold"]) == [1, 2, 3, 4, 5]
@@ -91,25 +103,25 @@ def test_cross_validation_scores_every_training_row_once(split):
         assert gain_over_majority(folds) > 0.05
 
 
-def test_the_loss_curve_ends_at_the_log_loss_of_the_predictions(split, fitted):
-    curve = to_pandas(validation.loss_curve(split, BOOSTING)).sort_values("round_no")
+def test_the_loss_curve_ends_at_the_log_loss_of_the_predictions(small_query):
+    curve = small_query(plans.boosting_loss_curve).sort_values("round_no")
     assert list(curve["round_no"]) == [1, 2, 3, 4] and curve["train_log_loss"].is_monotonic_decreasing
-    for name, rows in to_pandas(fitted["boosted_trees"].predict(split)).groupby("side"):
+    for name, rows in small_query(plans.boosted_predictions).groupby("side"):
         given = np.where(rows["liked"] == 1, rows["like_probability"], 1 - rows["like_probability"])
         assert curve[f"{name}_log_loss"].iloc[-1] == pytest.approx(-np.log(given).mean())
         assert set(curve[f"n_{name}"]) == {len(rows)}
 
 
-def test_leaked_labels_flatter_the_score(tables):
-    scores = to_pandas(validation.compare_leakage(*tables, BOOSTING)).set_index("feature_source")
+def test_leaked_labels_flatter_the_score(small_query):
+    scores = small_query(plans.leakage_comparison).set_index("feature_source")
     sides = known_rows_by("side")
     expected = [sides["n"]["train"], sides["n"]["test"], sides["n_liked"]["test"]]
     assert scores[["n_train", "n_test", "n_test_liked"]].to_numpy().tolist() == [expected] * 2
     assert scores["accuracy"]["all_ratings"] > scores["accuracy"]["train_only"]
 
 
-def test_each_standard_fold_is_tested_once(tables):
-    scores, folds = to_pandas(validation.evaluate_folds(*tables, BOOSTING)).sort_values("fold"), known_rows_by("fold")
+def test_each_standard_fold_is_tested_once(small_query):
+    scores, folds = small_query(plans.standard_folds_evaluation).sort_values("fold"), known_rows_by("fold")
     assert list(scores["n_test"]) == list(folds["n"]) and list(scores["n_test_liked"]) == list(folds["n_liked"])
     assert set(scores["n_train"] + scores["n_test"]) == {folds["n"].sum()}
     assert gain_over_majority(scores) > 0.05

@@ -2,41 +2,58 @@
 
 from __future__ import annotations
 
-import importlib
-import pkgutil
+from concurrent.futures import ThreadPoolExecutor
+from importlib import import_module
+from importlib.util import find_spec
 
 import pytest
 
-from prefspark import plans
+from prefspark.cli import named_queries
 from tests.support import assert_same_rows, run_sql, sample_dir
 
+QUERIES = named_queries()
+STATEMENTS = {
+    name: sql
+    for name, query in QUERIES.items()
+    if find_spec(f"{query.__module__}_sql")
+    and (sql := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
-def _stated_queries():
-    for found in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        if found.name.endswith("_sql") and not found.name.endswith("shared_sql"):
-            statements = vars(importlib.import_module(found.name))
-            queries = vars(importlib.import_module(found.name.removesuffix("_sql")))
-            for name, query in queries.items():
-                if callable(query) and name.upper() in statements and not name.startswith("_"):
-                    yield pytest.param(query, statements[name.upper()], id=name)
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request):
+    return request.param
 
-each_stated_query = pytest.mark.parametrize(("query", "sql"), list(_stated_queries()))
 
+@pytest.fixture(scope="module")
+def data_dir(request, tables):
+    return sample_dir() if tables == "sample" else request.getfixturevalue(f"{tables}_dir")
 
-@each_stated_query
-def test_on_sample_tables(spark, query, sql):
-    assert_same_rows(query(spark, sample_dir()), run_sql(sql, sample_dir()))
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark, tables, data_dir):
+    """The rows and plans of the selected queries, which run a few at a time as they mostly wait.
 
-@each_stated_query
-def test_on_awkward_tables_with_shuffled_joins(spark, awkward_dir, without_broadcasts, query, sql):
-    result = query(spark, awkward_dir)
-    assert_same_rows(result, run_sql(sql, awkward_dir))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
+    On the awkward tables nothing counts as small enough to broadcast, as on a cluster.
+    """
+    session = spark.newSession()
+    if tables == "awkward":
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
 
+    def run(name):
+        result = QUERIES[name](session, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-@each_stated_query
-def test_on_empty_tables(spark, empty_dir, query, sql):
-    assert_same_rows(query(spark, empty_dir), run_sql(sql, empty_dir))
+    selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in STATEMENTS if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_a_query_equals_its_statement(outcomes, data_dir, name):
+    rows, plan = outcomes[name].result()
+    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
+    assert not any(step in plan for step in UNSCALABLE_STEPS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -58,6 +59,17 @@ def test_a_resumed_job_equals_a_computation_from_scratch(spark, awkward_dir, fee
     assert_same_rows(job(spark, str(tmp_path), *tables).drain(feed), run_sql(sql, awkward_dir))
 
 
+def test_a_file_with_an_old_date_is_still_read(spark, awkward_dir, tmp_path):
+    rows, inbox = pq.read_table(Path(awkward_dir) / "rating_feed.parquet"), tmp_path / "inbox"
+    job = monitoring.RatingsIngest(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    pq.write_table(rows[:100], inbox / "recent.parquet")
+    job.drain(read_feed(spark, str(inbox)))
+    pq.write_table(rows[100:], inbox / "restored.parquet")
+    os.utime(inbox / "restored.parquet", (1e9, 1e9))
+    assert_same_rows(job.drain(read_feed(spark, str(inbox))), run_sql(feed_sql.STREAM_RATINGS_INGEST, awkward_dir))
+
+
 def test_resumed_scoring_trains_once_and_scores_each_event_once(spark, awkward_dir, feed, tmp_path, monkeypatch):
     tables = read_tables(spark, awkward_dir, "ratings", "movies", "users")
     run_until_stopped(prediction.LikeScoring(spark, str(tmp_path), *tables, BoostingSettings(n_trees=3)), feed)
