@@ -14,8 +14,9 @@ Both phases make the same choices, so the size at which they hand over does not
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -33,10 +34,15 @@ from prefspark.sources.tables import small_table, write_tables
 # Tasks receive the array routines with their closures, so executors need not have this package.
 cloudpickle.register_pickle_by_value(trees)
 
+# A node of at most this many rows is finished by one task, and a task takes several such branches.
 MAX_BRANCH_ROWS = 150_000
+BRANCH_ROWS_PER_TASK = 4_000_000
+
+# Trees are broadcast in groves of at most this many nodes, about 100 MB.
 MAX_BROADCAST_NODES = 8_000_000
+
 BLOCK_ROWS = 50_000
-BRANCH_ROWS_PER_TASK = 4_000_000
+BLOCKS_PER_TASK = 40
 EDGE_SAMPLE_ROWS = 20_000
 
 # The share of the rows that a bootstrap draws at least once.
@@ -48,6 +54,9 @@ _NODES = pa.schema({
     "gain": pa.float32(), "like_share": pa.float32(), "open_rows": pa.int64(),
 })
 
+# Turns blocks into (tree, bins, row numbers, their bootstrap marks, their nodes), inside a task.
+_Router = Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -61,10 +70,12 @@ class Forest:
         cls, rows: DataFrame, features: Sequence[Column], label: str, row_key: str, settings: ForestSettings
     ) -> Forest:
         """Grow the forest on ``rows``. Its bootstrap draws are a function of ``row_key`` and the seed."""
+        if len(features) > trees.MAX_FEATURES:
+            raise ValueError(f"A forest takes at most {trees.MAX_FEATURES} features")
         inputs = rows.select(
             F.xxhash64(F.lit(settings.seed), row_key).alias("hash"),
             F.col(label).cast("byte").alias("label"),
-            *_numbered(features),
+            *(feature.cast("double").alias(f"x{index}") for index, feature in enumerate(features)),
         )
         n_rows = inputs.count()
         edges = _bin_edges(inputs, n_rows)
@@ -72,12 +83,10 @@ class Forest:
         try:
             most_top_nodes = min(2 ** (settings.max_depth + 1), 1 + 2 * settings.max_depth * n_rows // MAX_BRANCH_ROWS)
             groves = _in_groups(range(settings.n_trees), MAX_BROADCAST_NODES // most_top_nodes)
-            nodes, *more = (_grow_grove(blocks, grove, n_rows, len(edges), settings) for grove in groves)
+            grown = [_grow_grove(blocks, grove, n_rows, len(edges), settings) for grove in groves]
         finally:
             blocks.unpersist()
-        for grove_nodes in more:
-            nodes = nodes.union(grove_nodes)
-        return cls(edges, nodes)
+        return cls(edges, reduce(DataFrame.union, grown))
 
     def with_probability(self, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
         """Add the mean over the trees of the liked share in the row's leaf.
@@ -113,19 +122,15 @@ class Forest:
         shared = self.nodes.sparkSession.sparkContext.broadcast(_pack_trees(nodes, "like_share"))
         edges = self.edges
 
-        @F.pandas_udf("double")
-        def votes(values: pd.DataFrame) -> pd.Series:
-            bins = trees.to_bins(list(values.to_numpy().T), edges)
+        @F.arrow_udf("double")
+        def votes(*values: pa.Array) -> pa.Array:
+            bins = trees.to_bins([column.to_numpy() for column in values], edges)
             total = np.zeros(len(bins))
             for tree in shared.value.values():
                 total += trees.leaf_values(tree, bins)
-            return pd.Series(total)
-
-        return votes(F.struct(*_numbered(features)))
+            return pa.array(total)
 
-
-def _numbered(features: Sequence[Column]) -> list[Column]:
-    return [feature.cast("double").alias(f"x{index}") for index, feature in enumerate(features)]
+        return votes(*(feature.cast("double") for feature in features))
 
 
 def _in_groups(items: Sequence[int], size: int) -> list[Sequence[int]]:
@@ -167,7 +172,7 @@ def _pack_blocks(inputs: DataFrame, edges: list[list[float]], n_rows: int) -> Da
         if waiting:
             yield as_block(waiting)
 
-    n_tasks = max(inputs.sparkSession.sparkContext.defaultParallelism, n_rows // (40 * BLOCK_ROWS))
+    n_tasks = max(inputs.sparkSession.sparkContext.defaultParallelism, n_rows // (BLOCKS_PER_TASK * BLOCK_ROWS))
     return inputs.repartition(n_tasks, "hash").mapInArrow(pack, "hashes binary, labels binary, bins binary")
 
 
@@ -189,7 +194,7 @@ def _grow_grove(
     return materialize(branches.union(finished).drop("open_rows"))
 
 
-def _row_router(blocks: DataFrame, top: pd.DataFrame, is_wanted: pd.Series):
+def _row_router(blocks: DataFrame, top: pd.DataFrame, is_wanted: pd.Series) -> _Router:
     """A function for tasks that finds, per block and tree, the drawn rows in the wanted nodes."""
     targets = top.assign(target=top["node"].where(is_wanted, 0))
     needed = targets[targets["tree"].isin(top["tree"][is_wanted])]
@@ -208,7 +213,7 @@ def _row_router(blocks: DataFrame, top: pd.DataFrame, is_wanted: pd.Series):
     return route
 
 
-def _split_large_nodes(blocks: DataFrame, route, n_features: int, settings: ForestSettings) -> pd.DataFrame:
+def _split_large_nodes(blocks: DataFrame, route: _Router, n_features: int, settings: ForestSettings) -> pd.DataFrame:
     """One pass that splits the routed nodes. Returns them with their children."""
     totals, schema = ["n_rows", "draws", "liked"], _NODES
 
@@ -234,7 +239,9 @@ def _split_large_nodes(blocks: DataFrame, route, n_features: int, settings: Fore
     return sums.groupBy("tree", "node").applyInArrow(decide, from_arrow_schema(schema)).toArrow().to_pandas()
 
 
-def _grow_branches(blocks: DataFrame, route, n_features: int, settings: ForestSettings, n_tasks: int) -> DataFrame:
+def _grow_branches(
+    blocks: DataFrame, route: _Router, n_features: int, settings: ForestSettings, n_tasks: int
+) -> DataFrame:
     """Send each routed node's rows to one task, which grows everything below that node."""
     schema = _NODES
 

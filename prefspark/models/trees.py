@@ -14,6 +14,8 @@ import numpy as np
 
 N_BINS = 256
 NO_SPLIT = N_BINS - 1
+MAX_FEATURES = 256
+MAX_DEPTH = 22
 
 PackedTree = tuple[np.ndarray, np.ndarray, int]
 
@@ -32,9 +34,19 @@ class ForestSettings:
     min_rows_per_leaf: int = 2
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        # The limit on depth is what guarantees that a single tree can be broadcast.
+        if not 0 <= self.max_depth <= MAX_DEPTH:
+            raise ValueError(f"max_depth must lie between 0 and {MAX_DEPTH}")
+        if min(self.n_trees, self.features_per_split, self.min_rows_per_leaf) < 1:
+            raise ValueError("n_trees, features_per_split and min_rows_per_leaf must be at least 1")
+
 
 def pack_tree(node: np.ndarray, feature: np.ndarray, split_bin: np.ndarray, value: np.ndarray) -> PackedTree:
-    """A whole or partly grown tree, from its nodes in any order, as (steps, values, depth)."""
+    """A whole or partly grown tree, from its nodes in any order, as (steps, values, depth).
+
+    A step packs the place of a node's left child, its feature and its split bin into one number.
+    """
     order = np.argsort(node)
     node, feature, split_bin = (column.take(order).astype(np.int64) for column in (node, feature, split_bin))
     # A leaf points to itself, and no bin exceeds its split bin, so rows stay there.
@@ -77,6 +89,7 @@ def histogram(bins: np.ndarray, rows: np.ndarray, marks: np.ndarray, at: np.ndar
     Returns the occupied cells in ascending order and the running totals of their rows, draws and
     liked draws. Sorting one packed key serves millions of tiny nodes as well as a few large ones.
     """
+    # From the lowest bit, a key holds the mark (5 bits), the bin (8), and the node's tried feature.
     n_tried = tried.shape[1]
     packed = np.uint32 if tried.size < 2**19 else np.uint64
     row_start, common = rows * bins.shape[1], (at * n_tried << 13 | marks).astype(packed)
@@ -98,9 +111,9 @@ def best_splits(cells: np.ndarray, running: np.ndarray, tried: np.ndarray, setti
     """
     n_nodes, n_tried = tried.shape
     starts = np.searchsorted(cells, np.arange(tried.size + 1) * N_BINS)
-    marks = np.column_stack([np.zeros(3), running]).take(starts, axis=1)
-    left = running - np.repeat(marks[:, :-1], np.diff(starts), axis=1)
-    right = np.repeat(marks[:, 1:], np.diff(starts), axis=1) - running
+    before = np.column_stack([np.zeros(3), running]).take(starts, axis=1)
+    left = running - np.repeat(before[:, :-1], np.diff(starts), axis=1)
+    right = np.repeat(before[:, 1:], np.diff(starts), axis=1) - running
     allowed = np.minimum(left[0], right[0]) >= settings.min_rows_per_leaf
     contrast = left[2] * right[1] - right[2] * left[1]
     gain = 2 * allowed * contrast**2 / np.maximum(left[1] * right[1] * (left[1] + right[1]), 1)

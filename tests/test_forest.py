@@ -103,5 +103,11 @@ def test_another_seed_gives_another_forest(rows):
     assert fit(rows).feature_gains() != fit(rows, other).feature_gains()
 
 
+@pytest.mark.parametrize("setting", [{"max_depth": 23}, {"n_trees": 0}, {"min_rows_per_leaf": 0}])
+def test_impossible_settings_are_refused(setting):
+    with pytest.raises(ValueError, match=next(iter(setting))):
+        ForestSettings(**setting)
+
+
 def test_a_single_class_is_predicted_with_certainty(rows):
     assert set(to_pandas(score(fit(rows.where(F.col("liked") == 1)), rows))["p"]) == {1.0}
