@@ -4,15 +4,17 @@ from prefspark.plans.shared_sql import per_genre
 
 BEST_UNRATED_MATCHES = f"""
 WITH tastes AS (
-    SELECT user_id, count(*) AS n_rows, {per_genre("count(*) FILTER (is_{g} = 1) AS n_{g}")}
+    SELECT user_id, count(*) AS n_rows, list(DISTINCT item_id) AS rated,
+           {per_genre("count(*) FILTER (is_{g} = 1) AS n_{g}")}
     FROM ratings JOIN movies USING (item_id) WHERE user_id IS NOT NULL GROUP BY user_id),
-entries AS (SELECT *, unnest((SELECT list(item_id) FROM movies)) AS item_id FROM tastes),
-scored AS (
-    SELECT user_id, item_id, n_rows, {per_genre("n_{g} * coalesce(is_{g}, 0)", " + ")} AS points
-    FROM entries JOIN movies USING (item_id) ANTI JOIN ratings USING (user_id, item_id))
-SELECT user_id, (row_number() OVER (PARTITION BY user_id ORDER BY points DESC, item_id))::INT AS list_position,
-       item_id, 100 * points / n_rows AS genre_match_score
-FROM scored QUALIFY list_position <= 10"""
+catalogue AS (SELECT item_id, {per_genre("coalesce(is_{g}, 0) AS is_{g}")} FROM movies),
+best AS (
+    SELECT user_id, n_rows,
+           min({{'cost': -({per_genre("n_{g} * movie.is_{g}", " + ")}), 'item_id': movie.item_id}}, 10) AS entries
+    FROM (SELECT *, unnest((SELECT list(catalogue) FROM catalogue)) AS movie FROM tastes)
+    WHERE NOT list_contains(rated, movie.item_id) GROUP BY user_id, n_rows)
+SELECT user_id, list_position, entry.item_id, 100 * -entry.cost / n_rows AS genre_match_score
+FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1)::INT AS list_position FROM best)"""
 
 DENSE_CORE = """
 WITH RECURSIVE passes AS (
