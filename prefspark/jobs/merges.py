@@ -45,7 +45,7 @@ def catalogue_impact(changes: DataFrame, ratings: DataFrame) -> DataFrame:
     genres_changed = F.isnull("previous") | (genre_mask() != genre_mask(prefix="previous.is_"))
     movies = changes.select("item_id", "change_kind", "title", genres_changed.alias("genres_changed"))
     regrouped = movies.where("genres_changed").select("item_id")
-    affected = lookup(ratings.select("line_no", *PAIR), regrouped, "item_id", "left_semi")
+    affected = lookup(ratings.select("line_no", *PAIR), regrouped, "item_id", "line_no", "left_semi")
     stale = affected.groupBy("item_id").agg(F.count_distinct("user_id").alias("n_stale_users"))
     return movies.join(stale, "item_id", "left").fillna(0, ["n_stale_users"])
 

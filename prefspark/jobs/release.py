@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from prefspark.operators import rating_graph
 from prefspark.operators.distributions import value_counts
-from prefspark.operators.joins import HotKeys, lookup
+from prefspark.operators.joins import hot_ids, lookup
 from prefspark.operators.ordering import number_rows
 from prefspark.operators.quality import table_shapes
 from prefspark.sources.scratch import materialize
@@ -25,17 +25,17 @@ def write_cleaned_release(
     from 1 in the order of their old ids, which stay as ``source_user_id`` and ``source_item_id``.
     Returns the written ratings.
     """
-    hot_users, hot_movies = HotKeys(ratings, "user_id"), HotKeys(ratings, "item_id")
-    usable = lookup(ratings.where(F.isnotnull("rating")), movies.select("item_id"), hot_movies, "left_semi")
+    hot, rated = hot_ids(ratings), ratings.where(F.isnotnull("rating"))
+    usable = lookup(rated, movies.select("item_id"), "item_id", "line_no", "left_semi", hot)
     active = value_counts(usable, "user_id").where(F.col("n_rows") >= min_ratings)
     complete = users
     for name in DEMOGRAPHICS:
         complete = complete.where(F.col(name).cast("string") != "")
 
     kept_users = _numbered(complete.join(active, "user_id", "left_semi"), "user_id")
-    rows = lookup(usable, kept_users.select("user_id", "new_user_id"), hot_users)
+    rows = lookup(usable, kept_users.select("user_id", "new_user_id"), "user_id", "line_no", hot=hot)
     kept_movies = _numbered(movies.join(rows.select("item_id").distinct(), "item_id"), "item_id")
-    rows = lookup(rows, kept_movies.select("item_id", "new_item_id"), hot_movies)
+    rows = lookup(rows, kept_movies.select("item_id", "new_item_id"), "item_id", "line_no", hot=hot)
 
     released = {
         "ratings": _under_new_ids(rows, ratings.columns, "user_id", "item_id"),

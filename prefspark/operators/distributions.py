@@ -138,7 +138,7 @@ def rank_by_count(counts: DataFrame, count: str, name: str) -> DataFrame:
     ranks = value_counts(counts, count, "_ties").select(
         count, (F.sum(ties).over(Window.orderBy(F.desc(count))) - ties + 1).alias(name)
     )
-    return lookup(counts, ranks, count)
+    return lookup(counts, ranks, count, counts.columns)
 
 
 def matrix_sparsity(ratings: DataFrame, row_key: str = "user_id", column_key: str = "item_id") -> DataFrame:

@@ -25,7 +25,7 @@ from prefspark.functions.labels import liked
 from prefspark.functions.missing import finite_or_zero
 from prefspark.functions.moments import profile_columns, rating_diff, row_moments
 from prefspark.operators import profiles
-from prefspark.operators.joins import HotKeys, lookup, star_join
+from prefspark.operators.joins import HotKeys, hot_ids, lookup, star_join
 from prefspark.operators.ordering import totals_before
 from prefspark.operators.sizing import across_cores
 from prefspark.schema import FEATURES, MOVIE_PROFILE, SUBJECT_KEYS, USER_PROFILE
@@ -44,11 +44,18 @@ class FeatureSides:
     movies: DataFrame
 
     @classmethod
-    def build(cls, history: DataFrame, movies: DataFrame, users: DataFrame, folder: str | None = None) -> FeatureSides:
+    def build(
+        cls,
+        history: DataFrame,
+        movies: DataFrame,
+        users: DataFrame,
+        folder: str | None = None,
+        hot: HotKeys | None = None,
+    ) -> FeatureSides:
         """Compute both tables from the ratings in ``history``, and keep them in ``folder`` if given."""
         tastes = taste_percentages(F.col("n_known_rows"))
         by_user = (
-            profiles.user_history(history, movies)
+            profiles.user_history(history, movies, hot=hot)
             .select("user_id", *profile_columns("user"), *(taste.alias(name) for name, taste in tastes.items()))
             .join(profiles.demographics(users).withColumn("is_listed", F.lit(True)), "user_id", "full")
         )
@@ -64,17 +71,18 @@ class FeatureSides:
         """The tables that :meth:`build` kept in ``folder``."""
         return cls(spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/movies"))
 
-    def for_known_pairs(self, pairs: DataFrame) -> DataFrame:
+    def for_known_pairs(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:
         """The pairs of a listed user and movie with their features, null where undefined."""
-        return self._attach(pairs, self.movies.where("is_listed"), self.users.where("is_listed"), "inner")
+        return self._attach(pairs, self.movies.where("is_listed"), self.users.where("is_listed"), "inner", hot)
 
     def for_any_pairs(self, pairs: DataFrame) -> DataFrame:
         """All pairs with their features, null where undefined."""
-        return self._attach(pairs, self.movies, self.users, "left")
+        return self._attach(pairs, self.movies, self.users, "left", None)
 
     @staticmethod
-    def _attach(pairs: DataFrame, by_movie: DataFrame, by_user: DataFrame, how: str) -> DataFrame:
-        joined = star_join(across_cores(pairs), by_movie.drop("is_listed"), by_user.drop("is_listed"), how)
+    def _attach(pairs: DataFrame, by_movie: DataFrame, by_user: DataFrame, how: str, hot: HotKeys | None) -> DataFrame:
+        sides = by_movie.drop("is_listed"), by_user.drop("is_listed")
+        joined = star_join(across_cores(pairs), *sides, how, hot or hot_ids(pairs))
         derived = {"genre_match_score": genre_match_score(), "rating_diff": rating_diff()}
         return joined.select("*", unpacked_flags()).withColumns(derived).select(*pairs.columns, *FEATURES)
 
@@ -93,8 +101,9 @@ def unfilled_features(
     ratings: DataFrame, movies: DataFrame, users: DataFrame, history: DataFrame | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The :func:`feature_table` before its undefined values become 0."""
-    sides = FeatureSides.build(ratings if history is None else history, movies, users)
-    return sides.for_known_pairs(labelled_pairs(ratings, keep))
+    hot = hot_ids(ratings)
+    sides = FeatureSides.build(ratings if history is None else history, movies, users, hot=hot)
+    return sides.for_known_pairs(labelled_pairs(ratings, keep), hot)
 
 
 def feature_table(
@@ -157,8 +166,9 @@ def out_of_fold_features(folded: DataFrame) -> DataFrame:
         return totals.select(key, "fold", *profile_columns(subject))
 
     pairs = rows = folded.select("line_no", "fold", *PAIR)
+    hot = HotKeys(pairs, *([key, "fold"] for key in PAIR))
     for subject, key in SUBJECT_KEYS.items():
-        rows = lookup(rows, other_folds_profile(subject), HotKeys(pairs, [key, "fold"]), "left")
+        rows = lookup(rows, other_folds_profile(subject), [key, "fold"], "line_no", "left", hot)
     columns = [*USER_PROFILE, *MOVIE_PROFILE, "rating_diff"]
     return zero_fill(rows.withColumn("rating_diff", rating_diff()).select("line_no", "fold", *columns), columns)
 
@@ -166,7 +176,7 @@ def out_of_fold_features(folded: DataFrame) -> DataFrame:
 def point_in_time_features(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """For ratings with both ids and a time, the profiles and genre match from strictly earlier rows."""
     timed = across_cores(ratings.where(F.isnotnull("rated_ts")))
-    rows = materialize(lookup(timed, movies.select("item_id", *packed_flags()), "item_id", "left"))
+    rows = materialize(lookup(timed, movies.select("item_id", *packed_flags()), "item_id", "line_no", "left"))
     tastes = {f"n_{genre}": bit for genre, bit in genre_bits(F.col("genre_mask")).items()}
     user_measures = {**row_moments(), **tastes, "n_known_rows": F.isnotnull("genre_mask").cast("int")}
 

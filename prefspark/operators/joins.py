@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Sequence
 from contextlib import AbstractContextManager
@@ -9,14 +10,14 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from prefspark.functions.genres import genre_mask
 from prefspark.functions.labels import liked
-from prefspark.operators.sizing import fits_in_memory
+from prefspark.operators.sizing import fits_in_memory, row_bytes
 from prefspark.schema import GENRES
 from prefspark.session import shuffle_partitions
-from prefspark.sources.tables import small_table
+
+Key = str | Sequence[str]
 
 # A key is cut into pieces of about a quarter of one task's share of the rows. The limit on pieces
 # also bounds the number of hot keys and the copies that are made of their table rows.
@@ -26,71 +27,77 @@ SAMPLED_ROWS_PER_PIECE = 50
 
 
 class HotKeys:
-    """The keys of ``rows`` that are too frequent for one task, null included.
+    """For each of some join ``keys``, its values that are too frequent in ``rows`` for one task, null included.
 
-    They are estimated on first use from a sample, which only decides where rows are sent: a key
+    They are estimated on first use from one sample, which only decides where rows are sent: a value
     that is misjudged still joins correctly. One instance serves any number of joins whose fact side
-    has about the same mix of keys as ``rows``.
+    has about the same mix of values as ``rows``.
     """
 
-    def __init__(self, rows: DataFrame, on: str | Sequence[str]):
-        self.rows = rows
-        self.keys = [on] if isinstance(on, str) else list(on)
+    def __init__(self, rows: DataFrame, *keys: Key):
+        self._rows, self._keys = rows, [_columns(key) for key in keys]
 
-    @cached_property
-    def _pieces(self) -> DataFrame | None:
-        """Each hot key with the number of pieces to cut it into, or None if no key is hot."""
-        keys = self.rows.select(*self.keys)
-        spark = keys.sparkSession
-        n_rows = max(keys.count(), 1)
-        n_pieces = min(PIECES_PER_TASK * shuffle_partitions(spark), MAX_PIECES)
-        sample = keys.sample(min(1.0, SAMPLED_ROWS_PER_PIECE * n_pieces / n_rows), seed=0)
-        hot = sample.groupBy(*self.keys).count().where(F.col("count") > SAMPLED_ROWS_PER_PIECE).collect()
-        if not hot:
-            return None
-        schema = StructType([StructField(f"_hot_{field.name}", field.dataType) for field in keys.schema])
-        rows = [(*key, math.ceil(count / SAMPLED_ROWS_PER_PIECE)) for *key, count in hot]
-        return small_table(spark, rows, schema.add("_pieces", "integer"))
-
-    @property
-    def join_columns(self) -> list[str]:
+    def join_columns(self, on: Key) -> list[str]:
         """The columns on which spread facts meet a replicated table."""
-        return self.keys if self._pieces is None else [*self.keys, "_piece"]
+        return [*_columns(on), "_piece"] if self._pieces[_columns(on)] else [*_columns(on)]
 
-    def spread(self, facts: DataFrame) -> DataFrame:
-        """Give each row a ``_piece`` that depends only on its values, so a retried task assigns the same."""
-        return self._with_piece(facts, F.pmod(F.xxhash64(*facts.columns), self._n_pieces()).cast("int"))
+    def spread(self, facts: DataFrame, on: Key, row_key: Key) -> DataFrame:
+        """Give each row a ``_piece`` from the hash of ``row_key``, so a retried task assigns the same."""
+        return self._with_piece(facts, on, F.pmod(F.xxhash64(*_columns(row_key)), self._n_pieces()).cast("int"))
 
-    def replicate(self, table: DataFrame) -> DataFrame:
-        """Repeat the row of each hot key once per ``_piece``."""
-        return self._with_piece(table, F.explode(F.sequence(F.lit(0), self._n_pieces() - 1)))
+    def replicate(self, table: DataFrame, on: Key) -> DataFrame:
+        """Repeat the rows of each hot value once per ``_piece``."""
+        return self._with_piece(table, on, F.explode(F.sequence(F.lit(0), self._n_pieces() - 1)))
+
+    @cached_property
+    def _pieces(self) -> dict[tuple[str, ...], list[dict[str, int]]]:
+        """Per key, the hash of each hot value with the number of pieces to cut it into."""
+        values = self._rows.select(*dict.fromkeys(name for key in self._keys for name in key))
+        n_pieces = min(PIECES_PER_TASK * shuffle_partitions(values.sparkSession), MAX_PIECES)
+        sample = values.sample(min(1.0, SAMPLED_ROWS_PER_PIECE * n_pieces / max(values.count(), 1)), seed=0)
+        hashes = sample.select(F.posexplode(F.array(*map(self._hash, self._keys))))
+        pieces = {key: [] for key in self._keys}
+        hot = hashes.groupBy("pos", "col").count().where(F.col("count") > SAMPLED_ROWS_PER_PIECE)
+        for place, value, count in hot.collect():
+            pieces[self._keys[place]].append({"_hot": value, "_pieces": math.ceil(count / SAMPLED_ROWS_PER_PIECE)})
+        return pieces
+
+    def _hash(self, key: Key) -> Column:
+        # Equal values of different types hash differently, so both sides take the sample's types.
+        return F.xxhash64(*(F.col(name).try_cast(self._rows.schema[name].dataType) for name in _columns(key)))
 
     @staticmethod
     def _n_pieces() -> Column:
         return F.coalesce("_pieces", F.lit(1))
 
-    def _with_piece(self, df: DataFrame, piece: Column) -> DataFrame:
-        if self._pieces is None:
+    def _with_piece(self, df: DataFrame, on: Key, piece: Column) -> DataFrame:
+        pieces = self._pieces[_columns(on)]
+        if not pieces:
             return df
-        same_key = [F.col(key).eqNullSafe(F.col(f"_hot_{key}")) for key in self.keys]
-        return df.join(F.broadcast(self._pieces), same_key, "left").select(*df.columns, piece.alias("_piece"))
+        listed = F.from_json(F.lit(json.dumps(pieces)), "array<struct<_hot: long, _pieces: int>>")
+        hot = df.sparkSession.range(1, numPartitions=1).select(F.inline(listed))
+        return df.join(F.broadcast(hot), self._hash(on) == F.col("_hot"), "left").select(
+            *df.columns, piece.alias("_piece")
+        )
 
 
-def lookup(facts: DataFrame, table: DataFrame, on: str | Sequence[str] | HotKeys, how: str = "inner") -> DataFrame:
-    """Join ``facts`` to a ``table`` that holds each key once: inner, left, left_semi or left_anti.
+def lookup(
+    facts: DataFrame, table: DataFrame, on: Key, row_key: Key, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Join ``facts`` to a ``table`` that holds few rows per key: inner, left, left_semi or left_anti.
 
-    A table of a checked small size is broadcast. Otherwise both sides are shuffled with the hot
-    keys salted, which spreads rows that differ in any column, and the facts are only sorted if a
-    task's part of the table is too large to hash. When ``facts`` is costly to compute, pass as
-    ``on`` the :class:`HotKeys` of the table that it derives from.
+    A table of a checked small size is broadcast. Otherwise both sides are shuffled, with the facts
+    of a hot key spread by ``row_key``, and the facts are only sorted if a task's part of the table
+    is too large to hash. When ``facts`` is costly to compute, pass the :class:`HotKeys` of the table
+    that it derives from.
     """
-    hot = on if isinstance(on, HotKeys) else HotKeys(facts, on)
     if fits_in_memory(table):
-        return facts.join(F.broadcast(table), hot.keys, how)
-    copies = hot.replicate(table)
+        return facts.join(F.broadcast(table), [*_columns(on)], how)
+    hot = hot or HotKeys(facts, on)
+    copies = hot.replicate(table, on)
     if fits_in_memory(table, shuffle_partitions(table.sparkSession)):
         copies = copies.hint("shuffle_hash")
-    return hot.spread(facts).join(copies, hot.join_columns, how).drop("_piece")
+    return hot.spread(facts, on, row_key).join(copies, hot.join_columns(on), how).drop("_piece")
 
 
 class RepeatedLookup(AbstractContextManager):
@@ -100,29 +107,47 @@ class RepeatedLookup(AbstractContextManager):
     stay cached until the block ends, so that each further join moves only its table.
     """
 
-    def __init__(self, facts: DataFrame, on: str | Sequence[str]):
-        self._facts, self._hot = facts, HotKeys(facts, on)
+    def __init__(self, facts: DataFrame, on: Key, row_key: Key, hot: HotKeys | None = None):
+        self._facts, self._on, self._row_key, self._hot = facts, on, row_key, hot or HotKeys(facts, on)
         self._partitioned: DataFrame | None = None
 
     def join(self, table: DataFrame) -> DataFrame:
         """The facts with the columns of their row in ``table``."""
         if fits_in_memory(table):
-            return self._facts.join(F.broadcast(table), self._hot.keys)
-        columns = self._hot.join_columns
+            return self._facts.join(F.broadcast(table), [*_columns(self._on)])
+        columns = self._hot.join_columns(self._on)
         if self._partitioned is None:
-            shuffled = self._hot.spread(self._facts).repartition(shuffle_partitions(table.sparkSession), *columns)
+            spread = self._hot.spread(self._facts, self._on, self._row_key)
+            shuffled = spread.repartition(shuffle_partitions(table.sparkSession), *columns)
             self._partitioned = shuffled.sortWithinPartitions(*columns).persist()
-        return self._partitioned.join(self._hot.replicate(table), columns).drop("_piece")
+        return self._partitioned.join(self._hot.replicate(table, self._on), columns).drop("_piece")
 
     def __exit__(self, *_) -> None:
         if self._partitioned is not None:
             self._partitioned.unpersist()
 
 
-def star_join(pairs: DataFrame, by_movie: DataFrame, by_user: DataFrame, how: str = "inner") -> DataFrame:
-    """Look up each row's ``item_id`` in ``by_movie`` and then its ``user_id`` in ``by_user``."""
-    with_movie = lookup(pairs, by_movie, "item_id", how)
-    return lookup(with_movie, by_user, HotKeys(pairs, "user_id"), how)
+def hot_ids(pairs: DataFrame) -> HotKeys:
+    """The hot users and the hot movies of ``pairs``."""
+    return HotKeys(pairs, "user_id", "item_id")
+
+
+def pair_row_key(pairs: DataFrame) -> Key:
+    """What tells rows of user and movie pairs apart: their line or event, or else the pair itself."""
+    return next((name for name in ("line_no", "event_id") if name in pairs.columns), ("user_id", "item_id"))
+
+
+def star_join(
+    pairs: DataFrame, by_movie: DataFrame, by_user: DataFrame, how: str = "inner", hot: HotKeys | None = None
+) -> DataFrame:
+    """Look up each row's ``item_id`` in ``by_movie`` and its ``user_id`` in ``by_user``.
+
+    The narrower table goes first, so the columns of the wider one are never shuffled per row.
+    """
+    rows, hot = pairs, hot or hot_ids(pairs)
+    for key, table in sorted({"item_id": by_movie, "user_id": by_user}.items(), key=lambda side: row_bytes(side[1])):
+        rows = lookup(rows, table, key, pair_row_key(pairs), how, hot)
+    return rows
 
 
 def denormalize(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -137,7 +162,16 @@ def labelled_ratings(ratings: DataFrame, movies: DataFrame, users: DataFrame) ->
 
 
 def with_genre_mask(
-    ratings: DataFrame, movies: DataFrame, how: str = "inner", genres: Sequence[str] = GENRES
+    ratings: DataFrame,
+    movies: DataFrame,
+    how: str = "inner",
+    genres: Sequence[str] = GENRES,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Attach each rated movie's genres as ``genre_mask``; a left join leaves null for unknown ones."""
-    return lookup(ratings, movies.select("item_id", genre_mask(genres).alias("genre_mask")), "item_id", how)
+    masks = movies.select("item_id", genre_mask(genres).alias("genre_mask"))
+    return lookup(ratings, masks, "item_id", pair_row_key(ratings), how, hot)
+
+
+def _columns(key: Key) -> tuple[str, ...]:
+    return (key,) if isinstance(key, str) else tuple(key)

@@ -33,7 +33,7 @@ def best_unrated_matches(ratings: DataFrame, movies: DataFrame, k: int = 10) ->
     """For every user who rated a catalogue movie, the ``k`` best matching movies they have not rated."""
     shelves, places = _shelve(movies)
     pairs = ratings.where(F.isnotnull("user_id")).groupBy("user_id", "item_id").agg(F.count("*").alias("n_rows"))
-    rated = materialize(lookup(pairs, places, HotKeys(ratings, "item_id")).drop("item_id"))
+    rated = materialize(lookup(pairs, places, "item_id", "user_id", hot=HotKeys(ratings, "item_id")).drop("item_id"))
 
     choices = _choose_shelves(across_cores(materialize(_tastes(rated, shelves))), shelves, k)
     # The j-th free place on a shelf is j plus the number of rated places that come before it.
@@ -44,7 +44,7 @@ def best_unrated_matches(ratings: DataFrame, movies: DataFrame, k: int = 10) ->
         .where(F.col("place") <= F.col("n_movies"))
         .select("user_id", "shelf", "place", "points", "n_rows")
     )
-    named = lookup(candidates, places, ["shelf", "place"])
+    named = lookup(candidates, places, ["shelf", "place"], "user_id")
     best = top_per_group(named, ["user_id"], [F.desc("points"), "item_id"], k, "list_position")
     score = 100.0 * F.col("points") / F.col("n_rows")
     return best.select("user_id", "list_position", "item_id", score.alias("genre_match_score"))
@@ -56,14 +56,14 @@ def _shelve(movies: DataFrame) -> tuple[DataFrame, DataFrame]:
     shelves = materialize(
         flagged.groupBy(*GENRE_FLAGS).agg(F.min("item_id").alias("shelf"), F.count("*").alias("n_movies"))
     )
-    shelved = materialize(lookup(flagged, shelves, GENRE_FLAGS).select("item_id", "shelf"))
+    shelved = materialize(lookup(flagged, shelves, GENRE_FLAGS, "item_id").select("item_id", "shelf"))
     return shelves, materialize(number_rows(shelved, ["item_id"], "place", within=["shelf"]))
 
 
 def _tastes(rated: DataFrame, shelves: DataFrame) -> DataFrame:
     """Per user: their rows in all and per genre, and the number of different movies they rated."""
     per_genre = (F.sum((F.col(flag) == 1).cast("int") * F.col("n_rows")) for flag in GENRE_FLAGS)
-    return lookup(rated, shelves.drop("n_movies"), "shelf").groupBy("user_id").agg(
+    return lookup(rated, shelves.drop("n_movies"), "shelf", ["user_id", "place"]).groupBy("user_id").agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_rated"),
         *(count.alias(name) for count, name in zip(per_genre, _TASTES)),

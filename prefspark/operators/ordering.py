@@ -93,6 +93,24 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence
     return slices.add_earlier(numbered, {name: F.lit(1)})
 
 
+def running_offsets(
+    df: DataFrame,
+    order: Sequence[str],
+    measures: Mapping[str, Column],
+    within: Sequence[str] = (),
+    ties: Sequence[str] = (),
+) -> DataFrame:
+    """Add each measure's sum over the rows that come earlier by ``order`` (ascending, nulls first).
+
+    The sums restart for each value of ``within``. Rows equal in ``order`` share a task and are
+    sorted by ``ties``. ``df`` is scanned several times and shuffled once.
+    """
+    slices = Slices(df, within, order)
+    earlier = Window.partitionBy(*within, "_slice").orderBy(*order, *ties).rowsBetween(Window.unboundedPreceding, -1)
+    summed = slices.assign(df).withColumns({name: F.sum(measure).over(earlier) for name, measure in measures.items()})
+    return slices.add_earlier(summed, measures)
+
+
 def totals_before(
     df: DataFrame, key: str, time: str, measures: Mapping[str, Column], row_key: str, same_rows: DataFrame | None = None
 ) -> DataFrame:

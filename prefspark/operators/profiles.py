@@ -11,7 +11,7 @@ from prefspark.functions.arithmetic import floor_div, percent, sparsity
 from prefspark.functions.genres import genre_bits, genre_mask, genre_names, taste_percentages
 from prefspark.functions.labels import encode_category, liked
 from prefspark.functions.moments import MOMENTS, mean_rating, profile_columns, rating_std, sum_moments
-from prefspark.operators.joins import with_genre_mask
+from prefspark.operators.joins import HotKeys, with_genre_mask
 from prefspark.operators.ordering import top_per_group
 from prefspark.schema import GENDER_CODES, GENRES, MAX_RATING, MIN_RATING, SUBJECT_KEYS
 from prefspark.sources.tables import small_table
@@ -46,14 +46,16 @@ def demographics(users: DataFrame) -> DataFrame:
     return users.select("user_id", "age", encode_category("gender", GENDER_CODES).alias("gender_encoded"))
 
 
-def user_history(ratings: DataFrame, movies: DataFrame, genres: Sequence[str] = GENRES) -> DataFrame:
+def user_history(
+    ratings: DataFrame, movies: DataFrame, genres: Sequence[str] = GENRES, hot: HotKeys | None = None
+) -> DataFrame:
     """Per user, in one aggregation: the rating moments, ``n_known_rows`` and ``n_<genre>``.
 
     The moments cover all of a user's ratings and the counts only rows of movies in the catalogue.
     """
     rows = ratings.where(F.isnotnull("user_id")).select("line_no", "user_id", "item_id", "rating")
-    masked = with_genre_mask(rows, movies, "left", genres).withColumn("_genres", F.coalesce("genre_mask", F.lit(0)))
-    return masked.groupBy("user_id").agg(
+    masked = with_genre_mask(rows, movies, "left", genres, hot)
+    return masked.withColumn("_genres", F.coalesce("genre_mask", F.lit(0))).groupBy("user_id").agg(
         *sum_moments(),
         F.count("genre_mask").alias("n_known_rows"),
         *(F.sum(bit).alias(f"n_{genre}") for genre, bit in genre_bits(F.col("_genres"), genres).items()),

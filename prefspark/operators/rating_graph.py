@@ -28,7 +28,8 @@ def dense_core(ratings: DataFrame, min_partners: int = 20) -> DataFrame:
     members = materialize(links.groupBy(*_NODE).agg(F.count("*").alias("n_partners")))
     while not (dropped := materialize(members.where(is_weak).select(*_NODE))).isEmpty():
         neighbour = [(~F.col("is_user")).alias("is_user"), F.col("partner_id").alias("subject_id")]
-        losses = lookup(links, dropped, hot, "left_semi").groupBy(*neighbour).agg(F.count("*").alias("n_lost"))
+        lost = lookup(links, dropped, _NODE, "partner_id", "left_semi", hot)
+        losses = lost.groupBy(*neighbour).agg(F.count("*").alias("n_lost"))
         remaining = members.where(~is_weak).join(losses, _NODE, "left").fillna(0, ["n_lost"])
         members = materialize(remaining.select(*_NODE, (F.col("n_partners") - F.col("n_lost")).alias("n_partners")))
     subject = F.when(F.col("is_user"), "user").otherwise("movie")
@@ -64,7 +65,7 @@ def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
     def report(key: str, biases: DataFrame) -> DataFrame:
         return biases.select(F.col(key).alias("subject_id"), "n_ratings", (mean + F.col("bias")).alias("adjusted_mean"))
 
-    with RepeatedLookup(edges, "user_id") as by_user, RepeatedLookup(edges, "item_id") as by_movie:
+    with RepeatedLookup(edges, "user_id", PAIR) as by_user, RepeatedLookup(edges, "item_id", PAIR) as by_movie:
         users = None
         for _ in range(iterations):
             movies = fit("item_id", edges.withColumn("bias", F.lit(0.0)) if users is None else by_user.join(users))

@@ -16,6 +16,11 @@ def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def row_bytes(df: DataFrame) -> int:
+    """The width that Spark assumes for a row of ``df``, from its types alone."""
+    return df._jdf.schema().defaultSize()
+
+
 def fits_in_memory(table: DataFrame, n_parts: int = 1) -> bool:
     """Whether each of ``n_parts`` equal parts of ``table`` is within Spark's broadcast threshold."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -29,10 +34,13 @@ def tasks_for(df: DataFrame) -> int:
     return min(max(busy_cores, size // MAX_BYTES_PER_TASK, 1), shuffle_partitions(spark))
 
 
-def across_cores(df: DataFrame) -> DataFrame:
-    """Spread a table that is too small for Spark to split, ahead of costly work on each row."""
+def across_cores(df: DataFrame, *by: str) -> DataFrame:
+    """Spread a table that is too small for Spark to split, ahead of costly work on each row.
+
+    Rows are dealt by the columns named in ``by``, by default by all.
+    """
     size, cores = estimated_bytes(df), df.sparkSession.sparkContext.defaultParallelism
     n_tasks = min(size // MIN_BYTES_PER_TASK, cores)
     if n_tasks < 2 or size > cores * SELF_SPLITTING_BYTES_PER_CORE:
         return df
-    return df.repartition(n_tasks, *df.columns)
+    return df.repartition(n_tasks, *(by or df.columns))

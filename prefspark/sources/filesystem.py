@@ -16,6 +16,13 @@ def completed_folders(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(marker.getPath().toString().removesuffix("/_SUCCESS") for marker in system.globStatus(markers) or [])
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run created."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this run created removed when the application ends."""
     system, location = _locate(spark, path)

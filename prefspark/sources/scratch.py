@@ -4,18 +4,26 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from prefspark.sources import filesystem
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Where this run wrote each of its scratch tables. Nothing else is ever removed.
+_written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not context._jsc.isLocal():
             raise ValueError("Set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="prefspark-")
     if context.getCheckpointDir() is None:
@@ -28,17 +36,44 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/prefspark/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into a new table that is removed when the application ends.
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute ``df`` once into a new table that lasts until :func:`release` or the application's end.
 
     This cuts the lineage like a checkpoint, and later steps also get column pruning and the
-    table's true size for choosing a join.
+    table's true size for choosing a join. Columns in ``partition_by`` move to the end.
     """
     spark = df.sparkSession
     path = new_folder(spark, "scratch")
-    df.write.parquet(path)
+    df.write.partitionBy(*partition_by).parquet(path)
     filesystem.remove_at_exit(spark, path)
-    return spark.read.schema(df.schema).parquet(path)
+    stored = spark.read.schema(df.schema).parquet(path)
+    _written[stored] = path
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove tables that :func:`materialize` returned and nothing reads any more. Others are left alone."""
+    for table in tables:
+        if path := _written.pop(table, None):
+            filesystem.remove(table.sparkSession, path)
+
+
+def supersede(table: DataFrame, successor: DataFrame) -> DataFrame:
+    """Store the next state of an iteration, and release the ``table`` that held the last."""
+    stored = materialize(successor)
+    release(table)
+    return stored
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, an action's shuffle files go when it ends, not when the JVM next collects garbage."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

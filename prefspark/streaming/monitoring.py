@@ -90,7 +90,7 @@ class RuleMetrics(FeedJob):
         self.days = KeyedTable(spark, f"{folder}/days", ["received_date"], columns)
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
-        predicted = lookup(events, self.favoured, "item_id", "left").fillna(0, ["prediction"])
+        predicted = lookup(events, self.favoured, "item_id", "event_id", "left").fillna(0, ["prediction"])
         self.days.add(evaluation.outcome_counts(predicted.withColumn("liked", liked()), [_received_date()]), version)
 
     def result(self) -> DataFrame:

@@ -11,22 +11,20 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("ratings", "movies", "users", "rating_feed", "candidate_pairs", "rating_lines", "movie_lines", "user_lines")
-
 
 def sample_dir(scale: str = "sf0.001") -> str:
     """The folder of the sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            path = Path(data_dir) / f"{table}.parquet"
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -58,6 +56,11 @@ def to_pandas(df: DataFrame) -> pd.DataFrame:
     return df.toArrow().to_pandas()
 
 
+def physical_plan(df: DataFrame) -> str:
+    """The plan that Spark would run, as text."""
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def file_bytes(folder: str | Path) -> bytes:
     """A written text data set as one file: its parts in name order."""
     return b"".join(part.read_bytes() for part in sorted(Path(folder).glob("part-*")))

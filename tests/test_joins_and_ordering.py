@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -9,13 +11,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from prefspark.operators import ordering
-from prefspark.operators.joins import HotKeys, RepeatedLookup, lookup
-from prefspark.operators.ordering import Slices, number_rows, top_per_group, totals_before
+from prefspark.operators.joins import HotKeys, RepeatedLookup, denormalize, lookup
+from prefspark.operators.ordering import Slices, number_rows, running_offsets, top_per_group, totals_before
 from prefspark.operators.selection import OrderStatistics
 from prefspark.operators.sizing import across_cores, fits_in_memory
-from prefspark.sources.tables import small_table
+from prefspark.sources.tables import read_base_tables, small_table
 from tests.awkward_tables import LONG_MAX, LONG_MIN
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, physical_plan, sample_dir
 
 N_ROWS = 30_000
 
@@ -35,19 +37,33 @@ def largest_group(df, *columns):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, skewed, without_broadcasts, how):
     table = spark.range(1, 300).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    assert_same_rows(lookup(skewed, table, "key", how), skewed.join(table, "key", how))
+    assert_same_rows(lookup(skewed, table, "key", "line_no", how), skewed.join(table, "key", how))
 
 
 def test_a_repeated_lookup_shuffles_only_the_table(spark, skewed, without_broadcasts):
     table = spark.range(1, 300).select(F.col("id").alias("key"), (F.col("id") * 2).alias("value"))
-    with RepeatedLookup(skewed, "key") as facts:
+    with RepeatedLookup(skewed, "key", "line_no") as facts:
         assert_same_rows(facts.join(table), skewed.join(table, "key"))
-        plan = facts.join(table)._jdf.queryExecution().executedPlan().toString()
+        plan = physical_plan(facts.join(table))
     assert plan.count("ENSURE_REQUIREMENTS") == 1
 
 
 def test_salting_cuts_hot_and_null_keys_into_small_pieces(skewed):
-    assert largest_group(HotKeys(skewed, "key").spread(skewed), "key", "_piece") < N_ROWS / 16
+    hot = HotKeys(skewed, "key", "time")
+    for key in ("key", "time"):
+        assert largest_group(hot.spread(skewed, key, "line_no"), key, "_piece") < N_ROWS / 16
+
+
+def test_counting_a_salted_join_reads_only_ids_and_the_row_key(spark, without_broadcasts):
+    plan = physical_plan(denormalize(*read_base_tables(spark, sample_dir())).groupBy().count())
+    assert set(re.findall(r"(\w+):\w+[,>]", " ".join(re.findall(r"ReadSchema: \S+", plan)))) == {
+        "line_no", "user_id", "item_id"
+    }
+
+
+def test_movie_text_is_shuffled_only_with_the_movies(spark, without_broadcasts):
+    plan = physical_plan(denormalize(*read_base_tables(spark, sample_dir())))
+    assert re.findall(r"SortMergeJoin \[(\w+)#", plan) == ["item_id", "user_id"]
 
 
 def test_only_small_tables_are_broadcast(spark):
@@ -68,6 +84,13 @@ def test_row_numbers_equal_a_plain_window(skewed, within, order):
     assert_same_rows(number_rows(skewed.repartition(5), order, "n", within), expected)
 
 
+@pytest.mark.parametrize("within", [[], ["key"]])
+def test_running_offsets_equal_a_plain_window(skewed, within):
+    earlier = Window.partitionBy(*within).orderBy("time", "line_no").rowsBetween(Window.unboundedPreceding, -1)
+    expected = skewed.withColumn("start", F.coalesce(F.sum("time").over(earlier), F.lit(0)))
+    assert_same_rows(running_offsets(skewed, ["time"], {"start": F.col("time")}, within, ["line_no"]), expected)
+
+
 def test_thousands_of_boundaries_keep_the_plan_small(skewed, monkeypatch):
     monkeypatch.setattr(ordering, "ROWS_PER_SLICE", 10)
     numbered = number_rows(skewed, ["line_no"], "n")
@@ -85,7 +108,7 @@ def test_totals_before_leave_out_rows_of_the_same_time(skewed):
 
 
 def test_top_rows_are_limited_before_the_shuffle(skewed):
-    plan = top_per_group(skewed, ["key"], ["line_no"], 10, "n")._jdf.queryExecution().executedPlan().toString()
+    plan = physical_plan(top_per_group(skewed, ["key"], ["line_no"], 10, "n"))
     assert "row_number(), 10, Partial" in plan
 
 
