@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prefspark.sources import filesystem
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_cleanup_lock = threading.Lock()
 
 # Where this run wrote each of its scratch tables. Nothing else is ever removed.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -68,12 +70,15 @@ def supersede(table: DataFrame, successor: DataFrame) -> DataFrame:
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Within the block, an action's shuffle files go when it ends, not when the JVM next collects garbage."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _cleanup_lock:
+        is_outermost = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        if is_outermost:
+            with _cleanup_lock:
+                spark.conf.set(_SHUFFLE_CLEANUP, "false")
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
