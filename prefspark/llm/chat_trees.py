@@ -26,8 +26,8 @@ from prefspark.llm.chat_template import parse_turns, render_turn, unescape
 from prefspark.llm.documents import valid_text
 from prefspark.llm.encoding import TextEncoder
 from prefspark.llm.prefix_tree import EncodedTurn, PrefixTree, Turn, visible_tokens
-from prefspark.llm.tasks import share
 from prefspark.operators.ordering import running_offsets
+from prefspark.session import share
 from prefspark.sources.scratch import materialize
 
 # What a turn counts as beyond its text, which also bounds the number of empty turns in a piece.

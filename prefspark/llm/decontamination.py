@@ -18,8 +18,9 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from prefspark.llm.documents import identity, valid_text
 from prefspark.llm.simhash import MatchSettings, index_items, plain_words
-from prefspark.llm.tasks import of_text, share
+from prefspark.llm.tasks import of_text
 from prefspark.operators.sizing import across_cores
+from prefspark.session import share
 from prefspark.sources.scratch import materialize
 
 # The memory that the index of one page may take, and what it needs per byte of an item's text.

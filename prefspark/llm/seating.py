@@ -77,5 +77,7 @@ class PitmanYor:
             low, high = np.where(too_many, middle, low), np.where(too_many, high, middle)
         mean, covariance = rates * -np.expm1(d * middle) / d, rates * z * gap ** (d - 1)
         customer_variance = covariance * (1 + (1 - d) * z / gap) + (1 - d) * z / gap**2
-        trials = np.minimum(np.ceil(customer_variance * (mean / covariance) ** 2), customers - 1)
-        return rng.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+        chance = np.minimum(covariance**2 / (customer_variance * mean), 1)
+        part_trial, trials = np.modf(mean / chance)
+        drawn = rng.binomial(trials.astype(np.int64), chance) + rng.binomial(1, part_trial * chance)
+        return np.minimum(drawn, customers.astype(np.int64) - 1)

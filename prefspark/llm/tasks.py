@@ -1,34 +1,17 @@
-"""Handing models and functions of texts to Python tasks."""
+"""Columns that Python tasks compute from whole texts."""
 
 from __future__ import annotations
 
-import pickle
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from prefspark.llm.arrays import chunks
 from prefspark.llm.documents import valid_text
 
 
-class _WithCode:
-    """Unpickles as its value. A plain broadcast would name the value's class instead of sending it."""
-
-    def __init__(self, value: object):
-        self._value = value
-
-    def __reduce__(self) -> tuple:
-        return pickle.loads, (cloudpickle.dumps(self._value),)
-
-
-def share(spark: SparkSession, value: object) -> Broadcast:
-    """Broadcast an object of bounded size. Each Python worker loads it once and keeps it between tasks."""
-    return spark.sparkContext.broadcast(_WithCode(value))
-
-
 def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``compute`` derives from the whole texts, a bounded chunk of them at a time."""
 

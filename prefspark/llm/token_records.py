@@ -20,8 +20,8 @@ from prefspark.llm.arrays import chunks
 from prefspark.llm.documents import valid_text
 from prefspark.llm.encoding import TOKEN_ID, TextEncoder
 from prefspark.llm.record_format import TRAILER, file_bodies, frame, index_entries, scan_records
-from prefspark.llm.tasks import share
 from prefspark.operators.ordering import running_offsets
+from prefspark.session import share
 from prefspark.sources.scratch import freeing_shuffles, materialize
 
 FILE_BYTES = 16 << 20

@@ -18,9 +18,10 @@ from prefspark.llm.convnet import ConvNet, ConvSettings
 from prefspark.llm.documents import valid_text
 from prefspark.llm.labels import sample_ids
 from prefspark.llm.lsh_forest import JoinSettings, ShingleSets
-from prefspark.llm.tasks import of_text, share
+from prefspark.llm.tasks import of_text
 from prefspark.operators.joins import lookup
 from prefspark.operators.sizing import across_cores
+from prefspark.session import share
 from prefspark.sources.scratch import materialize, release
 from prefspark.sources.tables import small_table
 
