@@ -8,7 +8,7 @@ from prefspark.models import validation
 from prefspark.operators import features, joins, profiles, scaling, splits
 from prefspark.schema import FEATURES
 from prefspark.sources.scratch import new_folder
-from prefspark.sources.tables import read_base_tables, read_table, read_tables, write_table, write_tables
+from prefspark.sources.tables import read_base_tables, read_table, read_tables, write_table
 
 
 def wide_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,9 +48,7 @@ def training_matrix(spark: SparkSession, data_dir: str, output: str | None = Non
     split = validation.split_feature_table(*read_base_tables(spark, data_dir))
     scaler = scaling.Scaler.fit(validation.train_side(split))
     scaled = scaler.transform(split).select("line_no", "side", "liked", *FEATURES)
-    sides = {"train": validation.train_side(scaled), "test": validation.held_out_side(scaled)}
-    train, test = write_tables(sides, output or new_folder(spark, "training-matrix")).values()
-    return train.union(test)
+    return write_table(scaled, f"{output or new_folder(spark, 'features')}/training_matrix", "side")
 
 
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:

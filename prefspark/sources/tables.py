@@ -36,10 +36,11 @@ def read_base_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, *BASE_TABLES)
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
+def write_table(df: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Store ``df`` as a new Parquet table and return the stored rows. An existing ``path`` is an error."""
-    df.write.options(**MARK_SUCCESS).parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.options(**MARK_SUCCESS).partitionBy(*partition_by).parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    return stored.select(*df.columns) if partition_by else stored
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -76,5 +76,5 @@ def test_the_training_matrix_is_the_feature_table_scaled_by_its_train_side(spark
     train = values[matrix["side"] == "train"]
     expected = (values - train.mean()) / train.std(ddof=0).where(train.nunique() > 1, 1.0)
     np.testing.assert_allclose(matrix[list(FEATURES)], expected, rtol=1e-9, atol=1e-9)
-    assert spark.read.parquet(str(tmp_path / "train")).count() == len(train)
-    assert spark.read.parquet(str(tmp_path / "test")).count() == math.ceil(len(table) / 5)
+    assert spark.read.parquet(str(tmp_path / "training_matrix/side=train")).count() == len(train)
+    assert spark.read.parquet(str(tmp_path / "training_matrix/side=test")).count() == math.ceil(len(table) / 5)
