@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -14,21 +15,28 @@ from pyspark.sql import functions as F
 from prefspark.functions.vectors import feature_vector
 from prefspark.sources.scratch import checkpoint
 
-# Every tree level is one Spark job, so tasks must be large enough to be worth starting.
-MIN_ROWS_PER_TASK = 25_000
+# Every tree level is one Spark job, so tasks must be large enough to be worth starting. MLlib
+# samples rows per partition, so their number follows the rows alone and never the cluster's size.
+MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 2_000_000
+MAX_SMALL_TASKS = 64
 TREES_PER_CHECKPOINT = 5
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """The boosted model's hyperparameters, with the study's values as defaults."""
+    """The boosted model's hyperparameters, with the study's values as defaults.
+
+    MLlib cuts each feature into ``max_bins`` bins, at quantiles of its own sample of ``max_bins``
+    squared rows, 10,000 at least. Every row is then binned and trained on.
+    """
 
     n_trees: int = 100
     max_depth: int = 6
     learning_rate: float = 0.1
     row_share: float = 0.8
     feature_share: float = 0.8
+    max_bins: int = 32
     seed: int = 42
 
 
@@ -38,29 +46,6 @@ class BoostedTrees:
 
     model: GBTClassificationModel
 
-    @classmethod
-    def fit(
-        cls, rows: DataFrame, features: Sequence[Column], label: str, row_key: str, settings: BoostingSettings
-    ) -> BoostedTrees:
-        """Fit on ``rows``, laid out by ``row_key`` so that the row sampling repeats between runs."""
-        spark = rows.sparkSession
-        n_rows = rows.count()
-        busy_cores = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), spark.sparkContext.defaultParallelism)
-        n_tasks = max(busy_cores, math.ceil(n_rows / MAX_ROWS_PER_TASK))
-        estimator = GBTClassifier(
-            lossType="logistic",
-            maxIter=settings.n_trees,
-            maxDepth=settings.max_depth,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            seed=settings.seed,
-            checkpointInterval=TREES_PER_CHECKPOINT,
-        )
-        laid_out = rows.repartition(n_tasks, row_key).sortWithinPartitions(row_key)
-        # Without the checkpoint, each of MLlib's hundreds of jobs would ship the whole input plan.
-        return cls(estimator.fit(checkpoint(_labelled_vectors(laid_out, features, label))))
-
     def with_probability(self, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
         """Add the probability of class 1."""
         outputs = {self.model.predictionCol: "", self.model.rawPredictionCol: ""}
@@ -85,5 +70,46 @@ class BoostedTrees:
         return cls(GBTClassificationModel.read().session(spark).load(f"{path}/trees"))
 
 
-def _labelled_vectors(rows: DataFrame, features: Sequence[Column], label: str) -> DataFrame:
-    return rows.select(feature_vector(features).alias("features"), F.col(label).cast("double").alias("label"))
+class BoostingTrainer(AbstractContextManager):
+    """Training rows that are laid out once by ``row_key``, so that every fit's row sampling repeats."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[Column],
+        label: str,
+        row_key: str,
+        settings: BoostingSettings,
+        n_rows: int,
+        fold: Column,
+    ):
+        small_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS)
+        n_tasks = max(small_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
+        laid_out = rows.repartition(n_tasks, row_key).sortWithinPartitions(row_key)
+        self._settings = settings
+        # Without the checkpoint, each of MLlib's hundreds of jobs would ship the whole input plan.
+        self._rows = checkpoint(_labelled_vectors(laid_out, features, label, fold.alias("fold")))
+
+    def fit(self, without_fold: int = -1) -> BoostedTrees:
+        """Fit on all rows but those of one fold."""
+        settings = self._settings
+        estimator = GBTClassifier(
+            lossType="logistic",
+            maxIter=settings.n_trees,
+            maxDepth=settings.max_depth,
+            maxBins=settings.max_bins,
+            stepSize=settings.learning_rate,
+            subsamplingRate=settings.row_share,
+            featureSubsetStrategy=str(float(settings.feature_share)),
+            seed=settings.seed,
+            checkpointInterval=TREES_PER_CHECKPOINT,
+        )
+        return BoostedTrees(estimator.fit(self._rows.where(F.col("fold") != without_fold)))
+
+    def __exit__(self, *_) -> None:
+        # Spark's cleaner removes a checkpoint once nothing refers to it.
+        del self._rows
+
+
+def _labelled_vectors(rows: DataFrame, features: Sequence[Column], label: str, *more: Column) -> DataFrame:
+    return rows.select(feature_vector(features).alias("features"), F.col(label).cast("double").alias("label"), *more)

@@ -15,20 +15,22 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from prefspark.models import trees
+from prefspark.models.binning import bin_edges
 from prefspark.models.trees import ForestSettings
-from prefspark.sources.scratch import materialize
+from prefspark.sources.scratch import materialize, supersede
 from prefspark.sources.tables import small_table, write_tables
 
 # Tasks receive the array routines with their closures, so executors need not have this package.
@@ -41,9 +43,13 @@ BRANCH_ROWS_PER_TASK = 4_000_000
 # Trees are broadcast in groves of at most this many nodes, about 100 MB.
 MAX_BROADCAST_NODES = 8_000_000
 
+# Every tree shuffles its own draw of the rows. Trees are grown a few at a time, or as many as
+# shuffle no more than this many rows together.
+MIN_TREES_PER_SHUFFLE = 4
+MAX_SHUFFLED_ROWS = 50_000_000
+
 BLOCK_ROWS = 50_000
 BLOCKS_PER_TASK = 40
-EDGE_SAMPLE_ROWS = 20_000
 
 # The share of the rows that a bootstrap draws at least once.
 _DRAWN_SHARE = 1 - math.exp(-1)
@@ -70,37 +76,30 @@ class Forest:
         cls, rows: DataFrame, features: Sequence[Column], label: str, row_key: str, settings: ForestSettings
     ) -> Forest:
         """Grow the forest on ``rows``. Its bootstrap draws are a function of ``row_key`` and the seed."""
-        if len(features) > trees.MAX_FEATURES:
-            raise ValueError(f"A forest takes at most {trees.MAX_FEATURES} features")
-        inputs = rows.select(
-            F.xxhash64(F.lit(settings.seed), row_key).alias("hash"),
-            F.col(label).cast("byte").alias("label"),
-            *(feature.cast("double").alias(f"x{index}") for index, feature in enumerate(features)),
-        )
-        n_rows = inputs.count()
-        edges = _bin_edges(inputs, n_rows)
-        blocks = _pack_blocks(inputs, edges, n_rows).persist()
-        try:
-            most_top_nodes = min(2 ** (settings.max_depth + 1), 1 + 2 * settings.max_depth * n_rows // MAX_BRANCH_ROWS)
-            groves = _in_groups(range(settings.n_trees), MAX_BROADCAST_NODES // most_top_nodes)
-            grown = [_grow_grove(blocks, grove, n_rows, len(edges), settings) for grove in groves]
-        finally:
-            blocks.unpersist()
-        return cls(edges, reduce(DataFrame.union, grown))
+        with ForestTrainer(rows, features, label, row_key, settings, rows.count(), F.lit(0)) as trainer:
+            return trainer.fit()
 
     def with_probability(self, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
         """Add the mean over the trees of the liked share in the row's leaf.
 
-        The trees are broadcast in groves of a bounded number of nodes, one pass over the rows each.
+        The trees are broadcast in groves of a bounded number of nodes, one grove at a time. If there
+        are several, only a row's number, bins and votes pass from one to the next.
         """
         sizes = dict(self.nodes.groupBy("tree").count().collect())
         if not sizes:
             return rows.withColumn(name, F.lit(0.5))
-        voted = rows.withColumn(name, F.lit(0.0))
-        for index, grove in enumerate(_in_groups(sorted(sizes), MAX_BROADCAST_NODES // max(sizes.values()))):
-            earlier = materialize(voted) if index else voted
-            voted = earlier.withColumn(name, F.col(name) + self._votes(grove, features))
-        return voted.withColumn(name, F.col(name) / len(sizes))
+        groves = _in_groups(sorted(sizes), MAX_BROADCAST_NODES // max(sizes.values()))
+        if len(groves) == 1:
+            return rows.withColumn(name, _votes(self._shared(groves[0]), self._bins(features)) / len(sizes))
+
+        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+        tally = numbered.select("_row", self._bins(features).alias("bins"), F.lit(0.0).alias("votes"))
+        for grove in groves:
+            shared = self._shared(grove)
+            tally = supersede(tally, tally.withColumn("votes", F.col("votes") + _votes(shared, F.col("bins"))))
+            shared.destroy()
+        means = tally.select("_row", (F.col("votes") / len(sizes)).alias(name))
+        return numbered.drop(name).join(means, "_row").drop("_row")
 
     def feature_gains(self) -> dict[int, float]:
         """The total gain of the splits on each feature, by position."""
@@ -117,20 +116,93 @@ class Forest:
         edges = sorted(spark.read.parquet(f"{path}/edges").collect())
         return cls([row.edges for row in edges], spark.read.parquet(f"{path}/nodes"))
 
-    def _votes(self, grove: Sequence[int], features: Sequence[Column]) -> Column:
-        nodes = self.nodes.where(F.col("tree").between(grove[0], grove[-1])).drop("gain").toArrow().to_pandas()
-        shared = self.nodes.sparkSession.sparkContext.broadcast(_pack_trees(nodes, "like_share"))
+    def _bins(self, features: Sequence[Column]) -> Column:
         edges = self.edges
 
-        @F.arrow_udf("double")
-        def votes(*values: pa.Array) -> pa.Array:
-            bins = trees.to_bins([column.to_numpy() for column in values], edges)
-            total = np.zeros(len(bins))
-            for tree in shared.value.values():
-                total += trees.leaf_values(tree, bins)
-            return pa.array(total)
-
-        return votes(*(feature.cast("double") for feature in features))
+        @F.arrow_udf("binary")
+        def bins(*values: pa.Array) -> pa.Array:
+            matrix = trees.to_bins([column.to_numpy() for column in values], edges)
+            rows = pa.Array.from_buffers(pa.binary(len(edges)), len(matrix), [None, pa.py_buffer(matrix.tobytes())])
+            return rows.cast(pa.binary())
+
+        return bins(*(feature.cast("double") for feature in features))
+
+    def _shared(self, grove: Sequence[int]) -> Broadcast:
+        """Some trees, each packed into arrays by a task."""
+
+        def pack(nodes: pa.Table) -> pa.Table:
+            columns = (nodes[name].to_numpy() for name in ("node", "feature", "split_bin", "like_share"))
+            steps, values, depth = trees.pack_tree(*columns)
+            parts = [nodes["tree"][:1], [steps.tobytes()], [values.tobytes()], [depth]]
+            return pa.table(parts, names=["tree", "steps", "shares", "depth"])
+
+        members = self.nodes.where(F.col("tree").between(grove[0], grove[-1])).drop("gain").groupBy("tree")
+        packed = members.applyInArrow(pack, "tree int, steps binary, shares binary, depth long").toArrow()
+        return self.nodes.sparkSession.sparkContext.broadcast([
+            (np.frombuffer(tree["steps"], np.int64), np.frombuffer(tree["shares"], np.float32), tree["depth"])
+            for tree in packed.sort_by("tree").to_pylist()
+        ])
+
+
+class ForestTrainer(AbstractContextManager):
+    """Training rows that are binned and cached once, for a forest on all of them and one without each fold."""
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        features: Sequence[Column],
+        label: str,
+        row_key: str,
+        settings: ForestSettings,
+        n_rows: int,
+        fold: Column,
+    ):
+        if len(features) > trees.MAX_FEATURES:
+            raise ValueError(f"A forest takes at most {trees.MAX_FEATURES} features")
+        values = [feature.cast("double").alias(f"x{index}") for index, feature in enumerate(features)]
+        marks = F.xxhash64(F.lit(settings.seed), row_key).alias("hash"), F.col(label).cast("byte"), fold.cast("short")
+        self._settings, self._n_rows = settings, n_rows
+        self._edges = bin_edges(rows.select(*values), trees.NO_SPLIT)
+        self._blocks = _pack_blocks(rows.select(*marks, *values), self._edges, n_rows).persist()
+
+    def fit(self, without_fold: int = -1) -> Forest:
+        """Grow a forest, in groves small enough to shuffle their rows and to broadcast their upper levels."""
+        settings, n_drawn = self._settings, math.ceil(_DRAWN_SHARE * max(self._n_rows, 1))
+        top_nodes = min(2 ** (settings.max_depth + 1), 1 + 2 * settings.max_depth * self._n_rows // MAX_BRANCH_ROWS)
+        per_grove = min(MAX_BROADCAST_NODES // top_nodes, max(MAX_SHUFFLED_ROWS // n_drawn, MIN_TREES_PER_SHUFFLE))
+        groves = _in_groups(range(settings.n_trees), per_grove)
+        return Forest(self._edges, reduce(DataFrame.union, [self._grow(grove, n_drawn, without_fold) for grove in groves]))
+
+    def _grow(self, grove: Sequence[int], n_drawn: int, without_fold: int) -> DataFrame:
+        blocks, spark, n_features = self._blocks, self._blocks.sparkSession, len(self._edges)
+        roots = {"tree": grove, "node": 1, "split_bin": trees.NO_SPLIT, "open_rows": n_drawn}
+        top = pd.DataFrame({name: roots.get(name, 0) for name in _NODES.names})
+        while (is_large := top["open_rows"] > MAX_BRANCH_ROWS).any():
+            with _row_router(spark, top, is_large, without_fold) as route:
+                level = _split_large_nodes(blocks, route, n_features, self._settings)
+            top = pd.concat([top[~is_large], level], ignore_index=True)
+
+        is_open = top["open_rows"] > 0
+        n_tasks = max(2 * spark.sparkContext.defaultParallelism, int(top["open_rows"].sum()) // BRANCH_ROWS_PER_TASK)
+        finished = spark.createDataFrame(pa.Table.from_pandas(top[~is_open], _NODES, preserve_index=False))
+        with _row_router(spark, top, is_open, without_fold) as route:
+            branches = _grow_branches(blocks, route, n_features, self._settings, n_tasks)
+            return materialize(branches.union(finished).drop("open_rows"))
+
+    def __exit__(self, *_) -> None:
+        self._blocks.unpersist()
+
+
+def _votes(grove: Broadcast, bins: Column) -> Column:
+    @F.arrow_udf("double")
+    def votes(rows: pa.Array) -> pa.Array:
+        matrix = np.frombuffer(b"".join(rows.to_numpy(zero_copy_only=False)), np.uint8).reshape(len(rows), -1)
+        total = np.zeros(len(matrix))
+        for tree in grove.value:
+            total += trees.leaf_values(tree, matrix)
+        return pa.array(total)
+
+    return votes(bins)
 
 
 def _in_groups(items: Sequence[int], size: int) -> list[Sequence[int]]:
@@ -138,28 +210,13 @@ def _in_groups(items: Sequence[int], size: int) -> list[Sequence[int]]:
     return [items[start : start + size] for start in range(0, len(items), size)]
 
 
-def _pack_trees(nodes: pd.DataFrame, value: str) -> dict[int, trees.PackedTree]:
-    columns = ["node", "feature", "split_bin", value]
-    return {
-        int(tree): trees.pack_tree(*(part[name].to_numpy() for name in columns)) for tree, part in nodes.groupby("tree")
-    }
-
-
-def _bin_edges(inputs: DataFrame, n_rows: int) -> list[list[float]]:
-    """The candidate thresholds of each feature: quantiles of a fixed-size choice of rows by hash."""
-    chosen = inputs.where(F.col("hash") / 2.0**64 + 0.5 <= EDGE_SAMPLE_ROWS / max(n_rows, 1))
-    shares = F.expr(f"array({', '.join(f'{step / trees.NO_SPLIT}D' for step in range(trees.NO_SPLIT))})")
-    quantiles = chosen.agg(*(F.percentile(name, shares) for name in inputs.columns[2:])).first()
-    return [sorted(set(values or [])) for values in quantiles]
-
-
 def _pack_blocks(inputs: DataFrame, edges: list[list[float]], n_rows: int) -> DataFrame:
     """The training rows as blocks of bytes, spread over all cores."""
     block_rows = BLOCK_ROWS
 
     def as_block(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        hashes, labels, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
-        parts = {"hashes": hashes, "labels": labels, "bins": trees.to_bins(values, edges)}
+        hashes, labels, folds, *values = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        parts = {"hashes": hashes, "labels": labels, "folds": folds, "bins": trees.to_bins(values, edges)}
         return pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,45 +229,36 @@ def _pack_blocks(inputs: DataFrame, edges: list[list[float]], n_rows: int) -> Da
         if waiting:
             yield as_block(waiting)
 
-    n_tasks = max(inputs.sparkSession.sparkContext.defaultParallelism, n_rows // (BLOCKS_PER_TASK * BLOCK_ROWS))
-    return inputs.repartition(n_tasks, "hash").mapInArrow(pack, "hashes binary, labels binary, bins binary")
+    busy_cores = min(inputs.sparkSession.sparkContext.defaultParallelism, n_rows // BLOCK_ROWS + 1)
+    n_tasks = max(busy_cores, n_rows // (BLOCKS_PER_TASK * BLOCK_ROWS))
+    columns = "hashes binary, labels binary, folds binary, bins binary"
+    return inputs.repartition(n_tasks, "hash").mapInArrow(pack, columns)
 
 
-def _grow_grove(
-    blocks: DataFrame, grove: Sequence[int], n_rows: int, n_features: int, settings: ForestSettings
-) -> DataFrame:
-    """The nodes of some trees, few enough that their upper levels can be broadcast."""
-    roots = {"tree": grove, "node": 1, "split_bin": trees.NO_SPLIT, "open_rows": math.ceil(_DRAWN_SHARE * n_rows)}
-    top = pd.DataFrame({name: roots.get(name, 0) for name in _NODES.names})
-    while (is_large := top["open_rows"] > MAX_BRANCH_ROWS).any():
-        level = _split_large_nodes(blocks, _row_router(blocks, top, is_large), n_features, settings)
-        top = pd.concat([top[~is_large], level], ignore_index=True)
-
-    is_open = top["open_rows"] > 0
-    spark = blocks.sparkSession
-    n_tasks = max(4 * spark.sparkContext.defaultParallelism, int(top["open_rows"].sum()) // BRANCH_ROWS_PER_TASK)
-    branches = _grow_branches(blocks, _row_router(blocks, top, is_open), n_features, settings, n_tasks)
-    finished = spark.createDataFrame(pa.Table.from_pandas(top[~is_open], _NODES, preserve_index=False))
-    return materialize(branches.union(finished).drop("open_rows"))
-
-
-def _row_router(blocks: DataFrame, top: pd.DataFrame, is_wanted: pd.Series) -> _Router:
+@contextmanager
+def _row_router(spark: SparkSession, top: pd.DataFrame, is_wanted: pd.Series, without_fold: int) -> Iterator[_Router]:
     """A function for tasks that finds, per block and tree, the drawn rows in the wanted nodes."""
     targets = top.assign(target=top["node"].where(is_wanted, 0))
-    needed = targets[targets["tree"].isin(top["tree"][is_wanted])]
-    shared = blocks.sparkSession.sparkContext.broadcast(_pack_trees(needed, "target"))
+    shared = spark.sparkContext.broadcast({
+        int(tree): trees.pack_tree(*(nodes[name].to_numpy() for name in ("node", "feature", "split_bin", "target")))
+        for tree, nodes in targets[targets["tree"].isin(top["tree"][is_wanted])].groupby("tree")
+    })
 
     def route(batches: Iterator[pa.RecordBatch]):
         for block in (block for batch in batches for block in batch.to_pylist()):
             hashes, labels = np.frombuffer(block["hashes"], np.int64), np.frombuffer(block["labels"], np.uint8)
             bins = np.frombuffer(block["bins"], np.uint8).reshape(len(labels), -1)
+            trains = np.frombuffer(block["folds"], np.int16) != without_fold
             for tree, packed in shared.value.items():
                 marks, node = trees.bootstrap_marks(hashes, labels, tree), trees.leaf_values(packed, bins)
-                rows = np.flatnonzero((marks > 1) & (node > 0))
+                rows = np.flatnonzero(trains & (marks > 1) & (node > 0))
                 if len(rows):
                     yield tree, bins, rows, marks.take(rows), node.take(rows)
 
-    return route
+    try:
+        yield route
+    finally:
+        shared.destroy()
 
 
 def _split_large_nodes(blocks: DataFrame, route: _Router, n_features: int, settings: ForestSettings) -> pd.DataFrame:

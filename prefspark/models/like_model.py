@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.models.boosting import BoostedTrees, BoostingSettings
-from prefspark.models.forest import Forest, ForestSettings
+from prefspark.models.boosting import BoostedTrees, BoostingSettings, BoostingTrainer
+from prefspark.models.forest import Forest, ForestSettings, ForestTrainer
 from prefspark.operators.ordering import ranked
 from prefspark.operators.scaling import Scaler
-from prefspark.session import in_parallel
+from prefspark.session import in_parallel, side_by_side
 from prefspark.sources import filesystem
 from prefspark.sources.tables import small_table, write_table
 
@@ -22,7 +23,7 @@ Settings = ForestSettings | BoostingSettings
 MODELS: Mapping[str, Settings] = {"random_forest": ForestSettings(), "boosted_trees": BoostingSettings()}
 TOP_FEATURES = 15
 
-_ENSEMBLES = {ForestSettings: Forest, BoostingSettings: BoostedTrees}
+_TRAINERS = {ForestSettings: ForestTrainer, BoostingSettings: BoostingTrainer}
 _DESCRIPTION = "ensemble string, features array<string>, means array<double>, scales array<double>"
 
 
@@ -34,12 +35,9 @@ class LikeModel:
     ensemble: Forest | BoostedTrees | None
 
     @classmethod
-    def fit(cls, train: DataFrame, settings: Settings, scaler: Scaler | None = None) -> LikeModel:
-        """Fit on feature table rows, standardized by themselves unless a ``scaler`` is given."""
-        scaler = scaler or Scaler.fit(train)
-        if train.isEmpty():
-            return cls(scaler, None)
-        return cls(scaler, _ENSEMBLES[type(settings)].fit(train, scaler.z_scores(), "liked", "line_no", settings))
+    def fit(cls, train: DataFrame, settings: Settings) -> LikeModel:
+        """Fit on feature table rows, standardized by themselves."""
+        return fit_models(train, {"model": settings})["model"]
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``like_probability`` and ``prediction``, which is 1 above one half."""
@@ -73,15 +71,38 @@ class LikeModel:
     def load(cls, spark: SparkSession, path: str) -> LikeModel:
         """The model that :meth:`save` wrote; it scores exactly like the original."""
         kind, *scaling = spark.read.schema(_DESCRIPTION).parquet(f"{path}/description").first()
-        ensembles = {ensemble.__name__: ensemble for ensemble in _ENSEMBLES.values()}
+        ensembles = {ensemble.__name__: ensemble for ensemble in (Forest, BoostedTrees)}
         return cls(Scaler(*map(tuple, scaling)), ensembles[kind].load(spark, path) if kind else None)
 
 
+class TrainingSet(AbstractContextManager):
+    """Feature table rows with a ``fold``, counted, scaled and laid out once for any number of fits."""
+
+    def __init__(self, folded: DataFrame, models: Mapping[str, Settings]):
+        spark, self._exits = folded.sparkSession, ExitStack()
+        self.scaler, sizes = side_by_side(spark, lambda: Scaler.fit(folded), folded.groupBy("fold").count().collect)
+        self._fold_sizes = dict(sizes)
+        self.n_rows = sum(self._fold_sizes.values())
+
+        def lay_out(settings: Settings) -> ForestTrainer | BoostingTrainer:
+            layout = folded, self.scaler.z_scores(), "liked", "line_no", settings, self.n_rows, F.col("fold")
+            return self._exits.enter_context(_TRAINERS[type(settings)](*layout))
+
+        self._trainers = dict(zip(models, in_parallel(spark, lay_out, models.values())))
+
+    def fit(self, model: str, without_fold: int = -1) -> LikeModel:
+        """Fit one of the models on all rows but those of one fold."""
+        has_rows = self.n_rows > self._fold_sizes.get(without_fold, 0)
+        return LikeModel(self.scaler, self._trainers[model].fit(without_fold) if has_rows else None)
+
+    def __exit__(self, *_) -> None:
+        self._exits.close()
+
+
 def fit_models(train: DataFrame, models: Mapping[str, Settings] = MODELS) -> dict[str, LikeModel]:
     """Fit several models side by side on the same rows and scaling."""
-    scaler = Scaler.fit(train)
-    fitted = in_parallel(train.sparkSession, lambda settings: LikeModel.fit(train, settings, scaler), models.values())
-    return dict(zip(models, fitted))
+    with TrainingSet(train.withColumn("fold", F.lit(0)), models) as training:
+        return dict(zip(models, in_parallel(train.sparkSession, training.fit, models)))
 
 
 def feature_importances(spark: SparkSession, models: Mapping[str, LikeModel], top: int = TOP_FEATURES) -> DataFrame:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -10,13 +11,15 @@ from pyspark.sql import functions as F
 
 from prefspark.functions.labels import side
 from prefspark.models.boosting import BoostingSettings
-from prefspark.models.like_model import MODELS, LikeModel, Settings
+from prefspark.models.like_model import MODELS, LikeModel, Settings, TrainingSet
 from prefspark.operators import evaluation, features, splits
-from prefspark.operators.scaling import Scaler
 from prefspark.session import in_parallel
 from prefspark.sources.scratch import materialize
 from prefspark.sources.tables import small_table
 
+# Small fits mostly wait for the scheduler, so they run side by side. A large one fills the cluster.
+ROWS_IN_TRAINING_AT_ONCE = 50_000_000
+
 _OUTCOME_COLUMNS = "tp long, fp long, fn long, tn long"
 
 
@@ -35,11 +38,26 @@ def split_feature_table(ratings: DataFrame, movies: DataFrame, users: DataFrame)
     return splits.stratified_split(materialize(features.feature_table(ratings, movies, users)))
 
 
+def model_predictions(models: Mapping[str, LikeModel], rows: DataFrame) -> DataFrame:
+    """Every ``model``'s probability and prediction for each of the labelled ``rows``."""
+
+    def predict(name: str) -> DataFrame:
+        columns = "line_no", *features.PAIR, "liked", "like_probability", "prediction"
+        return models[name].predict(rows).select(F.lit(name).alias("model"), *columns)
+
+    return reduce(DataFrame.union, in_parallel(rows.sparkSession, predict, models))
+
+
+def outcomes_by_model(predictions: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row of outcome counts per named ``model``, also for one that has no predictions."""
+    counted = {name: counts for name, *counts in evaluation.outcome_counts(predictions, ["model"]).collect()}
+    rows = [(name, *counted.get(name, [0] * len(evaluation.OUTCOMES))) for name in names]
+    return small_table(predictions.sparkSession, rows, f"model string, {_OUTCOME_COLUMNS}")
+
+
 def model_outcomes(models: Mapping[str, LikeModel], rows: DataFrame) -> DataFrame:
     """One row per ``model`` with its outcome counts on ``rows``."""
-    spark = rows.sparkSession
-    counted = in_parallel(spark, lambda name: (name, *_outcomes(models[name], rows)), models)
-    return small_table(spark, counted, f"model string, {_OUTCOME_COLUMNS}")
+    return outcomes_by_model(model_predictions(models, rows), list(models))
 
 
 def cross_validate(train: DataFrame, models: Mapping[str, Settings] = MODELS, k: int = splits.N_FOLDS) -> DataFrame:
@@ -47,18 +65,14 @@ def cross_validate(train: DataFrame, models: Mapping[str, Settings] = MODELS, k:
 
     The features are not rebuilt per fold. See :func:`evaluate_folds` for an experiment that does.
     """
-    spark = train.sparkSession
-    folded, scaler = splits.stratified_folds(train, k=k), Scaler.fit(train)
+    return _fit_folds(train, models, k, on_all_rows=False)[1]
 
-    def trial(task: tuple[str, int]) -> tuple:
-        name, fold = task
-        model = LikeModel.fit(splits.fold_complement(folded, fold), models[name], scaler)
-        return name, fold, *_outcomes(model, folded.where(F.col("fold") == fold))
 
-    trials = in_parallel(spark, trial, product(models, range(1, k + 1)), at_once=2 * splits.N_FOLDS)
-    counts = small_table(spark, trials, f"model string, fold int, {_OUTCOME_COLUMNS}")
-    scores = evaluation.with_scores(counts.withColumn("n_train", F.lit(train.count()).cast("long")))
-    return evaluation.with_fold_spread(scores, ["model"])
+def fit_and_cross_validate(
+    train: DataFrame, models: Mapping[str, Settings] = MODELS, k: int = splits.N_FOLDS
+) -> tuple[dict[str, LikeModel], DataFrame]:
+    """The models fitted on all of ``train`` and their :func:`cross_validate` scores, from one layout of the rows."""
+    return _fit_folds(train, models, k, on_all_rows=True)
 
 
 def compare_leakage(
@@ -111,6 +125,24 @@ def loss_curve(split: DataFrame, settings: BoostingSettings = BoostingSettings()
     return small_table(spark, curve, columns)
 
 
+def _fit_folds(
+    train: DataFrame, models: Mapping[str, Settings], k: int, on_all_rows: bool
+) -> tuple[dict[str, LikeModel], DataFrame]:
+    spark, folded = train.sparkSession, splits.stratified_folds(train, k=k)
+    with TrainingSet(folded, models) as training:
+
+        def trial(fold: int, name: str) -> tuple:
+            return name, fold, *_outcomes(training.fit(name, fold), folded.where(F.col("fold") == fold))
+
+        whole = [partial(training.fit, name) for name in models if on_all_rows]
+        trials = [partial(trial, *task) for task in product(range(1, k + 1), models)]
+        at_once = max(ROWS_IN_TRAINING_AT_ONCE // max(training.n_rows, 1), 1)
+        results = in_parallel(spark, lambda action: action(), whole + trials, at_once)
+    counts = small_table(spark, results[len(whole) :], f"model string, fold int, {_OUTCOME_COLUMNS}")
+    scores = evaluation.with_scores(counts.withColumn("n_train", F.lit(training.n_rows).cast("long")))
+    return dict(zip(models, results[: len(whole)])), evaluation.with_fold_spread(scores, ["model"])
+
+
 def _outcomes(model: LikeModel, rows: DataFrame) -> tuple[int, int, int, int]:
     return tuple(evaluation.outcome_counts(model.predict(rows)).first())
 

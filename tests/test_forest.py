@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from prefspark.functions.vectors import feature_vector
 from prefspark.models import forest, trees
-from prefspark.models.forest import Forest, ForestSettings
+from prefspark.models.forest import Forest, ForestSettings, ForestTrainer
 from prefspark.sources.scratch import materialize
 from tests.support import assert_same_rows, to_pandas
 
@@ -98,6 +98,22 @@ def test_held_out_accuracy_matches_mllib(rows):
     assert gains[0] > gains[1] > gains[2] > gains.get(4, 0) == 0
 
 
+@pytest.mark.parametrize("rare_value", [-9.0, 0.0])
+def test_a_value_that_few_of_many_rows_hold_is_learned(spark, rare_value):
+    is_rare, uniform = F.col("id") % 10_000 == 77, F.xxhash64("id") / 2.0**63
+    value = F.when(is_rare, rare_value).otherwise(F.signum(uniform) + uniform)
+    rows = spark.range(100_000).select("id", value.alias("value"), is_rare.cast("int").alias("liked"))
+    model = Forest.fit(rows, [F.col("value")], "liked", "id", ForestSettings(n_trees=4, max_depth=3))
+    scored = model.with_probability(rows, [F.col("value")], "p")
+    assert dict(scored.groupBy("liked").avg("p").collect()) == {0: 0.0, 1: 1.0}
+
+
+def test_leaving_out_a_fold_equals_training_on_the_other_rows(rows):
+    features, fold = [F.round("strong", 1), F.round("weak", 1)], F.col("id") % 3
+    with ForestTrainer(rows, features, "liked", "id", SMALL, rows.count(), fold) as trainer:
+        assert_same_rows(trainer.fit(1).nodes, Forest.fit(rows.where(fold != 1), features, "liked", "id", SMALL).nodes)
+
+
 def test_another_seed_gives_another_forest(rows):
     other = ForestSettings(n_trees=6, max_depth=7, features_per_split=2, seed=-1)
     assert fit(rows).feature_gains() != fit(rows, other).feature_gains()

@@ -8,16 +8,19 @@ import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
 import pytest
+from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from prefspark.jobs.like_prediction import run_study
 from prefspark.jobs.scoring import Scorer
-from prefspark.models import like_model, validation
+from prefspark.models import boosting, like_model, validation
 from prefspark.models.boosting import BoostingSettings
 from prefspark.models.forest import ForestSettings
 from prefspark.models.like_model import LikeModel
 from prefspark.plans import models as plans
 from prefspark.plans.features_sql import CANDIDATE_FEATURES
 from prefspark.plans.shared_sql import PLACED_RATINGS
+from prefspark.schema import FEATURES
 from prefspark.sources.tables import read_base_tables, read_table
 from tests.support import rows_of, run_sql, sample_dir, to_pandas
 
@@ -112,6 +115,24 @@ def test_the_loss_curve_ends_at_the_log_loss_of_the_predictions(small_query):
         assert set(curve[f"n_{name}"]) == {len(rows)}
 
 
+def test_the_full_size_loss_curve_keeps_falling(spark):
+    curve = to_pandas(plans.boosting_loss_curve(spark, sample_dir())).set_index("round_no").sort_index()
+    assert list(curve.index) == list(range(1, 101))
+    assert 0 < curve["train_log_loss"][100] < curve["train_log_loss"][10] < curve["train_log_loss"][1]
+    assert curve["test_log_loss"].min() < 0.67
+
+
+def test_boosting_does_not_depend_on_the_size_of_the_cluster(split, monkeypatch):
+    monkeypatch.setattr(boosting, "MIN_ROWS_PER_TASK", 500)
+    features, scores = [F.col(name) for name in FEATURES], []
+    for cores in (2, 4):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        layout = split.repartition(cores), features, "liked", "line_no", BOOSTING, split.count(), F.lit(0)
+        with boosting.BoostingTrainer(*layout) as trainer:
+            scores.append(rows_of(trainer.fit().with_probability(split, features, "p"), "line_no", "p"))
+    assert scores[0] == scores[1]
+
+
 def test_leaked_labels_flatter_the_score(small_query):
     scores = small_query(plans.leakage_comparison).set_index("feature_source")
     sides = known_rows_by("side")
@@ -154,6 +175,20 @@ def test_recommendations_are_each_users_best_unrated_candidates(spark, awkward_d
     assert rows_of(scorer.recommend(candidates, ratings)) == expected
 
 
+def test_recommended_movies_are_better_rated_than_those_left_out(spark, monkeypatch):
+    monkeypatch.setitem(like_model.MODELS, "boosted_trees", BOOSTING)
+    chosen = to_pandas(plans.candidate_recommendations(spark, sample_dir("sf0.01")))
+    eligible = run_sql(
+        """SELECT DISTINCT user_id, item_id, mean FROM candidate_pairs JOIN users USING (user_id)
+        JOIN movies USING (item_id) JOIN (SELECT item_id, avg(rating) AS mean FROM ratings GROUP BY 1) USING (item_id)
+        ANTI JOIN ratings USING (user_id, item_id)""",
+        sample_dir("sf0.01"),
+    ).to_pandas().merge(chosen, how="left")
+    choosy = eligible[eligible.groupby("user_id")["n_eligible"].transform("max") > 10]
+    means = choosy.groupby(choosy["list_position"].notna())["mean"].mean()
+    assert means[True] > means[False]
+
+
 @pytest.mark.parametrize("name", SMALL)
 @pytest.mark.parametrize("n_rows", [0, 1])
 def test_a_model_without_splits_still_scores(spark, split, tmp_path, name, n_rows):
@@ -177,7 +212,7 @@ def test_the_study_writes_all_its_reports(spark, tmp_path):
     sizes = {
         "data_quality": 3, "non_finite_features": 28, "summary": 4, "histograms": 130, "genre_totals": 18,
         "comparison": 2, "cross_validation": 10, "confusion_matrices": 8, "classification_reports": 10,
-        "top_features": 30,
+        "top_features": 30, "table_shapes": 5, "test_predictions": 2 * math.ceil(n_rows / 5),
     }
     assert {name: len(written[name]) for name in sizes} == sizes
     assert {"rating_distribution", "gender_shares"} <= written.keys()
