@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from abc import ABC, abstractmethod
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from prefspark import schema
@@ -14,8 +16,8 @@ from prefspark.operators.joins import lookup
 from prefspark.operators.profiles import rating_moments
 from prefspark.operators.sizing import across_cores
 from prefspark.sources.delimited import FORMATS, accepted, parse_lines
-from prefspark.sources.scratch import materialize
-from prefspark.sources.stored import EventLog, KeyedTable
+from prefspark.sources.scratch import materialize, release
+from prefspark.sources.stored import EventLog, GreatestRowTable, KeyedTable, SummedTable
 
 DIMENSION_KEYS = {"users": "user_id", "movies": "item_id"}
 
@@ -25,19 +27,26 @@ def dimension_table(spark: SparkSession, folder: str, name: str) -> KeyedTable:
     return KeyedTable(spark, f"{folder}/{name}", [DIMENSION_KEYS[name]], FORMATS[name].schema)
 
 
-def merge_dimension_file(table: KeyedTable, name: str, lines: DataFrame) -> DataFrame:
+def merge_dimension_file(table: KeyedTable, name: str, lines: DataFrame, baseline: DataFrame) -> DataFrame:
     """Merge the lines of a 'users' or 'movies' file into its table; a line replaces a whole row.
 
-    Returns the rows that changed, with ``change_kind`` and the row they replaced as ``previous``.
-    Only those are written, so merging the same file again leaves the table untouched.
+    Only rows that differ from the table are written, so merging the same file again leaves it
+    untouched. Returns the rows that differ from ``baseline``, such as the table before any merge,
+    with ``change_kind`` and the row they replace as ``previous``; a repeated merge reports the same.
     """
     key, row = DIMENSION_KEYS[name], F.struct(*table.schema.names)
-    delivered = latest_rows(accepted(parse_lines(across_cores(lines), FORMATS[name])), key)
-    compared = delivered.join(table.read().select(key, row.alias("previous")), key, "left")
-    changes = materialize(compared.where(~row.eqNullSafe(F.col("previous"))))
+    delivered = materialize(latest_rows(accepted(parse_lines(across_cores(lines), FORMATS[name])), key))
+
+    def differing_from(stored: DataFrame) -> DataFrame:
+        compared = delivered.join(stored.select(key, row.alias("previous")), key, "left")
+        return compared.where(~row.eqNullSafe(F.col("previous")))
+
+    changes = materialize(differing_from(table.read()))
     if not changes.isEmpty():
         table.upsert(changes)
-    return changes.withColumn("change_kind", F.when(F.isnull("previous"), "inserted").otherwise("updated"))
+    release(changes)
+    kind = F.when(F.isnull("previous"), "inserted").otherwise("updated")
+    return differing_from(baseline).withColumn("change_kind", kind)
 
 
 def catalogue_impact(changes: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -50,59 +59,65 @@ def catalogue_impact(changes: DataFrame, ratings: DataFrame) -> DataFrame:
     return movies.join(stale, "item_id", "left").fillna(0, ["n_stale_users"])
 
 
-class CurrentRatings:
+class FeedTable(ABC):
+    """A stored table that takes each feed event once, without reading the rows it already has."""
+
+    def __init__(self, table: KeyedTable, log_path: str):
+        self.table, self.log = table, EventLog(table.spark, log_path, schema.RATING_FEED)
+
+    @abstractmethod
+    def effect_of(self, events: DataFrame) -> DataFrame:
+        """The rows to upsert for some new events."""
+
+    def merge(self, deliveries: DataFrame) -> None:
+        """Apply the events not seen before, if any, after any batch that a stopped run only logged."""
+        if not self.log.unseen(deliveries).isEmpty():
+            self.log.record(deliveries, self.log.version() + 1)
+        for version in range(max(self.table.version(), 0) + 1, self.log.version() + 1):
+            self.table.upsert(self.effect_of(self.log.read(version)), version)
+
+
+class CurrentRatings(FeedTable):
     """Each user's current rating of each movie.
 
     The latest ``rated_ts`` wins, then the feed over the history, then the later event or line. That
     order is total, so copies, lateness and the way the feed is cut into batches do not matter.
     """
 
-    _PRECEDENCE = ("rated_ts", "from_feed", "sequence_no")
-
     def __init__(self, spark: SparkSession, path: str):
-        columns = "user_id long, item_id long, rating int, rated_ts long, from_feed boolean, sequence_no long"
-        self.table = KeyedTable(spark, path, PAIR, columns)
+        columns = "user_id long, item_id long, rated_ts long, from_feed boolean, sequence_no long, rating int"
+        super().__init__(GreatestRowTable(spark, f"{path}/ratings", PAIR, columns), f"{path}/events")
 
     def initialize(self, history: DataFrame) -> None:
         """Store the history's current ratings, unless the table exists."""
-        self.table.initialize(self._winners(history, F.lit(False), "line_no"))
+        self.table.initialize(self._winners(history, False, "line_no"))
 
-    def merge(self, events: DataFrame) -> None:
-        """Store the events that beat the stored rating of their pair."""
-        challengers, precedence = self._winners(events, F.lit(True), "event_id"), F.struct(*self._PRECEDENCE)
-        held = self.table.read().join(challengers, PAIR, "left_semi").select(*PAIR, precedence.alias("held"))
-        self.table.upsert(challengers.join(held, PAIR, "left").where(F.isnull("held") | (precedence > F.col("held"))))
+    def effect_of(self, events: DataFrame) -> DataFrame:
+        return self._winners(events, True, "event_id")
 
     def read(self) -> DataFrame:
         """The current ratings with their ``origin``, 'history' or 'feed'."""
         origin = F.when(F.col("from_feed"), "feed").otherwise("history")
         return self.table.read().select(*schema.RATINGS.names, origin.alias("origin"))
 
-    def _winners(self, rows: DataFrame, from_feed: Column, sequence_no: str) -> DataFrame:
-        entries = rows.dropna(subset=[*PAIR, "rating"]).withColumn("from_feed", from_feed)
-        best = F.max(F.struct(*self._PRECEDENCE, "rating")).alias("best")
-        return entries.withColumnRenamed(sequence_no, "sequence_no").groupBy(*PAIR).agg(best).select(*PAIR, "best.*")
+    def _winners(self, rows: DataFrame, from_feed: bool, sequence_no: str) -> DataFrame:
+        entries = rows.withColumns({"from_feed": F.lit(from_feed), "sequence_no": F.col(sequence_no)})
+        return self.table.combine(entries.dropna(subset=[*PAIR, "rating"]).select(*self.table.schema.names))
 
 
-class MovieProfiles:
+class MovieProfiles(FeedTable):
     """Movie profiles kept as exact sums, so that new events are added without the history."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/sums", ["item_id"], f"item_id long, {MOMENTS_SCHEMA}, n_added long")
-        self.log = EventLog(spark, f"{path}/events", schema.RATING_FEED)
+        columns = f"item_id long, {MOMENTS_SCHEMA}, n_added long"
+        super().__init__(SummedTable(spark, f"{path}/sums", ["item_id"], columns), f"{path}/events")
 
     def initialize(self, history: DataFrame) -> None:
         """Store the history's profiles, unless the table exists."""
         self.table.initialize(rating_moments(history, "item_id").withColumn("n_added", F.lit(0)))
 
-    def add(self, deliveries: DataFrame) -> None:
-        """Add the events not seen before, after any batch that a stopped run logged but did not add."""
-        self.log.record(deliveries, max([0, *self.log.versions()]) + 1)
-        applied = self.table.version()
-        for version in self.log.versions():
-            if version > applied:
-                moments = rating_moments(self.log.read([version]), "item_id")
-                self.table.add(moments.withColumn("n_added", F.col("n_ratings")), version)
+    def effect_of(self, events: DataFrame) -> DataFrame:
+        return rating_moments(events, "item_id").withColumn("n_added", F.col("n_ratings"))
 
     def read(self) -> DataFrame:
         """The profiles, with the number of ratings that came from the feed."""

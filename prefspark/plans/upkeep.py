@@ -29,7 +29,7 @@ def users_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     users, lines = read_tables(spark, data_dir, "users", "user_lines")
     table = merges.dimension_table(spark, output or new_folder(spark, "users"), "users")
     table.initialize(users)
-    changes = merges.merge_dimension_file(table, "users", lines).select("user_id", "change_kind")
+    changes = merges.merge_dimension_file(table, "users", lines, users).select("user_id", "change_kind")
     return table.read().join(changes, "user_id", "left").fillna("unchanged", ["change_kind"])
 
 
@@ -38,7 +38,7 @@ def movies_upsert(spark: SparkSession, data_dir: str, output: str | None = None)
     movies, lines, ratings = read_tables(spark, data_dir, "movies", "movie_lines", "ratings")
     table = merges.dimension_table(spark, output or new_folder(spark, "movies"), "movies")
     table.initialize(movies)
-    return merges.catalogue_impact(merges.merge_dimension_file(table, "movies", lines), ratings)
+    return merges.catalogue_impact(merges.merge_dimension_file(table, "movies", lines, movies), ratings)
 
 
 def latest_ratings_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -55,5 +55,5 @@ def movie_profiles_refresh(spark: SparkSession, data_dir: str, output: str | Non
     history, feed = read_tables(spark, data_dir, "ratings", "rating_feed")
     profiles = merges.MovieProfiles(spark, output or new_folder(spark, "movie-profiles"))
     profiles.initialize(history)
-    profiles.add(feed)
+    profiles.merge(feed)
     return profiles.read()

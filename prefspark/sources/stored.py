@@ -11,11 +11,14 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from prefspark.operators.ordering import top_per_group
+from prefspark.operators.sizing import fits_in_memory
 from prefspark.sources import filesystem
 from prefspark.sources.tables import MARK_SUCCESS, as_struct, small_table
 
@@ -54,8 +57,9 @@ class AppendTable:
 
 
 class KeyedTable:
-    """A table with one row per non-null key, in which an upsert writes only the rows it changes.
+    """A table with one row per non-null key. An upsert writes its own rows and reads none.
 
+    The rows of one key are combined when the table is read: here the latest replaces the others.
     After ``max_changes`` upserts the next one writes a full snapshot, which keeps reading cheap.
     Folders older than the latest snapshot are never read again.
     """
@@ -63,86 +67,139 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], schema: StructType | str, max_changes: int = 32
     ):
-        self.keys, self.schema, self.max_changes = list(keys), as_struct(schema), max_changes
+        self.spark, self.path, self.max_changes = spark, path, max_changes
+        self.keys, self.schema = list(keys), as_struct(schema)
         self._snapshots = AppendTable(spark, f"{path}/snapshots", self.schema)
-        self._changes = AppendTable(spark, f"{path}/changes", self.schema)
 
     def version(self) -> int:
         """The number of the latest upsert, -1 for a table that was never written."""
-        snapshot, changes = self._live_versions()
-        return max([-1, *snapshot, *changes])
+        snapshot = self._latest_snapshot()
+        return max([snapshot, *self._changes_after(snapshot).versions()])
 
     def read(self) -> DataFrame:
         """The current rows."""
-        snapshot, changes = self._live_versions()
-        rows = self._snapshots.read(snapshot)
-        if not changes:
-            return rows
-        changed = self._changes.read(changes, with_version=True)
-        if len(changes) > 1:
-            age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))
-            changed = changed.withColumn("_age", age).where(F.col("_age") == 1)
-        return self._overlay(rows, changed)
+        snapshot = self._latest_snapshot()
+        rows, changes = self._snapshots.read([snapshot], with_version=True), self._changes_after(snapshot)
+        if not changes.versions():
+            return rows.drop("version")
+        changed = changes.read(with_version=True)
+        if not fits_in_memory(changed.select(*self.keys)):
+            return self.combine(rows.union(changed))
+        touched, untouched = (rows.join(F.broadcast(changed), self.keys, how) for how in ("left_semi", "left_anti"))
+        return self.combine(changed.unionByName(touched)).unionByName(untouched.drop("version"))
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """One row per key from rows that also have their ``version``."""
+        return top_per_group(rows, self.keys, [F.desc("version")], 1, "_age").drop("version", "_age")
 
     def initialize(self, rows: DataFrame) -> None:
         """Store the first rows as version 0. A table that exists already is left as it is."""
         self.upsert(rows, version=0)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace ``rows``, which hold each key once. A version applied before is skipped."""
-        snapshot, changes = self._live_versions()
-        latest = max([-1, *snapshot, *changes])
+        """Store ``rows``, which hold each key once. A version applied before is skipped."""
+        latest, changes = self.version(), self._changes_after(self._latest_snapshot())
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        if not snapshot:
-            self._snapshots.append(rows, version)
-        elif len(changes) >= self.max_changes:
-            self._snapshots.append(self._overlay(self.read(), rows), version)
-        else:
-            self._changes.append(rows, version)
+        (changes if latest >= 0 else self._snapshots).append(rows, version)
+        if len(changes.versions()) > self.max_changes:
+            self._snapshots.append(self.read(), version)
+
+    def _latest_snapshot(self) -> int:
+        return max(self._snapshots.versions(), default=-1)
+
+    def _changes_after(self, snapshot: int) -> AppendTable:
+        return AppendTable(self.spark, f"{self.path}/changes/after-{snapshot}", self.schema)
+
+
+class SummedTable(KeyedTable):
+    """A keyed table in which an upsert adds to the stored values of its keys."""
 
-    def add(self, increments: DataFrame, version: int) -> None:
-        """Add ``increments``, which hold each key once, to the stored sums of their keys."""
-        touched = self.read().join(increments, self.keys, "left_semi")
-        sums = [F.sum(name).alias(name) for name in self.schema.names if name not in self.keys]
-        self.upsert(touched.unionByName(increments).groupBy(*self.keys).agg(*sums), version)
+    def combine(self, rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in self.schema.names if name not in self.keys)
+        return rows.groupBy(*self.keys).agg(*sums).select(*self.schema.names)
 
-    def _live_versions(self) -> tuple[list[int], list[int]]:
-        """The latest snapshot, if there is one, and the changes after it."""
-        snapshot = self._snapshots.versions()[-1:]
-        return snapshot, [version for version in self._changes.versions() if snapshot and version > snapshot[0]]
 
-    def _overlay(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
-        return changed.select(*self.schema.names).unionByName(rows.join(changed, self.keys, "left_anti"))
+class GreatestRowTable(KeyedTable):
+    """A keyed table that keeps each key's greatest row, comparing the columns in order with null lowest."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        order = [F.desc(name) for name in self.schema.names if name not in self.keys]
+        return top_per_group(rows, self.keys, order, 1, "_rank").drop("version", "_rank")
 
 
 class EventLog:
-    """Every feed event once, filed under the batch that first brought it.
+    """Every feed event once, filed under the batch that first brought it. Batches count from 1 without gaps.
 
     A copy may arrive any time after its original, so no watermark could ever expire an id from
     streaming state. Copies do share their ``received_at``, so the log is partitioned by week and a
     batch is checked only against the weeks that it touches.
+
+    Every ``fan_in`` folders of one level are compacted into one of the next. Only the unfinished
+    group of each level is ever listed or read, so their number grows with the logarithm of the batches.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._batches = AppendTable(spark, path, StructType([*schema]).add("week", "integer"), ["week"])
+    N_LEVELS = 4
 
-    def versions(self) -> list[int]:
-        """The numbers of the recorded batches, ascending."""
-        return self._batches.versions()
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, fan_in: int = 16):
+        self._spark, self._path, self._fan_in = spark, path, fan_in
+        self._schema = StructType([*schema]).add("batch", "long").add("week", "integer")
 
-    def read(self, versions: Sequence[int] | None = None) -> DataFrame:
-        """The events of the given batches, by default of all."""
-        return self._batches.read(versions).drop("week")
+    def version(self) -> int:
+        """The number of the latest batch, 0 for an empty log."""
+        return self._open_groups()[1]
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The events of one batch, by default of all."""
+        groups, _ = self._open_groups()
+        if version is None:
+            rows = _rows_of(groups)
+        elif version - 1 in groups[0].versions():
+            rows = groups[0].read([version - 1])
+        else:
+            rows = _rows_of(groups[1:]).where(F.col("batch") == version)
+        return rows.drop("batch", "week")
+
+    def unseen(self, deliveries: DataFrame) -> DataFrame:
+        """Each delivered event that the log does not hold, once."""
+        (groups, latest), events = self._open_groups(), deliveries.distinct()
+        if not latest:
+            return events
+        weeks = [week for (week,) in deliveries.select(_week()).distinct().collect()]
+        known = _rows_of(groups).where(F.col("week").isin(weeks)).join(events, "event_id", "left_semi")
+        return events.join(known, "event_id", "left_anti")
 
     def record(self, deliveries: DataFrame, version: int) -> DataFrame:
-        """Store the events of a batch that no earlier batch held, and return them."""
-        dated = deliveries.withColumn("week", F.floor(F.unix_date(F.col("received_at").cast("date")) / 7))
-        events = dated.distinct()
-        if self.versions():
-            weeks = [row.week for row in dated.select("week").distinct().collect()]
-            known = self._batches.read().where(F.col("week").isin(weeks)).join(events, "event_id", "left_semi")
-            events = events.join(known, "event_id", "left_anti")
-        self._batches.append(events, version)
-        return self.read([version])
+        """Store the unseen events as the next batch, unless ``version`` is there already, and return that batch."""
+        latest = self.version()
+        if version > latest + 1:
+            raise ValueError(f"Batch {version} cannot follow batch {latest}")
+        if version > latest:
+            self._compact()
+            events = self.unseen(deliveries).withColumns({"batch": F.lit(version), "week": _week()})
+            self._open_groups()[0][0].append(events, version - 1)
+        return self.read(version)
+
+    def _open_groups(self) -> tuple[list[AppendTable], int]:
+        """The unfinished group of each level, lowest first, and the number of batches in all."""
+        groups, n_folders = [], 0
+        for level in reversed(range(self.N_LEVELS)):
+            group = AppendTable(self._spark, f"{self._path}/level-{level}/group-{n_folders}", self._schema, ["week"])
+            groups.insert(0, group)
+            n_folders = n_folders * self._fan_in + len(group.versions())
+        return groups, n_folders
+
+    def _compact(self) -> None:
+        groups, _ = self._open_groups()
+        for group, above in zip(groups, groups[1:]):
+            if len(folders := group.versions()) == self._fan_in:
+                above.append(group.read().hint("rebalance", "week"), folders[0] // self._fan_in)
+
+
+def _week() -> Column:
+    return F.floor(F.unix_date(F.col("received_at").cast("date")) / 7)
+
+
+def _rows_of(groups: Sequence[AppendTable]) -> DataFrame:
+    return reduce(DataFrame.union, [group.read() for group in groups if group.versions()] or [groups[0].read()])

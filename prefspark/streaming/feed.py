@@ -18,11 +18,17 @@ MAX_FILES_PER_BATCH = 1000
 MAX_FILE_AGE = "36500d"
 
 
-def read_feed(spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-    """The Parquet files that appear at ``path`` as a stream. ``path`` may also be a single file."""
+def read_feed(
+    spark: SparkSession, path: str, max_files_per_batch: int = MAX_FILES_PER_BATCH, max_file_age: str = MAX_FILE_AGE
+) -> DataFrame:
+    """The Parquet files that appear at ``path`` as a stream. ``path`` may also be a single file.
+
+    Spark remembers every file name for ``max_file_age`` and ignores files dated earlier. Shorten it
+    for a feed of very many files that never arrive with an old date.
+    """
     # The file source takes a folder or a pattern. In braces, a name is a pattern that matches itself.
     pattern = re.sub(r"([^/]+)/?$", r"{\1}", path)
-    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": MAX_FILE_AGE}
+    options = {"maxFilesPerTrigger": max_files_per_batch, "maxFileAge": max_file_age}
     return spark.readStream.schema(RATING_FEED).options(**options).parquet(pattern)
 
 

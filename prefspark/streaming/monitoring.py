@@ -13,7 +13,7 @@ from prefspark.operators.baselines import favoured_movies
 from prefspark.operators.joins import lookup, star_join
 from prefspark.schema import RATING_FEED, RATINGS, SECONDS_PER_DAY
 from prefspark.sources.scratch import materialize
-from prefspark.sources.stored import KeyedTable
+from prefspark.sources.stored import SummedTable
 from prefspark.streaming.feed import FeedJob
 
 
@@ -61,7 +61,7 @@ class QualityMonitor(FeedJob):
         self.movies = movies.select("item_id", F.lit(True).alias("movie_found"))
         self.users = users.select("user_id", F.lit(True).alias("user_found"))
         counters = ", ".join(f"{name} long" for name in ("n_events", "n_copies", *self._FINDINGS))
-        self.days = KeyedTable(spark, f"{folder}/days", ["received_date"], f"received_date date, {counters}")
+        self.days = SummedTable(spark, f"{folder}/days", ["received_date"], f"received_date date, {counters}")
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
         findings = star_join(events, self.movies, self.users, "left").groupBy(_received_date()).agg(
@@ -74,7 +74,7 @@ class QualityMonitor(FeedJob):
         )
         delivered = deliveries.groupBy(_received_date()).agg(F.count("*").alias("n_rows"))
         days = delivered.join(findings, "received_date", "left").fillna(0)
-        self.days.add(days.withColumn("n_copies", F.col("n_rows") - F.col("n_events")).drop("n_rows"), version)
+        self.days.upsert(days.withColumn("n_copies", F.col("n_rows") - F.col("n_events")).drop("n_rows"), version)
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -87,11 +87,11 @@ class RuleMetrics(FeedJob):
         super().__init__(spark, folder)
         self.favoured = materialize(favoured_movies(history))
         columns = "received_date date, tp long, fp long, fn long, tn long"
-        self.days = KeyedTable(spark, f"{folder}/days", ["received_date"], columns)
+        self.days = SummedTable(spark, f"{folder}/days", ["received_date"], columns)
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
         predicted = lookup(events, self.favoured, "item_id", "event_id", "left").fillna(0, ["prediction"])
-        self.days.add(evaluation.outcome_counts(predicted.withColumn("liked", liked()), [_received_date()]), version)
+        self.days.upsert(evaluation.outcome_counts(predicted.withColumn("liked", liked()), [_received_date()]), version)
 
     def result(self) -> DataFrame:
         return evaluation.with_scores(self.days.read())

@@ -12,6 +12,7 @@ from prefspark.models.like_model import Settings
 from prefspark.operators.features import PAIR
 from prefspark.operators.ordering import top_per_group
 from prefspark.schema import RATING_FEED
+from prefspark.sources.scratch import materialize, release
 from prefspark.sources.stored import AppendTable, KeyedTable
 from prefspark.streaming.feed import FeedJob
 
@@ -20,24 +21,32 @@ class LiveHoldout(FeedJob):
     """Keeps each user's first ``n_test`` events, by time of arrival, on the 'test' side.
 
     Both sides are one table keyed by event, so they cannot overlap. An event that is read late takes
-    its place and moves the user's last test event to 'train'.
+    its place and moves the user's last test event to 'train'. A batch finds those in a second table,
+    of the test events alone, and never reads the sides.
     """
 
     def __init__(self, spark: SparkSession, folder: str, n_test: int = 10):
         super().__init__(spark, folder)
         self.n_test = n_test
         self.sides = KeyedTable(spark, f"{folder}/sides", ["event_id"], f"{RATING_FEED.toDDL()}, side string")
+        # As a struct, the null user is a key like any other.
+        columns = f"user struct<user_id: long>, events array<struct<{RATING_FEED.toDDL()}>>"
+        self.test_events = KeyedTable(spark, f"{folder}/test_events", ["user"], columns)
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
-        active = events.select(F.col("user_id").alias("active_user")).distinct()
-        holders = self.sides.read().where(F.col("side") == "test").join(
-            active, F.col("user_id").eqNullSafe(F.col("active_user")), "left_semi"
+        user = F.struct("user_id").alias("user")
+        held = self.test_events.read().join(events.select(user).distinct(), "user", "left_semi")
+        contenders = materialize(
+            held.select(F.inline("events"), F.lit("test").alias("side")).unionByName(events, allowMissingColumns=True)
         )
-        contenders = holders.unionByName(events, allowMissingColumns=True)
         first = top_per_group(contenders, ["user_id"], ["received_at", "event_id"], self.n_test, "place")
         placed = contenders.join(first.select("event_id", "place"), "event_id", "left")
         new_side = side(F.isnotnull("place"))
+        # The sides go first: a batch that is repeated after a stop must still find the earlier test events.
         self.sides.upsert(placed.where(~new_side.eqNullSafe(F.col("side"))).withColumn("side", new_side), version)
+        per_user = first.groupBy(user).agg(F.collect_list(F.struct(*RATING_FEED.names)).alias("events"))
+        self.test_events.upsert(per_user, version)
+        release(contenders)
 
     def result(self) -> DataFrame:
         return self.sides.read().select("event_id", "user_id", "side")

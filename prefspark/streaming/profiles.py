@@ -1,4 +1,4 @@
-"""Feed jobs that keep running totals per user or movie. A batch rewrites only the keys it touches."""
+"""Feed jobs that keep running totals per user or movie. A batch writes only its own sums."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from prefspark.functions.moments import MOMENTS_SCHEMA, mean_rating, profile_col
 from prefspark.operators.joins import with_genre_mask
 from prefspark.operators.profiles import rating_moments, rating_totals
 from prefspark.schema import GENRES, SECONDS_PER_DAY
-from prefspark.sources.stored import KeyedTable
+from prefspark.sources.stored import SummedTable
 from prefspark.streaming.feed import FeedJob
 
 
@@ -20,11 +20,11 @@ class UserProfiles(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, history: DataFrame):
         super().__init__(spark, folder)
-        self.sums = KeyedTable(spark, f"{folder}/profiles", ["user_id"], f"user_id long, {MOMENTS_SCHEMA}")
+        self.sums = SummedTable(spark, f"{folder}/profiles", ["user_id"], f"user_id long, {MOMENTS_SCHEMA}")
         self.sums.initialize(rating_moments(history, "user_id"))
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
-        self.sums.add(rating_moments(events, "user_id"), version)
+        self.sums.upsert(rating_moments(events, "user_id"), version)
 
     def result(self) -> DataFrame:
         return self.sums.read().select("user_id", *profile_columns("user"))
@@ -37,14 +37,14 @@ class GenrePreferences(FeedJob):
         super().__init__(spark, folder)
         self.movies = movies
         columns = ", ".join(f"{name} long" for name in ("user_id", "n_user_events", *GENRES))
-        self.counts = KeyedTable(spark, f"{folder}/genre_counts", ["user_id"], columns)
+        self.counts = SummedTable(spark, f"{folder}/genre_counts", ["user_id"], columns)
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
         counts = with_genre_mask(events.where(F.isnotnull("user_id")), self.movies).groupBy("user_id").agg(
             F.count("*").alias("n_user_events"),
             *(F.sum(bit).alias(genre) for genre, bit in genre_bits(F.col("genre_mask")).items()),
         )
-        self.counts.add(counts, version)
+        self.counts.upsert(counts, version)
 
     def result(self) -> DataFrame:
         in_genre, in_all = F.col("n_genre_events"), F.col("n_user_events")
@@ -67,12 +67,12 @@ class SlidingPopularity(FeedJob):
         super().__init__(spark, folder)
         self.window_days = window_days
         columns = ", ".join(f"{name} long" for name in ("day", "item_id", *self._TOTALS))
-        self.days = KeyedTable(spark, f"{folder}/days", ["day", "item_id"], columns)
+        self.days = SummedTable(spark, f"{folder}/days", ["day", "item_id"], columns)
 
     def apply(self, events: DataFrame, deliveries: DataFrame, version: int) -> None:
         day = floor_div(F.col("rated_ts"), SECONDS_PER_DAY)
         dated = events.dropna(subset=["item_id", "rated_ts"]).withColumn("day", day)
-        self.days.add(rating_totals(dated, "day", "item_id").select(*self.days.schema.names), version)
+        self.days.upsert(rating_totals(dated, "day", "item_id").select(*self.days.schema.names), version)
 
     def result(self) -> DataFrame:
         first_days = F.sequence(F.col("day") - (self.window_days - 1), F.col("day"))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from prefspark.jobs.merges import CurrentRatings, MovieProfiles
 from prefspark.plans import rating_graph, upkeep, upkeep_sql
+from prefspark.schema import RATING_FEED
 from prefspark.sources.scratch import materialize, shared_folder
-from prefspark.sources.stored import KeyedTable
+from prefspark.sources.stored import EventLog, KeyedTable, SummedTable
 from prefspark.sources.tables import read_tables, small_table
 from tests.support import assert_same_rows, rows_of, run_sql, sample_dir, to_pandas
 
@@ -23,10 +24,10 @@ def overlapping_batches(feed):
 
 
 def test_sums_are_added_once_per_version_and_survive_snapshots(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], COLUMNS, max_changes=2)
+    table = SummedTable(spark, str(tmp_path), ["key"], COLUMNS, max_changes=2)
     assert (table.version(), rows_of(table.read())) == (-1, [])
     for version in (1, 2, 2, 3, 4, 1, 5):
-        table.add(small_table(spark, [(0, 1), (version, 10)], COLUMNS), version)
+        table.upsert(small_table(spark, [(0, 1), (version, 10)], COLUMNS), version)
     assert rows_of(table.read()) == [(0, 5), (1, 10), (2, 10), (3, 10), (4, 10), (5, 10)]
     assert sorted(path.name for path in (tmp_path / "snapshots").iterdir()) == ["version=1", "version=4"]
 
@@ -34,7 +35,7 @@ def test_sums_are_added_once_per_version_and_survive_snapshots(spark, tmp_path):
 def test_an_unfinished_write_stays_invisible(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["key"], COLUMNS)
     table.initialize(small_table(spark, [(1, 1)], COLUMNS))
-    unfinished = tmp_path / "changes" / "version=1" / "attempt=0"
+    unfinished = tmp_path / "changes" / "after-0" / "version=1" / "attempt=0"
     unfinished.mkdir(parents=True)
     pq.write_table(pa.table({"key": [1, 7], "total": [99, 99]}), unfinished / "part-0.parquet")
     before = table.read()
@@ -42,12 +43,37 @@ def test_an_unfinished_write_stays_invisible(spark, tmp_path):
     assert (rows_of(before), rows_of(table.read())) == ([(1, 1)], [(1, 2)])
 
 
-def test_merging_a_file_again_writes_nothing(spark, awkward_dir, tmp_path):
-    first = upkeep.users_upsert(spark, awkward_dir, str(tmp_path))
+@pytest.mark.parametrize(
+    "merge", [upkeep.users_upsert, upkeep.movies_upsert, upkeep.latest_ratings_merge, upkeep.movie_profiles_refresh]
+)
+def test_merging_again_writes_nothing_and_reports_the_same(spark, awkward_dir, tmp_path, merge):
+    first = merge(spark, awkward_dir, str(tmp_path))
     files = sorted(tmp_path.rglob("*"))
-    second = upkeep.users_upsert(spark, awkward_dir, str(tmp_path))
+    second = merge(spark, awkward_dir, str(tmp_path))
     assert sorted(tmp_path.rglob("*")) == files
-    assert_same_rows(second, first.withColumn("change_kind", F.lit("unchanged")))
+    assert_same_rows(second, first)
+
+
+@pytest.mark.parametrize("kind", [CurrentRatings, MovieProfiles])
+def test_a_batch_does_not_read_the_snapshot(spark, awkward_dir, tmp_path, kind):
+    history, feed = read_tables(spark, awkward_dir, "ratings", "rating_feed")
+    stored = kind(spark, str(tmp_path))
+    stored.initialize(history)
+    snapshot = list(tmp_path.glob("*/snapshots/*/*/*.parquet"))
+    for part in snapshot:
+        part.write_bytes(b"corrupted on purpose, so that any read fails")
+    stored.merge(feed)
+    assert snapshot and stored.table.version() == 1
+
+
+def test_the_event_log_is_compacted_and_still_knows_every_event(spark, awkward_dir, tmp_path):
+    (feed,) = read_tables(spark, awkward_dir, "rating_feed")
+    log, batch = EventLog(spark, str(tmp_path), RATING_FEED, fan_in=2), F.pmod("event_id", F.lit(9)) + 1
+    for version in range(1, 10):
+        log.record(feed.where(batch <= version), version)
+    assert len({path.split("/attempt=")[0] for path in log.read().inputFiles()}) == 2
+    assert_same_rows(log.read(), feed.distinct())
+    assert_same_rows(log.record(feed, 3), feed.where(batch == 3).distinct())
 
 
 def test_current_ratings_do_not_depend_on_batches(spark, awkward_dir, tmp_path):
@@ -67,13 +93,13 @@ def test_profiles_catch_up_after_a_stop_between_log_and_table(spark, awkward_dir
     first, *later = overlapping_batches(feed)
     stopped = MovieProfiles(spark, str(tmp_path))
     stopped.initialize(history)
-    monkeypatch.setattr(stopped.table, "add", stop)
+    monkeypatch.setattr(stopped.table, "upsert", stop)
     with pytest.raises(InterruptedError):
-        stopped.add(first)
+        stopped.merge(first)
 
     resumed = MovieProfiles(spark, str(tmp_path))
     for batch in later:
-        resumed.add(batch)
+        resumed.merge(batch)
         assert_same_rows(resumed.read(), run_sql(upkeep_sql.MOVIE_PROFILES_REFRESH, awkward_dir))
 
 

@@ -12,10 +12,11 @@ from pyspark.errors import StreamingQueryException
 from prefspark.jobs.scoring import Scorer
 from prefspark.models.boosting import BoostingSettings
 from prefspark.plans import feed_sql
+from prefspark.plans.feed import stream_like_scoring
 from prefspark.sources.tables import read_table, read_tables
 from prefspark.streaming import monitoring, prediction, profiles
 from prefspark.streaming.feed import read_feed
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, run_sql, sample_dir, to_pandas
 
 JOBS = [
     (monitoring.RatingsIngest, [], feed_sql.STREAM_RATINGS_INGEST),
@@ -78,3 +79,13 @@ def test_resumed_scoring_trains_once_and_scores_each_event_once(spark, awkward_d
     scores = job.drain(feed).drop("liked")
     events = read_table(spark, awkward_dir, "rating_feed").distinct().dropna(subset=["user_id", "item_id"])
     assert_same_rows(scores, job.scorer.score(events).select(*scores.columns))
+
+
+def test_live_scores_carry_each_events_label_and_beat_the_larger_class(spark):
+    scores = stream_like_scoring(spark, sample_dir())
+    labels = """SELECT DISTINCT event_id, user_id, item_id, coalesce(rating >= 4, false)::INT AS liked
+                FROM rating_feed WHERE user_id IS NOT NULL AND item_id IS NOT NULL"""
+    assert_same_rows(scores.drop("like_probability", "prediction"), run_sql(labels, sample_dir()))
+    events = to_pandas(scores)
+    assert (events.groupby(["user_id", "item_id"])["like_probability"].nunique() == 1).all()
+    assert (events["prediction"] == events["liked"]).mean() > events["liked"].value_counts(normalize=True).max()
