@@ -13,18 +13,26 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prefspark.operators import shelf_search
 from prefspark.operators.joins import HotKeys, lookup
 from prefspark.operators.ordering import number_rows, top_per_group
 from prefspark.operators.sizing import across_cores
 from prefspark.schema import GENRE_FLAGS
+from prefspark.session import share
 from prefspark.sources.scratch import materialize
+from prefspark.sources.tables import small_table
 
-# Shelves are broadcast in pages of about this many, some 40 MB. Flags of 0 and 1 fit in one page.
+cloudpickle.register_pickle_by_value(shelf_search)
+
+# Shelves are broadcast in pages of about this many, some 60 MB. Flags of 0 and 1 fit in one page.
 SHELVES_PER_PAGE = 2 ** len(GENRE_FLAGS)
-SCORES_PER_BLOCK = 2_000_000
+
+# Users are searched together until their lists, with the movies they rated, are this long in all.
+REACH_PER_BLOCK = 20_000
 
 _TASTES = [f"taste_{flag}" for flag in GENRE_FLAGS]
 
@@ -86,37 +94,23 @@ def _choose_shelves(tastes: DataFrame, shelves: DataFrame, k: int) -> DataFrame:
 
 
 def _search_page(tastes: DataFrame, page: DataFrame, k: int) -> DataFrame:
-    """Score a page of shelves for blocks of users and keep those that can hold one of the best movies.
-
-    The best ``k`` unrated movies are among the best ``k + n_rated`` of all. A shelf is out of reach
-    once that many movies are known to precede its first: all those on better shelves, and the first
-    of each equally good shelf with a lower name.
-    """
-    listing = page.toArrow().sort_by("shelf")
-    shared = tastes.sparkSession.sparkContext.broadcast((
-        listing["shelf"].to_numpy(),
-        listing["n_movies"].to_numpy(),
-        np.array([listing[flag].to_numpy() for flag in GENRE_FLAGS], dtype=np.int64),
-    ))
-    taste_columns, users_per_block = _TASTES, max(SCORES_PER_BLOCK // max(len(listing), 1), 1)
+    """The stored choices from one page. The best ``k`` unrated movies are among the best ``k + n_rated`` of all."""
+    columns, listing = "user_id long, n_rows long, shelf long, n_movies long, points long", page.toArrow()
+    if not len(listing):
+        return small_table(tastes.sparkSession, [], columns)
+    flags = np.column_stack([listing[flag].to_numpy() for flag in GENRE_FLAGS])
+    tree = shelf_search.ShelfTree(listing["shelf"].to_numpy(), listing["n_movies"].to_numpy(), flags)
+    shared, taste_columns, reach_per_block = share(tastes.sparkSession, tree), _TASTES, REACH_PER_BLOCK
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        names, sizes, flags = shared.value
-        for batch in batches if len(names) else ():
-            for start in range(0, len(batch), users_per_block):
-                users = batch.iloc[start : start + users_per_block]
-                points = users[taste_columns].to_numpy() @ flags
-                behind, reach = points.max(axis=1, keepdims=True) - points, k + users[["n_rated"]].to_numpy()
-                narrow = behind.astype(np.min_scalar_type(behind.max()))
-                order = np.argsort(narrow, axis=1, kind="stable")[:, : reach.max()]
-                points = np.take_along_axis(points, order, axis=1)
-                extra = sizes[order] - 1
-                opens_level = np.diff(points, axis=1, prepend=points[:, :1]) != 0
-                extra_above = np.maximum.accumulate((extra.cumsum(axis=1) - extra) * opens_level, axis=1)
-                preceding = np.arange(order.shape[1]) + extra_above
-                user, rank = np.nonzero(preceding < reach)
+        shelves = shared.value
+        for batch in batches:
+            for _, users in batch.groupby((k + batch["n_rated"]).cumsum() // reach_per_block):
+                user, shelf, points = shelves.search(users[taste_columns].to_numpy(), k + users["n_rated"].to_numpy())
                 yield users[["user_id", "n_rows"]].iloc[user].assign(
-                    shelf=names[order[user, rank]], n_movies=sizes[order[user, rank]], points=points[user, rank]
+                    shelf=shelves.names[shelf], n_movies=shelves.sizes[shelf], points=points
                 )
 
-    return tastes.mapInPandas(search, "user_id long, n_rows long, shelf long, n_movies long, points long")
+    choices = materialize(tastes.mapInPandas(search, columns))
+    shared.destroy()
+    return choices

@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from prefspark.operators.distributions import stack_subjects
 from prefspark.operators.features import PAIR, distinct_pairs
-from prefspark.operators.joins import HotKeys, RepeatedLookup, lookup, star_join
+from prefspark.operators.joins import RepeatedLookup, hot_ids, lookup, star_join
 from prefspark.schema import MAX_RATING, MIN_RATING, SUBJECT_KEYS
-from prefspark.sources.scratch import materialize
+from prefspark.sources.scratch import materialize, release, supersede
+
+LINKS_PER_BUCKET = 10_000_000
+MIN_BUCKETS, MAX_BUCKETS = 32, 20_000
 
 _NODE = ["is_user", "subject_id"]
 
@@ -18,20 +21,42 @@ def dense_core(ratings: DataFrame, min_partners: int = 20) -> DataFrame:
     """The largest set of users and movies that all have ``min_partners`` among each other.
 
     Every pass drops the members with too few partners and lowers the counts of their neighbours,
-    until nobody is dropped. The pairs are stored once, and a pass aggregates only those it loses.
+    until nobody is dropped. The links are stored in buckets by node, so a pass reads only the buckets
+    of the members it drops. They are rewritten whenever half of them have lost an end.
     """
-    pairs = materialize(distinct_pairs(ratings.where(F.isnotnull("rating"))))
+    pairs = distinct_pairs(ratings.where(F.isnotnull("rating")))
     both_ways = F.stack(F.lit(2), F.lit(True), "user_id", "item_id", F.lit(False), "item_id", "user_id")
-    links = pairs.select(both_ways.alias(*_NODE, "partner_id"))
-    hot, is_weak = HotKeys(links, _NODE), F.col("n_partners") < min_partners
-
-    members = materialize(links.groupBy(*_NODE).agg(F.count("*").alias("n_partners")))
-    while not (dropped := materialize(members.where(is_weak).select(*_NODE))).isEmpty():
-        neighbour = [(~F.col("is_user")).alias("is_user"), F.col("partner_id").alias("subject_id")]
-        lost = lookup(links, dropped, _NODE, "partner_id", "left_semi", hot)
-        losses = lost.groupBy(*neighbour).agg(F.count("*").alias("n_lost"))
-        remaining = members.where(~is_weak).join(losses, _NODE, "left").fillna(0, ["n_lost"])
-        members = materialize(remaining.select(*_NODE, (F.col("n_partners") - F.col("n_lost")).alias("n_partners")))
+    n_buckets = min(max(2 * ratings.count() // LINKS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+    bucket, is_weak = F.pmod(F.xxhash64(*_NODE), F.lit(n_buckets)), F.col("n_partners") < min_partners
+
+    def store(rows: DataFrame) -> DataFrame:
+        return materialize(rows.withColumn("bucket", bucket).hint("rebalance", "bucket"), "bucket")
+
+    def partners_of(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+        """The links of some nodes, turned around."""
+        return lookup(rows, nodes.select(*_NODE), _NODE, "partner_id", "left_semi").select(
+            (~F.col("is_user")).alias("is_user"),
+            F.col("partner_id").alias("subject_id"),
+            F.col("subject_id").alias("partner_id"),
+        )
+
+    links = store(pairs.select(both_ways.alias(*_NODE, "partner_id")))
+    members, n_stored = materialize(links.groupBy(*_NODE).agg(F.count("*").alias("n_partners"))), None
+    while True:
+        n_alive, touched = members.agg(F.sum("n_partners"), F.collect_set(F.when(is_weak, bucket))).first()
+        if not touched:
+            break
+        n_stored = n_stored or n_alive
+        if 2 * n_alive < n_stored:
+            stale, links, n_stored = links, store(partners_of(members, partners_of(members, links))), n_alive
+            release(stale)
+        dropped = materialize(members.where(is_weak))
+        lost = partners_of(dropped, links.where(F.col("bucket").isin(touched)))
+        remaining = members.where(~is_weak).join(lost.groupBy(*_NODE).count(), _NODE, "left").fillna(0, ["count"])
+        n_left = (F.col("n_partners") - F.col("count")).alias("n_partners")
+        members = supersede(members, remaining.select(*_NODE, n_left))
+        release(dropped)
+    release(links)
     subject = F.when(F.col("is_user"), "user").otherwise("movie")
     return members.select(subject.alias("subject"), "subject_id", "n_partners")
 
@@ -60,14 +85,16 @@ def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
     def fit(key: str, edges_with_other_bias: DataFrame) -> DataFrame:
         residual = F.sum(F.col("total") - F.col("n") * (mean + F.col("bias")))
         fitted = [F.sum("n").alias("n_ratings"), (residual / (F.sum("n") + damping)).alias("bias")]
-        return materialize(edges_with_other_bias.groupBy(key).agg(*fitted))
+        return edges_with_other_bias.groupBy(key).agg(*fitted)
 
     def report(key: str, biases: DataFrame) -> DataFrame:
         return biases.select(F.col(key).alias("subject_id"), "n_ratings", (mean + F.col("bias")).alias("adjusted_mean"))
 
-    with RepeatedLookup(edges, "user_id", PAIR) as by_user, RepeatedLookup(edges, "item_id", PAIR) as by_movie:
-        users = None
-        for _ in range(iterations):
-            movies = fit("item_id", edges.withColumn("bias", F.lit(0.0)) if users is None else by_user.join(users))
-            users = fit("user_id", by_movie.join(movies))
+    hot = hot_ids(edges)
+    with RepeatedLookup(edges, "user_id", PAIR, hot) as by_user, RepeatedLookup(edges, "item_id", PAIR, hot) as by_movie:
+        movies = materialize(fit("item_id", edges.withColumn("bias", F.lit(0.0))))
+        users = materialize(fit("user_id", by_movie.join(movies)))
+        for _ in range(iterations - 1):
+            movies = supersede(movies, fit("item_id", by_user.join(users)))
+            users = supersede(users, fit("user_id", by_movie.join(movies)))
     return stack_subjects({"user": report("user_id", users), "movie": report("item_id", movies)})

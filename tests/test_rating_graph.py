@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from itertools import product
 
-from prefspark.operators import matching, rating_graph
+import numpy as np
+
+from prefspark.operators import joins, matching, rating_graph
+from prefspark.operators.shelf_search import ShelfTree
 from prefspark.plans import rating_graph as plans
 from prefspark.plans.rating_graph_sql import BEST_UNRATED_MATCHES
 from prefspark.schema import GENRE_FLAGS
@@ -24,6 +27,37 @@ def test_a_chain_unravels_down_to_the_core(spark):
     assert rows_of(members) == [("movie", 1, 2), ("movie", 2, 2), ("user", 1, 2), ("user", 2, 2)]
 
 
+def test_a_late_pass_reads_few_of_the_links(spark, monkeypatch):
+    n_read = []
+
+    def counting_lookup(facts, *args):
+        n_read.append(facts.count())
+        return joins.lookup(facts, *args)
+
+    monkeypatch.setattr(rating_graph, "lookup", counting_lookup)
+    ring = [(user, (user + step) % 1000) for user in range(1000) for step in range(3)]
+    assert rating_graph.dense_core(rated(spark, [*ring, (-1, 0), (-1, -1)]), min_partners=2).count() == 2000
+    assert len(n_read) == 2 and max(n_read) < len(ring) / 5
+
+
+def test_the_work_per_user_does_not_follow_the_number_of_shelves(monkeypatch):
+    rng, bounds, work = np.random.default_rng(0), ShelfTree.bounds, []
+    tastes = rng.poisson(rng.exponential(4, (50, 18)))
+
+    def counting_bounds(tree, tastes, nodes):
+        work[-1] += len(nodes)
+        return bounds(tree, tastes, nodes)
+
+    monkeypatch.setattr(ShelfTree, "bounds", counting_bounds)
+    for n_shelves in (2**12, 2**18):
+        work.append(0)
+        flags = rng.permutation(2**18)[:n_shelves, None] >> np.arange(18) & 1
+        tree = ShelfTree(np.arange(n_shelves), np.ones(n_shelves, dtype=int), flags)
+        user, shelf, _ = tree.search(tastes, np.full(len(tastes), 20))
+        assert list(tree.names[shelf[user == 7]]) == list(np.argsort(-flags @ tastes[7], kind="stable")[:20])
+    assert work[1] < 2 * work[0] < len(tastes) * 2**11
+
+
 def test_matches_are_found_behind_any_number_of_rated_movies(spark):
     columns = "item_id long, " + ", ".join(f"{flag} int" for flag in GENRE_FLAGS)
     movies = small_table(spark, [(movie, 1, *[0] * 17) for movie in range(500)], columns)
@@ -33,5 +67,5 @@ def test_matches_are_found_behind_any_number_of_rated_movies(spark):
 
 def test_matches_are_the_same_when_the_shelves_need_several_pages(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(matching, "SHELVES_PER_PAGE", 20)
-    monkeypatch.setattr(matching, "SCORES_PER_BLOCK", 100)
+    monkeypatch.setattr(matching, "REACH_PER_BLOCK", 100)
     assert_same_rows(plans.best_unrated_matches(spark, awkward_dir), run_sql(BEST_UNRATED_MATCHES, awkward_dir))
