@@ -18,6 +18,9 @@ from prefspark.sources.scratch import materialize
 # Distinct counts use 2^14 registers, for a standard error of 0.8%.
 REGISTER_BITS = 14
 
+# Quantiles use KLL sketches of this size, for an error of about 0.03% in rank.
+QUANTILE_SKETCH_SIZE = 10_000
+
 # Whole-table sketches are merged in this many groups first, so that no task merges all of them.
 MERGE_GROUPS = 256
 
@@ -42,10 +45,11 @@ def approx_sparsity(ratings: DataFrame) -> DataFrame:
     return estimates.withColumn("sparsity", sparsity(F.col("n_rows"), F.col("n_users"), F.col("n_movies")))
 
 
-def approx_fences(values: DataFrame, accuracy: int = 1000) -> DataFrame:
-    """Per ``subject``, quartiles of ``value`` within 1/accuracy in rank, and exact outlier counts."""
-    quartiles = F.percentile_approx(F.col("value").cast("double"), list(QUARTILES.values()), accuracy)
-    limits = values.groupBy("subject").agg(*(quartiles[index].alias(name) for index, name in enumerate(QUARTILES)))
+def approx_fences(values: DataFrame, size: int = QUANTILE_SKETCH_SIZE) -> DataFrame:
+    """Per ``subject``, estimated quartiles of ``value``, and the exact number of outliers beyond their fences."""
+    partial = _in_merge_groups(values, "subject").agg(_quantile_sketch("value", size))
+    merged = partial.groupBy("subject").agg(_quantiles("value", list(QUARTILES.values()), size))
+    limits = merged.select("subject", *(F.col("value")[index].alias(name) for index, name in enumerate(QUARTILES)))
     figures = [*QUARTILES, *fences()]
     counts = values.join(F.broadcast(limits.withColumns(fences())), "subject").groupBy("subject", *figures).agg(
         F.count("*").alias("n_values"), F.count_if(is_outlier("value")).alias("n_outliers")
@@ -53,12 +57,14 @@ def approx_fences(values: DataFrame, accuracy: int = 1000) -> DataFrame:
     return counts.select("subject", "n_values", *figures, "n_outliers")
 
 
-def approx_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[int], accuracy: int = 2000) -> DataFrame:
-    """One row per column and percentile, within 1/accuracy in rank; no rows for an empty table."""
+def approx_quantiles(
+    df: DataFrame, columns: Sequence[str], percents: Sequence[int], size: int = QUANTILE_SKETCH_SIZE
+) -> DataFrame:
+    """One row per column of non-null numbers and estimated percentile; no rows for an empty table."""
     shares = [percent / 100 for percent in percents]
-    sketched = df.agg(
-        F.count("*").alias("n_rows"),
-        *(F.percentile_approx(F.col(name).cast("double"), shares, accuracy).alias(name) for name in columns),
+    partial = _in_merge_groups(df).agg(F.count("*").alias("n_rows"), *(_quantile_sketch(name, size) for name in columns))
+    sketched = partial.groupBy(F.lit(True)).agg(
+        F.sum("n_rows").alias("n_rows"), *(_quantiles(name, shares, size) for name in columns)
     )
     labelled = F.map_from_arrays(F.lit(list(percents)), "estimates")
     return (
@@ -117,5 +123,13 @@ def approx_heavy_keys(df: DataFrame, keys: Mapping[str, str], min_share: float =
     )
 
 
-def _in_merge_groups(df: DataFrame) -> GroupedData:
-    return df.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group")
+def _in_merge_groups(df: DataFrame, *keys: str) -> GroupedData:
+    return df.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy("_merge_group", *keys)
+
+
+def _quantile_sketch(name: str, size: int) -> Column:
+    return F.kll_sketch_agg_double(F.col(name).cast("double"), size).alias(name)
+
+
+def _quantiles(sketches: str, shares: list[float], size: int) -> Column:
+    return F.kll_sketch_get_quantile_double(F.kll_merge_agg_double(sketches, size), F.lit(shares)).alias(sketches)

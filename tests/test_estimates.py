@@ -33,6 +33,8 @@ def test_distinct_counts(spark, data_dir):
     [estimate] = estimates.approx_sparsity(spark, data_dir).collect()
     assert estimate.n_rows == exact["n_rows"]
     assert {name: estimate[name] for name in exact} == pytest.approx(exact, rel=0.05, abs=2)
+    n_cells = estimate.n_users * estimate.n_movies
+    assert estimate.sparsity == (pytest.approx(1 - estimate.n_rows / n_cells) if n_cells else None)
 
 
 def test_fences_and_their_outliers(spark, data_dir):
@@ -42,6 +44,8 @@ def test_fences_and_their_outliers(spark, data_dir):
     for row in rows:
         for estimate, share in [(row.q1, 0.25), (row.q2, 0.5), (row.q3, 0.75)]:
             assert_near_rank(subjects[row.subject], estimate, share, 0.01)
+        margin = 1.5 * (row.q3 - row.q1)
+        assert (row.lower_fence, row.upper_fence) == pytest.approx((row.q1 - margin, row.q3 + margin))
         assert row.n_outliers == (~subjects[row.subject].between(row.lower_fence, row.upper_fence)).sum()
 
 

@@ -7,9 +7,10 @@ from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from prefspark.cli import named_queries
-from tests.support import assert_same_rows, run_sql, sample_dir
+from tests.support import assert_same_rows, physical_plan, run_sql, sample_dir
 
 QUERIES = named_queries()
 STATEMENTS = {
@@ -21,6 +22,12 @@ STATEMENTS = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
+def scalable(df):
+    plan = physical_plan(df)
+    assert not any(step in plan for step in UNSCALABLE_STEPS)
+    return df
+
+
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def tables(request):
     return request.param
@@ -33,8 +40,9 @@ def data_dir(request, tables):
 
 @pytest.fixture(scope="module")
 def outcomes(request, spark, tables, data_dir):
-    """The rows and plans of the selected queries, which run a few at a time as they mostly wait.
+    """The rows of the selected queries, which run a few at a time as they mostly wait.
 
+    The plan of each result, and of everything written on the way, is checked as well.
     On the awkward tables nothing counts as small enough to broadcast, as on a cluster.
     """
     session = spark.newSession()
@@ -43,17 +51,16 @@ def outcomes(request, spark, tables, data_dir):
         session.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
 
     def run(name):
-        result = QUERIES[name](session, data_dir)
-        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+        return scalable(QUERIES[name](session, data_dir)).toArrow()
 
     selected = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
-    pool = ThreadPoolExecutor(4)
-    yield {name: pool.submit(run, name) for name in STATEMENTS if name in selected}
-    pool.shutdown(cancel_futures=True)
+    pool, start_writer = ThreadPoolExecutor(4), DataFrameWriter.__init__
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", lambda writer, df: start_writer(writer, scalable(df)))
+        yield {name: pool.submit(run, name) for name in STATEMENTS if name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_a_query_equals_its_statement(outcomes, data_dir, name):
-    rows, plan = outcomes[name].result()
-    assert_same_rows(rows, run_sql(STATEMENTS[name], data_dir))
-    assert not any(step in plan for step in UNSCALABLE_STEPS)
+    assert_same_rows(outcomes[name].result(), run_sql(STATEMENTS[name], data_dir))
