@@ -73,6 +73,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixing.plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).usage()
 
 
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as prefix trees of token ids, with position ids, loss mask and attention intervals."""
+    return chat_trees.format_chats(read_table(spark, data_dir, "conversations"), tokenizer_file())
+
+
 def chat_round_trip(turns: DataFrame) -> DataFrame:
     """Format conversations as prefix trees, read them back, and give each one's sizes and digests."""
     trees = chat_trees.format_chats(turns, tokenizer_file())

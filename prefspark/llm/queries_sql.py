@@ -1,13 +1,10 @@
 """DuckDB SQL that states the results of the corpus queries, as far as they are fixed."""
 
-_NORMALIZED = """
-normalized AS (
+EXACT_COPIES = """
+WITH normalized AS (
     SELECT doc_id, translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS content
     FROM documents
-)"""
-
-EXACT_COPIES = f"""
-WITH {_NORMALIZED}
+)
 SELECT doc_id,
        max(doc_id) OVER same AS keep_id,
        count(*) OVER same AS group_size,

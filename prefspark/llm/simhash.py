@@ -117,7 +117,8 @@ class ItemIndex:
         for starts, sizes in self._windows(texts):
             window, items, distances = self.within_radius(texts.fingerprints(starts, sizes), sizes)
             owners = np.searchsorted(texts.offsets, starts[window], side="right") - 1
-            for distance, start, owner, item in np.unique([distances, starts[window], owners, items], axis=1).T.tolist():
+            nearest_first = np.unique([distances, starts[window], owners, items], axis=1)
+            for distance, start, owner, item in nearest_first.T.tolist():
                 to_beat = best.get((owner, item), {"similarity": -1})["similarity"]
                 similarity = self._similarity(texts, start, item) if to_beat < 1 else to_beat
                 if similarity > to_beat and similarity >= self.settings.threshold:
@@ -155,7 +156,8 @@ class ItemIndex:
         step = max(_BATCH_SHINGLES // self.window_sizes[-1], 1)
         for starts in (hopeful[first : first + step, None] for first in range(0, len(hopeful), step)):
             ends, text_ends = starts + self.window_sizes, texts.offsets[np.searchsorted(texts.offsets, starts, "right")]
-            start, size = np.nonzero((ends <= text_ends) & (surplus.take(ends, mode="clip") >= surplus[starts] - _ROUNDING))
+            can_match = surplus.take(ends, mode="clip") >= surplus[starts] - _ROUNDING
+            start, size = np.nonzero(can_match & (ends <= text_ends))
             if len(start):
                 yield starts[start, 0], self.window_sizes[size]
 

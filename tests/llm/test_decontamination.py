@@ -38,7 +38,9 @@ def test_matches_equal_verifying_every_window(spark, monkeypatch, page_bytes):
     leaks = [edited(item, n_edits, n_edits) for item in ITEMS for n_edits in range(4)]
     texts = [f"{prose(seed, seed % 3 * 10)} {leak} {prose(-seed, seed % 5 * 5)}" for seed, leak in enumerate(leaks)]
     texts += [f"{ITEMS[0]} {ITEMS[7]}", prose(77, 200)]
-    similarities = ((doc, n, best_similarity(text, item)) for doc, text in enumerate(texts) for n, item in enumerate(ITEMS))
+    similarities = (
+        (doc, n, best_similarity(text, item)) for doc, text in enumerate(texts) for n, item in enumerate(ITEMS)
+    )
     expected = [match for match in similarities if match[2] >= 0.8]
     found = find_contamination(documents(spark, texts), benchmark(spark, enumerate(ITEMS))).collect()
     assert sorted((row.doc_id, m.item_id, m.similarity) for row in found for m in row.matches) == expected
@@ -80,7 +82,7 @@ def test_the_query_flags_exactly_the_documents_that_quote_an_item(spark):
 
 def test_odd_rows_and_odd_items(spark, odd_docs):
     very_end = " ".join(prose(5, 250_000).split()[-20:])
-    items = benchmark(spark, [(1, None), (2, ""), (3, "?!"), (None, very_end), (4, "école ÉCOLE"), (4, "école ÉCOLE")])
+    items = benchmark(spark, [(1, None), (2, ""), (3, "?!"), (None, very_end), *[(4, "école ÉCOLE")] * 2])
     found = find_contamination(odd_docs, items).collect()
     assert len(found) == len(ODD_ROWS)
     assert unordered((row.doc_id, match.item_id) for row in found for match in row.matches) == [(7, 4), (8, None)]

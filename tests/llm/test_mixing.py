@@ -36,7 +36,8 @@ def reshared_targets(rows):
 
 
 def assert_meets_targets(usage, rows):
-    assert unordered((row.doc_id, row.size) for row in usage) == unordered((row[0], len(tokens(row[1]))) for row in rows)
+    sizes = unordered((doc_id, len(tokens(text))) for doc_id, text, *_ in rows)
+    assert unordered((row.doc_id, row.size) for row in usage) == sizes
     assert {row.source: row.target for row in usage} == pytest.approx(reshared_targets(rows))
     assert all(0 <= row.taken <= 2 * row.size for row in usage)
     for source, target in reshared_targets(rows).items():

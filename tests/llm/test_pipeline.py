@@ -27,11 +27,13 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     items = [row.text for row in benchmark.collect()]
     unquoting = [(row.doc_id,) for row in distinct.collect() if not any(item in row.text for item in items)]
     assert unordered(clean.select("doc_id")) == unordered(unquoting) and clean.count() < distinct.count()
-    assert mixed.groupBy().sum("n_chars").first()[0] / clean.groupBy().sum("n_chars").first()[0] == pytest.approx(1.5, 0.03)
+    before, after = (table.agg(F.sum("n_chars")).first()[0] for table in (clean, mixed))
+    assert after / before == pytest.approx(1.5, rel=0.03)
 
     manifest = corpus_pipeline.run(spark, sample_dir("sf0.01"), str(tmp_path / "tokens"))
     written = read_token_records(spark, str(tmp_path / "tokens"))
-    assert unordered(manifest.select("doc_id")) == unordered(written.select("doc_id")) == unordered(mixed.select("doc_id"))
+    for table in (manifest, written):
+        assert unordered(table.select("doc_id")) == unordered(mixed.select("doc_id"))
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)

@@ -19,7 +19,8 @@ def test_the_fit_recovers_the_strengths_behind_noisy_preferences():
     rng, truth = np.random.default_rng(0), np.array([2.0, -1.0, 0.0])
     differences = rng.normal(size=(50_000, 3))
     first_wins = rng.random(len(differences)) < 1 / (1 + np.exp(-differences @ truth))
-    assert bradley_terry(np.where(first_wins[:, None], differences, -differences), 1e-6) == pytest.approx(truth, abs=0.05)
+    weights = bradley_terry(np.where(first_wins[:, None], differences, -differences), 1e-6)
+    assert weights == pytest.approx(truth, abs=0.05)
 
 
 @pytest.mark.parametrize("share", [0.0, 0.25, 1.0])
@@ -35,7 +36,8 @@ def test_unlabelled_junk_is_rejected_and_prose_is_kept(spark):
     docs, labels = documents(spark, texts), small_table(spark, [(n, int(n % 5 > 0)) for n in range(100)], LABELS)
     model, scored = rank_quality(docs, labels)
     good = unordered((n,) for n in range(400) if n % 5)
-    assert unordered(model.keep(docs).select("doc_id")) == good == unordered(scored.where("score >= 0.7").select("doc_id"))
+    assert unordered(model.keep(docs).select("doc_id")) == good
+    assert unordered(scored.where("score >= 0.7").select("doc_id")) == good
     assert model.reject_share == 0.2
 
 
