@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -50,6 +51,13 @@ def as_lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
 
+def as_blobs(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """An Arrow binary column with the raw bytes of each list of contiguous values or rows."""
+    byte_offsets = pa.array(offsets * values.itemsize * math.prod(values.shape[1:]), pa.int32())
+    buffers = [None, byte_offsets.buffers()[1], pa.py_buffer(values.ravel())]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def matrix_rows(matrix: np.ndarray) -> pa.ListArray:
     """An Arrow list column with one list per row of a matrix."""
     return as_lists(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])

@@ -1,9 +1,10 @@
-"""What the tasks of the language model compute. Their rows are blocks: an address and parallel lists.
+"""What the tasks of the language model compute. Their rows are blocks: an address and packed arrays.
 
 A word is a non-negative hash, and as the context of the next word it is the complement of that hash.
 Words and contexts together are *keys*. Bigrams live in the *cells* of a square grid, by context down
 and by word across, so a frequent key is spread over a whole line of cells. Each key also has one
-*home*, where the tallies of its cells are added up.
+*home*, where the tallies of its cells are added up. A key's position in a cell is its *slot* and in
+its home its *place*; the messages of a sweep bounce between the two and carry both.
 """
 
 from __future__ import annotations
@@ -16,15 +17,42 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from prefspark.llm.arrays import as_lists, chunks, flat, matrix_rows, owners_of, run_offsets
+from prefspark.llm.arrays import (
+    as_blobs,
+    as_lists,
+    chunks,
+    matrix_rows,
+    offsets_of,
+    owners_of,
+    ranges,
+    raw_bytes,
+    run_offsets,
+)
 from prefspark.llm.seating import PitmanYor
 from prefspark.llm.words import Words
 
+Rows = pa.Table | pa.RecordBatch
+
 # The token that ends a text. Its context is the one that starts the next.
 END = 0
 
+# These bound a task's memory: the text it counts at once, the counts it holds unmerged, and the
+# number of slices in which it scores a cell.
 CHUNK_BYTES = 8 << 20
-MERGE_EVERY = 2_000_000
+MERGE_EVERY = 1_500_000
+SCORING_STEPS = 8
+
+# So many tokens have at most 2**16 distinct keys, and can name each in two bytes.
+TOKENS_PER_ROW = 1 << 15
+
+# The element type of every packed column. Spark moves one binary value far faster than an array.
+_PACKED = {
+    **dict.fromkeys(["key", "context_key", "word_key", "customers", "count", "fixed_tables", "tables"], np.int64),
+    **dict.fromkeys(["slot", "place", "user", "context", "word", "single_context", "single_word"], np.int32),
+    **dict.fromkeys(["occurrences", "text_hash", "n_tokens"], np.int32),
+    **dict.fromkeys(["rate", "mass", "factors"], np.float32),
+    "tokens": np.uint16,
+}
 
 
 @dataclass(frozen=True)
@@ -56,180 +84,199 @@ class Grid:
     def count_bigrams(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The counts of each chunk of texts, by cell."""
         for texts in (batch["text"][chunk] for batch in batches for chunk in chunks(batch["text"], CHUNK_BYTES)):
-            context, word, customers = _summed(*_bigrams(texts)[:2], None)
-            yield _blocks(self._cell(context, word), context=context, word=word, customers=customers)
+            word, keys, _ = _tokens(texts)
+            bigrams, counts = np.unique(np.roll(word, 1) << 32 | word, return_counts=True)
+            context, word = ~keys[bigrams >> 32], keys[bigrams & 0xFFFFFFFF]
+            cell = _part(context, self.side) * self.side + _part(word, self.side)
+            yield _blocks(cell, context_key=context, word_key=word, occurrences=counts)
 
-    def seat_at_first(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The tallies, by home, of a seating that gives ``c`` customers ``c ** discount`` tables."""
-        for cell in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            yield self._tallies(cell, np.round(flat(cell["customers"]) ** self.contexts.discount))
+    def merge_cell(self, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
+        """Add up a cell's counts as they stream in, guess a seating, and introduce its keys to their homes.
+
+        A bigram seen once has one table for good. Those are kept apart, so that no sweep reads them.
+        """
+        parts = []
+        for batch in batches:
+            if sum(len(part[0]) for part in parts[1:]) > MERGE_EVERY:
+                keys, context, word, customers = _summed(parts)
+                parts = [(keys[context], keys[word], customers)]
+            parts.append([_read(batch, name) for name in ("context_key", "word_key", "occurrences")])
+        keys, context, word, customers = _summed(parts)
+        once, first_guess = customers == 1, np.round(customers**self.contexts.discount)
+        tallies = {"count": customers, "fixed_tables": once, "tables": ~once * first_guess}
+        tallies = {name: _per_slot(context, word, values) for name, values in tallies.items()}
+        messages = _blocks(_part(keys, self.side**2), key=keys, slot=np.arange(len(keys)), **tallies)
+        return _one_row(
+            batch, messages, single_context=context[once], single_word=word[once],
+            context=context[~once], word=word[~once], customers=customers[~once],
+        )
 
     def reseat_cell(self, cell: pa.Table, rates: pa.Table, sweep: int) -> pa.Table:
-        """Draw the tables of a cell's repeated bigrams, and tally them for the homes as ``messages``."""
-        keys, rate = pd.Index(flat(rates["key"])), flat(rates["rate"]).astype(np.float64)
-        of_context, of_word = (rate[keys.get_indexer(flat(cell[name]))] for name in ("context", "word"))
-        customers, rng = flat(cell["customers"]), self.random(sweep, 0, cell["block"][0].as_py())
-        tables = self.contexts.draw_tables(customers, np.maximum(of_context * of_word, 1e-300), rng)
-        messages = self._tallies(cell, tables).to_struct_array()
-        return _seating(cell, tables, own_mass=self.contexts.own_mass(customers, tables), messages=messages)
-
-    def reseat_home(self, tallies: pa.Table, root: Root, root_rate: float, sweep: int) -> pa.Table:
-        """Seat a home's words in the root, where each of their tables is a customer, and draw the cells' rates.
-
-        ``mass`` is a word's own mass in the root, or a context's mass for its parent.
+        """Draw the tables of a cell's repeated bigrams, and answer the homes with the tallies."""
+        context, word, customers = (_read(cell, name) for name in ("context", "word", "customers"))
+        slot, rate = _read(rates, "slot"), np.zeros(word.max(initial=0) + 1)
+        rate[slot] = np.maximum(_read(rates, "rate"), np.finfo(np.float32).tiny)
+        tables = self.contexts.draw_tables(customers, rate[context] * rate[word], self._random(cell, sweep, 1))
+        messages = _answers(rates, tables=_per_slot(context, word, tables)[slot])
+        return pa.table(_one_row(cell, messages, n_tables=tables.sum(), mass=self.contexts.own_mass(customers, tables)))
+
+    def reseat_home(self, home: pa.Table, tallies: pa.Table, root: Root, sweep: int) -> pa.Table:
+        """Seat a home's words in the root, where each of their tables is a customer, and answer with new rates.
+
+        ``mass`` is a context's mass for its parent, or a word's own mass in the root.
         """
-        place, keys = pd.factorize(flat(tallies["key"]), sort=True)
-        count, tables = (np.bincount(place, flat(tallies[name])) for name in ("customers", "tables"))
-        n_contexts, rng = np.searchsorted(keys, 0), self.random(sweep, 1, tallies["block"][0].as_py())
-        context_tables, root_customers = tables[:n_contexts], tables[n_contexts:]
+        fixed, rng = _read(home, "fixed_tables"), self._random(home, sweep, 2)
+        tables = fixed + np.bincount(_read(tallies, "place"), _read(tallies, "tables"), len(fixed))
+        context_tables, root_customers = np.split(tables, [len(tables) - home["n_types"][0].as_py()])
 
-        root_rates = np.full(len(root_customers), root_rate / (root.n_types + 1))
-        root_tables = self.root.draw_tables(root_customers, root_rates, rng)
+        # Every home draws the same rate for the one root.
+        root_rate = self.root.draw_rates(root.tables, np.random.default_rng([self.seed, sweep])) / (root.n_types + 1)
+        root_tables = self.root.draw_tables(root_customers, np.full(len(root_customers), root_rate), rng)
         word_mass = self.root.own_mass(root_customers, root_tables)
-        parent_draw = rng.gamma(word_mass + root.smoothing(self.root)) / (self.root.strength + root.customers)
-        rate = np.append(self.contexts.draw_rates(context_tables, rng), parent_draw).astype(np.float32)
-
-        senders = _senders(tallies)
-        asked = place[senders >= 0]
-        replies = _blocks(senders[senders >= 0], key=keys[asked], rate=rate[asked]).to_struct_array()
+        in_parent = rng.gamma(word_mass + root.smoothing(self.root)) / (self.root.strength + root.customers)
+        rate = np.append(self.contexts.draw_rates(context_tables, rng), in_parent)
         mass = np.append(self.contexts.parent_mass(context_tables), word_mass)
-        return _seating(tallies, root_tables, key=keys, count=count.astype(np.int64), mass=mass, messages=replies)
+        messages = _answers(tallies, rate=rate[_read(tallies, "place")])
+        return pa.table(_one_row(home, messages, n_tables=root_tables.sum(), mass=mass))
 
-    def describe_keys(self, samples: pa.Table, roots: Sequence[Root]) -> pa.Table:
+    def describe_keys(self, home: pa.Table, samples: pa.Table, roots: Sequence[Root]) -> pa.Table:
         """Per ``key`` of a home its ``count`` and, per sample, a word's root probability or a context's back-off."""
-        keys, count = flat(samples["key"][:1]), flat(samples["count"][:1])
-        masses = flat(samples.sort_by("sample")["mass"]).reshape(len(roots), -1)
-        factors = [
-            np.where(keys < 0, mass / (self.contexts.strength + count), root.probability(mass, self.root))
-            for mass, root in zip(masses, roots)
-        ]
-        return pa.table({"key": keys, "count": count, "factors": matrix_rows(np.column_stack(factors).astype("f4"))})
-
-    def copy_keys(self, samples: pa.Table, tallies: pa.Table, roots: Sequence[Root]) -> pa.Table:
-        """For each cell, :meth:`describe_keys` of the keys that occur in it, with the factors end to end."""
-        described = self.describe_keys(samples, roots)
-        place, senders = pd.Index(described["key"].to_numpy()).get_indexer(flat(tallies["key"])), _senders(tallies)
-        cells, place = np.divmod(pd.unique(np.maximum(senders, ~senders) * len(described) + place), len(described))
-        copies = _blocks(cells, **{name: described[name].combine_chunks().take(place) for name in ("key", "count")})
-        factors = flat(described["factors"]).reshape(len(described), -1)[place[np.argsort(cells, kind="stable")]]
-        offsets = len(roots) * copies["key"].offsets.to_numpy()
-        return pa.Table.from_batches([copies.append_column("factors", as_lists(factors.ravel(), offsets))])
+        factors = matrix_rows(self._factors(home, samples, roots))
+        return pa.table({"key": _read(home, "key"), "count": _read(home, "count"), "factors": factors})
+
+    def copy_keys(self, home: pa.Table, samples: pa.Table, roots: Sequence[Root]) -> pa.Table:
+        """For each cell, :meth:`describe_keys` of the keys that occur in it."""
+        place, factors = _read(home, "place"), self._factors(home, samples, roots)
+        copies = {name: _read(home, name)[place] for name in ("key", "count")}
+        return pa.table(_blocks(_read(home, "user"), **copies, factors=factors[place]))
 
     def send_tokens(self, batches: Iterator[pa.RecordBatch], band: int, n_bands: int) -> Iterator[pa.RecordBatch]:
-        """The bigrams of one band of cells, by cell and in text order, with each text's share as ``n_tokens``."""
+        """The tokens of one band of cells, with the texts that they are from.
+
+        A row lists its distinct keys once, and each of its ``tokens`` as two positions in that list.
+        """
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], CHUNK_BYTES)):
-            context, word, offsets = _bigrams(rows["text"])
-            cell = self._cell(context, word)
+            word, keys, text_offsets = _tokens(rows["text"])
+            column = _part(keys, self.side)[word]
+            cell = np.roll(column, 1) * self.side + column
             sent = np.flatnonzero(cell % n_bands == band)
             sent = sent[_grouping(cell[sent])]
-            cell, owner = cell[sent], owners_of(offsets)[sent]
-            runs = run_offsets(cell * len(rows) + owner)
-            named = {name: rows[name].take(owner[runs[:-1]]) for name in ("doc_id", "text_hash")}
-            texts = _blocks(cell[runs[:-1]], **named, n_tokens=np.diff(runs).astype(np.int32))
-            tokens = _blocks(cell, context=context[sent], word=word[sent])
-            yield texts.append_column("context", tokens["context"]).append_column("word", tokens["word"])
-
-    def score_cell(self, tokens: pa.Table, model: pa.Table, n_samples: int) -> pa.Table:
+            rank_in_cell = ranges(0, np.diff(run_offsets(cell[sent])))
+            offsets = np.append(np.flatnonzero(rank_in_cell % TOKENS_PER_ROW == 0), len(sent))
+            row, text = owners_of(offsets), owners_of(text_offsets)[sent]
+
+            both_ends = np.column_stack([word[sent - 1] + len(keys), word[sent]])
+            named, used = pd.factorize(_code(row[:, None], both_ends).ravel())
+            key_offsets, runs = run_offsets(used >> 32), run_offsets(_code(row, text))
+            texts, per_row = text[runs[:-1]], np.searchsorted(runs, offsets)
+            yield pa.record_batch({
+                "block": cell[sent[offsets[:-1]]],
+                "doc_id": as_lists(rows["doc_id"].take(texts), per_row),
+                **_packed(per_row, text_hash=rows["text_hash"].to_numpy()[texts], n_tokens=np.diff(runs)),
+                **_packed(key_offsets, key=np.append(keys, ~keys)[used & 0xFFFFFFFF]),
+                **_packed(offsets, tokens=named.reshape(-1, 2) - key_offsets[row, None]),
+            })
+
+    def score_cell(self, sent: pa.Table, model: pa.Table, n_samples: int) -> pa.Table:
         """Each text's sums over a cell's tokens, and a row with its keys for each token that the cell cannot score."""
-        keys = pd.Index(flat(model["key"]))
-        # A last entry stands in for keys and bigrams that the cell lacks, which are looked up as -1.
-        count = np.append(flat(model["count"]), 0)
-        factors = np.append(flat(model["factors"]), np.ones(n_samples, np.float32)).reshape(-1, n_samples)
-        own_mass = np.append(flat(model["own_mass"]), 0)
-
-        def places(rows: pa.Table | pa.RecordBatch) -> list[np.ndarray]:
-            return [keys.get_indexer(flat(rows[name])) for name in ("context", "word")]
-
-        def code(context: np.ndarray, word: np.ndarray) -> np.ndarray:
-            return context << 32 | word
-
-        bigrams, results = pd.Index(code(*places(model))), []
-        for rows in tokens.to_batches(max_chunksize=len(tokens) // 8 + 1) or [tokens]:
-            context, word = places(rows)
-            is_local = (context >= 0) & (word >= 0)
-            seen = own_mass[bigrams.get_indexer(code(context, word))] / (self.contexts.strength + count[context])
-            backed_off = np.einsum("ts,ts->t", factors.take(context, 0), factors.take(word, 0), dtype="f8") / n_samples
-            n_tokens = flat(rows["n_tokens"])
-            owner = np.repeat(np.arange(len(n_tokens)), n_tokens)
-            texts = {name: pc.list_flatten(rows[name]) for name in ("doc_id", "text_hash")}
-            terms = {"n_known": 1.0, "log_counts": np.log10(count + 1.0)[word], "score": np.log10(seen + backed_off)}
-            sums = {name: np.bincount(owner, term * is_local).astype(np.float64) for name, term in terms.items()}
-            results.append(pa.table({**texts, "n_tokens": n_tokens, **sums}))
-            results.append(pa.table({
-                **{name: values.take(owner[~is_local]) for name, values in texts.items()},
-                **{name: flat(rows[name])[~is_local] for name in ("context", "word")},
-            }))
+        cell, step = _CellModel(model, self.contexts, n_samples), len(sent) // SCORING_STEPS + 1
+        results = (part for first in range(0, len(sent) + 1, step) for part in cell.score(sent.slice(first, step)))
         return pa.concat_tables(results, promote_options="default")
 
-    def random(self, *stream: int) -> np.random.Generator:
-        """The draws of one step. They depend on no partitioning, so a retried task repeats them."""
-        return np.random.default_rng([self.seed, *stream])
-
-    def _cell(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        row, column = ((key >> 32) * self.side >> 31 for key in (~context, word))
-        return row * self.side + column
-
-    def _tallies(self, cell: pa.Table | pa.RecordBatch, tables: np.ndarray) -> pa.RecordBatch:
-        """A cell's customers and tables per key, by home. A ``sender`` that wants no rates is complemented."""
-        place, keys = pd.factorize(np.append(flat(cell["context"]), flat(cell["word"])))
-        sums = {"customers": flat(cell["customers"]), "tables": tables}
-        sums = {name: np.bincount(place, np.tile(values, 2)).astype(np.int64) for name, values in sums.items()}
-        # A home serves one line of the grid, so a cell writes to few homes.
-        homes = (np.maximum(keys, ~keys) >> 32) * self.side**2 >> 31
-        rows, sender = _blocks(homes, key=keys, **sums), cell["block"][0].as_py()
-        sender = sender if cell["repeated"][0].as_py() else ~sender
-        return rows.append_column("sender", pa.repeat(pa.scalar(sender, pa.int64()), len(rows)))
-
-
-def merge_cell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up one cell's counts as they stream in. The ``repeated`` bigrams get one row and the others another."""
-    parts = []
-    for batch in batches:
-        if sum(len(part[0]) for part in parts[1:]) > MERGE_EVERY:
-            parts = [_summed(*map(np.concatenate, zip(*parts)))]
-        parts.append([flat(batch[name]) for name in ("context", "word", "customers")])
-    context, word, customers = _summed(*map(np.concatenate, zip(*parts)))
-    rows = _blocks(customers > 1, context=context, word=word, customers=customers)
-    yield (
-        rows.set_column(0, "block", pa.repeat(batch["block"][0], len(rows)))
-        .append_column("repeated", rows["block"].cast(pa.bool_()))
-        .append_column("n_bigrams", pc.list_value_length(rows["word"]))
-    )
+    def _factors(self, home: pa.Table, samples: pa.Table, roots: Sequence[Root]) -> np.ndarray:
+        masses = _read(samples.sort_by("sample"), "mass").reshape(len(roots), -1).astype(np.float64)
+        back_offs = masses / (self.contexts.strength + _read(home, "count"))
+        in_root = [root.probability(mass, self.root) for mass, root in zip(masses, roots)]
+        return np.where(_read(home, "key") < 0, back_offs, in_root).T.astype(np.float32)
+
+    def _random(self, group: pa.Table, sweep: int, step: int) -> np.random.Generator:
+        """The draws of one block. They depend on no partitioning, so a retried task repeats them."""
+        return np.random.default_rng([self.seed, sweep, step, group["block"][0].as_py()])
+
+
+class _CellModel:
+    """One cell's part of the fitted model. A last entry stands in for what it lacks, which is looked up as -1."""
+
+    def __init__(self, blocks: pa.Table, level: PitmanYor, n_samples: int):
+        by_slot = np.argsort(_read(blocks, "key"))
+        self.slots = pd.Index(_read(blocks, "key")[by_slot])
+        count = np.append(_read(blocks, "count")[by_slot], 0)
+        self.log_count, self.total_mass = np.log10(count + 1), level.strength + count
+        self.factors = np.vstack([_read(blocks, "factors").reshape(-1, n_samples)[by_slot], np.ones(n_samples, "f4")])
+
+        single = _code(_read(blocks, "single_context"), _read(blocks, "single_word"))
+        self.bigrams = pd.Index(np.append(single, _code(_read(blocks, "context"), _read(blocks, "word"))))
+        repeated = _read(blocks, "mass").reshape(n_samples, -1).mean(axis=0, dtype=np.float64)
+        self.own_mass = np.concatenate([np.full(len(single), level.own_mass(1, 1)), repeated, [0]])
+
+    def probability(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """The mean over the samples of the chance to join one of the word's tables or to open one for it."""
+        joins = self.own_mass[self.bigrams.get_indexer(_code(context, word))] / self.total_mass[context]
+        opens = np.einsum("ts,ts->t", self.factors.take(context, 0), self.factors.take(word, 0), dtype=np.float64)
+        return joins + opens / self.factors.shape[1]
+
+    def score(self, rows: pa.Table) -> tuple[pa.Table, pa.Table]:
+        """The sums per text of some rows of tokens, and the tokens that have a key unknown to the cell."""
+        keys, n_tokens = _read(rows, "key"), _read(rows, "n_tokens")
+        first_key = np.repeat(offsets_of(_lengths(rows, "key"))[:-1], _lengths(rows, "tokens"))
+        named = (first_key + _read(rows, "tokens")).reshape(-1, 2).T
+        context, word = self.slots.get_indexer(keys)[named]
+        terms = {"n_known": 1.0, "log_counts": self.log_count[word], "score": np.log10(self.probability(context, word))}
+
+        text, is_local = np.repeat(np.arange(len(n_tokens)), n_tokens), (context >= 0) & (word >= 0)
+        texts = {"doc_id": pc.list_flatten(rows["doc_id"]), "text_hash": _read(rows, "text_hash")}
+        sums = {name: np.bincount(text, term * is_local).astype(np.float64) for name, term in terms.items()}
+        left = {name: values.take(text[~is_local]) for name, values in texts.items()}
+        left["context"], left["word"] = keys[named[:, ~is_local]]
+        return pa.table({**texts, "n_tokens": n_tokens, **sums}), pa.table(left)
+
+
+def gather_home(introductions: pa.Table) -> pa.Table:
+    """A home's keys with their totals and their users, and as messages the first tallies of those that can change."""
+    place, keys = pd.factorize(_read(introductions, "key"), sort=True)
+    count, fixed = (np.bincount(place, _read(introductions, name)) for name in ("count", "fixed_tables"))
+    user = np.repeat(introductions["sender"].to_numpy(), _lengths(introductions, "key"))
+    slot, tables, is_word = _read(introductions, "slot"), _read(introductions, "tables"), keys >= 0
+    moves = tables > 0
+    return pa.table(_one_row(
+        introductions, _blocks(user[moves], slot=slot[moves], place=place[moves], tables=tables[moves]),
+        key=keys, count=count, fixed_tables=fixed, user=user, place=place,
+        n_types=is_word.sum(), n_words=count[is_word].sum(), n_fixed=fixed[is_word].sum(),
+        n_tables=tables[is_word[place]].sum(),
+    ))
+
+
+def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every token, ends included, as a position in the sorted distinct keys; those keys; and each text's offset."""
+    words = Words.split(texts)
+    tokens = np.insert((words.hashes() >> 1).view(np.int64), words.offsets[1:], END)
+    return *pd.factorize(tokens, sort=True, size_hint=len(tokens) // 8), words.offsets + np.arange(len(words.offsets))
 
 
-def count_words(tallies: pa.Table) -> pa.Table:
-    """A home's number of distinct words, of their tokens and of their tables."""
-    keys, customers, tables = (flat(tallies[name]) for name in ("key", "customers", "tables"))
-    is_word = keys >= 0
-    totals = len(pd.unique(keys[is_word])), customers[is_word].sum(), tables[is_word].sum()
-    return pa.table([[total] for total in totals], names=["types", "tokens", "tables"])
+def _summed(parts: list[Sequence[np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The sorted keys of some counted bigrams, and each distinct bigram's two slots and total."""
+    (context, contexts), (word, words) = (
+        pd.factorize(np.concatenate([part[end] for part in parts]), sort=True, size_hint=1 << 17) for end in (0, 1)
+    )
+    codes = _code(context, word)
+    order = np.argsort(codes, kind="stable")
+    firsts = run_offsets(codes[order])[:-1]
+    totals = np.add.reduceat(np.concatenate([part[2] for part in parts])[order], firsts, dtype=np.int64)
+    return np.append(contexts, words), context[order[firsts]], word[order[firsts]] + len(contexts), totals
 
 
-def mean_own_mass(cell: pa.Table, samples: pa.Table) -> pa.Table:
-    """A cell's bigrams with the mean of their ``own_mass`` over the samples."""
-    mean = flat(samples["own_mass"]).reshape(len(samples), -1).mean(axis=0, keepdims=True)
-    return cell.append_column("own_mass", matrix_rows(mean.astype(np.float32)))
+def _part(keys: np.ndarray, n_parts: int) -> np.ndarray:
+    """Equal ranges of the hashes. A home's range lies within one line of the grid, so it has few cells."""
+    return (np.maximum(keys, ~keys) >> 32) * n_parts >> 31
 
 
-def _bigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The context and the word of every token, ends included, and each text's offset among them."""
-    words = Words.split(texts)
-    tokens = np.insert((words.hashes() >> 1).view(np.int64), words.offsets[1:], END)
-    return ~np.roll(tokens, 1), tokens, words.offsets + np.arange(len(words.offsets))
+def _code(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return context.astype(np.int64) << 32 | word
 
 
-def _summed(context: np.ndarray, word: np.ndarray, counts: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """The distinct bigrams in sorted order, with the sum of their counts or else their number."""
-    (codes, contexts), (of_word, words) = pd.factorize(context, sort=True), pd.factorize(word, sort=True)
-    codes <<= 32
-    codes |= of_word
-    if counts is not None:
-        counts = counts[np.argsort(codes, kind="stable")]
-    codes.sort()
-    runs = run_offsets(codes)
-    codes = codes[runs[:-1]]
-    totals = np.diff(runs) if counts is None else np.add.reduceat(counts, runs[:-1])
-    return contexts[codes >> 32], words[codes & 0xFFFFFFFF], totals
+def _per_slot(context: np.ndarray, word: np.ndarray, values: np.ndarray) -> np.ndarray:
+    of_words = np.bincount(word, values)
+    return of_words + np.bincount(context, values, len(of_words))
 
 
 def _grouping(address: np.ndarray) -> np.ndarray:
@@ -237,18 +284,42 @@ def _grouping(address: np.ndarray) -> np.ndarray:
     return np.argsort(address.astype(np.min_scalar_type(address.max(initial=0))), kind="stable")
 
 
-def _blocks(address: np.ndarray, **columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    """One row per address, ``block``, with its entries of each column as a list."""
-    order = _grouping(address)
-    offsets = run_offsets(address[order])
-    lists = {name: as_lists(values.take(order), offsets) for name, values in columns.items()}
-    return pa.record_batch({"block": address[order[offsets[:-1]]].astype(np.int64), **lists})
+def _packed(offsets: np.ndarray, **columns: np.ndarray) -> dict[str, pa.Array]:
+    return {name: as_blobs(np.ascontiguousarray(values, _PACKED[name]), offsets) for name, values in columns.items()}
+
+
+def _read(rows: Rows, name: str) -> np.ndarray:
+    """The values of a packed column, end to end."""
+    present = pa.table(rows)[name].drop_null().combine_chunks()
+    return (raw_bytes(present)[0] if len(present) else np.zeros(0, np.uint8)).view(_PACKED[name])
 
 
-def _seating(group: pa.Table, tables: np.ndarray, **lists: np.ndarray | pa.Array) -> pa.Table:
-    whole = {name: as_lists(values, np.array([0, len(values)])) for name, values in lists.items()}
-    return pa.table({"block": group["block"][:1], "n_tables": [tables.sum()], **whole})
+def _lengths(rows: Rows, name: str) -> np.ndarray:
+    return pc.binary_length(rows[name]).to_numpy() // np.dtype(_PACKED[name]).itemsize
 
 
-def _senders(tallies: pa.Table) -> np.ndarray:
-    return np.repeat(tallies["sender"].to_numpy(), pc.list_value_length(tallies["key"]).to_numpy())
+def _blocks(address: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row per address, ``block``, with its entries of each column."""
+    order = _grouping(address)
+    offsets = run_offsets(address[order])
+    packed = _packed(offsets, **{name: values[order] for name, values in columns.items()})
+    return pa.record_batch({"block": address[order[offsets[:-1]]].astype(np.int64), **packed})
+
+
+def _answers(messages: pa.Table, **values: np.ndarray) -> pa.RecordBatch:
+    """Messages back to the senders, about the same keys."""
+    keys = {name: _read(messages, name) for name in ("slot", "place")}
+    packed = _packed(offsets_of(_lengths(messages, "slot")), **keys, **values)
+    return pa.record_batch({"block": messages["sender"].to_numpy(), **packed})
+
+
+def _one_row(group: Rows, messages: pa.RecordBatch, **columns: np.ndarray | float) -> pa.RecordBatch:
+    """The state of a group's block, of whole numbers and packed arrays, with the messages that it sends."""
+    block = group["block"][0]
+    signed = messages.append_column("sender", pa.repeat(block, len(messages))).to_struct_array()
+    state = {
+        name: _packed(offsets_of([len(value)]), **{name: value})[name] if np.ndim(value) else [int(value)]
+        for name, value in columns.items()
+    }
+    sent = as_lists(signed, offsets_of([len(signed)]))
+    return pa.record_batch({"block": pa.repeat(block, 1), "messages": sent, **state})

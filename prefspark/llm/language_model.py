@@ -1,10 +1,10 @@
 """A hierarchical Pitman-Yor bigram model (Teh, 2006), fitted by Gibbs sampling on all of a corpus.
 
 Every context is a Chinese restaurant. Each of its tables sends a customer to the root restaurant
-that all contexts share, whose parent is uniform. A sweep reseats the root and then every context,
+that all contexts share, whose parent is uniform. A sweep reseats every context and then the root,
 and a token's probability is the mean of its predictive probabilities over the last sweeps.
 
-No word or bigram is pruned, and none reaches the driver: the model is a set of tables, laid out as
+No word or bigram is pruned or collected: the model is a set of tables, laid out as
 :mod:`prefspark.llm.bigram_blocks` describes. Tokens are the words between ASCII white space, with A
 to Z in lower case, and one end per text. Words are told apart by 63-bit hashes.
 """
@@ -12,23 +12,24 @@ to Z in lower case, and one end per text. Words are told apart by 63-bit hashes.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData, Row
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row
 from pyspark.sql import functions as F
 
-from prefspark.llm.bigram_blocks import Grid, Root, count_words, mean_own_mass, merge_cell
+from prefspark.llm.bigram_blocks import Grid, Root, gather_home
 from prefspark.llm.documents import text
 from prefspark.llm.seating import PitmanYor
 from prefspark.operators.joins import HotKeys, lookup
 from prefspark.operators.sizing import across_cores
-from prefspark.session import in_parallel
+from prefspark.session import in_parallel, side_by_side
 from prefspark.sources.scratch import freeing_shuffles, materialize, release
 from prefspark.sources.tables import small_table
 
-TEXT_BYTES_PER_CELL = 24 << 20
+TEXT_BYTES_PER_CELL = 16 << 20
 MIN_GRID_SIDE = 3
 
 # A cell that must score more tokens than this, judging by a sample, is copied into several lanes.
@@ -36,14 +37,28 @@ TOKENS_PER_LANE = 4_000_000
 LANE_SAMPLE = 0.02
 MAX_CELLS_WITH_LANES = 200_000
 
-_BIGRAMS = "block long, context array<long>, word array<long>"
-_COUNTS = f"{_BIGRAMS}, customers array<long>"
-_TALLIES = "block long, key array<long>, customers array<long>, tables array<long>, sender long"
-_RATES = "block long, key array<long>, rate array<float>"
 _TEXT = ["doc_id", "text_hash"]
 _SUMS = ["n_tokens", "n_known", "log_counts", "score"]
 
 
+def _block(packed: str, numbers: str = "", messages: str = "") -> str:
+    """The schema of a block with these packed and whole-number columns, and of the messages that it sends."""
+    columns = [f"{name} binary" for name in packed.split()] + [f"{name} long" for name in numbers.split()]
+    sent = [f"messages array<struct<{_block(messages, 'sender')}>>"] if messages else []
+    return ", ".join(["block long", *sent, *columns])
+
+
+_COUNTS = _block("context_key word_key occurrences")
+_CELLS = _block("single_context single_word context word customers", messages="key slot count fixed_tables tables")
+_HOMES = _block("key count fixed_tables user place", "n_types n_words n_fixed n_tables", "slot place tables")
+_SEATED_CELLS = _block("mass", "n_tables", "slot place tables")
+_SEATED_HOMES = _block("mass", "n_tables", "slot place rate")
+_TOKENS = "block long, doc_id array<long>, text_hash binary, n_tokens binary, key binary, tokens binary"
+_SCORES = (
+    "doc_id long, text_hash int, n_tokens int, n_known double, log_counts double, score double, context long, word long"
+)
+
+
 @dataclass(frozen=True)
 class ModelSettings:
     """The two levels, and how many sweeps are discarded and then averaged."""
@@ -61,26 +76,36 @@ class ModelSettings:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The fitted tables: each cell's ``bigrams``, all ``keys``, and each cell's ``copies`` of the keys it uses."""
+    """The fitted tables: all ``keys``, and as ``cells`` the blocks of bigrams, sampled masses and copied keys."""
 
     grid: Grid
-    bigrams: DataFrame
+    cells: DataFrame
     keys: DataFrame
-    copies: DataFrame
     roots: tuple[Root, ...]
     n_tokens: int
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: ModelSettings = ModelSettings()) -> LanguageModel:
         """Learn from every row's whole text. The result depends on the rows and the seed, not on partitioning."""
-        n_bytes = _sum_of(docs.select(F.octet_length("text").alias("n_bytes")), "n_bytes")
+        n_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         side = max(math.ceil(math.sqrt(n_bytes / TEXT_BYTES_PER_CELL)), MIN_GRID_SIDE)
         grid = Grid(side, settings.contexts, settings.root, settings.seed)
-        counts = _texts(docs).select("text").mapInArrow(grid.count_bigrams, _COUNTS)
-        cells = counts.groupBy("block").applyInArrow(merge_cell, f"{_COUNTS}, repeated boolean, n_bigrams int")
+
+        def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield grid.merge_cell(batches)
+
         with freeing_shuffles(docs.sparkSession):
-            sampler = _Sampler(materialize(cells, "repeated"), grid)
-            return sampler.average(sampler.samples(settings.burn_in, settings.n_samples))
+            counts = _texts(docs).select("text").mapInArrow(grid.count_bigrams, _COUNTS)
+            cells = materialize(counts.groupBy("block").applyInArrow(merge, _CELLS))
+            homes = materialize(_messages(cells).groupBy("block").applyInArrow(gather_home, _HOMES))
+            totals = homes.agg(*map(_total, ("n_types", "n_words", "n_fixed", "n_tables"))).fillna(0).first()
+            seated_cells, seated_homes, roots = zip(*_sample_seatings(grid, cells, homes, totals, settings))
+            keys, copies = _describe_keys(grid, homes, seated_homes, roots)
+        release(homes, *seated_homes)
+        blocks = cells.drop("messages", "customers")
+        for more in (copies, *(seated.select("block", "mass") for seated in seated_cells)):
+            blocks = blocks.unionByName(more, allowMissingColumns=True)
+        return cls(grid, blocks, keys, roots, totals.n_words)
 
     def score(self, docs: DataFrame, n_bands: int = 3) -> DataFrame:
         """Per row: ``doc_id``, ``n_tokens``, ``n_known``, the log10 probability ``score``, and ``perplexity``.
@@ -89,42 +114,36 @@ class LanguageModel:
         token alone, and a model of no texts gives every text the score 0. The cells are scored in
         ``n_bands`` passes over the texts, so only that part of the tokens is in a shuffle at once.
         """
-        texts, lanes = _texts(docs), self._lanes(docs)
-        with freeing_shuffles(docs.sparkSession):
+        spark, texts, name = docs.sparkSession, _texts(docs), F.struct(*_TEXT).alias("text")
+        with freeing_shuffles(spark):
+            lanes, rows = side_by_side(spark, lambda: self._lanes(texts), lambda: materialize(texts.select(name)))
             bands = [materialize(self._score_band(texts, lanes, band, n_bands)) for band in range(n_bands)]
-            scored = reduce(DataFrame.union, bands)
-            terms = scored.where(F.isnull("word")).unionByName(
-                self._back_off(scored.where(F.isnotnull("word"))), allowMissingColumns=True
-            )
-            sums = materialize(terms.groupBy(F.struct(*_TEXT).alias("text")).agg(*map(_total, _SUMS)))
+            scored, is_left = reduce(DataFrame.union, bands), F.isnotnull("word")
+            terms = scored.where(~is_left).unionByName(self._back_off(scored.where(is_left)), allowMissingColumns=True)
+            sums = materialize(terms.groupBy(name).agg(*map(_total, _SUMS)))
         release(*bands)
 
         # Rows that repeat both id and text were summed together.
-        rows = materialize(texts.select(F.struct(*_TEXT).alias("text")))
-        each = sums.join(rows.groupBy("text").count(), "text").select(
-            "text", *((F.col(name) / F.col("count")).alias(name) for name in _SUMS)
-        )
-        n_tokens = F.col("n_tokens")
+        shares = ((F.col(total) / F.col("count")).alias(total) for total in _SUMS)
+        each = sums.join(rows.groupBy("text").count(), "text").select("text", *shares)
+        n_tokens, n_outcomes = F.col("n_tokens"), self.n_tokens + self.roots[0].n_types + 1
         return rows.join(each, "text").select(
             "text.doc_id",
-            *(F.round(name).cast("long").alias(name) for name in ("n_tokens", "n_known")),
-            (F.col("log_counts") - n_tokens * math.log10(self.n_tokens + self.roots[0].n_types + 1)).alias("base_score"),
+            *(F.round(count).cast("long").alias(count) for count in ("n_tokens", "n_known")),
+            (F.col("log_counts") - n_tokens * math.log10(n_outcomes)).alias("base_score"),
             "score",
             F.pow(10.0, -F.col("score") / n_tokens).alias("perplexity"),
         )
 
     def _tokens(self, texts: DataFrame, band: int, n_bands: int) -> DataFrame:
-        grid, columns = self.grid, "block long, doc_id array<long>, text_hash array<int>, n_tokens array<int>"
-        return texts.mapInArrow(
-            lambda batches: grid.send_tokens(batches, band, n_bands), f"{columns}, context array<long>, word array<long>"
-        )
+        grid = self.grid
+        return texts.mapInArrow(lambda batches: grid.send_tokens(batches, band, n_bands), _TOKENS)
 
-    def _lanes(self, docs: DataFrame) -> list[Row]:
+    def _lanes(self, texts: DataFrame) -> list[Row]:
         """The busiest cells with their numbers of lanes. The sample only decides where tokens are sent."""
-        sampled = self._tokens(_texts(docs).sample(LANE_SAMPLE, seed=0), 0, 1)
-        n_lanes = F.ceil(F.sum(F.size("word")) / (LANE_SAMPLE * TOKENS_PER_LANE)).alias("n_lanes")
-        busy = sampled.groupBy("block").agg(n_lanes).where("n_lanes > 1").orderBy(F.desc("n_lanes"))
-        return busy.take(MAX_CELLS_WITH_LANES)
+        sampled, n_tokens = self._tokens(texts.sample(LANE_SAMPLE, seed=0), 0, 1), F.sum(F.length("tokens") / 4)
+        busy = sampled.groupBy("block").agg(F.ceil(n_tokens / (LANE_SAMPLE * TOKENS_PER_LANE)).alias("n_lanes"))
+        return busy.where("n_lanes > 1").orderBy(F.desc("n_lanes")).take(MAX_CELLS_WITH_LANES)
 
     def _score_band(self, texts: DataFrame, lanes: list[Row], band: int, n_bands: int) -> DataFrame:
         """Each text's sums in one band, and as ``n_left`` its tokens per ``context`` and ``word`` that remain."""
@@ -134,35 +153,87 @@ class LanguageModel:
             busy = small_table(texts.sparkSession, lanes, "block long, n_lanes long")
             return blocks.join(F.broadcast(busy), "block", "left").withColumn("lane", lane).groupBy("block", "lane")
 
-        model = self.bigrams.unionByName(self.copies, allowMissingColumns=True).where(F.col("block") % n_bands == band)
         tokens = by_lane(self._tokens(texts, band, n_bands), F.pmod(F.xxhash64(*_TEXT), n_lanes))
-        results = tokens.cogroup(by_lane(model, F.explode(F.sequence(F.lit(0), n_lanes - 1)))).applyInArrow(
-            lambda sent, known: grid.score_cell(sent, known, n_samples),
-            "doc_id long, text_hash int, n_tokens int, n_known double, log_counts double, score double,"
-            " context long, word long",
-        )
+        in_band = self.cells.where(F.col("block") % n_bands == band)
+        with_model = tokens.cogroup(by_lane(in_band, F.explode(F.sequence(F.lit(0), n_lanes - 1))))
+        results = with_model.applyInArrow(lambda sent, model: grid.score_cell(sent, model, n_samples), _SCORES)
         return results.groupBy(*_TEXT, "context", "word").agg(*map(_total, _SUMS), F.count("word").alias("n_left"))
 
     def _back_off(self, left: DataFrame) -> DataFrame:
         """Score tokens whose cell lacks one of their keys. Their bigram is unseen, so the keys say it all."""
-        n_samples, hot = len(self.roots), HotKeys(left, "context", "word")
+        hot = HotKeys(left, "context", "word")
         contexts = self.keys.where("key < 0").select(F.col("key").alias("context"), F.col("factors").alias("back_offs"))
-        words = self.keys.where("key >= 0").withColumnRenamed("key", "word")
         rows = lookup(left.select(*_TEXT, "context", "word", "n_left"), contexts, "context", _TEXT, "left", hot)
-        rows = lookup(rows, words, "word", _TEXT, "left", hot)
+        rows = lookup(rows, self.keys.where("key >= 0").withColumnRenamed("key", "word"), "word", _TEXT, "left", hot)
 
-        back_offs = F.coalesce("back_offs", F.lit([1.0] * n_samples))
-        in_root = F.coalesce("factors", F.lit([root.probability(0.0, self.grid.root) for root in self.roots]))
-        total = F.aggregate(F.zip_with(back_offs, in_root, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        probability = sum(
+            F.coalesce(F.col("back_offs")[sample], F.lit(1.0))
+            * F.coalesce(F.col("factors")[sample], F.lit(root.probability(0.0, self.grid.root)))
+            for sample, root in enumerate(self.roots)
+        ) / len(self.roots)
         count, n_left = F.coalesce("count", F.lit(0)), F.col("n_left")
         return rows.select(
             *_TEXT,
             (n_left * F.signum(count)).alias("n_known"),
             (n_left * F.log10(count + 1)).alias("log_counts"),
-            (n_left * F.log10(total / n_samples)).alias("score"),
+            (n_left * F.log10(probability)).alias("score"),
         )
 
 
+def _sample_seatings(
+    grid: Grid, cells: DataFrame, homes: DataFrame, totals: Row, settings: ModelSettings
+) -> Iterator[tuple[DataFrame, DataFrame, Root]]:
+    """Run the chain. After the burn-in, yield each sweep's stored cells and homes, and the root's totals."""
+    repeated = cells.select("block", "context", "word", "customers")
+    fixed = homes.select("block", "fixed_tables", "n_types")
+
+    def store(seated: DataFrame, sweep: int) -> tuple[DataFrame, int]:
+        needed, tables = seated if sweep >= settings.burn_in else seated.drop("mass"), Observation()
+        return materialize(needed.observe(tables, _total("n_tables"))), tables.get["n_tables"] or 0
+
+    def reseat_root(tallies: DataFrame, root: Root, sweep: int) -> tuple[DataFrame, Root]:
+        drawn = _per_block(fixed, tallies, lambda home, sent: grid.reseat_home(home, sent, root, sweep), _SEATED_HOMES)
+        seated, n_tables = store(drawn, sweep)
+        return seated, replace(root, tables=n_tables)
+
+    def reseat_contexts(rates: DataFrame, sweep: int) -> tuple[DataFrame, int]:
+        drawn = _per_block(repeated, rates, lambda cell, sent: grid.reseat_cell(cell, sent, sweep), _SEATED_CELLS)
+        return store(drawn, sweep)
+
+    first_tallies = _messages(homes).withColumns({"block": F.col("sender"), "sender": F.col("block")})
+    first_root = Root(totals.n_types, customers=totals.n_fixed + totals.n_tables, tables=totals.n_types)
+    in_root, root = reseat_root(first_tallies, first_root, 0)
+    spent = [in_root]
+    for sweep in range(1, settings.burn_in + settings.n_samples):
+        in_contexts, n_tables = reseat_contexts(_messages(in_root), sweep)
+        release(*spent)
+        in_root, root = reseat_root(_messages(in_contexts), replace(root, customers=totals.n_fixed + n_tables), sweep)
+        spent = [in_contexts, in_root] if sweep < settings.burn_in else []
+        if not spent:
+            yield in_contexts, in_root, root
+
+
+def _describe_keys(
+    grid: Grid, homes: DataFrame, seatings: Sequence[DataFrame], roots: Sequence[Root]
+) -> list[DataFrame]:
+    """The stored keys with their factors in every sample: one row each, and as blocks for the cells that use them."""
+    masses = (seated.select("block", "mass", F.lit(sample).alias("sample")) for sample, seated in enumerate(seatings))
+    homes, samples = homes.select("block", "key", "count", "user", "place"), reduce(DataFrame.union, masses)
+    keys, rows = homes.drop("user", "place"), "key long, count long, factors array<float>"
+    return in_parallel(homes.sparkSession, materialize, [
+        _per_block(keys, samples, lambda home, sent: grid.describe_keys(home, sent, roots), rows),
+        _per_block(homes, samples, lambda home, sent: grid.copy_keys(home, sent, roots), _block("key count factors")),
+    ])
+
+
+def _per_block(left: DataFrame, right: DataFrame, compute: Callable, schema: str) -> DataFrame:
+    return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(compute, schema)
+
+
+def _messages(blocks: DataFrame) -> DataFrame:
+    return blocks.select(F.inline("messages"))
+
+
 def _texts(docs: DataFrame) -> DataFrame:
     return across_cores(docs.select("doc_id", "text"), "doc_id").select(
         F.col("doc_id").cast("long"), F.hash(text()).alias("text_hash"), text().cast("binary").alias("text")
@@ -171,81 +242,3 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 def _total(name: str) -> Column:
     return F.sum(name).alias(name)
-
-
-class _Sample(NamedTuple):
-    """The stored seating of the cells and of the homes after one sweep, and the root's totals."""
-
-    cells: DataFrame
-    homes: DataFrame
-    root: Root
-
-
-class _Sampler:
-    """The Gibbs chain. A bigram seen once has one table for good, so only the repeated ones are reseated."""
-
-    def __init__(self, cells: DataFrame, grid: Grid):
-        self.grid, self.repeated, self.single = grid, cells.where("repeated"), cells.where("NOT repeated")
-        self.first_tallies = materialize(cells.mapInArrow(grid.seat_at_first, _TALLIES))
-        census = self.first_tallies.groupBy("block").applyInArrow(count_words, "types long, tokens long, tables long")
-        n_types, self.n_tokens, n_tables = (total or 0 for total in census.agg(*map(F.sum, census.columns)).first())
-        self._first_root, self._n_single = Root(n_types, n_tables, n_types), _sum_of(self.single, "n_bigrams")
-
-    def samples(self, burn_in: int, n_samples: int) -> list[_Sample]:
-        """The states after the sweeps that follow the burn-in. Sweep 0 seats only the root."""
-        homes, root = self._reseat_root(self.first_tallies, self._first_root, 0)
-        kept, spent = [], [homes]
-        for sweep in range(1, burn_in + n_samples):
-            cells = self._reseat_contexts(homes, sweep)
-            release(*spent)
-            tallies = self.first_tallies.where("sender < 0").union(cells.select(F.inline("messages")))
-            root = replace(root, customers=self._n_single + _sum_of(cells, "n_tables"))
-            homes, root = self._reseat_root(tallies, root, sweep)
-            spent = [cells, homes] if sweep < burn_in else []
-            if sweep >= burn_in:
-                kept.append(_Sample(cells, homes, root))
-        return kept
-
-    def _reseat_contexts(self, homes: DataFrame, sweep: int) -> DataFrame:
-        grid, rates = self.grid, homes.select(F.inline("messages")).groupBy("block")
-        return materialize(self.repeated.groupBy("block").cogroup(rates).applyInArrow(
-            lambda cell, received: grid.reseat_cell(cell, received, sweep),
-            f"block long, n_tables long, own_mass array<double>, messages array<struct<{_TALLIES}>>",
-        ))
-
-    def _reseat_root(self, tallies: DataFrame, root: Root, sweep: int) -> tuple[DataFrame, Root]:
-        grid = self.grid
-        rate = grid.root.draw_rates(root.tables, grid.random(sweep, 2))
-        homes = materialize(tallies.groupBy("block").applyInArrow(
-            lambda received: grid.reseat_home(received, root, rate, sweep),
-            "block long, n_tables long, key array<long>, count array<long>, mass array<double>,"
-            f" messages array<struct<{_RATES}>>",
-        ))
-        return homes, replace(root, tables=_sum_of(homes, "n_tables"))
-
-    def average(self, samples: list[_Sample]) -> LanguageModel:
-        """The model that predicts the mean of what the samples predict."""
-        grid, roots = self.grid, tuple(sample.root for sample in samples)
-        masses = reduce(DataFrame.union, (sample.cells.select("block", "own_mass") for sample in samples))
-        homes = reduce(DataFrame.union, (
-            sample.homes.select("block", "key", "count", "mass", F.lit(number).alias("sample"))
-            for number, sample in enumerate(samples)
-        )).groupBy("block")
-        users = self.first_tallies.select("block", "key", "sender").groupBy("block")
-        repeated, keys, copies = in_parallel(self.single.sparkSession, materialize, [
-            self.repeated.select("block", "context", "word").groupBy("block").cogroup(masses.groupBy("block"))
-            .applyInArrow(mean_own_mass, f"{_BIGRAMS}, own_mass array<float>"),
-            homes.applyInArrow(lambda home: grid.describe_keys(home, roots), "key long, count long, factors array<float>"),
-            homes.cogroup(users).applyInArrow(
-                lambda home, tallies: grid.copy_keys(home, tallies, roots),
-                "block long, key array<long>, count array<long>, factors array<float>",
-            ),
-        ])
-        release(self.first_tallies, *(table for sample in samples for table in (sample.cells, sample.homes)))
-        one_table = F.array_repeat(F.lit(grid.contexts.own_mass(1, 1)).cast("float"), F.col("n_bigrams"))
-        bigrams = repeated.union(self.single.select("block", "context", "word", one_table))
-        return LanguageModel(grid, bigrams, keys, copies, roots, self.n_tokens)
-
-
-def _sum_of(table: DataFrame, name: str) -> int:
-    return table.agg(F.sum(name)).first()[0] or 0

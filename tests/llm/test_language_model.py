@@ -39,8 +39,16 @@ def model(spark):
 def probability(model):
     """The averaged predictive probability, read from the model's tables one token at a time."""
     keys = {row.key: row for row in model.keys.collect()}
-    pairs = model.bigrams.select(F.inline(F.arrays_zip("context", "word", "own_mass"))).collect()
-    own_mass = {(context, word): mass for context, word, mass in pairs}
+    blocks, own_mass = model.cells.collect(), {}
+    for cell in {row.block for row in blocks}:
+
+        def column(name, kind, cell=cell):
+            return np.frombuffer(b"".join(row[name] or b"" for row in blocks if row.block == cell), kind)
+
+        slots, sampled = np.sort(column("key", "i8")), column("mass", "f4").reshape(QUICK.n_samples, -1)
+        single = zip(slots[column("single_context", "i4")], slots[column("single_word", "i4")])
+        repeated = zip(slots[column("context", "i4")], slots[column("word", "i4")])
+        own_mass |= dict.fromkeys(single, 1 - QUICK.contexts.discount) | dict(zip(repeated, sampled.T))
     unknown = [root.probability(0.0, QUICK.root) for root in model.roots]
 
     def of(previous, word):
@@ -127,10 +135,11 @@ def test_counts_and_base_scores_of_odd_rows(odd_docs):
     def expected(doc_id, text, *_):
         found = [counts[token] for token in [*tokens(text), None]]
         base = math.fsum(math.log10((count + 1) / (counts.total() + len(counts) + 1)) for count in found)
-        return doc_id, len(found), np.count_nonzero(found).__index__(), round(base, 4)
+        return doc_id, len(found), sum(count > 0 for count in found), round(base, 4)
 
     rows = model.score(odd_docs).collect()
-    assert unordered((*row[:3], round(row.base_score, 4)) for row in rows) == unordered(expected(*row) for row in ODD_ROWS)
+    found = unordered((*row[:3], round(row.base_score, 4)) for row in rows)
+    assert found == unordered(expected(*row) for row in ODD_ROWS)
     assert all(-math.inf < row.score < 0 for row in rows)
 
 
