@@ -4,22 +4,28 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from prefspark.llm.arrays import chunks, offsets_of, raw_bytes
+from prefspark.llm.arrays import as_blobs, chunks, offsets_of, raw_bytes
+from prefspark.llm.words import span_hashes
 
 BYTE_BPE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
-# The ids of this many pieces are remembered per Python worker, about 100 MB.
-MAX_CACHED_PIECES = 700_000
-MAX_CACHED_PIECE_BYTES = 40
+# Each Python worker remembers this many bytes of pieces and ids, in a table of so many slots.
+CACHE_BYTES = 48 << 20
+CACHE_SLOTS = 1 << 23
+
+CHUNK_BYTES = 2 << 20
+PIECES_PER_CALL = 200
 
 # The second to last UTF-8 byte of every white-space character beyond ASCII.
 _WIDE_SPACE_BYTES = (0xC2, 0x80, 0x81, 0x9A)
@@ -43,7 +49,7 @@ class TextEncoder:
 
     def __init__(self, path: str, special_as_text: bool = False):
         self._definition, self._special_as_text = Path(path).read_text(encoding="utf-8"), special_as_text
-        self._by_piece, self._cache = _ends_tokens_before_spaces(json.loads(self._definition)), {}
+        self._by_piece = _ends_tokens_before_spaces(json.loads(self._definition))
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
@@ -57,39 +63,79 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each whole, non-null text."""
-        return [ids for chunk in chunks(texts, 4 << 20) for ids in self._encode_chunk(texts[chunk])]
+        return [ids for chunk in chunks(texts, CHUNK_BYTES) for ids in self._encode_chunk(texts[chunk])]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids."""
-        return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        if not self._by_piece:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return raw_bytes(self._spellings.take(ids))[0].tobytes().decode(errors="replace")
+
+    @cached_property
+    def _cache(self) -> _PieceCache:
+        return _PieceCache()
+
+    @cached_property
+    def _spellings(self) -> pa.Array:
+        """The bytes behind each id. A byte-level token writes a printable byte as itself, the others from U+0100 on."""
+        hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+        shown, vocabulary = dict(enumerate(hidden, 256)), self.tokenizer.get_vocab(with_added_tokens=False)
+        spellings = {n: token.translate(shown).encode("latin-1", "replace") for token, n in vocabulary.items()}
+        spellings |= {n: token.content.encode() for n, token in self.tokenizer.get_added_tokens_decoder().items()}
+        return pa.array([spellings.get(token_id, b"") for token_id in range(max(spellings) + 1)])
 
     def _encode_chunk(self, texts: pa.Array) -> list[np.ndarray]:
+        if not self._by_piece:
+            return [np.array(ids, TOKEN_ID) for ids in self._tokenize(texts)]
         data, offsets = raw_bytes(texts)
-        is_cut = _after_words(data) if self._by_piece else np.zeros(len(data) + 1, dtype=bool)
+        is_cut = _after_words(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        pieces = _binary_array(data, cuts).dictionary_encode()
-        encoded = pa.array(self._ids_of(pieces.dictionary.to_numpy(zero_copy_only=False).tolist()), pa.large_binary())
+        pieces = as_blobs(data, cuts).dictionary_encode()
+        encoded = self._cache.get(pieces.dictionary, self._encode_pieces)
         id_bytes, piece_offsets = raw_bytes(encoded.take(pieces.indices))
         text_offsets = piece_offsets[np.searchsorted(cuts, offsets)] // TOKEN_ID.itemsize
         return np.split(id_bytes.view(TOKEN_ID), text_offsets[1:-1])
 
-    def _ids_of(self, pieces: list[bytes]) -> list[bytes]:
-        found = list(map(self._cache.get, pieces))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        new_pieces = [pieces[place].decode() for place in missing]
-        new_ids = [encoding.ids for encoding in self.tokenizer.encode_batch_fast(new_pieces, add_special_tokens=False)]
-        packed = np.fromiter(chain.from_iterable(new_ids), TOKEN_ID)
-        as_bytes = _binary_array(packed, TOKEN_ID.itemsize * offsets_of(list(map(len, new_ids))))
-
-        # Frequent pieces are met early, so the newest entries are the ones to give way.
-        while self._cache and len(self._cache) + len(missing) > MAX_CACHED_PIECES:
-            self._cache.popitem()
-        for place, ids in zip(missing, as_bytes.to_numpy(zero_copy_only=False)):
-            found[place] = ids
-            if len(pieces[place]) <= MAX_CACHED_PIECE_BYTES:
-                self._cache[pieces[place]] = ids
-        return found
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
+        """The ids of each piece. A call is costly, so pieces are joined where the tokenizer will part them again."""
+        data, offsets = raw_bytes(pieces)
+        is_break = ~_after_words(data)[offsets]
+        is_break[::PIECES_PER_CALL] = True
+        ids = np.fromiter(chain.from_iterable(self._tokenize(as_blobs(data, offsets[is_break]))), TOKEN_ID)
+        token_offsets = offsets_of(pc.binary_length(self._spellings).to_numpy()[ids])
+        if token_offsets[-1] != len(data):
+            raise ValueError("The byte-level tokenizer has no token for some byte")
+        return as_blobs(ids, np.searchsorted(token_offsets, offsets))
+
+    def _tokenize(self, texts: pa.Array) -> Iterator[list[int]]:
+        for text in texts.cast(pa.string()).to_pylist():
+            yield self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+class _PieceCache:
+    """Pieces of text and their ids. The first piece to hash to a slot keeps it, as frequent ones come early."""
+
+    def __init__(self):
+        self._entries = np.zeros(CACHE_SLOTS, dtype=np.int32)
+        self._pieces = self._ids = pa.array([b""])
+
+    def get(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The ids of distinct, non-empty pieces, calling ``encode`` for those that are not remembered."""
+        data, offsets = raw_bytes(pieces)
+        slots = span_hashes(data.tobytes() + bytes(8), offsets[:-1], np.diff(offsets)) % len(self._entries)
+        entries = self._entries[slots]
+        missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False))
+        found, fresh = self._ids.take(entries), encode(pieces.take(missing))
+
+        if self._pieces.nbytes + self._ids.nbytes < CACHE_BYTES:
+            added = np.flatnonzero(entries[missing] == 0)
+            self._entries[slots[missing[added]]] = len(self._pieces) + np.arange(len(added))
+            self._pieces = pa.concat_arrays([self._pieces, pieces.take(missing[added])])
+            self._ids = pa.concat_arrays([self._ids, fresh.take(added)])
+        sources = np.arange(len(pieces))
+        sources[missing] = len(pieces) + np.arange(len(missing))
+        return pa.concat_arrays([found, fresh]).take(sources)
 
 
 def _ends_tokens_before_spaces(definition: dict) -> bool:
@@ -111,8 +157,3 @@ def _after_words(data: np.ndarray) -> np.ndarray:
     is_cut = np.zeros(len(data) + 1, dtype=bool)
     is_cut[blanks] = (last > ord(" ")) & ((last < 0x80) | ~np.isin(second_last, _WIDE_SPACE_BYTES))
     return is_cut
-
-
-def _binary_array(data: np.ndarray, byte_offsets: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(byte_offsets), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(byte_offsets) - 1, buffers)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from prefspark.llm.arrays import chunks
 from prefspark.llm.documents import valid_text
-from prefspark.llm.encoding import TOKEN_ID, TextEncoder
+from prefspark.llm.encoding import CHUNK_BYTES, TOKEN_ID, TextEncoder
 from prefspark.llm.record_format import TRAILER, file_bodies, frame, index_entries, scan_records
 from prefspark.operators.ordering import running_offsets
 from prefspark.session import share
@@ -42,7 +42,7 @@ def write_token_records(
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records = (
             frame(doc_id, np.append(ids, TOKEN_ID.type(end_id)))
-            for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], 4 << 20))
+            for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], CHUNK_BYTES))
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.value.encode(rows["text"]))
         )
         for number, of_file in enumerate(_filling(records, file_bytes)):
@@ -101,8 +101,8 @@ def token_manifest(spark: SparkSession, path: str) -> DataFrame:
         F.crc32("token_ids").alias("ids_crc32"),
     )
     agree = F.assert_true(F.isnotnull("n_tokens") & F.isnotnull("length"), "The records and their index disagree")
-    indexed = materialize(records.join(read_offset_index(spark, path), ["file", "offset"], "full").where(agree.isNull()))
-    placed = running_offsets(indexed, ["file", "offset"], {"start": F.col("n_tokens")})
+    indexed = records.join(read_offset_index(spark, path), ["file", "offset"], "full").where(agree.isNull())
+    placed = running_offsets(materialize(indexed), ["file", "offset"], {"start": F.col("n_tokens")})
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 

@@ -46,19 +46,25 @@ class Words:
         return cls(data, starts, edges[1::2] - edges[::2], np.searchsorted(starts, text_starts))
 
     def hashes(self, max_bytes: int | None = None) -> np.ndarray:
-        """A 64-bit hash of each word, or of its first ``max_bytes``, reading eight bytes at a time."""
+        """A 64-bit hash of each word, or of its first ``max_bytes``."""
         lengths = self.lengths if max_bytes is None else np.minimum(self.lengths, max_bytes)
-        hashes = mix(self._eight_bytes(self.starts, lengths) + lengths.view(np.uint64) * _GOLDEN)
-        longer = np.flatnonzero(lengths > 8)
-        n_more = (lengths[longer] - 1) >> 3
-        word, skipped = np.repeat(longer, n_more), 8 * ranges(1, n_more)
-        more = self._eight_bytes(self.starts[word] + skipped, lengths[word] - skipped)
-        np.add.at(hashes, word, mix(mix(more + skipped.view(np.uint64) * _GOLDEN) ^ hashes[word]))
-        return hashes
-
-    def _eight_bytes(self, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        at_every_byte = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
-        return at_every_byte[starts] & _LOW_BYTES.take(lengths, mode="clip")
+        return span_hashes(self.data, self.starts, lengths)
+
+
+def span_hashes(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each span. It reads eight bytes at a time, so ``data`` must have eight to spare."""
+    at_every_byte = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+
+    def eight_bytes(first: np.ndarray, n_left: np.ndarray) -> np.ndarray:
+        return at_every_byte[first] & _LOW_BYTES.take(n_left, mode="clip")
+
+    hashes = mix(eight_bytes(starts, lengths) + lengths.view(np.uint64) * _GOLDEN)
+    longer = np.flatnonzero(lengths > 8)
+    n_more = (lengths[longer] - 1) >> 3
+    span, skipped = np.repeat(longer, n_more), 8 * ranges(1, n_more)
+    more = eight_bytes(starts[span] + skipped, lengths[span] - skipped)
+    np.add.at(hashes, span, mix(mix(more + skipped.view(np.uint64) * _GOLDEN) ^ hashes[span]))
+    return hashes
 
 
 def rolling(values: np.ndarray, width: int, factor: np.integer | int = 1) -> np.ndarray:

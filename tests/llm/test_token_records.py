@@ -31,13 +31,15 @@ def ids_of(tokenizer, text):
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_pieces_give_the_ids_of_the_whole_text(monkeypatch, name):
-    monkeypatch.setattr(encoding, "MAX_CACHED_PIECES", 50)
+    monkeypatch.setattr(encoding, "CACHE_SLOTS", 50)
     encoder, plain = TextEncoder(tokenizer_file(name)), Tokenizer.from_file(tokenizer_file(name))
 
     @settings(max_examples=500, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=40).map("".join), min_size=1, max_size=5))
     def check(texts):
         assert [[*ids, 0] for ids in encoder.encode(pa.array(texts))] == [ids_of(plain, text) for text in texts]
+        ids = ids_of(plain, texts[0])
+        assert encoder.decode(np.array(ids)) == plain.decode(ids, skip_special_tokens=False)
 
     check()
 
@@ -50,8 +52,9 @@ def test_many_files_read_back_in_id_order_and_in_shuffled_order(spark, tokenizer
     expected = [(n, starts[n], len(ids[n]), zlib.crc32(np.array(ids[n], "<u4"))) for n in range(len(texts))]
     assert unordered(token_manifest(spark, path)) == unordered(expected)
 
-    files = {folder.name[5:]: next(folder.glob("kind=records/part-*")).read_bytes() for folder in Path(path).glob("file=*")}
-    reads = [record_format.read_record(files[row.file], row.offset) for row in shuffled_read_order(spark, path, 1).collect()]
+    files = {part.parts[-3].removeprefix("file="): part.read_bytes() for part in Path(path).glob("*/*=records/part-*")}
+    entries = shuffled_read_order(spark, path, seed=1).collect()
+    reads = [record_format.read_record(files[entry.file], entry.offset) for entry in entries]
     order = [doc_id for doc_id, *_ in reads]
     assert len(files) > 5 and order != sorted(order) == list(range(len(texts)))
     assert all(token_ids.tolist() == ids[doc_id] for doc_id, token_ids, _ in reads)
