@@ -3,9 +3,9 @@
 1. One pass labels every text. Texts with equal shingle sets become one *set* with a count of copies.
 2. The forest is cut at the shortest prefix that the target recall can need. Only the names of those
    nodes are shuffled, and a set that shares none of them has no candidates and is done.
-3. The other sets are dealt into *blocks* of bounded size, neighbours together. Every two blocks that
-   meet in a node form a *tile*, so a pair of sets belongs to one tile however many trees it shares,
-   and a huge group of near copies becomes many small tasks.
+3. The other sets gather in *homes* of neighbours, which are dealt into *blocks* of bounded size. Two
+   blocks whose homes meet in a node form a *tile*. A pair of sets thus belongs to one tile however
+   many trees it shares, and a huge group of near copies becomes many small tasks.
 4. A tile sorts its labels into tries, shortens the matched prefixes until the target recall, and
    verifies each candidate exactly. It returns link counts and a spanning forest instead of pairs.
 
@@ -23,17 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from prefspark.llm.arrays import chunks, matrix_rows
+from prefspark.llm.bloom import likely_matches
 from prefspark.llm.components import connected_components
 from prefspark.llm.documents import identity, pick_rows, valid_text
 from prefspark.llm.lsh_forest import JoinSettings, ShingleSets, find_links, lowest_connected, node_keys
 from prefspark.operators.joins import HotKeys, lookup
 from prefspark.operators.sizing import across_cores
-from prefspark.sources.scratch import freeing_shuffles, materialize, release
+from prefspark.sources.scratch import freeing_shuffles, materialize, release, supersede
 
 # A block holds about this much text, in which a set counts as at least a minimum.
 BLOCK_BYTES = 1 << 20
 MIN_BYTES_PER_SET = 2 << 10
 
+# A crowd that would fill only a few blocks is cut finer, so that its tiles spread over many tasks.
+SMALL_BLOCK_SETS, MAX_SMALL_BLOCKS = 100, 24
+
 
 class JaccardJoin:
     """The forest over a corpus, from which its classes, its links or its survivors can be read."""
@@ -72,7 +76,7 @@ class JaccardJoin:
         settings = self._settings
 
         def verify(tile: pa.Table) -> pa.Table:
-            left, right, similarity = find_links(tile["text"].combine_chunks(), tile["block"].to_numpy(), settings)
+            left, right, similarity = _links_in(tile, settings)
             return pa.table({"a": tile["doc_id"].take(left), "b": tile["doc_id"].take(right), "similarity": similarity})
 
         ids = F.sort_array(F.array("a", "b"))
@@ -82,7 +86,8 @@ class JaccardJoin:
     def _per_tile(self, verify: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
         visitors = self._sets.join(self._visits.select("set_no").distinct(), "set_no")
         wanted = materialize(visitors.select(F.col("first").alias("identity"), "set_no", "n_copies"))
-        texts = lookup(self._texts, wanted, "identity", "identity", hot=HotKeys(self._rows, "identity"))
+        likely = likely_matches(self._texts, wanted, "identity")
+        texts = lookup(likely, wanted, "identity", "identity", hot=HotKeys(self._rows, "identity"))
         once = texts.select("set_no", F.col("identity.doc_id").cast("long").alias("doc_id"), "n_copies", "text")
         tiles = lookup(self._visits, once.dropDuplicates(["set_no"]), "set_no", ["low", "high"])
         return tiles.groupBy("low", "high").applyInArrow(verify, schema)
@@ -144,34 +149,43 @@ def _plan_tiles(sets: DataFrame) -> DataFrame:
     entries = sets.select("set_no", F.explode("nodes").alias("node"))
     crowds = entries.groupBy("node").agg(F.min("set_no").alias("lowest"), F.count("*").alias("n_sets"))
     shared = materialize(crowds.where(F.col("n_sets") > 1).drop("n_sets"))
-    members = materialize(lookup(entries, shared, "node", "set_no"))
+    members = materialize(lookup(likely_matches(entries, shared, "node"), shared, "node", "set_no"))
     blocks = _deal_blocks(members, sets)
 
-    placed = materialize(members.join(blocks, "set_no").drop("lowest"))
-    present = placed.groupBy("node", F.col("block").alias("other")).agg(F.count("*").alias("n_sets"))
-    meetings = lookup(placed, present, "node", "set_no").where("other != block OR n_sets > 1")
-    tile = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
-    visits = materialize(meetings.select("set_no", "block", *tile).distinct())
-    release(shared, members, blocks, placed)
+    housed = materialize(members.drop("lowest").join(blocks, "set_no"))
+    hosts = housed.groupBy("node", F.col("home").alias("host"), "n_blocks").agg(F.count("*").alias("n_sets"))
+    meetings = lookup(housed.drop("n_blocks"), hosts, "node", "set_no").where("host != home OR n_sets > 1")
+    calls = meetings.select("set_no", "block", "host", "n_blocks").distinct()
+    ends = F.col("block"), F.xxhash64("host", "number")
+    visits = materialize(
+        calls.withColumn("number", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .select("set_no", "block", F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    )
+    release(shared, members, blocks, housed)
     return visits
 
 
 def _deal_blocks(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """Gather the sets at the lowest set that they share a node with, and split each gathering by size."""
+    """Each set's ``home``, the lowest set that it shares a node with, and its ``block`` of the home's ``n_blocks``."""
     homes = members.groupBy("set_no").agg(F.min("lowest").alias("home"))
     homes = materialize(homes.join(sets.select("set_no", "n_bytes"), "set_no"))
-    sizes = homes.groupBy("home").agg(F.ceil(F.sum("n_bytes") / BLOCK_BYTES).alias("n_blocks"))
+    for_balance = F.least(F.ceil(F.count("*") / SMALL_BLOCK_SETS), F.lit(MAX_SMALL_BLOCKS))
+    sizes = homes.groupBy("home").agg(F.greatest(F.ceil(F.sum("n_bytes") / BLOCK_BYTES), for_balance).alias("n_blocks"))
     block = F.xxhash64("home", F.pmod(F.xxhash64("set_no"), "n_blocks")).alias("block")
-    blocks = materialize(lookup(homes, sizes, "home", "set_no").select("set_no", block))
-    release(homes)
-    return blocks
+    return supersede(homes, lookup(homes, sizes, "home", "set_no").select("set_no", "home", "n_blocks", block))
+
+
+def _links_in(tile: pa.Table, settings: JoinSettings) -> tuple[np.ndarray, ...]:
+    """The links across a tile's two blocks, or within its one."""
+    sides = np.arange(len(tile)) if tile["low"][0] == tile["high"][0] else tile["block"].to_numpy()
+    return find_links(tile["text"].combine_chunks(), sides, settings)
 
 
 def _summarize(tile: pa.Table, settings: JoinSettings) -> pa.Table:
     """For each linked set ``b`` of a tile, the lowest set ``a`` connected to it and its number of linked rows."""
     tile = tile.sort_by("set_no")
     numbers, copies = tile["set_no"].to_numpy(), tile["n_copies"].to_numpy()
-    left, right, _ = find_links(tile["text"].combine_chunks(), tile["block"].to_numpy(), settings)
+    left, right, _ = _links_in(tile, settings)
     n_links = np.bincount(np.append(left, right), copies[np.append(right, left)], len(tile)).astype(np.int64)
     roots = numbers[lowest_connected(len(tile), left, right)]
     return pa.table({"a": roots, "b": numbers, "n_links": n_links}).filter(n_links > 0)

@@ -133,10 +133,9 @@ def ascend(labels: np.ndarray, wanted: np.ndarray, depths: list[int]) -> Iterato
         yield np.stack([climbing[left], right])
 
 
-def find_links(texts: pa.Array, blocks: np.ndarray, settings: JoinSettings) -> tuple[np.ndarray, ...]:
-    """The similar pairs of a tile, as two positions and a similarity: across its two blocks, or within its one."""
+def find_links(texts: pa.Array, sides: np.ndarray, settings: JoinSettings) -> tuple[np.ndarray, ...]:
+    """The similar pairs of texts on different ``sides``, as two positions and a similarity."""
     sets = ShingleSets.of(texts, settings.shingle_words)
-    sides = np.arange(len(blocks)) if blocks.min() == blocks.max() else blocks
     best_case = np.minimum.outer(sets.sizes, sets.sizes) / np.maximum.outer(sets.sizes, sets.sizes)
     wanted = np.less.outer(sides, sides) & (best_case >= settings.threshold)
     candidates = ascend(sets.labels(settings, settings.max_depth), wanted, settings.depths())

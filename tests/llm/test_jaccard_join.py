@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 
 from prefspark.llm import jaccard_join
+from prefspark.llm.bloom import likely_matches
 from prefspark.llm.components import connected_components
 from prefspark.llm.jaccard_join import JaccardJoin
 from prefspark.llm.lsh_forest import JoinSettings, ShingleSets, ascend
@@ -88,6 +89,11 @@ def test_components_of_long_paths_and_stars(spark):
     assert unordered(found) == unordered((node, root) for node, root in lowest.items() if node != root)
 
 
+def test_the_bloom_filter_passes_every_match_and_few_other_rows(spark, without_broadcasts):
+    passed = likely_matches(spark.range(100_000), spark.range(0, 100_000, 20), "id")
+    assert passed.where("id % 20 = 0").count() == 5000 and passed.count() < 7000
+
+
 def test_odd_rows_get_a_class_and_one_row_of_each_stays(odd_docs):
     join, lowest = JaccardJoin(odd_docs), -(2**63)
     assert unordered(join.classes().drop("copy_of")) == unordered([
