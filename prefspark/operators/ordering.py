@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from prefspark.session import shuffle_partitions
+
 ROWS_PER_SLICE = 100_000
+SLICES_PER_TASK = 3
 SAMPLED_ROWS_PER_SLICE = 16
 MIN_BOUNDARIES = 60
 MAX_BOUNDARIES = 50_000
@@ -30,7 +33,8 @@ class Slices:
         points = df.select(*keys, *order)
         self._point, self._point_type = F.struct(*points.columns), points.schema
         n_rows = max(points.count(), 1)
-        wanted = min(max(n_rows // ROWS_PER_SLICE, MIN_BOUNDARIES), max_boundaries)
+        for_balance = SLICES_PER_TASK * shuffle_partitions(df.sparkSession)
+        wanted = min(max(n_rows // ROWS_PER_SLICE, for_balance, MIN_BOUNDARIES), max_boundaries)
         sample = points.sample(min(SAMPLED_ROWS_PER_SLICE * wanted / n_rows, 1.0), seed=0)
         drawn = F.sort_array(F.collect_list(self._point))
         evenly_spaced = F.filter(drawn, lambda _, place: place % SAMPLED_ROWS_PER_SLICE == 0)
