@@ -171,17 +171,22 @@ class Grid:
             texts, per_row = text[runs[:-1]], np.searchsorted(runs, offsets)
             yield pa.record_batch({
                 "block": cell[sent[offsets[:-1]]],
-                "doc_id": as_lists(rows["doc_id"].take(texts), per_row),
                 **_packed(per_row, text_hash=rows["text_hash"].to_numpy()[texts], n_tokens=np.diff(runs)),
                 **_packed(key_offsets, key=np.append(keys, ~keys)[used & 0xFFFFFFFF]),
                 **_packed(offsets, tokens=named.reshape(-1, 2) - key_offsets[row, None]),
+                "chunk": pa.repeat(rows["row_hash"][0], len(offsets) - 1),
+                "doc_id": as_lists(rows["doc_id"].take(texts), per_row),
             })
 
     def score_cell(self, sent: pa.Table, model: pa.Table, n_samples: int) -> pa.Table:
-        """Each text's sums over a cell's tokens, and a row with its keys for each token that the cell cannot score."""
+        """The ``results`` of :meth:`_CellModel.score` for a cell's tokens, by the ``chunk`` that sent them."""
         cell, step = _CellModel(model, self.contexts, n_samples), len(sent) // SCORING_STEPS + 1
-        results = (part for first in range(0, len(sent) + 1, step) for part in cell.score(sent.slice(first, step)))
-        return pa.concat_tables(results, promote_options="default")
+        parts = (part for first in range(0, len(sent) + 1, step) for part in cell.score(sent.slice(first, step)))
+        results = pa.concat_tables(parts, promote_options="default").sort_by("chunk")
+        offsets = run_offsets(results["chunk"].to_numpy())
+        fields = {name: results[name].combine_chunks() for name in results.column_names[1:]}
+        packed = as_lists(pa.record_batch(fields).to_struct_array(), offsets)
+        return pa.table({"chunk": results["chunk"].take(offsets[:-1]), "results": packed})
 
     def _factors(self, home: pa.Table, samples: pa.Table, roots: Sequence[Root]) -> np.ndarray:
         masses = _read(samples.sort_by("sample"), "mass").reshape(len(roots), -1).astype(np.float64)
@@ -224,7 +229,8 @@ class _CellModel:
         terms = {"n_known": 1.0, "log_counts": self.log_count[word], "score": np.log10(self.probability(context, word))}
 
         text, is_local = np.repeat(np.arange(len(n_tokens)), n_tokens), (context >= 0) & (word >= 0)
-        texts = {"doc_id": pc.list_flatten(rows["doc_id"]), "text_hash": _read(rows, "text_hash")}
+        chunk = np.repeat(rows["chunk"].to_numpy(), _lengths(rows, "n_tokens"))
+        texts = {"chunk": chunk, "doc_id": pc.list_flatten(rows["doc_id"]), "text_hash": _read(rows, "text_hash")}
         sums = {name: np.bincount(text, term * is_local).astype(np.float64) for name, term in terms.items()}
         left = {name: values.take(text[~is_local]) for name, values in texts.items()}
         left["context"], left["word"] = keys[named[:, ~is_local]]
@@ -246,6 +252,14 @@ def gather_home(introductions: pa.Table) -> pa.Table:
     ))
 
 
+def sum_results(of_chunk: pa.Table) -> pa.Table:
+    """Add up what the cells found for each text of a chunk, and count its unscored tokens as ``n_left``."""
+    results = pa.Table.from_struct_array(pc.list_flatten(of_chunk["results"]))
+    keys, sums = ["doc_id", "text_hash", "context", "word"], ["n_tokens", "n_known", "log_counts", "score"]
+    totals = results.group_by(keys, use_threads=False).aggregate([*((name, "sum") for name in sums), ("word", "count")])
+    return totals.rename_columns([*keys, *sums, "n_left"])
+
+
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every token, ends included, as a position in the sorted distinct keys; those keys; and each text's offset."""
     words = Words.split(texts)

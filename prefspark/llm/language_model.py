@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row
 from pyspark.sql import functions as F
 
-from prefspark.llm.bigram_blocks import Grid, Root, gather_home
+from prefspark.llm.bigram_blocks import Grid, Root, gather_home, sum_results
 from prefspark.llm.documents import text
 from prefspark.llm.seating import PitmanYor
 from prefspark.operators.joins import HotKeys, lookup
@@ -53,10 +53,10 @@ _CELLS = _block("single_context single_word context word customers", messages="k
 _HOMES = _block("key count fixed_tables user place", "n_types n_words n_fixed n_tables", "slot place tables")
 _SEATED_CELLS = _block("mass", "n_tables", "slot place tables")
 _SEATED_HOMES = _block("mass", "n_tables", "slot place rate")
-_TOKENS = "block long, doc_id array<long>, text_hash binary, n_tokens binary, key binary, tokens binary"
-_SCORES = (
-    "doc_id long, text_hash int, n_tokens int, n_known double, log_counts double, score double, context long, word long"
-)
+_TOKENS = f"{_block('text_hash n_tokens key tokens', 'chunk')}, doc_id array<long>"
+_MEASURES = "n_known double, log_counts double, score double, context long, word long"
+_RESULTS = f"chunk long, results array<struct<doc_id long, text_hash int, n_tokens int, {_MEASURES}>>"
+_SCORES = f"doc_id long, text_hash int, n_tokens long, {_MEASURES}, n_left long"
 
 
 @dataclass(frozen=True)
@@ -136,8 +136,8 @@ class LanguageModel:
         )
 
     def _tokens(self, texts: DataFrame, band: int, n_bands: int) -> DataFrame:
-        grid = self.grid
-        return texts.mapInArrow(lambda batches: grid.send_tokens(batches, band, n_bands), _TOKENS)
+        grid, hashed = self.grid, texts.withColumn("row_hash", F.xxhash64(*_TEXT, F.spark_partition_id()))
+        return hashed.mapInArrow(lambda batches: grid.send_tokens(batches, band, n_bands), _TOKENS)
 
     def _lanes(self, texts: DataFrame) -> list[Row]:
         """The busiest cells with their numbers of lanes. The sample only decides where tokens are sent."""
@@ -156,8 +156,8 @@ class LanguageModel:
         tokens = by_lane(self._tokens(texts, band, n_bands), F.pmod(F.xxhash64(*_TEXT), n_lanes))
         in_band = self.cells.where(F.col("block") % n_bands == band)
         with_model = tokens.cogroup(by_lane(in_band, F.explode(F.sequence(F.lit(0), n_lanes - 1))))
-        results = with_model.applyInArrow(lambda sent, model: grid.score_cell(sent, model, n_samples), _SCORES)
-        return results.groupBy(*_TEXT, "context", "word").agg(*map(_total, _SUMS), F.count("word").alias("n_left"))
+        results = with_model.applyInArrow(lambda sent, model: grid.score_cell(sent, model, n_samples), _RESULTS)
+        return results.groupBy("chunk").applyInArrow(sum_results, _SCORES)
 
     def _back_off(self, left: DataFrame) -> DataFrame:
         """Score tokens whose cell lacks one of their keys. Their bigram is unseen, so the keys say it all."""

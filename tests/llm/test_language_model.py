@@ -10,7 +10,6 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from prefspark.llm import bigram_blocks, language_model
 from prefspark.llm.language_model import LanguageModel, ModelSettings
