@@ -20,9 +20,10 @@ from prefspark.llm.words import span_hashes
 BYTE_BPE = "byte_bpe_50k.json"
 TOKEN_ID = np.dtype("<u4")
 
-# Each Python worker remembers this many bytes of pieces and ids, in a table of so many slots.
-CACHE_BYTES = 48 << 20
-CACHE_SLOTS = 1 << 23
+# Each Python worker remembers at most so many pieces, and so many bytes of them and of their ids.
+CACHE_ENTRIES = 1 << 20
+CACHE_BYTES = 20 << 20
+CACHE_SLOTS = 1 << 22
 
 CHUNK_BYTES = 2 << 20
 PIECES_PER_CALL = 200
@@ -113,30 +114,51 @@ class TextEncoder:
             yield self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
+class _ByteStrings:
+    """A list of byte strings in buffers of a fixed size, so that adding some never copies the others."""
+
+    def __init__(self):
+        self._data, self._offsets = np.zeros(CACHE_BYTES, np.uint8), np.zeros(CACHE_ENTRIES + 1, np.int32)
+        self.values = pa.array([b""])
+
+    def has_room_for(self, more: pa.Array) -> bool:
+        size = len(self.values)
+        return size + len(more) < len(self._offsets) and self._offsets[size] + more.nbytes <= len(self._data)
+
+    def extend(self, more: pa.Array) -> None:
+        (data, offsets), size = raw_bytes(more), len(self.values)
+        self._data[self._offsets[size] :][: len(data)] = data
+        self._offsets[size:][: len(offsets)] = self._offsets[size] + offsets
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        self.values = pa.Array.from_buffers(pa.binary(), size + len(more), buffers)
+
+
 class _PieceCache:
     """Pieces of text and their ids. The first piece to hash to a slot keeps it, as frequent ones come early."""
 
     def __init__(self):
-        self._entries = np.zeros(CACHE_SLOTS, dtype=np.int32)
-        self._pieces = self._ids = pa.array([b""])
+        self._entries, self._pieces, self._ids = np.zeros(CACHE_SLOTS, np.int32), _ByteStrings(), _ByteStrings()
 
     def get(self, pieces: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
         """The ids of distinct, non-empty pieces, calling ``encode`` for those that are not remembered."""
         data, offsets = raw_bytes(pieces)
         slots = span_hashes(data.tobytes() + bytes(8), offsets[:-1], np.diff(offsets)) % len(self._entries)
         entries = self._entries[slots]
-        missing = np.flatnonzero(pc.not_equal(self._pieces.take(entries), pieces).to_numpy(zero_copy_only=False))
-        found, fresh = self._ids.take(entries), encode(pieces.take(missing))
-
-        if self._pieces.nbytes + self._ids.nbytes < CACHE_BYTES:
-            added = np.flatnonzero(entries[missing] == 0)
-            self._entries[slots[missing[added]]] = len(self._pieces) + np.arange(len(added))
-            self._pieces = pa.concat_arrays([self._pieces, pieces.take(missing[added])])
-            self._ids = pa.concat_arrays([self._ids, fresh.take(added)])
+        missing = pc.indices_nonzero(pc.not_equal(self._pieces.values.take(entries), pieces)).to_numpy()
+        found, fresh = self._ids.values.take(entries), encode(pieces.take(missing))
+
+        is_free = entries[missing] == 0
+        self._remember(slots[missing[is_free]], pieces.take(missing[is_free]), fresh.filter(is_free))
         sources = np.arange(len(pieces))
         sources[missing] = len(pieces) + np.arange(len(missing))
         return pa.concat_arrays([found, fresh]).take(sources)
 
+    def _remember(self, slots: np.ndarray, pieces: pa.Array, ids: pa.Array) -> None:
+        if len(slots) and self._pieces.has_room_for(pieces) and self._ids.has_room_for(ids):
+            self._entries[slots] = len(self._pieces.values) + np.arange(len(slots))
+            self._pieces.extend(pieces)
+            self._ids.extend(ids)
+
 
 def _ends_tokens_before_spaces(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}

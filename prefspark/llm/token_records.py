@@ -9,6 +9,7 @@ That sink commits atomically on any file system, so a retried task leaves no par
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.llm.arrays import chunks
+from prefspark.llm.arrays import as_blobs, chunks, offsets_of
 from prefspark.llm.documents import valid_text
 from prefspark.llm.encoding import CHUNK_BYTES, TOKEN_ID, TextEncoder
 from prefspark.llm.record_format import TRAILER, file_bodies, frame, index_entries, scan_records
@@ -25,6 +26,7 @@ from prefspark.session import share
 from prefspark.sources.scratch import freeing_shuffles, materialize
 
 FILE_BYTES = 16 << 20
+_RECORDS_PER_BATCH = 200
 
 
 def write_token_records(
@@ -48,7 +50,7 @@ def write_token_records(
         for number, of_file in enumerate(_filling(records, file_bytes)):
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}"
             for kind, body in zip(("records", "index"), file_bodies(of_file)):
-                yield pa.record_batch({"file": [name], "kind": [kind], "body": [body]})
+                yield pa.record_batch({"file": [name], "kind": [kind], "body": _in_place(body)})
 
     texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     files = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(write, "file string, kind string, body binary")
@@ -63,13 +65,15 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in _contents(batches):
-            offsets, doc_ids, tokens = zip(*scan_records(content))
-            yield pa.record_batch({
-                "file": pa.repeat(name, len(offsets)),
-                "offset": pa.array(offsets, pa.int64()),
-                "doc_id": pa.array(doc_ids, pa.int64()),
-                "token_ids": [ids.astype(TOKEN_ID).tobytes() for ids in tokens],
-            })
+            records = scan_records(content)
+            while some := list(islice(records, _RECORDS_PER_BATCH)):
+                offsets, doc_ids, tokens = zip(*some)
+                yield pa.record_batch({
+                    "file": pa.repeat(name, len(some)),
+                    "offset": pa.array(offsets, pa.int64()),
+                    "doc_id": pa.array(doc_ids, pa.int64()),
+                    "token_ids": [ids.astype(TOKEN_ID).tobytes() for ids in tokens],
+                })
 
     return _files(spark, path, "records").mapInArrow(parse, "file string, offset long, doc_id long, token_ids binary")
 
@@ -124,5 +128,11 @@ def _files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return files.where(location.rlike(pattern)).select(F.regexp_extract(location, pattern, 1).alias("file"), "content")
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    return ((name.as_py(), content.as_py()) for batch in batches for name, content in zip(*batch.columns))
+def _in_place(body: bytes) -> pa.Array:
+    return as_blobs(np.frombuffer(body, np.uint8), offsets_of([len(body)]))
+
+
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
+    for batch in batches:
+        for name, content in zip(*batch.columns):
+            yield name.as_py(), memoryview(content.as_buffer()).cast("B")
