@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby, islice
 
@@ -26,9 +26,10 @@ from prefspark.llm.chat_template import parse_turns, render_turn, unescape
 from prefspark.llm.documents import valid_text
 from prefspark.llm.encoding import TextEncoder
 from prefspark.llm.prefix_tree import EncodedTurn, PrefixTree, Turn, visible_tokens
+from prefspark.operators.joins import lookup
 from prefspark.operators.ordering import running_offsets
 from prefspark.session import share
-from prefspark.sources.scratch import materialize
+from prefspark.sources.scratch import freeing_shuffles, materialize
 
 # What a turn counts as beyond its text, which also bounds the number of empty turns in a piece.
 BYTES_PER_TURN = 64
@@ -59,8 +60,8 @@ _DIGESTS = pa.schema({
 class ChatSettings:
     """A tree takes no further branch beyond ``max_tokens``, but a longer conversation is never shortened.
 
-    One of more than ``piece_bytes`` continues, between two turns, as a further ``part``. The loss
-    covers the texts of ``trained_roles`` and none of the template.
+    One of more than ``piece_bytes`` is cut between turns into numbered parts; for the others ``part``
+    is null. The loss covers the texts of ``trained_roles`` and none of the template.
     """
 
     max_tokens: int = 32_768
@@ -75,11 +76,8 @@ def format_chats(turns: DataFrame, tokenizer_path: str, settings: ChatSettings =
     order of ``turn`` (nulls last), role and text. A null role or text is empty, and the rows without
     an id form one conversation. A text that spells a special token is encoded as ordinary text.
     """
-    parts = materialize(_conversation_parts(turns, settings))
-    n_bundles = math.ceil((parts.agg(F.sum("n_bytes")).first()[0] or 1) / settings.piece_bytes)
-    placed = running_offsets(parts, ["path", "conv_id", "part"], {"offset": F.col("n_bytes")}, ["root"])
-    piece = F.xxhash64("root", F.floor(F.col("offset") / settings.piece_bytes))
-    bundles = placed.select(F.pmod(piece, F.lit(n_bundles)).alias("bundle"), "path", "conv_id", "part", "turns")
+    with freeing_shuffles(turns.sparkSession):
+        bundles = _bundled(materialize(_conversation_parts(turns, settings)), settings)
     encoder = share(turns.sparkSession, TextEncoder(tokenizer_path, special_as_text=True))
     return bundles.groupBy("bundle").applyInArrow(
         lambda bundle: _grow_trees(bundle, encoder.value, settings), from_arrow_schema(_TREES)
@@ -102,36 +100,77 @@ def restore_chats(trees: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def chat_digests(restored: DataFrame) -> DataFrame:
-    """Per conversation, the size and SHA-256 of its turns and of its loss text. Parts are streamed in order."""
+    """Per conversation, the size and SHA-256 of its turns and of its loss text.
+
+    A whole conversation is digested where it lies. The parts of the others are streamed in order.
+    """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part.as_py() for batch in batches for part in batch.to_struct_array())
         return _in_batches((_digest(*group) for group in groupby(parts, lambda part: part["conv_id"])), _DIGESTS)
 
-    in_order = restored.repartition("conv_id").sortWithinPartitions("conv_id", "part")
-    return in_order.mapInArrow(digest, from_arrow_schema(_DIGESTS))
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+    measured = materialize(restored.withColumn("turns_text", F.array_join(lines, "")).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2("turns_text", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars",
+        "part",
+        *(F.when(F.isnotnull("part"), F.col(name)).alias(name) for name in ("turns_text", "loss_text")),
+    ))
+    in_order = measured.where(F.isnotnull("part")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    whole = measured.where(F.isnull("part")).select(*_DIGESTS.names)
+    return whole.union(in_order.mapInArrow(digest, from_arrow_schema(_DIGESTS)))
 
 
 def _conversation_parts(turns: DataFrame, settings: ChatSettings) -> DataFrame:
     """Each conversation's ``turns`` with their hashes as ``path``, in parts of bounded size."""
     rows = turns.select(
-        F.col("conv_id").cast("long"),
+        F.struct(F.col("conv_id").cast("long").alias("conv_id")).alias("conversation"),
         F.isnull("turn").alias("unnumbered"),
         "turn",
         F.make_valid_utf8(F.coalesce("role", F.lit(""))).alias("role"),
         valid_text().alias("text"),
     ).withColumn("n_bytes", F.octet_length("role") + F.octet_length("text") + BYTES_PER_TURN)
-    placed = running_offsets(rows, ["unnumbered", "turn"], {"offset": F.col("n_bytes")}, ["conv_id"], ["role", "text"])
-    in_order = F.sort_array(F.collect_list(F.struct("offset", F.struct("role", "text").alias("turn"))))["turn"]
-    parts = placed.groupBy("conv_id", F.floor(F.col("offset") / settings.piece_bytes).alias("part")).agg(
-        in_order.alias("turns"), F.sum("n_bytes").alias("n_bytes")
+    sizes = rows.groupBy("conversation").agg(F.sum("n_bytes").alias("n_bytes"))
+    too_long = materialize(sizes.where(F.col("n_bytes") > settings.piece_bytes).select("conversation"))
+    numbered = lookup(rows, too_long, "conversation", "turn", "left_anti").withColumn("part", F.lit(None).cast("long"))
+    if not too_long.isEmpty():
+        of_long = materialize(lookup(rows, too_long, "conversation", "turn", "left_semi"))
+        cut = _in_pieces(of_long, "conversation", ["unnumbered", "turn"], settings, ties=["role", "text"])
+        numbered = numbered.unionByName(cut.withColumnRenamed("piece", "part"))
+
+    in_order = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", F.struct("role", "text").alias("said"))))
+    parts = numbered.groupBy("conversation.conv_id", "part").agg(
+        in_order["said"].alias("turns"), F.sum("n_bytes").alias("n_bytes")
     )
     path = F.transform("turns", lambda turn: F.xxhash64(turn))
     return parts.withColumn("path", path).withColumn("root", F.col("path")[0])
 
 
+def _bundled(parts: DataFrame, settings: ChatSettings) -> DataFrame:
+    """Add ``bundle``, which gathers whole trees, or pieces of large ones, into groups of about ``piece_bytes``."""
+    name = F.struct("conv_id", "part").alias("name")
+    pieces = _in_pieces(parts.select("root", "path", name, "n_bytes"), "root", ["path", "name"], settings)
+    later_pieces = materialize(pieces.where(F.col("piece") > 0).select("name", "piece"))
+    n_bundles = math.ceil((parts.agg(F.sum("n_bytes")).first()[0] or 1) / settings.piece_bytes)
+    return lookup(parts.select("*", name), later_pieces, "name", "name", "left").select(
+        F.pmod(F.xxhash64("root", "piece"), F.lit(n_bundles)).alias("bundle"), "path", "conv_id", "part", "turns"
+    )
+
+
+def _in_pieces(
+    rows: DataFrame, group: str, order: Sequence[str], settings: ChatSettings, ties: Sequence[str] = ()
+) -> DataFrame:
+    """Add ``piece``, which cuts each group, in order, wherever another ``piece_bytes`` have passed."""
+    placed = running_offsets(rows, order, {"offset": F.col("n_bytes")}, [group], ties)
+    return placed.withColumn("piece", F.floor(F.col("offset") / settings.piece_bytes)).drop("offset")
+
+
 def _grow_trees(bundle: pa.Table, encoder: TextEncoder, settings: ChatSettings) -> pa.Table:
-    parts = sorted(bundle.to_pylist(), key=lambda part: (part["path"], part["conv_id"] or 0, part["part"]))
+    parts = sorted(bundle.to_pylist(), key=lambda part: (part["path"], part["conv_id"] or 0, part["part"] or 0))
     paths = [[(turn["role"], turn["text"]) for turn in part["turns"]] for part in parts]
     encoded, trees = _encode_turns(list({turn for path in paths for turn in path}), encoder, settings), []
     for part, turns in zip(parts, paths):
@@ -159,19 +198,17 @@ def _restore_tree(tree: pa.StructScalar, encoder: TextEncoder) -> Iterator[dict]
         seen = np.concatenate(list(visible_tokens(tree["nodes"][conversation.pop("last_node")].as_py())))
         formatted = encoder.decode(token_ids[seen])
         loss_text = unescape(encoder.decode(token_ids[seen[loss_mask[seen]]]))
-        yield {**conversation, "turns": parse_turns(formatted), "loss_text": loss_text, "formatted_chars": len(formatted)}
+        yield dict(conversation, turns=parse_turns(formatted), loss_text=loss_text, formatted_chars=len(formatted))
 
 
 def _digest(conv_id: int | None, parts: Iterator[dict]) -> dict:
     of_turns, of_loss = hashlib.sha256(), hashlib.sha256()
-    row = {"conv_id": conv_id, "n_turns": 0, "loss_chars": 0, "formatted_chars": 0}
+    sizes = dict.fromkeys(("n_turns", "loss_chars", "formatted_chars"), 0)
     for part in parts:
-        of_turns.update("".join("{role}\n{text}\n".format(**turn) for turn in part["turns"]).encode())
+        of_turns.update(part["turns_text"].encode())
         of_loss.update(part["loss_text"].encode())
-        row["n_turns"] += len(part["turns"])
-        row["loss_chars"] += len(part["loss_text"])
-        row["formatted_chars"] += part["formatted_chars"]
-    return {**row, "turns_sha256": of_turns.hexdigest(), "loss_sha256": of_loss.hexdigest()}
+        sizes = {name: size + part[name] for name, size in sizes.items()}
+    return dict(sizes, conv_id=conv_id, turns_sha256=of_turns.hexdigest(), loss_sha256=of_loss.hexdigest())
 
 
 def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
