@@ -8,7 +8,9 @@ others are zero, so an unknown word is neutral.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -21,7 +23,7 @@ from prefspark.llm.words import AT_PUNCTUATION, Words
 _NO_BUCKET = -1
 
 # A bucket's first dimension starts from its log odds, shrunk as if seen in this many more texts.
-_PRIOR_TEXTS = 10
+_PRIOR_TEXTS = 30
 
 
 @dataclass(frozen=True)
@@ -57,9 +59,14 @@ class ConvNet:
         self.bias = np.log([(labels.sum() + 1) / (len(labels) - labels.sum() + 1)], dtype=np.float32)
 
         hashed = [text for chunk in chunks(texts) for text in self._split(*self._hashed(texts[chunk]))]
-        self.buckets, self.embeddings = _initial_embeddings(hashed, labels, settings, rng)
+        buckets, log_odds, own_evidence = _bucket_odds(hashed, labels, settings.max_buckets)
+        self.buckets = pd.Index(buckets)
+        self.embeddings = rng.normal(0, 0.01, (len(buckets) + 1, settings.dimensions)).astype(np.float32)
+        self.embeddings[:-1, 0], self.embeddings[_NO_BUCKET] = log_odds, 0
+        for text in hashed:
+            text[:] = self._rows(text)
         if len(labels):
-            self._train([self._rows(text) for text in hashed], labels, rng)
+            self._train(hashed, labels, np.pad(own_evidence, [(0, 0), (0, 1)]).astype(np.float32), rng)
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text."""
@@ -96,8 +103,13 @@ class ConvNet:
     def _read(self, pooled: np.ndarray) -> np.ndarray:
         return 0.5 + 0.5 * np.tanh(((pooled.astype(np.float64) * self.readout).sum(axis=1) + self.bias) / 2)
 
-    def _train(self, texts: list[np.ndarray], labels: np.ndarray, rng: np.random.Generator) -> None:
-        """Minimize log loss: the dense layers by RMSProp, the embeddings by plain sparse steps."""
+    def _train(
+        self, texts: list[np.ndarray], labels: np.ndarray, own_evidence: np.ndarray, rng: np.random.Generator
+    ) -> None:
+        """Minimize log loss: the dense layers by RMSProp, the embeddings by plain sparse steps.
+
+        A text sees the log odds without its own part in them, as a new text will.
+        """
         settings, dense = self.settings, (self.filters, self.thresholds, self.readout, self.bias)
         mean_squares = [np.zeros_like(parameter) for parameter in dense]
         for step in range(settings.n_steps):
@@ -105,17 +117,18 @@ class ConvNet:
             rows = np.concatenate([texts[text] for text in batch], axis=1)
             rows[rng.random(rows.shape, dtype=np.float32) < settings.word_dropout] = _NO_BUCKET
             offsets = offsets_of([texts[text].shape[1] for text in batch])
-            gradients, chosen_rows, row_gradients = self._gradients(rows, offsets, labels[batch])
+            embedded = self._embed(rows)
+            embedded[:, 0] -= own_evidence[np.repeat(labels[batch], np.diff(offsets)), rows].sum(axis=0)
+            gradients, positions, at_positions = self._gradients(embedded, offsets, labels[batch])
 
             for parameter, gradient, mean_square in zip(dense, gradients, mean_squares):
                 mean_square += (gradient**2 - mean_square) * max(1 / (step + 1), 0.01)
                 parameter -= settings.learning_rate * slowdown * gradient / (np.sqrt(mean_square) + 1e-3)
-            np.subtract.at(self.embeddings, chosen_rows, settings.embedding_rate * slowdown * row_gradients)
+            np.subtract.at(self.embeddings, rows[:, positions], settings.embedding_rate * slowdown * at_positions)
             self.embeddings[_NO_BUCKET] = 0
 
-    def _gradients(self, rows: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
+    def _gradients(self, embedded: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> tuple:
         """Backpropagate one batch. Through max pooling, only each filter's strongest window has a gradient."""
-        embedded = self._embed(rows)
         peaks = np.stack([text.argmax(axis=1) for text in self._split(self._responses(embedded), offsets)])
         positions = (peaks + offsets[:-1, None])[..., None] + np.arange(self.filters.shape[1])
         windows = embedded[positions]
@@ -124,26 +137,25 @@ class ConvNet:
         at_peaks = errors[:, None] * self.readout * (pooled > 0)
         of_filters = np.einsum("tf,tfwd->fwd", at_peaks, windows) * self.reach
         dense = of_filters, at_peaks.sum(axis=0), errors @ pooled, errors.sum(keepdims=True)
-        return dense, rows[:, positions], at_peaks[..., None, None] * self.filters
+        return dense, positions, at_peaks[..., None, None] * self.filters
 
 
-def _initial_embeddings(
-    hashed: list[np.ndarray], labels: np.ndarray, settings: ConvSettings, rng: np.random.Generator
-) -> tuple[pd.Index, np.ndarray]:
-    """Vectors for the buckets that occur in most texts, two at least.
+def _bucket_odds(hashed: list[np.ndarray], labels: np.ndarray, max_buckets: int) -> tuple[np.ndarray, ...]:
+    """The buckets in most texts, two at least; their log odds; and what one text of each class adds to those.
 
     Max pooling passes a gradient to a few words per text, so from a random start it takes very many
     labels to find the telling ones. Starting from their log odds (Li et al., 2017) it takes few.
     """
     per_text = [np.unique(text)[1:] for text in hashed]
-    occurrences = np.concatenate([np.zeros(0, dtype=np.int32), *per_text])
-    buckets, bucket_of, n_texts = np.unique(occurrences, return_inverse=True, return_counts=True)
-    is_positive = np.repeat(labels, [len(text) for text in per_text])
-    prior = (is_positive.sum() + 1) / (len(is_positive) + 2)
-    share = (np.bincount(bucket_of, is_positive) + _PRIOR_TEXTS * prior) / (n_texts + _PRIOR_TEXTS)
-
-    kept = np.argsort(-n_texts, kind="stable")[: min(np.count_nonzero(n_texts > 1), settings.max_buckets)]
-    embeddings = rng.normal(0, 0.01, (len(kept) + 1, settings.dimensions)).astype(np.float32)
-    embeddings[:-1, 0] = np.log(share[kept] / (1 - share[kept]) * (1 - prior) / prior)
-    embeddings[_NO_BUCKET] = 0
-    return pd.Index(buckets[kept]), embeddings
+
+    def tally(texts: Iterable[np.ndarray]) -> pd.Series:
+        buckets, counts = np.unique(np.concatenate([np.zeros(0, np.int32), *texts]), return_counts=True)
+        return pd.Series(counts, buckets)
+
+    in_all, in_positive = tally(per_text), tally(compress(per_text, labels))
+    prior = (in_positive.sum() + 1) / (in_all.sum() + 2)
+    kept = in_all[in_all > 1].nlargest(max_buckets)
+    positive = in_positive.reindex(kept.index, fill_value=0).to_numpy()
+    counts, pseudo = np.stack([kept.to_numpy() - positive, positive]), _PRIOR_TEXTS * np.array([[1 - prior], [prior]])
+    evidence, with_one_less = (np.log1p(n / pseudo) * [[-1], [1]] for n in (counts, np.maximum(counts - 1, 0)))
+    return kept.index.to_numpy(), evidence.sum(axis=0), evidence - with_one_less

@@ -30,7 +30,8 @@ def with_phrases(seed, *phrases):
 @pytest.fixture(scope="module")
 def network():
     """Both classes hold the same two words, which offend only side by side."""
-    texts = [with_phrases(seed, "utter grobnik") if seed % 2 else with_phrases(seed, "utter", "grobnik") for seed in range(800)]
+    phrases = [("utter", "grobnik"), ("utter grobnik",)]
+    texts = [with_phrases(seed, *phrases[seed % 2]) for seed in range(800)]
     return ConvNet(pa.array(texts), np.arange(800) % 2, ConvSettings(n_steps=1500))
 
 
@@ -52,9 +53,10 @@ def test_gradients_equal_finite_differences():
     texts, labels = pa.array([prose(seed, 20, n_types=30) for seed in range(12)]), np.arange(12) % 2
     net = ConvNet(texts, labels, ConvSettings(n_steps=3))
     buckets, offsets = net._hashed(texts)
-    gradients, rows, row_gradients = net._gradients(net._rows(buckets), offsets, labels)
+    rows = net._rows(buckets)
+    gradients, positions, at_positions = net._gradients(net._embed(rows), offsets, labels)
     of_embeddings = np.zeros_like(net.embeddings)
-    np.add.at(of_embeddings, rows, row_gradients)
+    np.add.at(of_embeddings, rows[:, positions], at_positions)
     parameters = net.filters, net.thresholds, net.readout, net.bias, net.embeddings[:-1]
     for parameter, gradient in zip(parameters, [*gradients, of_embeddings[:-1]]):
         steepest, losses = np.unravel_index(np.abs(gradient).argmax(), gradient.shape), []
