@@ -18,8 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from prefspark.llm.documents import identity, valid_text
 from prefspark.llm.simhash import MatchSettings, index_items, plain_words
-from prefspark.llm.tasks import of_text
-from prefspark.operators.sizing import across_cores
+from prefspark.llm.tasks import for_python, of_text
 from prefspark.session import share
 from prefspark.sources.scratch import materialize
 
@@ -50,7 +49,7 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings
 
 
 def _with_matches(docs: DataFrame, benchmark: DataFrame, settings: MatchSettings) -> DataFrame:
-    docs = across_cores(docs, "doc_id")
+    docs = for_python(docs)
     *earlier_pages, last_page = _pages(benchmark, settings)
     earlier = [_stored_matches(docs, page, settings) for page in earlier_pages]
     matches = _matches(_shared_index(last_page, settings))

@@ -27,8 +27,8 @@ from prefspark.llm.bloom import likely_matches
 from prefspark.llm.components import connected_components
 from prefspark.llm.documents import identity, pick_rows, valid_text
 from prefspark.llm.lsh_forest import JoinSettings, ShingleSets, find_links, lowest_connected, node_keys
+from prefspark.llm.tasks import for_python
 from prefspark.operators.joins import HotKeys, lookup
-from prefspark.operators.sizing import across_cores
 from prefspark.sources.scratch import freeing_shuffles, materialize, release, supersede
 
 # A block holds about this much text, in which a set counts as at least a minimum.
@@ -44,9 +44,7 @@ class JaccardJoin:
 
     def __init__(self, docs: DataFrame, settings: JoinSettings = JoinSettings()):
         self._docs, self._settings = docs, settings
-        self._texts = across_cores(docs.select("doc_id", "text"), "doc_id").select(
-            identity(), valid_text().alias("text")
-        )
+        self._texts = for_python(docs.select("doc_id", "text")).select(identity(), valid_text().alias("text"))
         with freeing_shuffles(docs.sparkSession):
             self._rows = materialize(_labelled(self._texts, settings))
             self._sets = materialize(_distinct_sets(self._rows))

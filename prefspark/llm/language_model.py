@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from prefspark.llm.bigram_blocks import Grid, Root, gather_home, sum_results
 from prefspark.llm.documents import text
 from prefspark.llm.seating import PitmanYor
+from prefspark.llm.tasks import for_python
 from prefspark.operators.joins import HotKeys, lookup
-from prefspark.operators.sizing import across_cores
 from prefspark.session import in_parallel, side_by_side
 from prefspark.sources.scratch import freeing_shuffles, materialize, release
 from prefspark.sources.tables import small_table
@@ -235,7 +235,7 @@ def _messages(blocks: DataFrame) -> DataFrame:
 
 
 def _texts(docs: DataFrame) -> DataFrame:
-    return across_cores(docs.select("doc_id", "text"), "doc_id").select(
+    return for_python(docs.select("doc_id", "text")).select(
         F.col("doc_id").cast("long"), F.hash(text()).alias("text_hash"), text().cast("binary").alias("text")
     )
 

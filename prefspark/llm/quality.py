@@ -17,9 +17,8 @@ from pyspark.sql import functions as F
 
 from prefspark.llm.arrays import flat, matrix_rows, offsets_of
 from prefspark.llm.labels import sample_ids
-from prefspark.llm.tasks import of_text
+from prefspark.llm.tasks import for_python, of_text
 from prefspark.llm.text_features import text_features
-from prefspark.operators.sizing import across_cores
 from prefspark.sources.scratch import materialize
 from prefspark.sources.tables import small_table
 
@@ -60,7 +59,7 @@ class QualityModel:
 
     def keep(self, docs: DataFrame) -> DataFrame:
         """The rows that reach the bar, with all their columns."""
-        return across_cores(docs, "doc_id").where(strength_of(self.weights) >= self.bar)
+        return for_python(docs).where(strength_of(self.weights) >= self.bar)
 
 
 def rank_quality(
@@ -72,7 +71,7 @@ def rank_quality(
     Unless both classes have a labelled document, all rows tie and are kept.
     """
     weights = fit_preferences(docs, preferences_from_labels(labels, settings), settings)
-    texts = across_cores(docs.select("doc_id", "text"), "doc_id")
+    texts = for_python(docs.select("doc_id", "text"))
     strengths = materialize(texts.select("doc_id", strength_of(weights).alias("strength")))
     share = 0.0 if weights is None else settings.reject_share
     model = QualityModel(weights, *quantile_bar(strengths, labels, share), settings.score_at_bar)
@@ -96,7 +95,7 @@ def fit_preferences(
     ordered = preferences.select("winner_id", "loser_id").dropna().orderBy(F.xxhash64("winner_id", "loser_id"))
     pairs = np.column_stack([side.to_numpy() for side in ordered.limit(settings.max_pairs).toArrow().columns])
     wanted = F.broadcast(small_table(docs.sparkSession, zip(np.unique(pairs).tolist()), "doc_id long"))
-    texts = across_cores(docs.select("doc_id", "text"), "doc_id").join(wanted, "doc_id", "left_semi")
+    texts = for_python(docs.select("doc_id", "text")).join(wanted, "doc_id", "left_semi")
     described = texts.withColumn("features", of_text(lambda few: matrix_rows(text_features(few)), "array<double>"))
     found = described.groupBy("doc_id").agg(F.max("features").alias("features")).toArrow().sort_by("doc_id")
 

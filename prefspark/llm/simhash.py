@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from prefspark.llm.arrays import offsets_of, ranges, run_offsets
+from prefspark.llm.arrays import ranges, run_offsets
 from prefspark.llm.words import AT_PUNCTUATION, Words, rolling, shingles
 
 # Windows are fingerprinted in batches that cover at most about this many shingles.

@@ -1,15 +1,34 @@
-"""Columns that Python tasks compute from whole texts."""
+"""Handing whole texts to Python tasks."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from prefspark.llm.arrays import chunks
 from prefspark.llm.documents import valid_text
+from prefspark.operators.sizing import across_cores
+
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "8m"
+
+
+def use_small_batches(docs: DataFrame) -> DataFrame:
+    """Lower the session's Arrow batch size, unless the user has set one.
+
+    Spark's default lets 64 MB of text into a batch, of which each task then holds several copies
+    outside the heap.
+    """
+    if docs.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    return docs
+
+
+def for_python(docs: DataFrame) -> DataFrame:
+    """The documents, ready for costly Python work: on all cores and in small batches."""
+    return across_cores(use_small_batches(docs), "doc_id")
 
 
 def of_text(compute: Callable[[pa.Array], pa.Array], result_type: str) -> Column:

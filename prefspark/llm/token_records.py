@@ -21,6 +21,7 @@ from prefspark.llm.arrays import as_blobs, chunks, offsets_of
 from prefspark.llm.documents import valid_text
 from prefspark.llm.encoding import CHUNK_BYTES, TOKEN_ID, TextEncoder
 from prefspark.llm.record_format import TRAILER, file_bodies, frame, index_entries, scan_records
+from prefspark.llm.tasks import use_small_batches
 from prefspark.operators.ordering import running_offsets
 from prefspark.session import share
 from prefspark.sources.scratch import freeing_shuffles, materialize
@@ -48,11 +49,12 @@ def write_token_records(
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.value.encode(rows["text"]))
         )
         for number, of_file in enumerate(_filling(records, file_bytes)):
+            pa.default_memory_pool().release_unused()
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}"
             for kind, body in zip(("records", "index"), file_bodies(of_file)):
                 yield pa.record_batch({"file": [name], "kind": [kind], "body": _in_place(body)})
 
-    texts = docs.select(F.col("doc_id").cast("long"), valid_text().alias("text"))
+    texts = use_small_batches(docs).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     files = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(write, "file string, kind string, body binary")
     with freeing_shuffles(spark):
         writer = files.withColumn("body", F.col("body").cast("string")).write.partitionBy("file", "kind")

@@ -18,9 +18,8 @@ from prefspark.llm.convnet import ConvNet, ConvSettings
 from prefspark.llm.documents import valid_text
 from prefspark.llm.labels import sample_ids
 from prefspark.llm.lsh_forest import JoinSettings, ShingleSets
-from prefspark.llm.tasks import of_text
+from prefspark.llm.tasks import for_python, of_text
 from prefspark.operators.joins import lookup
-from prefspark.operators.sizing import across_cores
 from prefspark.session import share
 from prefspark.sources.scratch import materialize, release
 from prefspark.sources.tables import small_table
@@ -52,7 +51,7 @@ def classify_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySett
     """
     calibrates = F.pmod(F.xxhash64("doc_id"), F.lit(CALIBRATION_EVERY)) == 0
     network = train_network(docs, labels.where(~calibrates), settings)
-    scored = materialize(across_cores(docs.select("doc_id", "lang", "text"), "doc_id").select(
+    scored = materialize(for_python(docs.select("doc_id", "lang", "text")).select(
         "doc_id", F.struct("lang").alias("language"), toxicity_score(docs.sparkSession, network).alias("score")
     ))
     thresholds = materialize(calibrate(scored.join(labels.where(calibrates), "doc_id"), settings))

@@ -18,3 +18,11 @@ def odd_docs(spark):
 @pytest.fixture(scope="session")
 def no_docs(odd_docs):
     return materialize(odd_docs.limit(0))
+
+
+@pytest.fixture
+def tiny_batches(spark):
+    """Makes every partition and group reach Python in many Arrow batches, as large ones do."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "1k")
+    yield
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")

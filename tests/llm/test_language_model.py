@@ -106,7 +106,7 @@ def test_every_context_predicts_a_distribution(probability):
 
 
 def test_scores_are_sums_of_predictive_probabilities_however_the_work_is_divided(
-    spark, probability, monkeypatch, without_broadcasts
+    spark, probability, monkeypatch, without_broadcasts, tiny_batches
 ):
     monkeypatch.setattr(bigram_blocks, "CHUNK_BYTES", 2000)
     monkeypatch.setattr(language_model, "LANE_SAMPLE", 1.0)
