@@ -49,10 +49,7 @@ def write_token_records(
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.value.encode(rows["text"]))
         )
         for number, of_file in enumerate(_filling(records, file_bytes)):
-            pa.default_memory_pool().release_unused()
-            name = f"{TaskContext.get().partitionId():07d}-{number:05d}"
-            for kind, body in zip(("records", "index"), file_bodies(of_file)):
-                yield pa.record_batch({"file": [name], "kind": [kind], "body": _in_place(body)})
+            yield from _as_files(f"{TaskContext.get().partitionId():07d}-{number:05d}", of_file)
 
     texts = use_small_batches(docs).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
     files = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(write, "file string, kind string, body binary")
@@ -130,8 +127,14 @@ def _files(spark: SparkSession, path: str, kind: str) -> DataFrame:
     return files.where(location.rlike(pattern)).select(F.regexp_extract(location, pattern, 1).alias("file"), "content")
 
 
-def _in_place(body: bytes) -> pa.Array:
-    return as_blobs(np.frombuffer(body, np.uint8), offsets_of([len(body)]))
+def _as_files(name: str, records: list[bytes]) -> Iterator[pa.RecordBatch]:
+    """The rows of a record file and of its index. ``records`` is emptied, so that the bytes are held only once."""
+    pa.default_memory_pool().release_unused()
+    bodies = file_bodies(records)
+    records.clear()
+    for kind, body in zip(("records", "index"), bodies):
+        in_place = as_blobs(np.frombuffer(body, np.uint8), offsets_of([len(body)]))
+        yield pa.record_batch({"file": [name], "kind": [kind], "body": in_place})
 
 
 def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
