@@ -170,8 +170,8 @@ class ForestTrainer(AbstractContextManager):
         settings, n_drawn = self._settings, math.ceil(_DRAWN_SHARE * max(self._n_rows, 1))
         top_nodes = min(2 ** (settings.max_depth + 1), 1 + 2 * settings.max_depth * self._n_rows // MAX_BRANCH_ROWS)
         per_grove = min(MAX_BROADCAST_NODES // top_nodes, max(MAX_SHUFFLED_ROWS // n_drawn, MIN_TREES_PER_SHUFFLE))
-        groves = _in_groups(range(settings.n_trees), per_grove)
-        return Forest(self._edges, reduce(DataFrame.union, [self._grow(grove, n_drawn, without_fold) for grove in groves]))
+        grown = [self._grow(grove, n_drawn, without_fold) for grove in _in_groups(range(settings.n_trees), per_grove)]
+        return Forest(self._edges, reduce(DataFrame.union, grown))
 
     def _grow(self, grove: Sequence[int], n_drawn: int, without_fold: int) -> DataFrame:
         blocks, spark, n_features = self._blocks, self._blocks.sparkSession, len(self._edges)

@@ -91,7 +91,8 @@ def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
         return biases.select(F.col(key).alias("subject_id"), "n_ratings", (mean + F.col("bias")).alias("adjusted_mean"))
 
     hot = hot_ids(edges)
-    with RepeatedLookup(edges, "user_id", PAIR, hot) as by_user, RepeatedLookup(edges, "item_id", PAIR, hot) as by_movie:
+    by_user, by_movie = (RepeatedLookup(edges, key, PAIR, hot) for key in PAIR)
+    with by_user, by_movie:
         movies = materialize(fit("item_id", edges.withColumn("bias", F.lit(0.0))))
         users = materialize(fit("user_id", by_movie.join(movies)))
         for _ in range(iterations - 1):

@@ -17,7 +17,7 @@ class ShelfTree:
 
     def __init__(self, names: np.ndarray, sizes: np.ndarray, flags: np.ndarray):
         order = np.lexsort(flags.T[np.argsort(flags.std(axis=0), kind="stable")])
-        flags, self.sizes = flags[order], sizes[order]
+        flags, self.sizes = flags[order].astype(np.int32), sizes[order]
         levels, span, n_below = [], 1, 0
         while not levels or len(levels[-1][0]) > 1:
             starts = np.arange(0, len(flags), span)
@@ -27,7 +27,7 @@ class ShelfTree:
             first_child = level_start - n_below + FAN_OUT * np.arange(len(starts))
             n_children = np.clip(level_start - first_child, 0, FAN_OUT)
             lowest_name = np.minimum.reduceat(names[order], starts)
-            levels.append((lowest_name, least.astype(np.int32), most.astype(np.int32), n_raised, first_child, n_children))
+            levels.append((lowest_name, least, most, n_raised, first_child, n_children))
             span, n_below = span * FAN_OUT, len(starts)
         self.names, self._least, self._most, self._n_raised, self._first_child, self._n_children = map(
             np.concatenate, zip(*levels)
@@ -59,12 +59,13 @@ class ShelfTree:
 
             n_children = self._n_children[node[opened]]
             owners = np.repeat(user[opened], n_children)
-            children = np.repeat(self._first_child[node[opened]] - _before(n_children), n_children) + np.arange(len(owners))
+            shifts = self._first_child[node[opened]] - _before(n_children)
+            children = np.repeat(shifts, n_children) + np.arange(len(owners))
             user, node = np.append(user[kept], owners), np.append(node[kept], children)
             points = np.append(points[kept], self.bounds(tastes[owners], children))
 
     def bounds(self, tastes: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-        """The most points below each node, exact for a shelf: its least flags, and the best that one shelf can raise."""
+        """The most points below each node, exact for a shelf: its least flags, and the best few raised."""
         least = tastes * self._least[nodes]
         gains = np.sort(tastes * self._most[nodes] - least, axis=1)[:, ::-1]
         return (least + gains * (np.arange(gains.shape[1]) < self._n_raised[nodes, None])).sum(axis=1)

@@ -62,7 +62,8 @@ def approx_quantiles(
 ) -> DataFrame:
     """One row per column of non-null numbers and estimated percentile; no rows for an empty table."""
     shares = [percent / 100 for percent in percents]
-    partial = _in_merge_groups(df).agg(F.count("*").alias("n_rows"), *(_quantile_sketch(name, size) for name in columns))
+    sketches = (_quantile_sketch(name, size) for name in columns)
+    partial = _in_merge_groups(df).agg(F.count("*").alias("n_rows"), *sketches)
     sketched = partial.groupBy(F.lit(True)).agg(
         F.sum("n_rows").alias("n_rows"), *(_quantiles(name, shares, size) for name in columns)
     )
