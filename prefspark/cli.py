@@ -8,7 +8,8 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from prefspark.jobs.like_prediction import run_study
+from prefspark.jobs.derived_tables import write_derived_tables
+from prefspark.jobs.like_prediction import predict_delivery, run_study
 from prefspark.jobs.load_files import FILE_NAMES, Delivery, load_file
 from prefspark.jobs.split_files import split_rating_files, write_standard_splits
 from prefspark.plans import (
@@ -62,12 +63,13 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser
 
-    check, study = command("check", _check), command("study", _study)
-    for subparser in (check, study):
+    writers = command("study", _study), command("derive", _derive), command("predict", _predict)
+    for subparser in (command("check", _check), *writers):
         subparser.add_argument("input", help="folder with the three text files")
         for table, file_name in FILE_NAMES.items():
             subparser.add_argument(f"--{table}", default=file_name, metavar="NAME", help=f"default: {file_name}")
-    study.add_argument("output")
+    for subparser in writers:
+        subparser.add_argument("output")
 
     load, holdout, standard = command("load", _load), command("holdout", _holdout), command("splits", _splits)
     load.add_argument("table", choices=list(FORMATS))
@@ -101,6 +103,16 @@ def _study(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return run_study(spark, args.input, args.output, _file_names(args))
 
 
+def _derive(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a delivery's wide table, profiles, genre preferences and feature table."""
+    return write_derived_tables(spark, args.input, args.output, _file_names(args))
+
+
+def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train and save both models on a delivery, and write their predictions for its test ratings."""
+    return predict_delivery(spark, args.input, args.output, _file_names(args))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load text files into a typed table, setting aside lines that do not fit."""
     return load_file(spark, args.table, args.files, args.output)

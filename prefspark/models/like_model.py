@@ -80,8 +80,8 @@ class TrainingSet(AbstractContextManager):
 
     def __init__(self, folded: DataFrame, models: Mapping[str, Settings]):
         spark, self._exits = folded.sparkSession, ExitStack()
-        self.scaler, sizes = side_by_side(spark, lambda: Scaler.fit(folded), folded.groupBy("fold").count().collect)
-        self._fold_sizes = dict(sizes)
+        scaler, sizes = side_by_side(spark, lambda: Scaler.fit(folded), folded.groupBy("fold").count().collect)
+        self.scaler, self._fold_sizes = scaler.rounded(), dict(sizes)
         self.n_rows = sum(self._fold_sizes.values())
 
         def lay_out(settings: Settings) -> ForestTrainer | BoostingTrainer:

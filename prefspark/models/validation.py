@@ -55,11 +55,6 @@ def outcomes_by_model(predictions: DataFrame, names: Sequence[str]) -> DataFrame
     return small_table(predictions.sparkSession, rows, f"model string, {_OUTCOME_COLUMNS}")
 
 
-def model_outcomes(models: Mapping[str, LikeModel], rows: DataFrame) -> DataFrame:
-    """One row per ``model`` with its outcome counts on ``rows``."""
-    return outcomes_by_model(model_predictions(models, rows), list(models))
-
-
 def cross_validate(train: DataFrame, models: Mapping[str, Settings] = MODELS, k: int = splits.N_FOLDS) -> DataFrame:
     """Refit every model on all but one of ``k`` stratified folds; one row of scores per model and fold.
 

@@ -63,12 +63,16 @@ class FeatureSides:
             movies.select("item_id", *packed_flags(), F.lit(True).alias("is_listed")), "item_id", "full"
         )
         if folder:
-            return cls(**write_tables({"users": by_user, "movies": by_movie}, folder))
+            return cls(by_user, by_movie).save(folder)
         return cls(*in_parallel(history.sparkSession, materialize, [by_user, by_movie]))
 
+    def save(self, folder: str) -> FeatureSides:
+        """Write both tables, and return them as stored."""
+        return FeatureSides(**write_tables({"users": self.users, "movies": self.movies}, folder))
+
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FeatureSides:
-        """The tables that :meth:`build` kept in ``folder``."""
+        """The tables that :meth:`save` wrote."""
         return cls(spark.read.parquet(f"{folder}/users"), spark.read.parquet(f"{folder}/movies"))
 
     def for_known_pairs(self, pairs: DataFrame, hot: HotKeys | None = None) -> DataFrame:

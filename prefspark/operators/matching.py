@@ -23,7 +23,7 @@ from prefspark.operators.ordering import number_rows, top_per_group
 from prefspark.operators.sizing import across_cores
 from prefspark.schema import GENRE_FLAGS
 from prefspark.session import share
-from prefspark.sources.scratch import materialize
+from prefspark.sources.scratch import materialize, supersede
 from prefspark.sources.tables import small_table
 
 cloudpickle.register_pickle_by_value(shelf_search)
@@ -40,22 +40,47 @@ _TASTES = [f"taste_{flag}" for flag in GENRE_FLAGS]
 def best_unrated_matches(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
     """For every user who rated a catalogue movie, the ``k`` best matching movies they have not rated."""
     shelves, places = _shelve(movies)
+    rated = _rated_places(ratings, places)
+    choices = _choose_shelves(across_cores(materialize(_tastes(rated, shelves))), shelves, k)
+    named = _first_unrated(choices, rated, places, k)
+    best = top_per_group(named, ["user_id"], [F.desc("points"), "item_id"], k, "list_position")
+    score = 100.0 * F.col("points") / F.col("n_rows")
+    return best.select("user_id", "list_position", "item_id", score.alias("genre_match_score"))
+
+
+def most_popular_unrated(ratings: DataFrame, movies: DataFrame, k: int = 10) -> DataFrame:
+    """For every user who rated a catalogue movie, the ``k`` movies with most rows that they have not rated.
+
+    The whole catalogue is one shelf, in the order of popularity and then id.
+    """
+    counted = movies.select("item_id").join(ratings.groupBy("item_id").count(), "item_id", "left")
+    shelved = materialize(counted.select(
+        "item_id", F.lit(0).alias("shelf"), (-F.coalesce("count", F.lit(0))).alias("descending")
+    ))
+    places = supersede(shelved, number_rows(shelved, ["descending", "item_id"], "place").drop("descending"))
+    rated = _rated_places(ratings, places)
+    choices = rated.select("user_id", "shelf").distinct().withColumn("n_movies", F.lit(places.count()))
+    best = top_per_group(_first_unrated(choices, rated, places, k), ["user_id"], ["place"], k, "list_position")
+    return best.select("user_id", "list_position", "item_id")
+
+
+def _rated_places(ratings: DataFrame, places: DataFrame) -> DataFrame:
+    """The shelf and place of each catalogue movie that a user rated, with their ``n_rows`` for it."""
     pairs = ratings.where(F.isnotnull("user_id")).groupBy("user_id", "item_id").agg(F.count("*").alias("n_rows"))
-    rated = materialize(lookup(pairs, places, "item_id", "user_id", hot=HotKeys(ratings, "item_id")).drop("item_id"))
+    return materialize(lookup(pairs, places, "item_id", "user_id", hot=HotKeys(ratings, "item_id")).drop("item_id"))
 
-    choices = _choose_shelves(across_cores(materialize(_tastes(rated, shelves))), shelves, k)
+
+def _first_unrated(choices: DataFrame, rated: DataFrame, places: DataFrame, k: int) -> DataFrame:
+    """Repeat each choice of a shelf for the first ``k`` movies on it that its user has not rated."""
     # The j-th free place on a shelf is j plus the number of rated places that come before it.
     free_places = F.array(*(F.coalesce(F.col("skipped")[j], F.lit(0)) + (j + 1) for j in range(k)))
     candidates = materialize(
         choices.join(_skipped_places(rated, k), ["user_id", "shelf"], "left")
         .withColumn("place", F.explode(free_places))
         .where(F.col("place") <= F.col("n_movies"))
-        .select("user_id", "shelf", "place", "points", "n_rows")
+        .drop("skipped", "n_movies")
     )
-    named = lookup(candidates, places, ["shelf", "place"], "user_id")
-    best = top_per_group(named, ["user_id"], [F.desc("points"), "item_id"], k, "list_position")
-    score = 100.0 * F.col("points") / F.col("n_rows")
-    return best.select("user_id", "list_position", "item_id", score.alias("genre_match_score"))
+    return lookup(candidates, places, ["shelf", "place"], "user_id")
 
 
 def _shelve(movies: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -46,6 +46,11 @@ def demographics(users: DataFrame) -> DataFrame:
     return users.select("user_id", "age", encode_category("gender", GENDER_CODES).alias("gender_encoded"))
 
 
+def user_profiles(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """Each rating user's profile, with their :func:`demographics` where the user is known."""
+    return rating_profiles(ratings, "user").join(demographics(users), "user_id", "left")
+
+
 def user_history(
     ratings: DataFrame, movies: DataFrame, genres: Sequence[str] = GENRES, hot: HotKeys | None = None
 ) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
@@ -32,6 +33,10 @@ class Scaler:
         statistics = [row[1:] for row in rows] or [(0.0, 1.0)] * len(features)
         return cls(tuple(features), *zip(*statistics))
 
+    def rounded(self) -> Scaler:
+        """The scaler in single precision, without the last digits that depend on the order of summation."""
+        return Scaler(self.features, *map(tuple, np.float32([self.means, self.scales]).tolist()))
+
     def z_scores(self) -> list[Column]:
         """The standardized features, in order."""
         return [(F.col(name) - mean) / scale for name, mean, scale in zip(self.features, self.means, self.scales)]

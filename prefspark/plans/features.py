@@ -18,8 +18,7 @@ def wide_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rating user's mean, spread and count, with age and gender code where the user is known."""
-    ratings, users = read_tables(spark, data_dir, "ratings", "users")
-    return profiles.rating_profiles(ratings, "user").join(profiles.demographics(users), "user_id", "left")
+    return profiles.user_profiles(*read_tables(spark, data_dir, "ratings", "users"))
 
 
 def movie_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

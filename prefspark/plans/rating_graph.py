@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from prefspark.jobs import release
-from prefspark.operators import matching, rating_graph
+from prefspark.operators import backtest, matching, rating_graph, splits
 from prefspark.sources.scratch import new_folder
 from prefspark.sources.tables import read_table, read_tables
 
@@ -15,6 +15,12 @@ def best_unrated_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.best_unrated_matches(*read_tables(spark, data_dir, "ratings", "movies"))
 
 
+def recommendation_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the likes in each user's first ten ratings are found by genre match and by popularity."""
+    ratings, movies = read_tables(spark, data_dir, "ratings", "movies")
+    return backtest.backtest(splits.per_user_holdout(ratings, *splits.HOLDOUT_RANGES["a"]), movies)
+
+
 def dense_core(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The users and movies that all have 20 partners among each other; also writes their ratings."""
     return release.write_dense_core(read_table(spark, data_dir, "ratings"), output or new_folder(spark, "dense-core"))

@@ -1,6 +1,6 @@
 """The results of the rating graph queries, stated by brute force in DuckDB SQL."""
 
-from prefspark.plans.shared_sql import per_genre
+from prefspark.plans.shared_sql import PLACED_RATINGS, per_genre
 
 BEST_UNRATED_MATCHES = f"""
 WITH tastes AS (
@@ -16,6 +16,32 @@ best AS (
 SELECT user_id, list_position, entry.item_id, 100 * -entry.cost / n_rows AS genre_match_score
 FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1)::INT AS list_position FROM best)"""
 
+RECOMMENDATION_BACKTEST = f"""
+WITH train AS MATERIALIZED (SELECT user_id, item_id FROM {PLACED_RATINGS} WHERE user_position > 10),
+targets AS MATERIALIZED (
+    SELECT DISTINCT user_id, item_id, true AS is_hit
+    FROM {PLACED_RATINGS} JOIN movies USING (item_id) ANTI JOIN train USING (user_id, item_id)
+    WHERE user_position <= 10 AND rating >= 4 AND user_id IN (SELECT user_id FROM train JOIN movies USING (item_id))),
+evaluated AS (SELECT user_id, count(*) AS n_targets FROM targets GROUP BY user_id),
+popularity AS (SELECT item_id, (SELECT count(*) FROM train WHERE train.item_id = movies.item_id) AS n FROM movies),
+lists AS MATERIALIZED (
+    SELECT 'genre_match' AS recommender, user_id, list_position, item_id
+    FROM ({BEST_UNRATED_MATCHES.replace("FROM ratings", "FROM train")}) JOIN evaluated USING (user_id)
+    UNION ALL
+    SELECT 'popularity', user_id, row_number() OVER (PARTITION BY user_id ORDER BY n DESC, item_id) AS place, item_id
+    FROM (SELECT * FROM evaluated, popularity) ANTI JOIN train USING (user_id, item_id) QUALIFY place <= 10),
+per_user AS (
+    SELECT recommender, user_id, n_targets, count(is_hit) AS hits,
+           sum(if(is_hit, 1 / log2(list_position + 1), 0)) AS gain,
+           list_sum([1 / log2(place + 1) FOR place IN generate_series(1, least(n_targets, 10))]) AS best_gain
+    FROM lists JOIN evaluated USING (user_id) LEFT JOIN targets USING (user_id, item_id)
+    GROUP BY recommender, user_id, n_targets)
+SELECT recommender, count(user_id) AS n_users, coalesce(sum(hits), 0)::BIGINT AS n_hits,
+       (SELECT count(DISTINCT item_id) FROM lists WHERE lists.recommender = names.recommender) AS n_movies_listed,
+       avg(hits / 10) AS precision_at_10, avg(hits / n_targets) AS recall_at_10, avg(gain / best_gain) AS ndcg_at_10
+FROM (VALUES ('genre_match'), ('popularity')) names(recommender) LEFT JOIN per_user USING (recommender)
+GROUP BY names.recommender"""
+
 DENSE_CORE = """
 WITH RECURSIVE passes AS (
     SELECT DISTINCT 0 AS pass, user_id, item_id FROM ratings

@@ -11,7 +11,8 @@ import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from prefspark.jobs.like_prediction import run_study
+from prefspark.jobs.derived_tables import write_derived_tables
+from prefspark.jobs.like_prediction import predict_delivery, run_study
 from prefspark.jobs.scoring import Scorer
 from prefspark.models import boosting, like_model, validation
 from prefspark.models.boosting import BoostingSettings
@@ -198,12 +199,22 @@ def test_a_model_without_splits_still_scores(spark, split, tmp_path, name, n_row
     assert 0 <= probability <= 1 and set(model.importances().values()) == {0}
 
 
-def test_the_study_writes_all_its_reports(spark, tmp_path):
+@pytest.fixture(scope="module")
+def delivery(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("delivery")
     for kind in ("rating", "movie", "user"):
         lines = pq.read_table(f"{sample_dir('sf0.01')}/{kind}_lines.parquet").sort_by("line_no")["raw_line"]
-        (tmp_path / f"{kind}s.txt").write_bytes(b"".join(line + b"\n" for line in lines.to_pylist()))
-    comparison = to_pandas(run_study(spark, str(tmp_path), str(tmp_path / "out"), models=SMALL))
-    written = {path.name: pq.read_table(path) for path in (tmp_path / "out").glob("*/*")}
+        (folder / f"{kind}s.txt").write_bytes(b"".join(line + b"\n" for line in lines.to_pylist()))
+    return folder
+
+
+@pytest.fixture(scope="module")
+def comparison(spark, delivery):
+    return to_pandas(run_study(spark, str(delivery), str(delivery / "out"), models=SMALL))
+
+
+def test_the_study_writes_all_its_reports(delivery, comparison):
+    written = {path.name: pq.read_table(path) for path in (delivery / "out").glob("*/*")}
 
     n_rows = written["class_balance"]["n_rows"][0].as_py()
     assert set(comparison["n_test"]) == {math.ceil(n_rows / 5)} == set(n_rows - comparison["n_train"])
@@ -216,3 +227,77 @@ def test_the_study_writes_all_its_reports(spark, tmp_path):
     }
     assert {name: len(written[name]) for name in sizes} == sizes
     assert {"rating_distribution", "gender_shares"} <= written.keys()
+
+
+def test_a_deliverys_predictions_give_the_counts_of_the_study(spark, delivery, comparison, tmp_path):
+    rows = to_pandas(predict_delivery(spark, str(delivery), str(tmp_path), models=SMALL))
+    test, train = (rows[rows["side"] == name] for name in ("test", "train"))
+    assert rows["row_position"].is_unique and set(comparison["n_train"]) == {len(train)}
+    assert train.filter(regex="probability|prediction").isna().all(axis=None)
+    assert len(pq.read_table(tmp_path / "test_predictions")) == len(test)
+    for name, prefix in zip(SMALL, ("forest", "boosted")):
+        counts = comparison.set_index("model").loc[name, ["tn", "fp", "fn", "tp"]]
+        assert pd.crosstab(test["liked"], test[f"{prefix}_prediction"]).to_numpy().ravel().tolist() == list(counts)
+        assert (test[f"{prefix}_prediction"] == (test[f"{prefix}_probability"] > 0.5)).all()
+        assert LikeModel.load(spark, str(tmp_path / "models" / name)).scaler.features == FEATURES
+
+
+def test_a_deliverys_derived_tables_are_written_with_their_keys(spark, delivery, tmp_path):
+    shapes = rows_of(write_derived_tables(spark, str(delivery), str(tmp_path)))
+    written = {path.name: pq.read_table(path) for path in sorted((tmp_path / "derived").iterdir())}
+    assert shapes == [(name, len(written[name]), width) for name, width in zip(written, (28, 19, 4, 4, 31))]
+    assert written["feature_table"].column_names == ["line_no", "user_id", "item_id", "liked", *FEATURES]
+
+
+def test_probabilities_rank_and_calibrate_better_than_chance(small_query):
+    scores, bands = small_query(plans.model_auc_scores), small_query(plans.probability_calibration)
+    assert set(scores["model"]) == set(SMALL) and (scores["roc_auc"] > 0.68).all()
+    assert (scores["average_precision"] > scores["n_test_liked"] / scores["n_test"] + 0.1).all()
+    halves = bands.groupby([bands["band"] >= 5, "model"])[["n_liked", "n_rows"]].sum()
+    like_rates = halves["n_liked"] / halves["n_rows"]
+    assert len(bands) == 20 and (like_rates.loc[True] > like_rates.loc[False]).all()
+
+
+def test_tuning_tests_and_saves_only_the_best_validated_candidate(spark, split, small_query, tmp_path):
+    report = small_query(lambda *tables: plans.model_tuning_job(*tables, str(tmp_path)))
+    [chosen] = report[report["is_chosen"]].itertuples()
+    assert sorted(report["max_depth"]) == [3, 6, 10, 20] and chosen.cv_f1_mean == report["cv_f1_mean"].max()
+    assert report.loc[~report["is_chosen"], "tp":].isna().all(axis=None)
+    assert set(report["n_train"] + report["n_test"]) == {split.count()}
+    assert pq.read_table(tmp_path / "model" / "settings")["max_depth"].to_pylist() == [chosen.max_depth]
+    test = to_pandas(LikeModel.load(spark, str(tmp_path / "model")).predict(validation.held_out_side(split)))
+    cells = pd.crosstab(test["liked"], test["prediction"]).to_numpy().tolist()
+    assert cells == [[chosen.tn, chosen.fp], [chosen.fn, chosen.tp]]
+
+
+def test_retraining_publishes_the_better_model_and_never_sees_the_latest_events(spark, small_query, tmp_path):
+    report = small_query(lambda *tables: plans.model_retraining_job(*tables, str(tmp_path))).sort_values("model")
+    expected = run_sql(
+        """WITH events AS (
+            SELECT *, row_number() OVER (ORDER BY received_at DESC, event_id DESC) <= ceil(count(*) OVER () / 5) AS held
+            FROM (SELECT DISTINCT * FROM rating_feed)),
+        history AS (
+            SELECT unnest(['current', 'retrained']) AS name, user_id, item_id, rating FROM ratings
+            UNION ALL SELECT 'retrained', user_id, item_id, rating FROM events WHERE NOT held),
+        rated AS (SELECT * FROM history WHERE rating IS NOT NULL)
+        SELECT model, count(*) AS n_test, count(*) FILTER (rating >= 4) AS n_test_liked,
+               count(*) FILTER (NOT EXISTS (FROM rated WHERE name = model AND user_id = test.user_id)
+                                OR NOT EXISTS (FROM rated WHERE name = model AND item_id = test.item_id)) AS n_cold,
+               (SELECT count(*) FROM history JOIN movies USING (item_id) JOIN users USING (user_id)
+                WHERE name = model) AS n_train,
+               (SELECT count(user_id) FROM rated WHERE name = model) AS n_profiled
+        FROM (SELECT unnest(['current', 'retrained']) AS model, * FROM events) test
+        WHERE held AND user_id IS NOT NULL AND item_id IS NOT NULL GROUP BY model ORDER BY model""",
+        sample_dir(),
+    ).to_pandas().set_index("model")
+    report, n_profiled = report.set_index("model"), expected.pop("n_profiled")
+    assert report[expected.columns].equals(expected)
+    assert list(report.index[report["is_published"]]) == [report["f1"].idxmax()]
+    published = Scorer.load(spark, str(tmp_path / "published"))
+    assert to_pandas(published.sides.users)["user_num_ratings"].sum() == n_profiled[report["f1"].idxmax()]
+
+
+def test_without_rows_tuning_and_retraining_keep_the_first_candidate(spark, empty_dir):
+    tuned, retrained = plans.model_tuning_job(spark, empty_dir), plans.model_retraining_job(spark, empty_dir)
+    assert rows_of(tuned.where("is_chosen"), "model", "max_depth", "n_test", "f1") == [("random_forest", 10, 0, 0)]
+    assert rows_of(retrained, "model", "n_test", "is_published") == [("current", 0, True), ("retrained", 0, False)]
