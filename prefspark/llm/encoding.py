@@ -25,7 +25,8 @@ CACHE_ENTRIES = 1 << 20
 CACHE_BYTES = 20 << 20
 CACHE_SLOTS = 1 << 22
 
-CHUNK_BYTES = 2 << 20
+# Whole texts are encoded about so many bytes at a time; the working arrays take some twenty times that.
+CHUNK_BYTES = 512 << 10
 PIECES_PER_CALL = 200
 
 # The second to last UTF-8 byte of every white-space character beyond ASCII.

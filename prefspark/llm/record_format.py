@@ -1,27 +1,31 @@
 """The bytes of a token data set. All numbers are little-endian.
 
-Record file: ``TOKREC1\\n``, the records, and a line feed. A record is framed as::
+Record file: ``TOKREC2\\n`` and then blocks, each of these followed by the ``SYNC`` marker. A block is
+its own ``uint64`` offset in the file and some whole records, so a reader can start at any marker.
+A record is framed as::
 
     uint64 length | uint32 masked CRC-32 of the length | payload | uint32 masked CRC-32 of the payload
 
 and its payload is ``int64 doc_id | bool has_id | uint8 bytes per token | the token ids``.
 
-Index file: ``TOKIDX1\\n``, a ``uint64`` offset and length per framed record, and a line feed.
+Index file: ``TOKIDX2\\n``, a ``uint64`` offset and length per framed record, and the marker.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
-from prefspark.llm.arrays import offsets_of
+RECORDS_MAGIC, INDEX_MAGIC = b"TOKREC2\n", b"TOKIDX2\n"
 
-RECORDS_MAGIC, INDEX_MAGIC, TRAILER = b"TOKREC1\n", b"TOKIDX1\n", b"\n"
+# No text's ids can spell this: two-byte ids are below 0xFFFF, and four-byte ids have a small last byte.
+SYNC = bytes.fromhex("f1 e2 f3 e4 f5 e6 ff ff ff e7 f8 e9 fa eb fc ed")
+BLOCK_BYTES = 128 << 10
 
-_LENGTH, _CHECKSUM, _DOCUMENT = "<Q", "<I", "<q?B"
+_OFFSET, _LENGTH, _CHECKSUM, _DOCUMENT, _INDEX_ENTRY = "<Q", "<Q", "<I", "<q?B", "<QQ"
 _HEADER_BYTES, _FOOTER_BYTES = struct.calcsize("<QI"), struct.calcsize(_CHECKSUM)
 _MASK_DELTA = 0xA282EAD8
 
@@ -38,17 +42,33 @@ def masked_checksum(data: bytes) -> bytes:
 
 def frame(doc_id: int | None, token_ids: np.ndarray) -> bytes:
     """One record, with two bytes per token if all its ids fit and otherwise four."""
-    width = 2 if token_ids.max(initial=0) < 2**16 else 4
+    width = 2 if token_ids.max(initial=0) < 0xFFFF else 4
     payload = struct.pack(_DOCUMENT, doc_id or 0, doc_id is not None, width) + token_ids.astype(f"<u{width}").tobytes()
     length = struct.pack(_LENGTH, len(payload))
     return b"".join([length, masked_checksum(length), payload, masked_checksum(payload)])
 
 
-def file_bodies(records: Sequence[bytes]) -> tuple[bytes, bytes]:
-    """The record file and the index file of some framed records, each without its final line feed."""
-    lengths = np.array([len(record) for record in records])
-    entries = np.column_stack([len(RECORDS_MAGIC) + offsets_of(lengths)[:-1], lengths]).astype("<u8")
-    return b"".join([RECORDS_MAGIC, *records]), INDEX_MAGIC + entries.tobytes()
+def file_pieces(records: Iterable[bytes], file_bytes: int) -> Iterator[tuple[int, str, int, bytes]]:
+    """Lay framed records out in files: the file number, kind, offset and bytes of each piece before a marker.
+
+    A file is closed after the block with which it reaches ``file_bytes``.
+    """
+    number, offset, index = 0, 0, bytearray(INDEX_MAGIC)
+    for members in _in_blocks(records, min(BLOCK_BYTES, file_bytes)):
+        if not offset:
+            yield number, "records", 0, RECORDS_MAGIC
+            offset = len(RECORDS_MAGIC + SYNC)
+        block = bytearray(struct.pack(_OFFSET, offset))
+        for record in members:
+            index += struct.pack(_INDEX_ENTRY, offset + len(block), len(record))
+            block += record
+        yield number, "records", offset, bytes(block)
+        offset += len(block) + len(SYNC)
+        if offset >= file_bytes:
+            yield number, "index", 0, bytes(index)
+            number, offset, index = number + 1, 0, bytearray(INDEX_MAGIC)
+    if offset:
+        yield number, "index", 0, bytes(index)
 
 
 def read_record(content: bytes, offset: int) -> tuple[int | None, np.ndarray, int]:
@@ -65,20 +85,34 @@ def read_record(content: bytes, offset: int) -> tuple[int | None, np.ndarray, in
     return doc_id if has_id else None, token_ids, end + _FOOTER_BYTES - offset
 
 
+def scan_block(block: bytes) -> Iterator[tuple[int, int | None, np.ndarray]]:
+    """The file offset, the id and the tokens of every record of a block, found from the lengths alone."""
+    place = struct.calcsize(_OFFSET)
+    if len(block) <= place:
+        raise CorruptFile("A block has no records")
+    [offset] = struct.unpack_from(_OFFSET, block)
+    while place < len(block):
+        doc_id, token_ids, length = read_record(block, place)
+        yield offset + place, doc_id, token_ids
+        place += length
+
+
 def scan_records(content: bytes) -> Iterator[tuple[int, int | None, np.ndarray]]:
-    """The offset, the id and the tokens of every record of a file, found from the lengths alone."""
-    _check_ends(content, RECORDS_MAGIC)
-    offset = len(RECORDS_MAGIC)
-    while offset < len(content) - len(TRAILER):
-        doc_id, token_ids, length = read_record(content, offset)
-        yield offset, doc_id, token_ids
-        offset += length
+    """The offset, the id and the tokens of every record of a file. ``content`` may be a memory map."""
+    _check_ends(content, RECORDS_MAGIC + SYNC)
+    offset = len(RECORDS_MAGIC + SYNC)
+    while offset < len(content):
+        block = content[offset : content.find(SYNC, offset)]
+        if not block.startswith(struct.pack(_OFFSET, offset)):
+            raise CorruptFile(f"The block at offset {offset} does not belong there")
+        yield from scan_block(block)
+        offset += len(block) + len(SYNC)
 
 
 def index_entries(content: bytes) -> np.ndarray:
     """One row of offset and length per record."""
     _check_ends(content, INDEX_MAGIC)
-    return np.frombuffer(content[len(INDEX_MAGIC) : -len(TRAILER)], "<i8").reshape(-1, 2)
+    return np.frombuffer(content[len(INDEX_MAGIC) : -len(SYNC)], "<i8").reshape(-1, 2)
 
 
 def shuffled_records(content: bytes, index: bytes, seed: int) -> Iterator[tuple[int | None, np.ndarray]]:
@@ -87,6 +121,18 @@ def shuffled_records(content: bytes, index: bytes, seed: int) -> Iterator[tuple[
         yield read_record(content, offset)[:2]
 
 
-def _check_ends(content: bytes, magic: bytes) -> None:
-    if content[: len(magic)] != magic or content[-len(TRAILER) :] != TRAILER:
-        raise CorruptFile(f"Not a complete {magic.decode().strip()} file")
+def _in_blocks(records: Iterable[bytes], block_bytes: int) -> Iterator[list[bytes]]:
+    waiting, size = [], 0
+    for record in records:
+        waiting.append(record)
+        size += len(record)
+        if size >= block_bytes:
+            yield waiting
+            waiting, size = [], 0
+    if waiting:
+        yield waiting
+
+
+def _check_ends(content: bytes, beginning: bytes) -> None:
+    if content[: len(beginning)] != beginning or content[-len(SYNC) :] != SYNC:
+        raise CorruptFile("The file is incomplete or of another kind")

@@ -1,14 +1,15 @@
 """Writing a corpus as files of length-delimited token records with offset indexes, and reading them back.
 
 A data set has a folder ``file=<name>`` per pair of files, ``kind=records`` and ``kind=index``, and
-names sort in the order of the ids. Each file goes through Spark's text sink as a single raw value.
-That sink commits atomically on any file system, so a retried task leaves no partial or double file.
+names sort in the order of the ids. Files pass through Spark's text sink and source as small raw
+blocks, with the format's marker as the line separator. No row ever holds a record file, and a file
+can be split among readers. The sink commits a task's files together, so a retry leaves none twice.
 :mod:`prefspark.llm.record_format` describes the bytes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import islice
 
 import numpy as np
@@ -17,10 +18,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.llm.arrays import as_blobs, chunks, offsets_of
+from prefspark.llm.arrays import chunks
 from prefspark.llm.documents import valid_text
 from prefspark.llm.encoding import CHUNK_BYTES, TOKEN_ID, TextEncoder
-from prefspark.llm.record_format import TRAILER, file_bodies, frame, index_entries, scan_records
+from prefspark.llm.record_format import RECORDS_MAGIC, SYNC, file_pieces, frame, index_entries, scan_block
 from prefspark.llm.tasks import use_small_batches
 from prefspark.operators.ordering import running_offsets
 from prefspark.session import share
@@ -28,6 +29,8 @@ from prefspark.sources.scratch import freeing_shuffles, materialize
 
 FILE_BYTES = 16 << 20
 _RECORDS_PER_BATCH = 200
+_PIECES_PER_BATCH = 4
+_AT_MARKERS = {"lineSep": SYNC.decode("latin-1"), "encoding": "ISO-8859-1"}
 
 
 def write_token_records(
@@ -48,14 +51,18 @@ def write_token_records(
             for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["text"], CHUNK_BYTES))
             for doc_id, ids in zip(rows["doc_id"].to_pylist(), encoder.value.encode(rows["text"]))
         )
-        for number, of_file in enumerate(_filling(records, file_bytes)):
-            yield from _as_files(f"{TaskContext.get().partitionId():07d}-{number:05d}", of_file)
+        pieces, task = file_pieces(records, file_bytes), TaskContext.get().partitionId()
+        while some := list(islice(pieces, _PIECES_PER_BATCH)):
+            numbers, kinds, offsets, bodies = zip(*some)
+            names = [f"{task:07d}-{number:05d}" for number in numbers]
+            yield pa.record_batch({"file": names, "kind": kinds, "offset": offsets, "body": bodies})
 
     texts = use_small_batches(docs).select(F.col("doc_id").cast("long"), valid_text().alias("text"))
-    files = texts.orderBy("doc_id", F.xxhash64("text")).mapInArrow(write, "file string, kind string, body binary")
+    in_order = texts.orderBy("doc_id", F.xxhash64("text"))
+    written = in_order.mapInArrow(write, "file string, kind string, offset long, body binary")
+    lines = written.withColumn("body", F.col("body").cast("string")).sortWithinPartitions("file", "kind", "offset")
     with freeing_shuffles(spark):
-        writer = files.withColumn("body", F.col("body").cast("string")).write.partitionBy("file", "kind")
-        writer.text(path, compression="none", lineSep=TRAILER.decode())
+        lines.drop("offset").write.partitionBy("file", "kind").options(**_AT_MARKERS).text(path, compression="none")
     encoder.destroy()
 
 
@@ -63,16 +70,16 @@ def read_token_records(spark: SparkSession, path: str) -> DataFrame:
     """Every record, checksums verified: ``file``, ``offset``, ``doc_id`` and ``token_ids`` as little-endian uint32."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in _contents(batches):
-            records = scan_records(content)
-            while some := list(islice(records, _RECORDS_PER_BATCH)):
-                offsets, doc_ids, tokens = zip(*some)
-                yield pa.record_batch({
-                    "file": pa.repeat(name, len(some)),
-                    "offset": pa.array(offsets, pa.int64()),
-                    "doc_id": pa.array(doc_ids, pa.int64()),
-                    "token_ids": [ids.astype(TOKEN_ID).tobytes() for ids in tokens],
-                })
+        blocks = (piece for piece in _contents(batches) if piece[1] != RECORDS_MAGIC)
+        records = ((name, *record) for name, block in blocks for record in scan_block(block))
+        while some := list(islice(records, _RECORDS_PER_BATCH)):
+            names, offsets, doc_ids, tokens = zip(*some)
+            yield pa.record_batch({
+                "file": names,
+                "offset": pa.array(offsets, pa.int64()),
+                "doc_id": pa.array(doc_ids, pa.int64()),
+                "token_ids": [ids.astype(TOKEN_ID).tobytes() for ids in tokens],
+            })
 
     return _files(spark, path, "records").mapInArrow(parse, "file string, offset long, doc_id long, token_ids binary")
 
@@ -82,7 +89,7 @@ def read_offset_index(spark: SparkSession, path: str) -> DataFrame:
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in _contents(batches):
-            offsets, lengths = index_entries(content).T
+            offsets, lengths = index_entries(content + SYNC).T
             yield pa.record_batch({"file": pa.repeat(name, len(offsets)), "offset": offsets, "length": lengths})
 
     return _files(spark, path, "index").mapInArrow(parse, "file string, offset long, length long")
@@ -109,35 +116,16 @@ def token_manifest(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
-def _filling(records: Iterable[bytes], file_bytes: int) -> Iterator[list[bytes]]:
-    waiting, size = [], 0
-    for record in records:
-        waiting.append(record)
-        size += len(record)
-        if size >= file_bytes:
-            yield waiting
-            waiting, size = [], 0
-    if waiting:
-        yield waiting
-
-
 def _files(spark: SparkSession, path: str, kind: str) -> DataFrame:
+    """The files of one kind, as one row of ``content`` per piece before a marker."""
     location, pattern = F.col("_metadata.file_path"), rf"/file=([\d-]+)/kind={kind}/[^/]+$"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    return files.where(location.rlike(pattern)).select(F.regexp_extract(location, pattern, 1).alias("file"), "content")
-
-
-def _as_files(name: str, records: list[bytes]) -> Iterator[pa.RecordBatch]:
-    """The rows of a record file and of its index. ``records`` is emptied, so that the bytes are held only once."""
-    pa.default_memory_pool().release_unused()
-    bodies = file_bodies(records)
-    records.clear()
-    for kind, body in zip(("records", "index"), bodies):
-        in_place = as_blobs(np.frombuffer(body, np.uint8), offsets_of([len(body)]))
-        yield pa.record_batch({"file": [name], "kind": [kind], "body": in_place})
+    pieces = use_small_batches(spark.read.options(**_AT_MARKERS).text(path, recursiveFileLookup=True))
+    return pieces.where(location.rlike(pattern)).select(
+        F.regexp_extract(location, pattern, 1).alias("file"), F.col("value").cast("binary").alias("content")
+    )
 
 
-def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, memoryview]]:
+def _contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     for batch in batches:
         for name, content in zip(*batch.columns):
-            yield name.as_py(), memoryview(content.as_buffer()).cast("B")
+            yield name.as_py(), content.as_py()

@@ -62,8 +62,9 @@ def test_many_files_read_back_in_id_order_and_in_shuffled_order(spark, tokenizer
 
 def test_wide_ids_survive_and_any_damaged_byte_is_noticed():
     records = [(7, [1, 2**16, 2**32 - 1]), (None, [10, 13]), (-1, [])]
-    bodies = record_format.file_bodies([record_format.frame(doc_id, np.array(ids, "u4")) for doc_id, ids in records])
-    content, index = (body + record_format.TRAILER for body in bodies)
+    framed = (record_format.frame(doc_id, np.array(ids, "u4")) for doc_id, ids in records)
+    *blocks, index = (body + record_format.SYNC for *_, body in record_format.file_pieces(framed, 1000))
+    content = b"".join(blocks)
     shuffled = record_format.shuffled_records(content, index, seed=3)
     assert unordered((doc_id, ids.tolist()) for doc_id, ids in shuffled) == unordered(records)
     for place in range(len(content)):
@@ -73,6 +74,27 @@ def test_wide_ids_survive_and_any_damaged_byte_is_noticed():
             list(record_format.scan_records(damaged))
 
 
+@pytest.mark.parametrize("padding", [b"", b"\0"])
+def test_token_ids_cannot_spell_the_marker(padding):
+    ids = np.frombuffer(padding + record_format.SYNC + padding, "<u2")
+    assert record_format.SYNC not in record_format.frame(1, ids)
+
+
+def test_a_file_of_many_blocks_can_be_split_among_readers(spark, tokenizer, tmp_path):
+    texts, path = [prose(seed, 1500) for seed in range(150)], tmp_path / "tokens"
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    write_token_records(documents(session, texts), str(path), tokenizer_file())
+    [content] = (part.read_bytes() for part in path.glob("*/*=records/part-*"))
+    records = list(record_format.scan_records(content))
+    assert [ids.tolist() for *_, ids in records] == [ids_of(tokenizer, text) for text in texts]
+    assert content.count(record_format.SYNC) > 3
+    for within_marker in (0, 1, 15, 16):
+        session.conf.set("spark.sql.files.maxPartitionBytes", content.find(record_format.SYNC, 100) + within_marker)
+        found = read_token_records(session, str(path)).select("offset", "doc_id")
+        assert unordered(found) == unordered(record[:2] for record in records)
+
+
 def test_odd_rows_each_get_a_record(spark, odd_docs, tokenizer, tmp_path):
     write_token_records(odd_docs, str(tmp_path / "tokens"), tokenizer_file())
     rows = read_token_records(spark, str(tmp_path / "tokens")).orderBy("file", "offset").collect()
