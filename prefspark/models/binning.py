@@ -11,23 +11,33 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from prefspark.models import trees
+
+cloudpickle.register_pickle_by_value(trees)
+
 DROPPED_BITS = 14
+ROWS_PER_COUNT = 200_000
 
 # This share of the thresholds follows the range of the values rather than the rows, so that even
 # a few rows can be split off if a gap sets them apart.
 RANGE_SHARE = 0.25
 
 
-def bin_edges(features: DataFrame, max_edges: int) -> list[list[float]]:
-    """For each column of doubles, the greatest value of each bin. Few enough cells get one bin each."""
-    dropped_bits = DROPPED_BITS
+def bin_edges(features: DataFrame, max_edges: int, with_greatest: bool = True) -> list[list[float]]:
+    """For each column of doubles, the greatest value of each bin. Few enough cells get one bin each.
+
+    The greatest value of all divides no rows, and is left out unless ``with_greatest``.
+    """
+    dropped_bits, n_rows = DROPPED_BITS, ROWS_PER_COUNT
 
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for feature, column in (numbered for batch in batches for numbered in enumerate(batch.columns)):
-            values = np.sort(column.to_numpy()) + 0.0
+        blocks = trees.in_blocks(batches, n_rows)
+        for feature, column in (numbered for block in blocks for numbered in enumerate(block)):
+            values = np.sort(column) + 0.0
             cells = values.astype(np.float32).view(np.int32) >> dropped_bits
             ends = np.append(np.flatnonzero(cells[1:] != cells[:-1]), len(cells) - 1)
             counts = {"cell": cells[ends], "top": values[ends], "n_rows": np.diff(ends, prepend=-1)}
@@ -36,7 +46,8 @@ def bin_edges(features: DataFrame, max_edges: int) -> list[list[float]]:
     partial = features.mapInArrow(count_cells, "feature long, cell int, top double, n_rows long")
     totals = partial.groupBy("feature", "cell").agg(F.max("top").alias("top"), F.sum("n_rows")).drop("cell")
     feature, tops, counts = (column.to_numpy() for column in totals.toArrow().sort_by("top").columns)
-    return [_thinned(tops[feature == n], counts[feature == n], max_edges) for n in range(len(features.columns))]
+    cells = [(tops[feature == n], counts[feature == n]) for n in range(len(features.columns))]
+    return [[edge for edge in _thinned(*own, max_edges) if with_greatest or edge < own[0][-1]] for own in cells]
 
 
 def _thinned(tops: np.ndarray, counts: np.ndarray, max_edges: int) -> list[float]:

@@ -1,34 +1,53 @@
-"""Gradient-boosted trees on MLlib. The trees are shallow, so the model stays small on any data."""
+"""Gradient-boosted trees (Friedman, 2002). The trees are shallow, so the model stays small on any data.
+
+The method is that of MLlib's ``GBTClassifier``: the first tree fits the labels and each later one the
+gradient of the log loss. MLlib keeps several objects per row and tallies every row on every level.
+Here the rows are cached as blocks of some 23 bytes a row. For each level one Spark job tallies the
+smaller child of every split, and the other child is what remains of the parent.
+"""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
+from sys import modules
 
-from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
-from pyspark.ml.functions import vector_to_array
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from prefspark.functions.vectors import feature_vector
-from prefspark.sources.scratch import checkpoint
+from prefspark.models import boosted_steps, trees
+from prefspark.models.binning import bin_edges
+from prefspark.models.boosted_steps import MAX_BLOCK_ROWS, RESIDUAL_STEPS, Block, Coding, Split, Tree, margins
+from prefspark.session import share
+from prefspark.sources.scratch import shared_folder
+from prefspark.sources.tables import small_table, write_tables
+
+# Tasks receive the routines with their closures, so executors need not have this package.
+for _module in (trees, boosted_steps, modules[__name__]):
+    cloudpickle.register_pickle_by_value(_module)
+
+# Every tree level is one Spark job, so tasks must be large enough to be worth starting: 12 to 92 MB.
+MIN_ROWS_PER_TASK = 500_000
+MAX_ROWS_PER_TASK = 4_000_000
+MAX_TALLIES_TO_DRIVER = 256
+TREES_PER_CHECKPOINT = 20
 
-# Every tree level is one Spark job, so tasks must be large enough to be worth starting. MLlib
-# samples rows per partition, so their number follows the rows alone and never the cluster's size.
-MIN_ROWS_PER_TASK = 50_000
-MAX_ROWS_PER_TASK = 2_000_000
-MAX_SMALL_TASKS = 64
-TREES_PER_CHECKPOINT = 5
+_BLOCKS = "folds binary, codes binary, hashes binary, signs binary"
+_TREES = "tree int, splits array<struct<leaf int, feature int, split_bin int, gain double>>, values array<double>"
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
     """The boosted model's hyperparameters, with the study's values as defaults.
 
-    MLlib cuts each feature into ``max_bins`` bins, at quantiles of its own sample of ``max_bins``
-    squared rows, 10,000 at least. Every row is then binned and trained on.
+    Each feature is cut into at most ``max_bins`` bins, from all rows. Rows are drawn per tree and
+    features per node.
     """
 
     n_trees: int = 100
@@ -39,39 +58,70 @@ class BoostingSettings:
     max_bins: int = 32
     seed: int = 42
 
+    def __post_init__(self) -> None:
+        if self.n_trees < 1 or self.max_depth < 0 or self.max_bins < 2:
+            raise ValueError("n_trees must be at least 1, max_depth at least 0 and max_bins at least 2")
+        if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.feature_share)):
+            raise ValueError("learning_rate, row_share and feature_share must be above 0 and at most 1")
+
 
 @dataclass(frozen=True)
 class BoostedTrees:
-    """A fitted model that minimizes log loss."""
+    """A fitted model that minimizes log loss: each feature's thresholds, and the trees in order."""
 
-    model: GBTClassificationModel
+    thresholds: list[list[float]]
+    trees: list[Tree]
 
     def with_probability(self, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
         """Add the probability of class 1."""
-        outputs = {self.model.predictionCol: "", self.model.rawPredictionCol: ""}
-        scored = self.model.transform(rows.withColumn("features", feature_vector(features)), outputs)
-        return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias(name))
+        grown, thresholds = self.trees, self.thresholds
+
+        @F.arrow_udf("double")
+        def probability(*values: pa.Array) -> pa.Array:
+            [margin] = deque(margins(grown, thresholds, [column.to_numpy() for column in values]), 1)
+            return pa.array((1 + np.tanh(margin)) / 2)
+
+        return rows.withColumn(name, probability(*_as_doubles(features)))
 
     def feature_gains(self) -> dict[int, float]:
         """Each feature's share of the gain of all splits, by position."""
-        return dict(enumerate(self.model.featureImportances.toArray().tolist()))
+        gains = np.zeros(len(self.thresholds))
+        for _, feature, _, gain in (split for tree in self.trees for split in tree.splits):
+            gains[feature] += gain
+        return dict(enumerate((gains / (gains.sum() or 1)).tolist()))
 
     def log_loss_curve(self, rows: DataFrame, features: Sequence[Column], label: str) -> list[float]:
-        """The mean log loss on ``rows`` after each tree, from one pass. MLlib reports twice that."""
-        return [loss / 2 for loss in self.model.evaluateEachIteration(_labelled_vectors(rows, features, label))]
+        """The mean log loss on ``rows`` after each tree, from one pass."""
+        grown, thresholds = self.trees, self.thresholds
+
+        def sum_losses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for labels, *values in trees.in_blocks(batches, MAX_BLOCK_ROWS):
+                against = ((2.0 - 4.0 * labels) * margin for margin in margins(grown, thresholds, values))
+                losses = [(np.maximum(odds, 0) + np.log1p(np.exp(-np.abs(odds)))).sum() for odds in against]
+                yield pa.record_batch({"tree": range(len(losses)), "loss": losses, "n": [len(labels)] * len(losses)})
+
+        sums = rows.select(label, *_as_doubles(features)).mapInArrow(sum_losses, "tree long, loss double, n long")
+        return [loss for _, loss in sorted(sums.groupBy("tree").agg(F.sum("loss") / F.sum("n")).collect())]
 
     def save(self, path: str) -> None:
-        """Write the model in MLlib's format."""
-        self.model.save(f"{path}/trees")
+        """Write the thresholds and the trees as two Parquet tables."""
+        spark, numbered = SparkSession.active(), enumerate(self.trees)
+        thresholds = small_table(spark, enumerate(self.thresholds), "feature int, thresholds array<double>")
+        grown = small_table(spark, ((number, tree.splits, tree.values) for number, tree in numbered), _TREES)
+        write_tables({"thresholds": thresholds.coalesce(1), "trees": grown.coalesce(1)}, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> BoostedTrees:
         """The model that :meth:`save` wrote."""
-        return cls(GBTClassificationModel.read().session(spark).load(f"{path}/trees"))
+        features, grown = (sorted(spark.read.parquet(f"{path}/{name}").collect()) for name in ("thresholds", "trees"))
+        return cls(
+            [row.thresholds for row in features],
+            [Tree([*map(tuple, row.splits)], np.array(row.values)) for row in grown],
+        )
 
 
 class BoostingTrainer(AbstractContextManager):
-    """Training rows that are laid out once by ``row_key``, so that every fit's row sampling repeats."""
+    """Training rows that are binned and cached once. Each fit's draws are a function of ``row_key`` and the seed."""
 
     def __init__(
         self,
@@ -83,33 +133,120 @@ class BoostingTrainer(AbstractContextManager):
         n_rows: int,
         fold: Column,
     ):
-        small_tasks = min(math.ceil(n_rows / MIN_ROWS_PER_TASK), MAX_SMALL_TASKS)
-        n_tasks = max(small_tasks, math.ceil(n_rows / MAX_ROWS_PER_TASK), 1)
-        laid_out = rows.repartition(n_tasks, row_key).sortWithinPartitions(row_key)
-        self._settings = settings
-        # Without the checkpoint, each of MLlib's hundreds of jobs would ship the whole input plan.
-        self._rows = checkpoint(_labelled_vectors(laid_out, features, label, fold.alias("fold")))
+        values, cores = _as_doubles(features), rows.sparkSession.sparkContext.defaultParallelism
+        coding = Coding(bin_edges(rows.select(*values), settings.max_bins - 1, with_greatest=False))
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for folds, *columns in trees.in_blocks(batches, MAX_BLOCK_ROWS):
+                block = coding.block(*columns)
+                parts = {"folds": folds, "codes": block.codes, "hashes": block.hashes, "signs": block.signs}
+                yield pa.record_batch({name: [part.tobytes()] for name, part in parts.items()})
+
+        full_waves = cores * math.ceil(n_rows / (cores * MAX_ROWS_PER_TASK))
+        n_tasks = max(min(math.ceil(n_rows / MIN_ROWS_PER_TASK), full_waves), 1)
+        marks = fold.cast("short"), F.xxhash64(F.lit(settings.seed), row_key).alias("hash"), F.col(label).cast("byte")
+        blocks = rows.select(*marks, *values).mapInArrow(pack, _BLOCKS)
+        shared_folder(rows.sparkSession)
+        self._settings, self._coding, self._packed = settings, coding, blocks.repartition(n_tasks).persist()
+        self._packed.count()
 
     def fit(self, without_fold: int = -1) -> BoostedTrees:
         """Fit on all rows but those of one fold."""
-        settings = self._settings
-        estimator = GBTClassifier(
-            lossType="logistic",
-            maxIter=settings.n_trees,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            seed=settings.seed,
-            checkpointInterval=TREES_PER_CHECKPOINT,
-        )
-        return BoostedTrees(estimator.fit(self._rows.where(F.col("fold") != without_fold)))
+        settings, coding = self._settings, self._coding
+
+        def unpack(packed: Sequence[bytes]) -> Block:
+            types = np.int16, coding.code_type, np.uint32, np.int8
+            folds, codes, hashes, signs = map(np.frombuffer, packed, types)
+            kept = np.flatnonzero(folds != without_fold)
+            return Block(codes.reshape(-1, len(folds)).take(kept, 1), hashes[kept], signs[kept])
+
+        blocks = self._packed.rdd.map(unpack)
+        if blocks.getNumPartitions() == 1:
+            # A single task's tallies are already the totals, so it grows the same trees without a job per level.
+            grown = blocks.mapPartitions(lambda own: _boost(_TaskRows(own, coding), coding, settings)).collect()
+            return BoostedTrees(coding.thresholds, [Tree(*tree) for tree in grown])
+        with _ClusterRows(self._packed.sparkSession, blocks, coding) as rows:
+            return BoostedTrees(coding.thresholds, [Tree(*tree) for tree in _boost(rows, coding, settings)])
 
     def __exit__(self, *_) -> None:
-        # Spark's cleaner removes a checkpoint once nothing refers to it.
-        del self._rows
+        self._packed.unpersist()
 
 
-def _labelled_vectors(rows: DataFrame, features: Sequence[Column], label: str, *more: Column) -> DataFrame:
-    return rows.select(feature_vector(features).alias("features"), F.col(label).cast("double").alias("label"), *more)
+class _TaskRows:
+    """The blocks of a fit that has too few rows for a second task."""
+
+    def __init__(self, blocks: Iterable[Block], coding: Coding):
+        self._blocks, self._coding = blocks, coding
+
+    def advance(self, last: Tree | None, number: int, row_share: float) -> None:
+        self._blocks = [self._coding.advance(block, last, number, row_share) for block in self._blocks]
+
+    def tally(self, splits: Sequence[Split], wanted: Sequence[int]) -> np.ndarray:
+        return self._coding.tally(self._blocks, splits, wanted)
+
+
+class _ClusterRows(AbstractContextManager):
+    """The blocks of a fit, cached anew for each tree. As an RDD, they need no planning for each of the many jobs."""
+
+    def __init__(self, spark: SparkSession, blocks: RDD, coding: Coding):
+        self._blocks, self._cached = blocks.map(tuple), []
+        self._coding = share(spark, coding)
+
+    def advance(self, last: Tree | None, number: int, row_share: float) -> None:
+        coding, last = self._coding, last and tuple(last)
+        advanced = self._blocks.map(lambda block: tuple(coding.value.advance(block, last, number, row_share)))
+        self._blocks = advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+        self._cached.append(self._blocks)
+        if number and number % TREES_PER_CHECKPOINT == 0:
+            self._blocks.checkpoint()
+
+    def tally(self, splits: Sequence[Split], wanted: Sequence[int]) -> np.ndarray:
+        coding = self._coding
+        tallies = self._blocks.mapPartitions(lambda blocks: [coding.value.tally(blocks, splits, wanted)])
+        is_many = tallies.getNumPartitions() > MAX_TALLIES_TO_DRIVER
+        totals = tallies.treeReduce(np.add) if is_many else sum(tallies.collect())
+        while len(self._cached) > 1:
+            self._cached.pop(0).unpersist()
+        return totals
+
+    def __exit__(self, *_) -> None:
+        for blocks in self._cached:
+            blocks.unpersist()
+        self._coding.destroy()
+
+
+def _boost(rows: _TaskRows | _ClusterRows, coding: Coding, settings: BoostingSettings) -> Iterator[tuple]:
+    """The splits and leaf values of one tree after another."""
+    tree = None
+    for number in range(settings.n_trees):
+        rows.advance(tree, number, settings.row_share)
+        tree = _grow(rows, coding, settings, number)
+        yield tuple(tree)
+
+
+def _grow(rows: _TaskRows | _ClusterRows, coding: Coding, settings: BoostingSettings, number: int) -> Tree:
+    """A regression tree on the residuals of the drawn rows, from one tally per level."""
+    random, n_features = np.random.default_rng([settings.seed % 2**64, number]), len(coding.thresholds)
+    splits, histograms = [], {0: rows.tally([], [0])[:, 0]}
+    totals = [histograms[0][:, : coding.n_cells[0]].sum(axis=1)]
+    for depth in range(1, settings.max_depth + 1):
+        siblings = []
+        for leaf, histogram in histograms.items():
+            is_tried = random.permutation(n_features) < settings.feature_share * n_features
+            feature, split_bin, gain, left, right = coding.best_split(histogram, is_tried)
+            if gain > 0:
+                splits.append((leaf, feature, split_bin, gain))
+                totals[leaf] = left
+                totals.append(right)
+                siblings.append((*sorted([leaf, len(splits)], key=lambda child: totals[child][0]), histogram))
+        if not siblings or depth == settings.max_depth:
+            break
+        tallied, histograms = rows.tally(splits, [smaller for smaller, *_ in siblings]), {}
+        for slot, (smaller, larger, parent) in enumerate(siblings):
+            histograms |= {smaller: tallied[:, slot], larger: parent - tallied[:, slot]}
+    counts, residuals = np.transpose(totals)
+    return Tree(splits, (settings.learning_rate if number else 1) * residuals / RESIDUAL_STEPS / np.maximum(counts, 1))
+
+
+def _as_doubles(features: Sequence[Column]) -> list[Column]:
+    return [feature.cast("double").alias(f"x{index}") for index, feature in enumerate(features)]

@@ -8,9 +8,11 @@ the same draws and the forest does not depend on how the work is divided.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 
 N_BINS = 256
 NO_SPLIT = N_BINS - 1
@@ -72,14 +74,14 @@ def to_bins(columns: list[np.ndarray], edges: list[list[float]]) -> np.ndarray:
 
 def bootstrap_marks(row_hashes: np.ndarray, labels: np.ndarray, tree: int) -> np.ndarray:
     """One byte per row: twice the number of times the tree's bootstrap draws it, plus its label."""
-    draws = np.searchsorted(_POISSON_STEPS, _mix(row_hashes.view(np.uint64) + np.uint64(tree)))
+    draws = np.searchsorted(_POISSON_STEPS, mix(row_hashes.view(np.uint64) + np.uint64(tree)))
     return (2 * draws + labels).astype(np.uint8)
 
 
 def tried_features(nodes: np.ndarray, tree: int, n_features: int, settings: ForestSettings) -> np.ndarray:
     """The random features that each node may split on."""
-    stream = _mix(np.array([settings.seed], dtype=np.int64).view(np.uint64)) + np.uint64(tree << 40)
-    draws = _mix(_mix(stream + nodes.astype(np.uint64))[:, None] + np.arange(n_features, dtype=np.uint64))
+    stream = mix(np.array([settings.seed], dtype=np.int64).view(np.uint64)) + np.uint64(tree << 40)
+    draws = mix(mix(stream + nodes.astype(np.uint64))[:, None] + np.arange(n_features, dtype=np.uint64))
     return np.argsort(draws, axis=1)[:, : settings.features_per_split]
 
 
@@ -154,8 +156,7 @@ def split_nodes(
 
 def grow(bins: np.ndarray, marks: np.ndarray, tree: int, root: int, settings: ForestSettings) -> dict[str, np.ndarray]:
     """Grow the branch below node ``root`` from all of its rows, level by level."""
-    # Once glibc has seen a large block freed, it stops returning each level's arrays to the kernel.
-    np.empty(30 << 20, dtype=np.uint8)
+    reuse_freed_memory()
     nodes, rows, at = np.array([root]), np.arange(len(bins)), np.zeros(len(bins), dtype=np.int64)
     levels = []
     while len(nodes):
@@ -171,7 +172,26 @@ def grow(bins: np.ndarray, marks: np.ndarray, tree: int, root: int, settings: Fo
     return {name: np.concatenate([level[name][level["open_rows"] == 0] for level in levels]) for name in levels[0]}
 
 
-def _mix(values: np.ndarray) -> np.ndarray:
+def in_blocks(batches: Iterator[pa.RecordBatch], n_rows: int) -> Iterator[list[np.ndarray]]:
+    """The columns of a task's rows, ``n_rows`` at a time."""
+    reuse_freed_memory()
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        while sum(map(len, waiting)) >= n_rows:
+            table = pa.Table.from_batches(waiting)
+            waiting = table[n_rows:].to_batches()
+            yield [column.to_numpy() for column in table[:n_rows].columns]
+    if sum(map(len, waiting)):
+        yield [column.to_numpy() for column in pa.Table.from_batches(waiting).columns]
+
+
+def reuse_freed_memory() -> None:
+    """Once glibc has seen a large block freed, it stops returning each step's arrays to the kernel."""
+    np.empty(30 << 20, dtype=np.uint8)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 output function (Steele, Lea and Flood, 2014)."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
     values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
