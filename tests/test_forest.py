@@ -127,3 +127,21 @@ def test_impossible_settings_are_refused(setting):
 
 def test_a_single_class_is_predicted_with_certainty(rows):
     assert set(to_pandas(score(fit(rows.where(F.col("liked") == 1)), rows))["p"]) == {1.0}
+
+
+def test_nodes_tallied_alone_and_together_split_alike(monkeypatch):
+    rng, grown = np.random.default_rng(1), []
+    bins = rng.integers(0, [2, 5, 40, 256, 1], (3000, 5)).astype(np.uint8)
+    marks = (2 * rng.integers(1, 13, 3000) + (bins[:, 2] + rng.integers(0, 40, 3000) > 40)).astype(np.uint8)
+    monkeypatch.setattr(trees, "POOLED_VALUES", 1000)
+    for small_rows in (0, 200, 3000):
+        monkeypatch.setattr(trees, "SMALL_NODE_ROWS", small_rows)
+        grown.append(sorted(zip(*trees.grow(bins, marks, 0, 1, SMALL).values())))
+    assert grown[0] == grown[1] == grown[2]
+
+
+def test_flags_are_shuffled_as_single_bits():
+    lines = np.random.default_rng(2).integers(0, [2] * 11 + [256, 3, 1], (500, 14)).astype(np.uint8).T
+    columns = trees.Columns(lines)
+    assert columns.records().shape == (500, 4)
+    assert (trees.lines_of(columns.records(), columns.is_flag) == lines).all()
