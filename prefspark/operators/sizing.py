@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from contextlib import AbstractContextManager
 
-from prefspark.session import shuffle_partitions
+from pyspark.sql import DataFrame, SparkSession
+
+from prefspark.session import overriding, shuffle_partitions
 
 MIN_BYTES_PER_TASK = 64 << 10
 MAX_BYTES_PER_TASK = 16 << 20
 SELF_SPLITTING_BYTES_PER_CORE = 4 << 20
 
+# A row of a few ids takes some 10 bytes in a file and over 100 in a hash table or a sort.
+NARROW_ROWS_PER_TASK = 1_000_000
+NARROW_BYTES_PER_TASK = 8 << 20
+
 
 def estimated_bytes(df: DataFrame) -> int:
     """The optimizer's size estimate: close for stored tables, and far too high after a join."""
@@ -34,6 +40,16 @@ def tasks_for(df: DataFrame) -> int:
     return min(max(busy_cores, size // MAX_BYTES_PER_TASK, 1), shuffle_partitions(spark))
 
 
+def small_tasks(spark: SparkSession, n_rows: int) -> AbstractContextManager:
+    """Within the block, scans and shuffles of about ``n_rows`` narrow rows give each task a bounded part."""
+    conf = spark._jsparkSession.sessionState().conf()
+    return overriding(spark, {
+        "spark.sql.shuffle.partitions": max(shuffle_partitions(spark), n_rows // NARROW_ROWS_PER_TASK),
+        "spark.sql.files.maxPartitionBytes": min(conf.filesMaxPartitionBytes(), NARROW_BYTES_PER_TASK),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": NARROW_BYTES_PER_TASK,
+    })
+
+
 def across_cores(df: DataFrame, *by: str) -> DataFrame:
     """Spread a table that is too small for Spark to split, ahead of costly work on each row.
 

@@ -18,7 +18,8 @@ from prefspark.functions.arithmetic import sum_or_zero
 from prefspark.functions.labels import side
 from prefspark.operators.ordering import number_rows, top_per_group
 from prefspark.operators.selection import OrderStatistics
-from prefspark.sources.scratch import materialize
+from prefspark.operators.sizing import small_tasks
+from prefspark.sources.scratch import materialize, supersede
 
 # The study's standard settings: folds, test share, seed, and each user's held-out rows per holdout.
 N_FOLDS = 5
@@ -136,11 +137,12 @@ def standard_test_sides() -> dict[str, Column]:
 def split_overlap(rows: DataFrame, test_sides: Mapping[str, Column]) -> DataFrame:
     """Per split, the test rows whose user or movie is not in training, or whose pair is."""
     user, movie = F.col("user_id"), F.col("item_id")
-    groups = rows.groupingSets([[user], [movie], [user, movie]], user, movie).agg(
+    marked = materialize(rows.select(user, movie, *(is_test.alias(name) for name, is_test in test_sides.items())))
+    groups = marked.groupingSets([[user], [movie], [user, movie]], user, movie).agg(
         (F.grouping(movie) == 1).alias("per_user"),
         (F.grouping(user) == 1).alias("per_movie"),
         F.count("*").alias("n_rows"),
-        *(F.count_if(is_test).alias(name) for name, is_test in test_sides.items()),
+        *(F.count_if(name).alias(name) for name in test_sides),
     )
 
     def audit(name: str) -> Column:
@@ -154,7 +156,9 @@ def split_overlap(rows: DataFrame, test_sides: Mapping[str, Column]) -> DataFram
         sums = (sum_or_zero(F.when(applies, F.col(name))).alias(figure) for figure, applies in counted.items())
         return F.struct(F.lit(name).alias("split_name"), *sums)
 
-    return groups.agg(F.array(*map(audit, test_sides)).alias("splits")).select(F.inline("splits"))
+    audits = groups.agg(F.array(*map(audit, test_sides)).alias("splits")).select(F.inline("splits"))
+    with small_tasks(rows.sparkSession, marked.count()):
+        return supersede(marked, audits)
 
 
 def _exact(share: Fraction | float) -> Fraction:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import pickle
-from collections.abc import Callable, Iterable
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import Broadcast, cloudpickle, inheritable_thread_target
@@ -26,6 +28,10 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Per session and setting, its own value followed by those of the blocks that override it.
+_overrides: dict[tuple[SparkSession, str], list] = {}
+_overrides_lock = threading.Lock()
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults; master and memory come from ``spark-submit``."""
@@ -49,6 +55,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def overriding(spark: SparkSession, settings: Mapping[str, int]) -> Iterator[None]:
+    """Change SQL settings for the actions within the block. Blocks of several threads may overlap."""
+    with _overrides_lock:
+        for name, value in settings.items():
+            _overrides.setdefault((spark, name), [spark.conf.get(name, None)]).append(value)
+            spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        with _overrides_lock:
+            for name, value in settings.items():
+                values = _overrides[spark, name]
+                values.remove(value)
+                if values[-1] is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, values[-1])
+                if len(values) == 1:
+                    del _overrides[spark, name]
+
+
 class _WithCode:
     """Unpickles as its value. A plain broadcast would name the value's class instead of sending it."""
 

@@ -106,3 +106,17 @@ def test_holdout_files_keep_every_line_and_a_rerun_replaces_them(spark, tmp_path
     split_rating_files(spark, str(tmp_path), 2, 3, 3, paths)
     assert file_bytes(tmp_path / "test") == b" 7 \xe9\r\n\t\n7\n"
     assert file_bytes(tmp_path / "train") == b"7\ta\n007\tb\n\n007 c\n"
+
+
+def test_the_overlap_audit_takes_more_tasks_for_more_rows(spark, monkeypatch):
+    supersede, before, n_tasks = splits.supersede, spark.conf.getAll, []
+
+    def watching(*tables):
+        n_tasks.append(sizing.shuffle_partitions(spark))
+        return supersede(*tables)
+
+    monkeypatch.setattr(splits, "supersede", watching)
+    monkeypatch.setattr(sizing, "NARROW_ROWS_PER_TASK", 10)
+    rows = spark.range(200).withColumns({"user_id": F.col("id") % 150, "item_id": F.lit(1)})
+    assert rows_of(splits.split_overlap(rows, {"head": F.col("id") < 60})) == [("head", 60, 10, 0, 50)]
+    assert n_tasks == [20] and spark.conf.getAll == before
