@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from prefspark.functions.arithmetic import add_up, sum_or_zero
 from prefspark.functions.labels import side
 from prefspark.operators import splits
-from prefspark.operators.sizing import tasks_for
 from prefspark.schema import RATINGS
 from prefspark.session import in_parallel
 from prefspark.sources.delimited import ENCODING, write_delimited
@@ -54,7 +53,7 @@ def write_standard_splits(ratings: DataFrame, output: str) -> DataFrame:
         for name, is_test in splits.standard_test_sides().items()
         for side_name in SIDES
     }
-    rows = sort_interactions(splits.with_standard_splits(ratings), tasks_for(ratings)).persist()
+    rows = sort_interactions(splits.with_standard_splits(ratings)).persist()
 
     def write(data_set: tuple[str, str]) -> None:
         members = rows.where(data_sets[data_set]).select(*RATINGS.names)
@@ -68,10 +67,14 @@ def write_standard_splits(ratings: DataFrame, output: str) -> DataFrame:
         rows.unpersist()
 
 
-def sort_interactions(ratings: DataFrame, n_parts: int) -> DataFrame:
-    """Sort numerically by user and movie, nulls first. ``line_no`` lets Spark divide a hot pair."""
+def sort_interactions(ratings: DataFrame, n_parts: int | None = None) -> DataFrame:
+    """Sort numerically by user and movie, nulls first. ``line_no`` lets Spark divide a hot pair.
+
+    Without ``n_parts``, the partitions must already be ascending ranges, and nothing is shuffled.
+    """
     order = ["user_id", "item_id", "line_no"]
-    return ratings.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+    in_ranges = ratings if n_parts is None else ratings.repartitionByRange(n_parts, *order)
+    return in_ranges.sortWithinPartitions(*order)
 
 
 def _describe(rows: DataFrame, data_sets: Mapping[tuple[str, str], Column]) -> DataFrame:

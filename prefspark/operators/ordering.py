@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from prefspark.operators.sizing import NARROW_ROWS_PER_TASK, tasks_for
 from prefspark.session import shuffle_partitions
 
 ROWS_PER_SLICE = 100_000
@@ -52,10 +53,15 @@ class Slices:
         # The generator stops the optimizer from unfolding all steps into one expression of exponential size.
         return rows.withColumn("_slice", F.explode(F.array(2 * below + on_boundary.cast("int")))).drop("_point")
 
+    def deal(self, rows: DataFrame, n_parts: int) -> DataFrame:
+        """Shuffle the rows into ``n_parts`` partitions of consecutive slices, numbered in ``_part``."""
+        part = F.floor(F.col("_slice") / (2 * len(self._boundaries) + 1) * n_parts).cast("int")
+        return self.assign(rows).withColumn("_part", part).drop("_slice").repartitionById(n_parts, "_part")
+
     def with_earlier(self, rows: DataFrame, measures: Mapping[str, Column], total: Callable = F.sum) -> DataFrame:
         """Add ``_earlier_<name>``: each measure's ``total`` over the key's earlier slices, if it has any."""
         address = [*self.keys, "_slice"]
-        totals = self.assign(self._rows_of_divided_keys()).groupBy(*address).agg(
+        totals = self.assign(self.rows_of_divided_keys()).groupBy(*address).agg(
             *(total(measure).alias(name) for name, measure in measures.items())
         )
         earlier = Window.partitionBy(*self.keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
@@ -75,7 +81,7 @@ class Slices:
     def _as_array(self, points: list[str]) -> Column:
         return F.from_json(F.lit(f"[{','.join(points)}]"), ArrayType(self._point_type))
 
-    def _rows_of_divided_keys(self) -> DataFrame:
+    def rows_of_divided_keys(self) -> DataFrame:
         """Only a key that occurs in a boundary can lie in more than one slice."""
         if not self.keys:
             return self.df
@@ -97,6 +103,22 @@ def number_rows(df: DataFrame, order: Sequence[str], name: str, within: Sequence
     return slices.add_earlier(numbered, {name: F.lit(1)})
 
 
+def number_first_rows(df: DataFrame, key: str, order: str, k: int, name: str, then: Sequence[str] = ()) -> DataFrame:
+    """Add ``name``: 1 to ``k`` for the first rows of each ``key`` by ``order``, and ``k + 1`` for all others.
+
+    The rows are shuffled once, into ascending ranges of ``(key, *then, order)``. For the few keys that
+    may lie in several ranges, the first rows are found beforehand and broadcast.
+    """
+    slices = Slices(df, [key], [*then, order])
+    divided = top_per_group(slices.rows_of_divided_keys().select(key, order), [key], [order], k, name)
+    firsts = divided.groupBy(F.col(key).alias("_key")).agg(F.sort_array(F.collect_list(order)).alias("_firsts"))
+    dealt = slices.deal(df, max(tasks_for(df), df.count() // NARROW_ROWS_PER_TASK))
+    numbered = dealt.withColumn(name, F.row_number().over(Window.partitionBy("_part", key).orderBy(order)))
+    position = F.nullif(F.coalesce(F.array_position("_firsts", F.col(order)).cast("int"), name), F.lit(0))
+    joined = numbered.join(F.broadcast(firsts), F.col(key).eqNullSafe(F.col("_key")), "left")
+    return joined.select(*df.columns, F.least(position, F.lit(k + 1)).alias(name))
+
+
 def running_offsets(
     df: DataFrame,
     order: Sequence[str],

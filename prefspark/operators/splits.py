@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from prefspark.functions.arithmetic import sum_or_zero
 from prefspark.functions.labels import side
-from prefspark.operators.ordering import number_rows, top_per_group
+from prefspark.operators.ordering import number_first_rows, number_rows
 from prefspark.operators.selection import OrderStatistics
 from prefspark.operators.sizing import small_tasks
 from prefspark.sources.scratch import materialize, supersede
@@ -119,12 +119,11 @@ def class_quotas(sizes: Mapping[Hashable, int], test_share: Fraction = TEST_SHAR
 def with_standard_splits(ratings: DataFrame) -> DataFrame:
     """Add ``fold`` and ``user_position``, which decide a row's side in all standard splits.
 
-    Only the rows that a holdout can take are ranked. All later ones get the position after the last.
+    Rows after those that a holdout can take all get the position after the last. The partitions of
+    the result are ascending ranges of user, movie and line.
     """
     last = max(stop for _, stop in HOLDOUT_RANGES.values())
-    first_rows = top_per_group(ratings.select("user_id", "line_no"), ["user_id"], ["line_no"], last, "user_position")
-    placed = contiguous_folds(ratings).join(first_rows.drop("user_id"), "line_no", "left")
-    return placed.fillna(last + 1, ["user_position"])
+    return number_first_rows(contiguous_folds(ratings), "user_id", "line_no", last, "user_position", then=["item_id"])
 
 
 def standard_test_sides() -> dict[str, Column]:

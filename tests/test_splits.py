@@ -8,11 +8,11 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from prefspark.jobs.split_files import split_rating_files
+from prefspark.jobs.split_files import sort_interactions, split_rating_files
 from prefspark.operators import sizing, splits
 from prefspark.plans import splits as plans
 from prefspark.plans.shared_sql import KNOWN_RATINGS, LIKED
-from tests.support import assert_same_rows, file_bytes, rows_of, run_sql, to_pandas
+from tests.support import assert_same_rows, file_bytes, physical_plan, rows_of, run_sql, to_pandas
 
 
 def labelled(spark, n_rows, n_liked):
@@ -120,3 +120,16 @@ def test_the_overlap_audit_takes_more_tasks_for_more_rows(spark, monkeypatch):
     rows = spark.range(200).withColumns({"user_id": F.col("id") % 150, "item_id": F.lit(1)})
     assert rows_of(splits.split_overlap(rows, {"head": F.col("id") < 60})) == [("head", 60, 10, 0, 50)]
     assert n_tasks == [20] and spark.conf.getAll == before
+
+
+def test_one_shuffle_places_and_sorts_the_rows_even_of_hot_users(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr("prefspark.operators.ordering.NARROW_ROWS_PER_TASK", 500)
+    line = F.col("id")
+    user = F.when(line % 3 == 0, 7).when(line % 3 == 1, line % 100)
+    rows = spark.range(6000).select(line.alias("line_no"), user.alias("user_id"), (F.hash(line) % 9).alias("item_id"))
+    placed = sort_interactions(splits.with_standard_splits(rows))
+    assert "SortMergeJoin" not in physical_plan(placed) and "rangepartitioning" not in physical_plan(placed)
+    found = to_pandas(placed.withColumn("task", F.spark_partition_id()))
+    assert found.equals(found.sort_values(["user_id", "item_id", "line_no"], na_position="first"))
+    assert (found["user_position"] == found.groupby("user_id", dropna=False)["line_no"].rank().clip(upper=21)).all()
+    assert found["task"].value_counts().max() < 1000
