@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from prefspark.models import validation
 from prefspark.operators import features, joins, profiles, scaling, splits
 from prefspark.schema import FEATURES
+from prefspark.session import overriding
 from prefspark.sources.scratch import new_folder
 from prefspark.sources.tables import read_base_tables, read_table, read_tables, write_table
 
@@ -47,7 +48,9 @@ def training_matrix(spark: SparkSession, data_dir: str, output: str | None = Non
     split = validation.split_feature_table(*read_base_tables(spark, data_dir))
     scaler = scaling.Scaler.fit(validation.train_side(split))
     scaled = scaler.transform(split).select("line_no", "side", "liked", *FEATURES)
-    return write_table(scaled, f"{output or new_folder(spark, 'features')}/training_matrix", "side")
+    # With a file open for each side, a task need not sort, and spill, its wide rows by side.
+    with overriding(spark, {"spark.sql.maxConcurrentOutputFileWriters": 4}):
+        return write_table(scaled, f"{output or new_folder(spark, 'features')}/training_matrix", "side")
 
 
 def holdout_features(spark: SparkSession, data_dir: str) -> DataFrame:

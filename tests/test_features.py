@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,12 @@ def test_the_training_matrix_is_the_feature_table_scaled_by_its_train_side(spark
     np.testing.assert_allclose(matrix[list(FEATURES)], expected, rtol=1e-9, atol=1e-9)
     assert spark.read.parquet(str(tmp_path / "training_matrix/side=train")).count() == len(train)
     assert spark.read.parquet(str(tmp_path / "training_matrix/side=test")).count() == math.ceil(len(table) / 5)
+
+
+def test_both_sides_of_the_training_matrix_are_written_without_a_sort(spark, awkward_dir, tmp_path):
+    matrix = plans.training_matrix(spark, awkward_dir, str(tmp_path))
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    write = spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+    assert "training_matrix" in write and ") Sort" not in write
+    sizes = [(name, len(pq.read_table(tmp_path / "training_matrix" / f"side={name}"))) for name in ("test", "train")]
+    assert sizes == rows_of(matrix.groupBy("side").count())
