@@ -13,6 +13,7 @@ from prefspark.functions.labels import liked
 from prefspark.operators.features import PAIR, mark_rated
 from prefspark.operators.joins import lookup
 from prefspark.operators.matching import best_unrated_matches, most_popular_unrated
+from prefspark.operators.sizing import small_tasks
 from prefspark.session import in_parallel
 from prefspark.sources.scratch import materialize
 
@@ -30,6 +31,11 @@ def backtest(
     A user's targets are the catalogue movies that they like in a 'test' row and have no 'train' row
     for. Users count if they have a target and a 'train' row of a catalogue movie.
     """
+    with small_tasks(split.sparkSession, split.count()):
+        return materialize(_compare(split, movies, recommenders, k))
+
+
+def _compare(split: DataFrame, movies: DataFrame, recommenders: Mapping[str, Recommender], k: int) -> DataFrame:
     is_train = F.col("side") == "train"
     rows = materialize(split.select("line_no", *PAIR, liked().alias("liked"), "side"))
     known = lookup(rows, movies.select("item_id"), "item_id", "line_no", "left_semi")
