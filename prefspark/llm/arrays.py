@@ -16,6 +16,16 @@ CHUNK_BYTES = 1 << 20
 _BYTES_PER_TEXT = 64
 
 
+def return_freed_memory() -> None:
+    """Give the memory that this Python worker no longer uses back to the system.
+
+    Arrow's own allocator and NumPy's each keep their peak. From the first call on they share one heap.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.set_memory_pool(pa.system_memory_pool())
+    pa.default_memory_pool().release_unused()
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """The SplitMix64 output function (Steele, Lea and Flood, 2014) on unsigned 64-bit numbers."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)

@@ -26,6 +26,7 @@ from prefspark.llm.arrays import (
     owners_of,
     ranges,
     raw_bytes,
+    return_freed_memory,
     run_offsets,
 )
 from prefspark.llm.seating import PitmanYor
@@ -40,7 +41,7 @@ END = 0
 # number of slices in which it scores a cell.
 CHUNK_BYTES = 8 << 20
 MERGE_EVERY = 1_500_000
-SCORING_STEPS = 8
+SCORING_STEPS = 16
 
 # So many tokens have at most 2**16 distinct keys, and can name each in two bytes.
 TOKENS_PER_ROW = 1 << 15
@@ -89,6 +90,7 @@ class Grid:
             context, word = ~keys[bigrams >> 32], keys[bigrams & 0xFFFFFFFF]
             cell = _part(context, self.side) * self.side + _part(word, self.side)
             yield _blocks(cell, context_key=context, word_key=word, occurrences=counts)
+        return_freed_memory()
 
     def merge_cell(self, batches: Iterator[pa.RecordBatch]) -> pa.RecordBatch:
         """Add up a cell's counts as they stream in, guess a seating, and introduce its keys to their homes.
@@ -99,8 +101,9 @@ class Grid:
         for batch in batches:
             if sum(len(part[0]) for part in parts[1:]) > MERGE_EVERY:
                 keys, context, word, customers = _summed(parts)
-                parts = [(keys[context], keys[word], customers)]
-            parts.append([_read(batch, name) for name in ("context_key", "word_key", "occurrences")])
+                parts = [[keys[context], keys[word], customers]]
+                del context, word, customers
+            parts.append([_read(batch, name).copy() for name in ("context_key", "word_key", "occurrences")])
         keys, context, word, customers = _summed(parts)
         once, first_guess = customers == 1, np.round(customers**self.contexts.discount)
         tallies = {"count": customers, "fixed_tables": once, "tables": ~once * first_guess}
@@ -177,6 +180,7 @@ class Grid:
                 "chunk": pa.repeat(rows["row_hash"][0], len(offsets) - 1),
                 "doc_id": as_lists(rows["doc_id"].take(texts), per_row),
             })
+        return_freed_memory()
 
     def score_cell(self, sent: pa.Table, model: pa.Table, n_samples: int) -> pa.Table:
         """The ``results`` of :meth:`_CellModel.score` for a cell's tokens, by the ``chunk`` that sent them."""
@@ -239,11 +243,12 @@ class _CellModel:
 
 def gather_home(introductions: pa.Table) -> pa.Table:
     """A home's keys with their totals and their users, and as messages the first tallies of those that can change."""
-    place, keys = pd.factorize(_read(introductions, "key"), sort=True)
+    place, keys = pd.factorize(_read(introductions, "key"), sort=True, size_hint=1 << 17)
     count, fixed = (np.bincount(place, _read(introductions, name)) for name in ("count", "fixed_tables"))
     user = np.repeat(introductions["sender"].to_numpy(), _lengths(introductions, "key"))
     slot, tables, is_word = _read(introductions, "slot"), _read(introductions, "tables"), keys >= 0
     moves = tables > 0
+    return_freed_memory()
     return pa.table(_one_row(
         introductions, _blocks(user[moves], slot=slot[moves], place=place[moves], tables=tables[moves]),
         key=keys, count=count, fixed_tables=fixed, user=user, place=place,
@@ -262,21 +267,33 @@ def sum_results(of_chunk: pa.Table) -> pa.Table:
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Every token, ends included, as a position in the sorted distinct keys; those keys; and each text's offset."""
-    words = Words.split(texts)
-    tokens = np.insert((words.hashes() >> 1).view(np.int64), words.offsets[1:], END)
-    return *pd.factorize(tokens, sort=True, size_hint=len(tokens) // 8), words.offsets + np.arange(len(words.offsets))
-
-
-def _summed(parts: list[Sequence[np.ndarray]]) -> tuple[np.ndarray, ...]:
-    """The sorted keys of some counted bigrams, and each distinct bigram's two slots and total."""
-    (context, contexts), (word, words) = (
-        pd.factorize(np.concatenate([part[end] for part in parts]), sort=True, size_hint=1 << 17) for end in (0, 1)
-    )
-    codes = _code(context, word)
-    order = np.argsort(codes, kind="stable")
-    firsts = run_offsets(codes[order])[:-1]
-    totals = np.add.reduceat(np.concatenate([part[2] for part in parts])[order], firsts, dtype=np.int64)
-    return np.append(contexts, words), context[order[firsts]], word[order[firsts]] + len(contexts), totals
+    tokens, lengths = [], []
+    for words in (Words.split(texts[chunk]) for chunk in chunks(texts)):
+        tokens.append(np.insert((words.hashes() >> 1).view(np.int64), words.offsets[1:], END))
+        lengths.append(np.diff(words.offsets) + 1)
+    tokens = np.concatenate(tokens)
+    return *pd.factorize(tokens, sort=True, size_hint=len(tokens) // 8), offsets_of(np.concatenate(lengths))
+
+
+def _summed(parts: list[list[np.ndarray]]) -> tuple[np.ndarray, ...]:
+    """The sorted keys of some counted bigrams, and each distinct bigram's two slots and total.
+
+    The parts are emptied column by column, so that no column is held in two forms for long.
+    """
+
+    def next_column() -> np.ndarray:
+        return np.concatenate([part.pop(0) for part in parts])
+
+    codes, contexts = pd.factorize(next_column(), sort=True, size_hint=1 << 17)
+    word, words = pd.factorize(next_column(), sort=True, size_hint=1 << 17)
+    codes <<= 32
+    codes |= word
+    del word
+    counts = next_column()[np.argsort(codes, kind="stable")]
+    codes.sort(kind="stable")
+    firsts = run_offsets(codes)[:-1]
+    codes, totals = codes[firsts], np.add.reduceat(counts, firsts, dtype=np.int64)
+    return np.append(contexts, words), (codes >> 32).astype(np.int32), codes.astype(np.int32) + len(contexts), totals
 
 
 def _part(keys: np.ndarray, n_parts: int) -> np.ndarray:

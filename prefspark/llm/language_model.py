@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row
 from pyspark.sql import functions as F
 
+from prefspark.llm.arrays import return_freed_memory
 from prefspark.llm.bigram_blocks import Grid, Root, gather_home, sum_results
 from prefspark.llm.documents import text
 from prefspark.llm.seating import PitmanYor
@@ -92,7 +93,9 @@ class LanguageModel:
         grid = Grid(side, settings.contexts, settings.root, settings.seed)
 
         def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield grid.merge_cell(batches)
+            cell = grid.merge_cell(batches)
+            return_freed_memory()
+            yield cell
 
         with freeing_shuffles(docs.sparkSession):
             counts = _texts(docs).select("text").mapInArrow(grid.count_bigrams, _COUNTS)
@@ -156,7 +159,7 @@ class LanguageModel:
         tokens = by_lane(self._tokens(texts, band, n_bands), F.pmod(F.xxhash64(*_TEXT), n_lanes))
         in_band = self.cells.where(F.col("block") % n_bands == band)
         with_model = tokens.cogroup(by_lane(in_band, F.explode(F.sequence(F.lit(0), n_lanes - 1))))
-        results = with_model.applyInArrow(lambda sent, model: grid.score_cell(sent, model, n_samples), _RESULTS)
+        results = with_model.applyInArrow(_tidy(lambda sent, model: grid.score_cell(sent, model, n_samples)), _RESULTS)
         return results.groupBy("chunk").applyInArrow(sum_results, _SCORES)
 
     def _back_off(self, left: DataFrame) -> DataFrame:
@@ -227,7 +230,18 @@ def _describe_keys(
 
 
 def _per_block(left: DataFrame, right: DataFrame, compute: Callable, schema: str) -> DataFrame:
-    return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(compute, schema)
+    return left.groupBy("block").cogroup(right.groupBy("block")).applyInArrow(_tidy(compute), schema)
+
+
+def _tidy(compute: Callable[[pa.Table, pa.Table], pa.Table]) -> Callable:
+    """Free a block's working memory before its result goes to the JVM, which then needs its own."""
+
+    def tidily(left: pa.Table, right: pa.Table) -> pa.Table:
+        result = compute(left, right)
+        return_freed_memory()
+        return result
+
+    return tidily
 
 
 def _messages(blocks: DataFrame) -> DataFrame:

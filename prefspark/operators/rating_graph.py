@@ -91,7 +91,7 @@ def rating_biases(ratings: DataFrame, iterations: int = 10, damping: float = 5.0
         return biases.select(F.col(key).alias("subject_id"), "n_ratings", (mean + F.col("bias")).alias("adjusted_mean"))
 
     hot = hot_ids(edges)
-    by_user, by_movie = (RepeatedLookup(edges, key, PAIR, hot) for key in PAIR)
+    by_user, by_movie = (RepeatedLookup(edges, key, PAIR, hot, summed_by=other) for key, other in (PAIR, PAIR[::-1]))
     with by_user, by_movie:
         movies = materialize(fit("item_id", edges.withColumn("bias", F.lit(0.0))))
         users = materialize(fit("user_id", by_movie.join(movies)))

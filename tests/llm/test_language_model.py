@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 from collections import Counter
 from functools import cache
 from itertools import product
@@ -146,3 +147,15 @@ def test_empty_tables(spark, model, no_docs):
     assert model.score(no_docs).isEmpty()
     scored = LanguageModel.fit(no_docs, QUICK).score(documents(spark, ["a b"]), n_bands=1)
     assert unordered(scored) == [(0, 3, 0, 0.0, 0.0, 1.0)]
+
+
+def test_tokenizing_a_chunk_takes_a_small_multiple_of_its_size():
+    texts = pa.array([b"one two six ten " * 500] * 1000)
+    tracemalloc.start()
+    try:
+        word, keys, offsets = bigram_blocks._tokens(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(keys) == 5 and len(word) == 2_001_000 and set(np.diff(offsets)) == {2001}
+    assert peak < 9 * texts.nbytes

@@ -5,6 +5,7 @@ from __future__ import annotations
 from itertools import product
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from prefspark.operators import joins, matching, rating_graph
 from prefspark.operators.shelf_search import ShelfTree
@@ -69,3 +70,13 @@ def test_matches_are_the_same_when_the_shelves_need_several_pages(spark, awkward
     monkeypatch.setattr(matching, "SHELVES_PER_PAGE", 20)
     monkeypatch.setattr(matching, "REACH_PER_BLOCK", 100)
     assert_same_rows(plans.best_unrated_matches(spark, awkward_dir), run_sql(BEST_UNRATED_MATCHES, awkward_dir))
+
+
+def test_the_rows_of_a_summed_key_stay_in_a_few_tasks(spark, without_broadcasts, monkeypatch):
+    monkeypatch.setattr(joins, "FACTS_PER_TASK", 300)
+    facts = rated(spark, product(range(60), range(60)))
+    with joins.RepeatedLookup(facts, "user_id", "line_no", summed_by="item_id") as by_user:
+        joined = by_user.join(spark.range(60).toDF("user_id")).select("item_id", F.spark_partition_id().alias("task"))
+        placed = rows_of(joined)
+    assert len(placed) == 3600 and len({task for _, task in placed}) > joins.MIN_TASKS_PER_BAND
+    assert len(set(placed)) <= 60 * joins.MIN_TASKS_PER_BAND
