@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import RandomForestClassifier
@@ -145,3 +147,15 @@ def test_flags_are_shuffled_as_single_bits():
     columns = trees.Columns(lines)
     assert columns.records().shape == (500, 4)
     assert (trees.lines_of(columns.records(), columns.is_flag) == lines).all()
+
+
+def test_trees_that_share_a_task_each_keep_their_own_root_and_depth(rows):
+    nodes = fit(rows, ForestSettings(n_trees=40, max_depth=2)).nodes
+    assert sorted(map(tuple, nodes.select("tree", "node").collect())) == list(product(range(40), range(1, 8)))
+
+
+def test_more_flags_than_fit_in_a_word_are_all_learned():
+    bins = np.random.default_rng(3).integers(0, 2, (3000, 40)).astype(np.uint8)
+    for flag in (0, 31, 39):
+        grown = trees.grow(bins, 2 + bins[:, flag], 0, 1, ForestSettings(features_per_split=40))
+        assert grown["feature"][0] == flag and grown["like_share"][1:].tolist() == [0, 1]
