@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from prefspark.jobs.derived_tables import write_derived_tables
 from prefspark.jobs.like_prediction import predict_delivery, run_study
 from prefspark.jobs.scoring import Scorer
-from prefspark.models import boosting, like_model, validation
+from prefspark.models import boosting, forest, like_model, validation
 from prefspark.models.boosting import BoostingSettings
 from prefspark.models.forest import ForestSettings
 from prefspark.models.like_model import LikeModel
+from prefspark.operators.features import feature_table
 from prefspark.plans import models as plans
 from prefspark.plans.features_sql import CANDIDATE_FEATURES
 from prefspark.plans.shared_sql import PLACED_RATINGS
@@ -301,3 +302,12 @@ def test_without_rows_tuning_and_retraining_keep_the_first_candidate(spark, empt
     tuned, retrained = plans.model_tuning_job(spark, empty_dir), plans.model_retraining_job(spark, empty_dir)
     assert rows_of(tuned.where("is_chosen"), "model", "max_depth", "n_test", "f1") == [("random_forest", 10, 0, 0)]
     assert rows_of(retrained, "model", "n_test", "is_published") == [("current", 0, True), ("retrained", 0, False)]
+
+
+def test_the_values_are_counted_once_for_all_models(ratings, movies, users, monkeypatch):
+    scans, count = [], boosting.value_cells
+    for module in (like_model, boosting, forest):
+        monkeypatch.setattr(module, "value_cells", lambda *inputs: scans.append(inputs) or count(*inputs))
+    folded = feature_table(ratings, movies, users).withColumn("fold", F.lit(0))
+    with like_model.TrainingSet(folded, SMALL) as training:
+        assert (training.n_rows, len(scans)) == (10, 1)
