@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 from itertools import product
 
 import numpy as np
@@ -159,3 +160,9 @@ def test_more_flags_than_fit_in_a_word_are_all_learned():
     for flag in (0, 31, 39):
         grown = trees.grow(bins, 2 + bins[:, flag], 0, 1, ForestSettings(features_per_split=40))
         assert grown["feature"][0] == flag and grown["like_share"][1:].tolist() == [0, 1]
+
+
+def test_weights_keep_the_native_type_after_they_were_sent_to_a_task(monkeypatch):
+    monkeypatch.setattr(trees, "_WEIGHTS", pickle.loads(pickle.dumps(trees._WEIGHTS)))
+    columns = trees.Columns(np.zeros((1, 3), np.uint8))
+    assert columns._weights(columns.marked(2)).dtype is np.dtype(np.int64)
