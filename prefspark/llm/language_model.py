@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, Observation, Row
+from pyspark.sql import Column, DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 
 from prefspark.llm.arrays import return_freed_memory
@@ -191,8 +191,9 @@ def _sample_seatings(
     fixed = homes.select("block", "fixed_tables", "n_types")
 
     def store(seated: DataFrame, sweep: int) -> tuple[DataFrame, int]:
-        needed, tables = seated if sweep >= settings.burn_in else seated.drop("mass"), Observation()
-        return materialize(needed.observe(tables, _total("n_tables"))), tables.get["n_tables"] or 0
+        # An Observation would leave the session unserializable, which breaks MLlib models that refer to it.
+        stored = materialize(seated if sweep >= settings.burn_in else seated.drop("mass"))
+        return stored, stored.agg(_total("n_tables")).first()[0] or 0
 
     def reseat_root(tallies: DataFrame, root: Root, sweep: int) -> tuple[DataFrame, Root]:
         drawn = _per_block(fixed, tallies, lambda home, sent: grid.reseat_home(home, sent, root, sweep), _SEATED_HOMES)

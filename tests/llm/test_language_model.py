@@ -11,7 +11,9 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
+from prefspark.functions.vectors import feature_vector
 from prefspark.llm import bigram_blocks, language_model
 from prefspark.llm.language_model import LanguageModel, ModelSettings
 from prefspark.llm.seating import MAX_EXACT_CUSTOMERS, PitmanYor
@@ -159,3 +161,8 @@ def test_tokenizing_a_chunk_takes_a_small_multiple_of_its_size():
         tracemalloc.stop()
     assert len(keys) == 5 and len(word) == 2_001_000 and set(np.diff(offsets)) == {2001}
     assert peak < 9 * texts.nbytes
+
+
+def test_mllib_models_still_work_in_the_session_of_a_fit(spark, model):
+    rows = spark.range(2).withColumn("features", feature_vector(["id"]))
+    assert RandomForestClassifier(labelCol="id", numTrees=1, bootstrap=False).fit(rows).evaluate(rows).accuracy == 1
