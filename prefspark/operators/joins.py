@@ -126,7 +126,8 @@ class RepeatedLookup(AbstractContextManager):
             copies = F.broadcast(table)
         else:
             bands, columns = self._laid_out(), self._hot.join_columns(self._on)
-            copies = self._hot.replicate(table, self._on).repartition(self._n_parts, *columns).hint("merge")
+            copies = self._hot.replicate(table, self._on)
+            copies = (copies.repartition(self._n_parts, *columns) if self._summed_by else copies).hint("merge")
         return reduce(DataFrame.union, (band.join(copies, columns) for band in bands)).drop("_piece")
 
     def _laid_out(self) -> list[DataFrame]:
