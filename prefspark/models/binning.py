@@ -39,14 +39,23 @@ def value_cells(rows: DataFrame, features: Sequence[Column]) -> Cells:
     """Count every row's values in one scan, which serves any number of :func:`bin_edges`."""
     dropped_bits, n_rows = DROPPED_BITS, ROWS_PER_COUNT
 
+    def cell_ends(ascending: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        cells = ascending.astype(np.float32).view(np.int32) >> dropped_bits
+        return cells, np.append(np.flatnonzero(cells[1:] != cells[:-1]), len(cells) - 1)
+
     def count_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = trees.in_blocks(batches, n_rows)
-        for feature, column in (numbered for block in blocks for numbered in enumerate(block)):
-            values = np.sort(column) + 0.0
-            cells = values.astype(np.float32).view(np.int32) >> dropped_bits
-            ends = np.append(np.flatnonzero(cells[1:] != cells[:-1]), len(cells) - 1)
-            counts = {"cell": cells[ends], "top": values[ends], "n_rows": np.diff(ends, prepend=-1)}
-            yield pa.record_batch({"feature": np.full(len(ends), feature), **counts})
+        found = {}
+        for block in trees.in_blocks(batches, n_rows):
+            for feature, column in enumerate(block):
+                values = np.sort(column) + 0.0
+                ends = cell_ends(values)[1]
+                tops, counts = map(np.append, found.get(feature, ([], [])), (values[ends], np.diff(ends, prepend=-1)))
+                order = tops.argsort(kind="stable")
+                ends = cell_ends(tops[order])[1]
+                found[feature] = tops[order[ends]], np.diff(counts[order].cumsum()[ends], prepend=0)
+        for feature, (tops, counts) in found.items():
+            cells = {"cell": cell_ends(tops)[0], "top": tops, "n_rows": counts.astype(np.int64)}
+            yield pa.record_batch({"feature": np.full(len(tops), feature), **cells})
 
     doubles = rows.select(*as_doubles(features))
     partial = doubles.mapInArrow(count_cells, "feature long, cell int, top double, n_rows long")

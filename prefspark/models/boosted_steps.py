@@ -9,28 +9,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import cache
-from itertools import islice
+from itertools import chain, islice
 from typing import NamedTuple
 
 import numpy as np
 
-from prefspark.models.trees import mix, reuse_freed_memory
+from prefspark.models.trees import mix, pick, reuse_freed_memory
 
-# Residuals lie between -4 and 4 and are kept in 16 bits. The lowest value marks a row that is not drawn.
+# Residuals lie between -4 and 4 and are kept in 16 bits.
 RESIDUAL_STEPS = 8191
-_NOT_DRAWN = -(2**15)
 
 # Features with few bins share a code of this many bits, and are tallied in one go.
-_CODE_BITS = 11
+_CODE_BITS = 8
 
 # One 64-bit sum holds both a count and a total of residuals, for up to 2**23 rows.
-MAX_BLOCK_ROWS = 1 << 17
-_BLOCKS_PER_SUM = 16
+MAX_BLOCK_ROWS = 1 << 16
+_BLOCKS_PER_SUM = 128
 _COUNT_SHIFT = 39
 
 # The leaf that is split, the feature, the last bin that stays, and the fall in squared error.
 Split = tuple[int, int, int, float]
 
+# The codes and the residuals of the rows of a block that one tree draws.
+Draw = tuple[np.ndarray, np.ndarray]
+
+# For a feature and a bin, one bit per row: whether the row lies above that bin.
+_Comparison = Callable[[int, int], np.ndarray]
+
 
 class Tree(NamedTuple):
     """All rows start in leaf 0, and the n-th split moves some rows of one leaf to the new leaf n."""
@@ -46,7 +51,6 @@ class Block(NamedTuple):
     hashes: np.ndarray
     signs: np.ndarray
     margins: np.ndarray | float = 0.0
-    residuals: np.ndarray | None = None
 
 
 class Coding:
@@ -61,7 +65,7 @@ class Coding:
             self._places.append((code, self._code_bits[code], 1 << width))
             self._code_bits[code] += width
         self.n_cells = np.array([n_cells for *_, n_cells in self._places])
-        self.code_type = np.min_scalar_type(2 ** max(self._code_bits))
+        self.code_type = np.min_scalar_type(2 ** max(self._code_bits) - 1)
 
     def block(self, hashes: np.ndarray, labels: np.ndarray, *values: np.ndarray) -> Block:
         """Bin at most ``MAX_BLOCK_ROWS`` rows."""
@@ -70,35 +74,36 @@ class Coding:
             codes[code] |= bins.astype(codes.dtype) << shift
         return Block(codes, hashes.astype(np.uint32), 2 * labels.astype(np.int8) - 1)
 
-    def advance(self, block: Block, last: Tree | None, number: int, row_share: float) -> Block:
-        """Add the last tree to the margins, and draw the rows and residuals of the tree of this number."""
+    def advance(self, block: Block, trees: Sequence[Tree]) -> Block:
+        """Add some trees to the margins."""
         block = Block(*block)
-        if last is None:
-            margins, residuals = block.margins, block.signs.astype(np.float32)
-        else:
-            splits, values = last
-            margins = block.margins + values.astype(np.float32).take(self._leaves(block, splits))
-            residuals = 2 * (block.signs - np.tanh(margins))
-        is_drawn = mix(block.hashes + np.uint64(number + 1 << 32)) <= np.uint64(int(row_share * 2**64) - 1)
-        steps = np.rint(residuals * RESIDUAL_STEPS).astype(np.int16)
-        return block._replace(margins=margins, residuals=steps * is_drawn + np.int16(_NOT_DRAWN) * ~is_drawn)
-
-    def tally(self, blocks: Iterable[Block], splits: Sequence[Split], wanted: Sequence[int]) -> np.ndarray:
+        margins, above = block.margins, self._comparison(block.codes)
+        for splits, values in trees:
+            margins = margins + values.astype(np.float32).take(leaves(splits, above, len(block.signs)))
+        return block._replace(margins=margins)
+
+    def draw(self, block: Block, trees: Sequence[Tree], number: int, row_share: float) -> Draw:
+        """What the tree of this number is grown on, given the earlier ``trees`` that the margins lack."""
+        codes, hashes, signs, margins = self.advance(block, trees)
+        residuals = 2 * (signs - np.tanh(margins)) if number else signs.astype(np.float32)
+        rows = np.flatnonzero(mix(hashes + np.uint64(number + 1 << 32)) <= np.uint64(int(row_share * 2**64) - 1))
+        return pick(codes, rows), pick(np.rint(residuals * RESIDUAL_STEPS).astype(np.int16), rows)
+
+    def tally(self, draws: Iterable[Draw], splits: Sequence[Split], wanted: Sequence[int]) -> np.ndarray:
         """The number of drawn rows and the total of their residuals, per wanted leaf and cell."""
         reuse_freed_memory()
-        slots, totals = np.full(len(splits) + 1, -1), np.zeros((2, len(wanted), self.n_cells.sum()), np.int64)
-        slots[list(wanted)], blocks = np.arange(len(wanted)), map(Block._make, blocks)
-        while some := list(islice(blocks, _BLOCKS_PER_SUM)):
+        draws, totals = iter(draws), np.zeros((2, len(wanted), self.n_cells.sum()), np.int64)
+        for first in draws:
             sums = np.zeros((len(self._code_bits), len(wanted) << max(self._code_bits)), np.int64)
-            for block in some:
-                at, is_wanted = self._leaves(block, splits), np.zeros(len(block.signs), bool)
-                for leaf in wanted:
-                    is_wanted |= at == leaf
-                rows = np.flatnonzero(is_wanted & (block.residuals != _NOT_DRAWN))
-                first_cell = slots.take(at.take(rows)) << max(self._code_bits)
-                weights = block.residuals.take(rows) + np.int64(1 << _COUNT_SHIFT)
-                for code_sums, codes in zip(sums, block.codes):
-                    np.add.at(code_sums, first_cell + codes.take(rows), weights)
+            for codes, residuals in chain([first], islice(draws, _BLOCKS_PER_SUM - 1)):
+                if splits:
+                    slots = leaves(splits, self._comparison(codes), len(residuals), wanted)
+                    rows = np.flatnonzero(slots != 0)
+                    slots = pick(slots, rows).astype(np.min_scalar_type(sums.shape[1])) - 1
+                    codes, residuals = pick(codes, rows) | slots << max(self._code_bits), pick(residuals, rows)
+                weights = residuals + np.int64(1 << _COUNT_SHIFT)
+                for code_sums, cells in zip(sums, codes):
+                    np.add.at(code_sums, cells.astype(np.intp), weights)
             by_code = np.ascontiguousarray(sums.reshape(len(sums), len(wanted), -1).transpose(0, 2, 1))
             packed = np.concatenate([
                 by_code[code].reshape(-1, n_cells, 1 << shift, len(wanted)).sum(axis=0).sum(axis=1)
@@ -119,13 +124,13 @@ class Coding:
         feature = int(features[best])
         return feature, int(best - starts[feature]), float(gains[best]), left[:, best], right[:, best]
 
-    def _leaves(self, block: Block, splits: Sequence[Split]) -> np.ndarray:
+    def _comparison(self, codes: np.ndarray) -> _Comparison:
         @cache
-        def bins(feature: int) -> np.ndarray:
+        def above(feature: int, split_bin: int) -> np.ndarray:
             code, shift, n_cells = self._places[feature]
-            return (block.codes[code] >> shift).astype(np.min_scalar_type(n_cells - 1)) & n_cells - 1
+            return np.packbits(codes[code] & (n_cells - 1 << shift) > split_bin << shift)
 
-        return leaves(splits, bins, len(block.signs))
+        return above
 
 
 def to_bins(columns: Sequence[np.ndarray], thresholds: list[list[float]]) -> list[np.ndarray]:
@@ -137,17 +142,29 @@ def to_bins(columns: Sequence[np.ndarray], thresholds: list[list[float]]) -> lis
     return bins
 
 
-def leaves(splits: Sequence[Split], bins: Callable[[int], np.ndarray], n_rows: int) -> np.ndarray:
-    """Each row's leaf. In a shallow tree, comparing whole columns is faster than following each row."""
-    at = np.zeros(n_rows, np.min_scalar_type(len(splits)))
-    for new, (leaf, feature, split_bin, _) in zip(np.arange(1, len(splits) + 1).astype(at.dtype), splits):
-        np.maximum(at, ((at == leaf) & (bins(feature) > split_bin)).view(np.uint8) * new, out=at)
-    return at
+def leaves(splits: Sequence[Split], above: _Comparison, n_rows: int, wanted: Sequence[int] | None = None) -> np.ndarray:
+    """Each row's leaf, or its leaf's place from 1 among the ``wanted`` ones and 0 in any other.
+
+    In a shallow tree, keeping each leaf's rows as a set of bits is faster than following each row.
+    """
+    members = np.empty((len(splits) + 1, (n_rows + 7) // 8), np.uint8)
+    members[0], lines = 255, list(members)
+    for moved, (leaf, feature, split_bin, _) in zip(lines[1:], splits):
+        lines[leaf] ^= np.bitwise_and(lines[leaf], above(feature, split_bin), moved)
+    if wanted is not None:
+        members = members[[0, *wanted]]
+    numbers = np.zeros(n_rows, np.min_scalar_type(len(members) - 1))
+    for bit in range((len(members) - 1).bit_length()):
+        members, odd = members[::2], members[1::2]
+        numbers |= np.unpackbits(np.bitwise_or.reduce(odd), count=n_rows) * numbers.dtype.type(1 << bit)
+        members[: len(odd)] |= odd
+    return numbers
 
 
 def margins(trees: Sequence[Tree], thresholds: list[list[float]], columns: list[np.ndarray]) -> Iterator[np.ndarray]:
     """Half the log odds of class 1 for each row, after each tree."""
     bins, total = to_bins(columns, thresholds), np.zeros(len(columns[0]))
+    above = cache(lambda feature, split_bin: np.packbits(bins[feature] > split_bin))
     for tree in trees:
-        total = total + tree.values.take(leaves(tree.splits, bins.__getitem__, len(total)))
+        total = total + tree.values.take(leaves(tree.splits, above, len(total)))
         yield total

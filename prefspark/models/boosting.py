@@ -2,8 +2,9 @@
 
 The method is that of MLlib's ``GBTClassifier``: the first tree fits the labels and each later one the
 gradient of the log loss. MLlib keeps several objects per row and tallies every row on every level.
-Here the rows are cached as blocks of some 23 bytes a row. For each level one Spark job tallies the
-smaller child of every split, and the other child is what remains of the parent.
+Here the rows are cached as blocks of some 18 bytes a row, and each tree's draw of them at half that
+size. For each level one Spark job reads the draw and tallies the smaller child of every split, and
+the other child is what remains of the parent.
 """
 
 from __future__ import annotations
@@ -32,12 +33,15 @@ from prefspark.sources.tables import small_table, write_tables
 for _module in (trees, boosted_steps, modules[__name__]):
     cloudpickle.register_pickle_by_value(_module)
 
-# Every tree level is one Spark job, so tasks must be large enough to be worth starting: 12 to 92 MB.
+# Every tree level is one Spark job, so tasks must be large enough to be worth starting: 9 to 72 MB.
 MIN_ROWS_PER_TASK = 500_000
 MAX_ROWS_PER_TASK = 4_000_000
 MAX_TALLIES_TO_DRIVER = 256
 TREES_PER_CHECKPOINT = 20
 
+# Applying a few trees again for each draw costs less than caching all rows anew after every tree.
+TREES_PER_UPDATE = 5
+
 _BLOCKS = "folds binary, codes binary, hashes binary, signs binary"
 _TREES = "tree int, splits array<struct<leaf int, feature int, split_bin int, gain double>>, values array<double>"
 
@@ -177,42 +181,59 @@ class _TaskRows:
     """The blocks of a fit that has too few rows for a second task."""
 
     def __init__(self, blocks: Iterable[Block], coding: Coding):
-        self._blocks, self._coding = blocks, coding
+        self._blocks, self._coding, self._draws = list(blocks), coding, []
 
     def advance(self, last: Tree | None, number: int, row_share: float) -> None:
-        self._blocks = [self._coding.advance(block, last, number, row_share) for block in self._blocks]
+        if last:
+            self._blocks = [self._coding.advance(block, [last]) for block in self._blocks]
+        self._draws = [self._coding.draw(block, [], number, row_share) for block in self._blocks]
 
     def tally(self, splits: Sequence[Split], wanted: Sequence[int]) -> np.ndarray:
-        return self._coding.tally(self._blocks, splits, wanted)
+        return self._coding.tally(self._draws, splits, wanted)
 
 
 class _ClusterRows(AbstractContextManager):
-    """The blocks of a fit, cached anew for each tree. As an RDD, they need no planning for each of the many jobs."""
+    """The cached blocks of a fit and the current tree's draw. As RDDs, they need no planning for each of many jobs."""
 
     def __init__(self, spark: SparkSession, blocks: RDD, coding: Coding):
-        self._blocks, self._cached = blocks.map(tuple), []
-        self._coding = share(spark, coding)
+        self._coding, self._cached, self._recent = share(spark, coding), [], ()
+        self._blocks, self._draws = self._cache(blocks.map(tuple)), None
 
     def advance(self, last: Tree | None, number: int, row_share: float) -> None:
-        coding, last = self._coding, last and tuple(last)
-        advanced = self._blocks.map(lambda block: tuple(coding.value.advance(block, last, number, row_share)))
-        self._blocks = advanced.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-        self._cached.append(self._blocks)
-        if number and number % TREES_PER_CHECKPOINT == 0:
-            self._blocks.checkpoint()
+        if last:
+            self._recent += (tuple(last),)
+            if number % TREES_PER_CHECKPOINT == 0:
+                self._update_margins()
+                self._blocks.checkpoint()
+            elif len(self._recent) == TREES_PER_UPDATE:
+                self._update_margins()
+        coding, recent = self._coding, self._recent
+        self._draws = self._cache(self._blocks.map(lambda block: coding.value.draw(block, recent, number, row_share)))
 
     def tally(self, splits: Sequence[Split], wanted: Sequence[int]) -> np.ndarray:
         coding = self._coding
-        tallies = self._blocks.mapPartitions(lambda blocks: [coding.value.tally(blocks, splits, wanted)])
+        tallies = self._draws.mapPartitions(lambda draws: [coding.value.tally(draws, splits, wanted)])
         is_many = tallies.getNumPartitions() > MAX_TALLIES_TO_DRIVER
         totals = tallies.treeReduce(np.add) if is_many else sum(tallies.collect())
-        while len(self._cached) > 1:
-            self._cached.pop(0).unpersist()
+        self._keep_only(self._blocks, self._draws)
         return totals
 
+    def _update_margins(self) -> None:
+        coding, recent, self._recent = self._coding, self._recent, ()
+        self._blocks = self._cache(self._blocks.map(lambda block: tuple(coding.value.advance(block, recent))))
+
+    def _cache(self, rows: RDD) -> RDD:
+        self._cached.append(rows)
+        return rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
+
+    def _keep_only(self, *needed: RDD) -> None:
+        for rows in self._cached:
+            if rows not in needed:
+                rows.unpersist()
+        self._cached = list(needed)
+
     def __exit__(self, *_) -> None:
-        for blocks in self._cached:
-            blocks.unpersist()
+        self._keep_only()
         self._coding.destroy()
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pickle
+
 import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
@@ -9,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from prefspark.functions.vectors import feature_vector
-from prefspark.models import boosting
+from prefspark.models import binning, boosted_steps, boosting
 from prefspark.models.boosting import BoostingSettings, BoostingTrainer
 from prefspark.sources.scratch import materialize
 from tests.support import rows_of
@@ -63,3 +65,34 @@ def test_a_small_fit_does_not_start_a_job_per_level(spark, rows):
 def test_impossible_settings_are_refused(setting):
     with pytest.raises(ValueError, match=next(iter(setting))):
         BoostingSettings(**setting)
+
+
+def test_a_level_reads_nine_bytes_per_training_row():
+    rng, n_rows = np.random.default_rng(0), 20_000
+    coding = boosted_steps.Coding([np.linspace(0, 1, 31).tolist()] * 9 + [[0.5]] * 19)
+    block = coding.block(np.arange(n_rows), rng.integers(0, 2, n_rows), *rng.random((28, n_rows)))
+    assert len(pickle.dumps(coding.draw(block, [], 0, 0.8))) < 9 * n_rows
+
+
+@pytest.mark.parametrize(("n_bins", "n_splits"), [(32, 1), (256, 12), (700, 300)])
+def test_tallies_equal_those_of_following_every_row(monkeypatch, n_bins, n_splits):
+    monkeypatch.setattr(boosted_steps, "_BLOCKS_PER_SUM", 2)
+    rng, sizes = np.random.default_rng(1), [n_bins, 2, 7, 2]
+    bins, labels, at, splits = rng.integers(0, sizes, (999, 4)).T, rng.integers(0, 2, 999), np.zeros(999, int), []
+    for new in range(1, n_splits + 1):
+        leaf, split_bin = int(rng.choice(at)), int(rng.integers(sizes[new % 4] - 1))
+        splits.append((leaf, new % 4, split_bin, 1.0))
+        at[(at == leaf) & (bins[new % 4] > split_bin)] = new
+    coding, wanted = boosted_steps.Coding([list(range(size - 1)) for size in sizes]), range(n_splits, 0, -1)
+    blocks = (coding.block(part, labels[part], *bins[:, part]) for part in np.split(np.arange(999), [0, 5, 300, 600]))
+    tallies = coding.tally((coding.draw(block, [], 0, 1) for block in blocks), splits, wanted)
+    for slot, leaf in enumerate(wanted):
+        for totals, weights in zip(tallies, (np.ones(999), (2 * labels - 1) * boosted_steps.RESIDUAL_STEPS)):
+            expected = [np.bincount(line, weights * (at == leaf), n) for line, n in zip(bins, coding.n_cells)]
+            assert (totals[slot] == np.concatenate(expected)).all()
+
+
+def test_a_task_adds_up_the_value_counts_of_its_blocks(rows, monkeypatch):
+    monkeypatch.setattr(binning, "ROWS_PER_COUNT", 70)
+    [cells] = binning.value_cells(rows, [F.col("noise") - 9])
+    assert list(zip(*cells)) == rows_of(rows.groupBy(F.col("noise") - 9).count())
