@@ -166,3 +166,11 @@ def test_weights_keep_the_native_type_after_they_were_sent_to_a_task(monkeypatch
     monkeypatch.setattr(trees, "_WEIGHTS", pickle.loads(pickle.dumps(trees._WEIGHTS)))
     columns = trees.Columns(np.zeros((1, 3), np.uint8))
     assert columns._weights(columns.marked(2)).dtype is np.dtype(np.int64)
+
+
+def test_only_the_smaller_child_of_a_large_node_is_tallied(monkeypatch):
+    rng, tallied, tally = np.random.default_rng(4), [], trees.Columns.tally
+    bins, marks = rng.integers(0, 200, (50_000, 5)).astype(np.uint8), rng.integers(2, 8, 50_000).astype(np.uint8)
+    monkeypatch.setattr(trees.Columns, "tally", lambda *inputs: tallied.append(max(inputs[1].shape)) or tally(*inputs))
+    trees.grow(bins, marks, 0, 1, SMALL)
+    assert len(bins) < sum(tallied) <= len(bins) * (1 + (SMALL.max_depth - 1) / 2)
