@@ -174,3 +174,13 @@ def test_only_the_smaller_child_of_a_large_node_is_tallied(monkeypatch):
     monkeypatch.setattr(trees.Columns, "tally", lambda *inputs: tallied.append(max(inputs[1].shape)) or tally(*inputs))
     trees.grow(bins, marks, 0, 1, SMALL)
     assert len(bins) < sum(tallied) <= len(bins) * (1 + (SMALL.max_depth - 1) / 2)
+
+
+def test_one_pass_per_upper_level_serves_the_trees_of_all_shuffles(rows, monkeypatch):
+    settings, passes, split = ForestSettings(n_trees=9, max_depth=2), [], forest._split_large_nodes
+    expected = fit(rows, settings).nodes
+    monkeypatch.setattr(forest, "MAX_BRANCH_ROWS", 2500)
+    monkeypatch.setattr(forest, "MAX_SHUFFLED_ROWS", 1)
+    monkeypatch.setattr(forest, "_split_large_nodes", lambda *inputs: passes.append(1) or split(*inputs))
+    assert_same_rows(fit(rows, settings).nodes, expected)
+    assert 1 <= len(passes) <= settings.max_depth
