@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import heapq
 import math
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager
@@ -34,7 +35,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from prefspark.models import trees
 from prefspark.models.binning import Cells, as_doubles, bin_edges, value_cells
 from prefspark.models.trees import ForestSettings, Layout
-from prefspark.sources.scratch import materialize, supersede
+from prefspark.session import in_parallel, overriding
+from prefspark.sources.scratch import freeing_shuffles, materialize, supersede
 from prefspark.sources.tables import small_table, write_tables
 
 # Tasks receive the array routines with their closures, so executors need not have this package.
@@ -52,6 +54,12 @@ MAX_BROADCAST_NODES = 8_000_000
 MIN_TREES_PER_SHUFFLE = 4
 MAX_SHUFFLED_ROWS = 50_000_000
 
+# So many shuffles of a trainer overlap, which keeps the cores busy while the last tasks of one end.
+SHUFFLES_AT_ONCE = 3
+
+# A branch reaches its task in small batches, or the JVM would hold several copies of it outside the heap.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": 4 << 20}
+
 BLOCK_ROWS = 62_500
 BLOCKS_PER_TASK = 32
 
@@ -173,8 +181,9 @@ class ForestTrainer(AbstractContextManager):
         marks = F.xxhash64(F.lit(settings.seed), row_key).alias("hash"), F.col(label).cast("byte"), fold.cast("short")
         self._settings, self._n_rows = settings, n_rows
         self._edges = bin_edges(cells or value_cells(rows, features), trees.NO_SPLIT)
-        self._layout = _layout(self._edges)
+        self._layout, self._shuffles = _layout(self._edges), threading.Semaphore(SHUFFLES_AT_ONCE)
         self._blocks = _pack_blocks(rows.select(*marks, *as_doubles(features)), self._edges, n_rows).persist()
+        self._blocks.count()
 
     def fit(self, without_fold: int = -1) -> Forest:
         """Grow a forest: the tops of as many trees together as can be broadcast, and then their branches."""
@@ -184,7 +193,7 @@ class ForestTrainer(AbstractContextManager):
         for grove in _in_groups(range(settings.n_trees), MAX_BROADCAST_NODES // top_nodes):
             top = self._grow_top(grove, n_drawn, without_fold)
             parts = [top[top["tree"].isin(some)] for some in _in_groups(grove, per_shuffle)]
-            grown += [self._finish(part, without_fold) for part in parts]
+            grown += in_parallel(self._blocks.sparkSession, lambda part: self._finish(part, without_fold), parts)
         return Forest(self._edges, reduce(DataFrame.union, grown))
 
     def _grow_top(self, grove: Sequence[int], n_drawn: int, without_fold: int) -> pd.DataFrame:
@@ -202,9 +211,10 @@ class ForestTrainer(AbstractContextManager):
         is_open = top["open_rows"] > 0
         tasks = _deal_branches(top[is_open], spark.sparkContext.defaultParallelism)
         finished = spark.createDataFrame(pa.Table.from_pandas(top[~is_open], _NODES, preserve_index=False))
-        with _row_router(spark, layout, top, is_open, without_fold) as route:
+        with self._shuffles, _row_router(spark, layout, top, is_open, without_fold) as route:
             branches = _grow_branches(blocks, route, layout, self._settings, tasks)
-            return materialize(branches.union(finished).drop("open_rows"))
+            with freeing_shuffles(spark), overriding(spark, _SMALL_BATCHES):
+                return materialize(branches.union(finished).drop("open_rows"))
 
     def __exit__(self, *_) -> None:
         self._blocks.unpersist()

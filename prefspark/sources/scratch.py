@@ -3,18 +3,16 @@
 from __future__ import annotations
 
 import tempfile
-import threading
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from prefspark.session import overriding
 from prefspark.sources import filesystem
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_cleanup_lock = threading.Lock()
 
 # Where this run wrote each of its scratch tables. Nothing else is ever removed.
 _written: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -67,18 +65,9 @@ def supersede(table: DataFrame, successor: DataFrame) -> DataFrame:
     return stored
 
 
-@contextmanager
-def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Within the block, an action's shuffle files go when it ends, not when the JVM next collects garbage."""
-    with _cleanup_lock:
-        is_outermost = spark.conf.get(_SHUFFLE_CLEANUP) != "true"
-        spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if is_outermost:
-            with _cleanup_lock:
-                spark.conf.set(_SHUFFLE_CLEANUP, "false")
+    return overriding(spark, {_SHUFFLE_CLEANUP: True})
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

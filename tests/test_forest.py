@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import pickle
+import time
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -184,3 +186,20 @@ def test_one_pass_per_upper_level_serves_the_trees_of_all_shuffles(rows, monkeyp
     monkeypatch.setattr(forest, "_split_large_nodes", lambda *inputs: passes.append(1) or split(*inputs))
     assert_same_rows(fit(rows, settings).nodes, expected)
     assert 1 <= len(passes) <= settings.max_depth
+
+
+def test_the_shuffled_draws_leave_the_disk_with_their_trees(spark, rows, monkeypatch):
+    folders = [Path(str(folder)) for folder in spark._jsc.sc().env().blockManager().diskBlockManager().localDirs()]
+
+    def shuffle_files():
+        return {path for folder in folders for path in folder.rglob("shuffle_*.data")}
+
+    monkeypatch.setattr(forest, "MAX_SHUFFLED_ROWS", 1)
+    settings = ForestSettings(n_trees=20, max_depth=2)
+    with ForestTrainer(rows, [*map(F.col, NAMES)], "liked", "id", settings, rows.count(), F.lit(0)) as trainer:
+        before = shuffle_files()
+        trainer.fit()
+        deadline = time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffle_files() - before
