@@ -5,6 +5,7 @@ from __future__ import annotations
 import pickle
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
@@ -96,3 +97,10 @@ def test_a_task_adds_up_the_value_counts_of_its_blocks(rows, monkeypatch):
     monkeypatch.setattr(binning, "ROWS_PER_COUNT", 70)
     [cells] = binning.value_cells(rows, [F.col("noise") - 9])
     assert list(zip(*cells)) == rows_of(rows.groupBy(F.col("noise") - 9).count())
+
+
+@pytest.mark.parametrize("n_inputs", [1, 2])
+def test_rows_are_scored_in_blocks_that_span_sparks_batches(spark, n_inputs):
+    last = binning.of_blocks(lambda ids: pa.array(ids[0][-1] - ids[-1]), [F.col("id")] * n_inputs, "long", 25_000)
+    found = rows_of(spark.range(60_000, numPartitions=1).groupBy((last + F.col("id")).alias("last")).count())
+    assert found == [(24_999, 25_000), (49_999, 25_000), (59_999, 10_000)]
