@@ -203,3 +203,19 @@ def test_the_shuffled_draws_leave_the_disk_with_their_trees(spark, rows, monkeyp
         while shuffle_files() - before and time.monotonic() < deadline:
             time.sleep(0.1)
         assert not shuffle_files() - before
+
+
+def test_packed_trees_lead_each_row_to_the_leaf_of_its_bins(monkeypatch):
+    monkeypatch.setattr(trees, "_ROWS_PER_WALK", 300)
+    rng, expected, grove = np.random.default_rng(5), np.zeros(2000), []
+    bins, marks = rng.integers(0, [2, 256, 256], (2000, 3)).astype(np.uint8), rng.integers(2, 4, 2000).astype(np.uint8)
+    for grown in (trees.grow(bins, marks, tree, 1, SMALL) for tree in range(3)):
+        columns = [grown[name] for name in ("node", "feature", "split_bin", "like_share")]
+        grove.append(trees.pack_tree(*columns))
+        nodes = {node: rest for node, *rest in zip(*columns)}
+        for place, row in enumerate(bins):
+            node = 1
+            while nodes[node][1] != trees.NO_SPLIT:
+                node = 2 * node + (row[nodes[node][0]] > nodes[node][1])
+            expected[place] += nodes[node][2]
+    assert (trees.leaf_sums(grove, bins) == expected).all()
