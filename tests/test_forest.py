@@ -219,3 +219,18 @@ def test_packed_trees_lead_each_row_to_the_leaf_of_its_bins(monkeypatch):
                 node = 2 * node + (row[nodes[node][0]] > nodes[node][1])
             expected[place] += nodes[node][2]
     assert (trees.leaf_sums(grove, bins) == expected).all()
+
+
+def test_scored_rows_pass_between_groves_with_their_flags_packed(rows, monkeypatch):
+    model, widths, supersede = fit(rows), set(), forest.supersede
+    unseen = rows.withColumn("flag", 5 * F.col("flag") - 1)
+    expected = score(model, rows)
+
+    def measured(table, successor):
+        widths.update(width for (width,) in table.select(F.length(table.columns[1])).distinct().collect())
+        return supersede(table, successor)
+
+    monkeypatch.setattr(forest, "MAX_BROADCAST_NODES", 500)
+    monkeypatch.setattr(forest, "supersede", measured)
+    assert_same_rows(score(model, unseen), expected)
+    assert widths == {4}
