@@ -29,3 +29,12 @@ def tasks_per_fit(monkeypatch):
 def test_both_leakage_trials_take_half_of_the_cores(ratings, movies, users, tasks_per_fit):
     validation.compare_leakage(ratings, movies, users, STUMP)
     assert tasks_per_fit == [4, 4]
+
+
+@pytest.mark.parametrize(("rows_at_once", "n_tasks"), [(50, 2), (20, 4)])
+def test_folds_share_the_cores_as_far_as_their_rows_fit(
+    ratings, movies, users, tasks_per_fit, monkeypatch, rows_at_once, n_tasks
+):
+    monkeypatch.setattr(validation, "ROWS_IN_TRAINING_AT_ONCE", rows_at_once)
+    validation.evaluate_folds(ratings, movies, users, STUMP, k=4)
+    assert tasks_per_fit == [n_tasks] * 4
