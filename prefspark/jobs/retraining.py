@@ -45,7 +45,7 @@ def retrain(
     histories = {"current": ratings, "retrained": ratings.select(*earlier.columns).union(earlier)}
 
     def trial(name: str) -> tuple[Scorer, tuple]:
-        scorer = Scorer.train(histories[name], movies, users, settings)
+        scorer = Scorer.train(histories[name], movies, users, settings, n_fits=len(histories))
         return scorer, (name, labelled_ratings(histories[name], movies, users).count(), *_outcomes(scorer, latest))
 
     scorers, trials = zip(*in_parallel(spark, trial, histories))

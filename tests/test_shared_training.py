@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark import SparkContext
 
+from prefspark.jobs.retraining import retrain
 from prefspark.models import boosting, validation
 from prefspark.models.boosting import BoostingSettings
 
@@ -38,3 +39,9 @@ def test_folds_share_the_cores_as_far_as_their_rows_fit(
     monkeypatch.setattr(validation, "ROWS_IN_TRAINING_AT_ONCE", rows_at_once)
     validation.evaluate_folds(ratings, movies, users, STUMP, k=4)
     assert tasks_per_fit == [n_tasks] * 4
+
+
+def test_the_current_and_the_retrained_model_take_half_of_the_cores(ratings, movies, users, tasks_per_fit, tmp_path):
+    feed = ratings.withColumnsRenamed({"line_no": "event_id", "rated_ts": "received_at"})
+    retrain(ratings, movies, users, feed, str(tmp_path), STUMP)
+    assert tasks_per_fit == [4, 4]
