@@ -4,10 +4,14 @@ from __future__ import annotations
 
 import pytest
 from pyspark import SparkContext
+from pyspark.sql import functions as F
 
 from prefspark.jobs.retraining import retrain
 from prefspark.models import boosting, validation
 from prefspark.models.boosting import BoostingSettings
+from prefspark.models.forest import ForestSettings
+from prefspark.models.like_model import TrainingSet
+from prefspark.operators.features import feature_table
 
 STUMP = BoostingSettings(n_trees=1, max_depth=1)
 
@@ -45,3 +49,14 @@ def test_the_current_and_the_retrained_model_take_half_of_the_cores(ratings, mov
     feed = ratings.withColumnsRenamed({"line_no": "event_id", "rated_ts": "received_at"})
     retrain(ratings, movies, users, feed, str(tmp_path), STUMP)
     assert tasks_per_fit == [4, 4]
+
+
+def test_candidates_that_differ_in_depth_share_their_cached_rows(ratings, movies, users):
+    kinds = {"forest": ForestSettings, "boosted": BoostingSettings}
+    models = {f"{name}{depth}": kind(n_trees=8, max_depth=depth) for name, kind in kinds.items() for depth in (0, 1)}
+    with TrainingSet(feature_table(ratings, movies, users).withColumn("fold", F.lit(0)), models) as training:
+        trainers, fitted = training._trainers, {name: training.fit(name).ensemble for name in models}
+    assert trainers["forest0"]._blocks is trainers["forest1"]._blocks
+    assert trainers["boosted0"]._packed is trainers["boosted1"]._packed
+    assert [fitted[f"forest{depth}"].nodes.agg(F.max("node")).first()[0] for depth in (0, 1)] == [1, 3]
+    assert [len(fitted[f"boosted{depth}"].trees[0].splits) for depth in (0, 1)] == [0, 1]
