@@ -60,3 +60,8 @@ def test_candidates_that_differ_in_depth_share_their_cached_rows(ratings, movies
     assert trainers["boosted0"]._packed is trainers["boosted1"]._packed
     assert [fitted[f"forest{depth}"].nodes.agg(F.max("node")).first()[0] for depth in (0, 1)] == [1, 3]
     assert [len(fitted[f"boosted{depth}"].trees[0].splits) for depth in (0, 1)] == [0, 1]
+
+
+def test_the_whole_fit_and_those_of_the_folds_share_the_cores(ratings, movies, users, tasks_per_fit):
+    validation.fit_and_cross_validate(feature_table(ratings, movies, users), {"boosted": STUMP}, k=3)
+    assert tasks_per_fit == [2] * 4
