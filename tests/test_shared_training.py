@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 from pyspark import SparkContext
 from pyspark.sql import functions as F
 
+from prefspark.jobs import scoring
 from prefspark.jobs.retraining import retrain
 from prefspark.models import boosting, validation
 from prefspark.models.boosting import BoostingSettings
@@ -65,3 +69,13 @@ def test_candidates_that_differ_in_depth_share_their_cached_rows(ratings, movies
 def test_the_whole_fit_and_those_of_the_folds_share_the_cores(ratings, movies, users, tasks_per_fit):
     validation.fit_and_cross_validate(feature_table(ratings, movies, users), {"boosted": STUMP}, k=3)
     assert tasks_per_fit == [2] * 4
+
+
+def test_a_scorer_stores_no_ids_for_its_fit_and_keeps_no_training_rows(ratings, movies, users, monkeypatch):
+    tables, store = [], scoring.materialize
+    monkeypatch.setattr(scoring, "materialize", lambda rows: tables.append(store(rows)) or tables[-1])
+    scorer = scoring.Scorer.train(ratings, movies, users, ForestSettings(n_trees=2))
+    [table] = tables
+    assert {"user_id", "item_id"}.isdisjoint(table.columns)
+    assert {Path(urlparse(file).path).exists() for file in table.inputFiles()} == {False}
+    assert len(scorer.score(ratings).where(F.col("like_probability").between(0, 1)).collect()) == 10
